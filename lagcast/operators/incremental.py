@@ -1,0 +1,22 @@
+"""Folding new rows into stored aggregates, for jobs that must not recompute their whole history."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from lagcast.operators.joins import null_safe_join
+
+Combiners = Mapping[str, Callable[[str], Column]]
+
+
+def merge_totals(stored: DataFrame, partial: DataFrame, keys: Sequence[str], combine: Combiners) -> DataFrame:
+    """The new rows of the keys in ``partial``: its aggregates combined with the ``stored`` ones, if any.
+
+    ``combine`` gives each column's aggregate function, such as ``F.sum`` for a count. Null is a key like any
+    other. ``partial`` is read twice, so cache it if it is costly.
+    """
+    touched = null_safe_join(stored, partial.select(*keys), keys, "left_semi")
+    merged = touched.unionByName(partial).groupBy(*keys)
+    return merged.agg(*[aggregate(name).alias(name) for name, aggregate in combine.items()])
