@@ -144,14 +144,14 @@ def forest_grid(**choices: tuple) -> tuple[ForestSettings, ...]:
     return tuple(ForestSettings(**dict(zip(choices, values))) for values in product(*choices.values()))
 
 
-# The 32 settings among which the daily forecast is tuned.
-DEFAULT_GRID = forest_grid(
-    tree_count=(100, 300),
-    max_depth=(10, 20),
-    min_split_rows=(2, 5),
-    min_leaf_rows=(1, 2),
-    max_features=("sqrt", "log2"),
-)
+# The values among which the daily forecast is tuned; they make 32 settings.
+GRID_CHOICES = {
+    "tree_count": (100, 300),
+    "max_depth": (10, 20),
+    "min_split_rows": (2, 5),
+    "min_leaf_rows": (1, 2),
+    "max_features": ("sqrt", "log2"),
+}
 
 # The 48 columns of the daily table that the forecast learns from.
 MODEL_FEATURES = (
@@ -192,7 +192,7 @@ class ForecastSettings:
     oversampling: Oversampling = Oversampling()
     folds: int = 3
     leak_free_folds: bool = False
-    grid: tuple[ForestSettings, ...] = DEFAULT_GRID
+    grid: tuple[ForestSettings, ...] = forest_grid(**GRID_CHOICES)
     top_features: int = 15
     report: ReportSettings = ReportSettings()
 

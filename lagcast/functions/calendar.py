@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -97,10 +97,9 @@ def label_delay(happened: Column | str, labelled: Column | str) -> Column:
     return (F.unix_seconds(labelled) - F.unix_seconds(happened)) / SECONDS_PER_DAY
 
 
-def clipped_age(day: Column | str, as_of: date, cap: Column | None = None) -> Column:
-    """Calendar days from ``day`` to ``as_of``, at most ``cap`` unless that is absent or null."""
-    age = F.datediff(F.lit(as_of), day)
-    return age if cap is None else F.when(age > cap, cap).otherwise(age)
+def clipped_age(age: Column, cap: Column) -> Column:
+    """An age in days that stops at ``cap``. A null cap does nothing, and a null age stays null."""
+    return F.when(age > cap, cap).otherwise(age)
 
 
 def first_known_offset(day: str, known_day: str) -> Column:

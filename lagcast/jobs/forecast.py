@@ -6,7 +6,7 @@ estimates a loss that labels will only confirm over the following months; it doe
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,9 @@ from lagcast.operators.forest import Forests
 from lagcast.operators.model_table import build_model_matrix, build_model_table, feature_columns
 from lagcast.operators.payments import label_payments
 from lagcast.operators.tuning import GridSearch, grid_search
-from lagcast.session import materialize
+from lagcast.session import concurrently, materialize
 from lagcast.sources.extracts import Extracts
-from lagcast.sources.store import Commit, Store
+from lagcast.sources.store import Commit, Store, export_table
 
 # Many days share a loss of 0, so a single way of breaking ties would leave the ranking partly to chance.
 RANKING_TIE_BREAKS = 8
@@ -49,15 +49,19 @@ def run_forecast(
     days = read_model_table(spark, extracts, settings)
     with Store(spark, output).commit() as commit:
         days = commit.write("daily_table", days)
-        ranking = publish_ranking(commit, days, settings)
-        matrix = materialize(build_model_matrix(days, settings))
-        search = tune_forest(matrix, settings)
-        scores = commit.write("grid_scores", search.scores)
+        matrix = build_model_matrix(days, settings)
+        ranking, search = concurrently(
+            spark, lambda: publish_ranking(commit, days, settings), lambda: tune_forest(matrix, settings)
+        )
         model = search.model.write(commit)
-        predictions = commit.write("predictions", score_days(model, matrix.where(F.col(SPLIT) == "test")).drop(SPLIT))
-        commit.write("forecast_series", evaluation.forecast_series(predictions))
-        report = evaluation.for_reading(evaluation.horizon_report(predictions, settings.report))
-        return Forecast(model, predictions, days, ranking, scores, commit.write("error_report", report))
+        scored = score_days(model, matrix.where(F.col(SPLIT) == "test"))
+        predictions = commit.write("predictions", scored.drop(SPLIT))
+        scores, report, _ = commit.write_all(
+            grid_scores=search.scores,
+            error_report=evaluation.for_reading(evaluation.horizon_report(predictions, settings.report)),
+            forecast_series=evaluation.forecast_series(predictions),
+        )
+    return Forecast(model, predictions, days, ranking, scores, report)
 
 
 def run_ranking(
@@ -69,7 +73,19 @@ def run_ranking(
         return publish_ranking(commit, days, settings)
 
 
-def read_model_table(spark: SparkSession, extracts: Extracts, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def run_scoring(
+    spark: SparkSession, extracts: Extracts, model: str, output: str, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """Score the days of both periods with the model stored in the folder ``model``, and publish ``predictions``."""
+    forest = Forests.load(spark, model)
+    settings = replace(settings, model_features=forest.features)
+    matrix = build_model_matrix(read_model_table(spark, extracts, settings), settings)
+    return export_table(score_days(forest, matrix), output, "predictions")
+
+
+def read_model_table(
+    spark: SparkSession, extracts: Extracts, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """The daily table of the four extracts, whose columns are checked before any work starts."""
     payments = label_payments(extracts.payments(spark), settings.features)
     return build_model_table(payments, extracts.card_status(spark), settings)

@@ -9,26 +9,19 @@ Counts and sums simply add up. Two measures need memory, which is kept beside th
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
-from functools import reduce
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.columns import CARD, DAY, LOSS, MERCHANT, TIME
 from lagcast.functions.numeric import money_sum
 from lagcast.operators.daily import volume
-from lagcast.operators.incremental import merge_totals
-from lagcast.operators.joins import null_safe_join
-from lagcast.session import materialize
+from lagcast.operators.joins import null_safe_join, stack
+from lagcast.session import concurrently, no_rows
 from lagcast.sources.store import Commit, Store
 
-
-def _count_total(name: str):
-    return F.zeroifnull(F.sum(name))
-
-
-_COMBINE = {"total_tx": _count_total, "unique_cards": _count_total, "new_merchant_tx": _count_total, LOSS: money_sum}
+_COUNTS = ("total_tx", "unique_cards", "new_merchant_tx")
 
 
 class DailyTable:
@@ -42,15 +35,17 @@ class DailyTable:
         return self._store.upserted("days", [DAY])
 
     def apply(self, name: str, payments: DataFrame) -> bool:
-        """Merge in a load of labelled payments, unless one of that name was applied before; say which happened."""
+        """Merge in a load of labelled payments. If one of that name was applied before, do nothing and say so."""
         if name in self._store.labels:
             return False
         with self._store.commit(name) as commit:
-            totals = materialize(volume(payments).select(DAY, "total_tx", LOSS))
-            parts = [totals, self._add_cards(commit, payments, totals), self._move_debuts(commit, payments)]
-            changes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-            stored = self.read() if commit.number else changes.where(F.lit(False))
-            commit.upsert("days", merge_totals(stored, changes, [DAY], _COMBINE), [DAY])
+            cards, debuts = concurrently(
+                self._store.spark, lambda: _add_cards(commit, payments), lambda: _move_debuts(commit, payments)
+            )
+            changes = stack(volume(payments), cards, debuts).withColumn("touched", F.lit(True))
+            days = (stack(changes, self.read()) if commit.number else changes).groupBy(DAY)
+            merged = days.agg(*map(_count_total, _COUNTS), money_sum(LOSS).alias(LOSS), F.max("touched").alias("touched"))
+            commit.upsert("days", merged.where("touched").drop("touched"), [DAY])
         return True
 
     def apply_monthly(self, prefix: str, payments: DataFrame) -> None:
@@ -61,36 +56,40 @@ class DailyTable:
             in_month = (F.col(TIME) >= _month_start(month)) & (F.col(TIME) < _month_start(month, later=1))
             self.apply(f"{prefix}-{month:%Y-%m}", payments.where(in_month))
 
-    def _add_cards(self, commit: Commit, payments: DataFrame, totals: DataFrame) -> DataFrame:
-        """Store the load's cards that are new to their date, and count them by date."""
-        card_days = payments.where(F.col(CARD).isNotNull()).select(DAY, CARD).distinct()
-        if commit.number:
-            first, last = totals.agg(F.min(DAY), F.max(DAY)).first()
-            seen = self._store.appended("card_days").where(F.col(DAY).between(first, last))
-            card_days = card_days.join(seen, [DAY, CARD], "left_anti")
-        # Sorted by date, so that later loads can skip the dates they do not touch.
-        added = commit.write("card_days", card_days.sortWithinPartitions(DAY))
-        return added.groupBy(DAY).agg(F.count("*").alias("unique_cards"))
-
-    def _move_debuts(self, commit: Commit, payments: DataFrame) -> DataFrame:
-        """Store the debuts that the load makes or changes, and return their effect on each date."""
-        debuts = volume(payments, [MERCHANT]).groupBy(MERCHANT).agg(
-            F.min(DAY).alias("first_day"), F.min_by("total_tx", DAY).alias("payments")
-        )
-        stored = self._store.upserted("debuts", [MERCHANT]) if commit.number else debuts.where(F.lit(False))
-        earlier = stored.select(MERCHANT, F.col("first_day").alias("old_day"), F.col("payments").alias("old_payments"))
-        same_day = F.when(F.col("first_day") == F.col("old_day"), F.col("old_payments")).otherwise(0)
-        changed = materialize(
-            null_safe_join(debuts, earlier, [MERCHANT])
-            .where("old_day IS NULL OR first_day <= old_day")
-            .withColumn("payments", F.col("payments") + same_day)
-        )
-        commit.upsert("debuts", changed.select(*debuts.columns), [MERCHANT])
-        granted = changed.select(F.col("first_day").alias(DAY), "payments")
-        withdrawn = changed.where("old_day IS NOT NULL").select("old_day", -F.col("old_payments"))
-        return granted.union(withdrawn).groupBy(DAY).agg(F.sum("payments").alias("new_merchant_tx"))
+
+def _add_cards(commit: Commit, payments: DataFrame) -> DataFrame:
+    """Store the load's cards that are new to their date, and return their effect on each date."""
+    card_days = payments.where(F.col(CARD).isNotNull()).select(DAY, CARD).distinct()
+    if commit.number:
+        first, last = payments.agg(F.min(DAY), F.max(DAY)).first()
+        seen = commit.store.appended("card_days").where(F.col(DAY).between(first, last))
+        card_days = card_days.join(seen, [DAY, CARD], "left_anti")
+    # Sorted by date, so that later loads can skip the dates they do not touch.
+    added = commit.write("card_days", card_days.sortWithinPartitions(DAY))
+    return added.select(DAY, F.lit(1).alias("unique_cards"))
+
+
+def _move_debuts(commit: Commit, payments: DataFrame) -> DataFrame:
+    """Store the debuts that the load makes or changes, and return their effect on each date."""
+    merchants = volume(payments, [MERCHANT]).groupBy(MERCHANT)
+    debuts = merchants.agg(F.min(DAY).alias("first_day"), F.min_by("total_tx", DAY).alias("payments"))
+    stored = commit.store.upserted("debuts", [MERCHANT]) if commit.number else no_rows(debuts.sparkSession, debuts.schema)
+    before = stored.select(MERCHANT, F.col("first_day").alias("old_day"), F.col("payments").alias("old_payments"))
+    same_day = F.when(F.col("first_day") == F.col("old_day"), F.col("old_payments")).otherwise(0)
+    moved = (
+        null_safe_join(debuts, before, [MERCHANT])
+        .where("old_day IS NULL OR first_day <= old_day")
+        .withColumn("payments", F.col("payments") + same_day)
+    )
+    moved = commit.upsert("debuts", moved, [MERCHANT])
+    withdrawn = moved.where("old_day IS NOT NULL").select("old_day", -F.col("old_payments"))
+    return moved.select("first_day", "payments").union(withdrawn).toDF(DAY, "new_merchant_tx")
+
+
+def _count_total(name: str) -> Column:
+    return F.zeroifnull(F.sum(name)).alias(name)
 
 
 def _month_start(month: date, later: int = 0) -> datetime:
     year, month_index = divmod(month.year * 12 + month.month - 1 + later, 12)
-    return datetime(year, month_index + 1, 1, tzinfo=timezone.utc)
+    return datetime(year, month_index + 1, 1, tzinfo=UTC)

@@ -92,29 +92,34 @@ def _best_splits(x, ranks, steps, row, weight, sizes, candidates, min_leaf_rows)
     ``candidates`` has one line per feature tried and one column per node. The arrays below have the same
     lines and one column per sample, and a column stands for the cut just after that sample.
     """
-    nodes = np.arange(len(sizes))
+    nodes, samples = np.arange(len(sizes)), np.arange(len(row))
     node = np.repeat(nodes, sizes)
     starts = np.cumsum(sizes) - sizes
-    sort_key = node * len(x) + ranks[candidates[:, node], row]
-    order = np.argsort(sort_key, axis=1)
-    sort_key = np.take_along_axis(sort_key, order, axis=1)
+
+    # One sort of plain integers orders every node's samples by every candidate; the low bits name the sample.
+    sample_bits = len(row).bit_length()
+    rank = ranks.take(np.repeat(candidates * len(x), sizes, axis=1) + row)
+    packed = np.sort((rank << sample_bits) + ((node * len(x) << sample_bits) + samples), axis=1)
+    sort_key, order = packed >> sample_bits, packed & ((1 << sample_bits) - 1)
 
     def left_and_total(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         totals = np.add.reduceat(terms, starts)
-        return np.cumsum(terms[order], axis=1) - (np.cumsum(totals) - totals)[node], totals[node]
+        ordered = terms.take(order)
+        ordered[:, starts[1:]] -= totals[:-1]
+        return ordered.cumsum(axis=1).astype(np.float64), totals.astype(np.float64)[node]
 
     left_weight, node_weight = left_and_total(weight)
     left_sum, node_sum = left_and_total(weight * steps[row])
     excess = left_sum - left_weight * (node_sum / node_weight)
     gain = excess * excess / np.maximum(left_weight * (node_weight - left_weight), 1)
 
-    left_rows = np.arange(1, len(node) + 1) - starts[node]
-    gain[:, np.minimum(left_rows, sizes[node] - left_rows) < min_leaf_rows] = -1
-    gain[:, :-1][sort_key[:, 1:] == sort_key[:, :-1]] = -1
+    left_rows = samples + 1 - starts[node]
+    np.copyto(gain, -1, where=np.minimum(left_rows, sizes[node] - left_rows) < min_leaf_rows)
+    np.copyto(gain[:, :-1], -1, where=sort_key[:, 1:] == sort_key[:, :-1])
 
     best_by_line = np.maximum.reduceat(gain, starts, axis=1)
     line, best = best_by_line.argmax(axis=0), best_by_line.max(axis=0)
-    winners = np.flatnonzero(gain[line[node], np.arange(len(node))] == best[node])
+    winners = np.flatnonzero(gain[line[node], samples] == best[node])
     cut = winners[np.searchsorted(winners, starts)]
     feature = candidates[line, nodes]
     below, above = x[row[order[line, cut]], feature], x[row[order[line, cut + 1]], feature]

@@ -18,7 +18,7 @@ from lagcast.functions.calendar import calendar_measures, utc_date, weekend_flag
 from lagcast.functions.labels import risk_weighted_amount
 from lagcast.functions.names import name_match, pair_key
 from lagcast.functions.numeric import amount_where, money_sum, named, rounded_ratio
-from lagcast.operators.joins import assemble_features
+from lagcast.operators.joins import assemble_features, null_safe_join
 from lagcast.operators.merchants import entity_frequency, segment_merchant_days
 from lagcast.operators.payments import cancellations, decline_flags
 from lagcast.operators.risk import RANK
@@ -147,17 +147,15 @@ def per_day(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
 
 
 def distinct_counts(payments: DataFrame, *names: str) -> DataFrame:
-    """The named exact distinct counts of each date.
-
-    Each count reads and shuffles only its own key. Asking for several in one aggregation would instead copy
-    every row for each of them and shuffle the copies padded to the width of all keys.
-    """
-    return assemble_features(*[per_day(payments, distinct_measures(name)) for name in names], on=DAY)
+    """The named exact distinct counts of each date. Rows are shuffled by date and value, so no date is a hot key."""
+    return per_day(payments, distinct_measures(*names))
 
 
 def risk_rated_volume(payments: DataFrame, risk: DataFrame) -> DataFrame:
-    """The volume by category and date, with the rank and flag of the categories that ``risk`` knows."""
-    return volume(payments, [MCC]).join(risk.select(MCC, RANK, "is_high_risk"), MCC, "left")
+    """The volume by category and date, with the rank and flag of each named category that ``risk`` knows."""
+    # A plain join would push a null filter into one of the two uses of the rates, and so compute them twice.
+    ratings = {name: F.when(F.col(MCC).isNotNull(), F.col(name)) for name in (RANK, "is_high_risk")}
+    return null_safe_join(volume(payments, [MCC]), risk.select(MCC, *named(ratings)), [MCC])
 
 
 def segmented_volume(payments: DataFrame, settings: FeatureSettings) -> DataFrame:

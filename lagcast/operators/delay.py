@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from lagcast.columns import CORRECTED_LOSS, DAY, LABEL_TIME, LOSS, TIME
 from lagcast.functions.calendar import clipped_age, label_delay
-from lagcast.operators.joins import as_of_join, null_safe_join
+from lagcast.functions.numeric import named
+from lagcast.operators.joins import as_of_join
 from lagcast.operators.payments import confirmed_fraud
 
+AGE = "age_days"
 DELAY = "delay_days"
 FACTOR = "correction_factor"
 
@@ -49,27 +51,28 @@ def learn_curve(training: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def curve_lookup(days: DataFrame, curve: DataFrame, age: str, match: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add the ``correction_factor`` for the ``age`` of each row of a daily series; null without a point.
+def curve_lookup(days: DataFrame, curve: DataFrame, as_of: date, by: Sequence[str] = ()) -> DataFrame:
+    """Add each day's ``age_days`` on ``as_of``, and the nearest point of its curve at or before that age.
 
-    ``match="exact"`` needs a point at that very age, and ``"asof"`` takes the nearest one at or before it.
+    The point is its ``delay_days`` and ``correction_factor``, which are null if there is none.
     """
-    points = curve.select(*by, F.col(DELAY).alias(age), FACTOR)
-    if match == "asof":
-        return as_of_join(days, points, by, age)
-    if match == "exact":
-        return null_safe_join(days, points if by else F.broadcast(points), [*by, age])
-    raise ValueError(f"match must be exact or asof; got {match!r}")
+    points = curve.select(*by, F.col(DELAY).alias(AGE), DELAY, FACTOR)
+    return as_of_join(days.withColumn(AGE, F.datediff(F.lit(as_of), DAY)), points, by, AGE)
 
 
 def correct_for_delay(days: DataFrame, curve: DataFrame, as_of: date, match: str = "exact") -> DataFrame:
     """Scale one daily series of losses up for the labels still missing on ``as_of``.
 
     Adds ``days_since_transaction``, which stops at the curve's last delay, the factor and the corrected loss.
+    ``match="exact"`` needs a point at that very age, while ``"asof"`` bridges the curve's gaps.
     """
-    age = "days_since_transaction"
-    aged = days.withColumn(age, clipped_age(DAY, as_of, curve.agg(F.max(DELAY)).scalar()))
-    return curve_lookup(aged, curve, age, match).withColumn(CORRECTED_LOSS, F.col(LOSS) / F.col(FACTOR))
+    if match not in ("exact", "asof"):
+        raise ValueError(f"match must be exact or asof; got {match!r}")
+    # Only a curve's last point has a factor of 1.
+    age = clipped_age(F.col(AGE), cap=F.when(F.col(FACTOR) == 1, F.col(DELAY)))
+    factor = F.when(age == F.col(DELAY), F.col(FACTOR)) if match == "exact" else F.col(FACTOR)
+    correction = {"days_since_transaction": age, FACTOR: factor, CORRECTED_LOSS: F.col(LOSS) / factor}
+    return curve_lookup(days, curve, as_of).select(*days.columns, *named(correction))
 
 
 def estimate_final(
@@ -79,5 +82,4 @@ def estimate_final(
 
     Adds the uncapped ``age_days``, the factor of the nearest point at or before it, and the ``estimate``.
     """
-    aged = days.withColumn("age_days", clipped_age(DAY, as_of))
-    return curve_lookup(aged, curve, "age_days", "asof", by).withColumn(estimate, F.col(known) / F.col(FACTOR))
+    return curve_lookup(days, curve, as_of, by).drop(DELAY).withColumn(estimate, F.col(known) / F.col(FACTOR))

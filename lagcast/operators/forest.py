@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -62,6 +62,8 @@ class Forests:
         grid has several settings, there is a row for each, with its position in the grid as ``setting``.
         """
         grid, blocks, keys = self.grid, _plan_blocks(self.grid), [*self.by, *keep]
+        # Cogrouping does not widen types: an int key would never meet the same value stored as a bigint.
+        days = days.withColumns({key: F.col(key).cast(self.trees.schema[key].dataType) for key in self.by})
         schema = _extended(days.select(*keys).schema, _VOTE_COLUMNS)
         arrow_schema = to_arrow_schema(schema)
 
@@ -90,9 +92,9 @@ class Forests:
     def write(self, commit: Commit) -> Forests:
         """Store the trees, features and settings as part of ``commit``, and return the stored model."""
         description = {"features": self.features, "by": self.by, "grid": [asdict(setting) for setting in self.grid]}
-        one_row = self.trees.sparkSession.range(1, numPartitions=1)
-        commit.write("model_description", one_row.select(F.lit(json.dumps(description)).alias("description")))
-        return replace(self, trees=commit.write("model_trees", self.trees))
+        one_row = self.trees.sparkSession.sql("SELECT :text AS description", {"text": json.dumps(description)})
+        trees, _ = commit.write_all(model_trees=self.trees, model_description=one_row)
+        return replace(self, trees=trees)
 
     def save(self, path: str) -> Forests:
         """Store the model in a folder of its own, and return the stored model."""
@@ -171,7 +173,7 @@ def _ballot(rows: pa.Table, fitted: pa.Table, block: _Block, position: int, sett
     return {"setting": np.full(size, position, np.int32), "share": share, "least": least, "greatest": greatest}
 
 
-def _vector(columns: Sequence[str]):
+def _vector(columns: Sequence[str]) -> Column:
     doubles = ", ".join(f"coalesce(double(`{name}`), 0)" for name in columns)
     return F.expr(f"array({doubles})").alias("vector")
 

@@ -20,6 +20,7 @@ from lagcast.columns import CARD, DAY, KNOWN_DAY, LOSS, MONEY, TARGET_DAY
 from lagcast.functions.calendar import first_known_offset, within_lookback
 from lagcast.functions.numeric import money_sum, named
 from lagcast.operators.joins import as_of_join
+from lagcast.session import materialize
 
 
 def day_spine(payments: DataFrame) -> DataFrame:
@@ -32,9 +33,9 @@ def known_daily_totals(payments: DataFrame, lookback: int | None = 14, value: st
 
     Past days reach ``lookback`` calendar days back, or all the way if that is ``None``.
     """
-    spine = day_spine(payments)
+    arrivals = materialize(_label_arrivals(payments, [], value, lookback))
+    spine = day_spine(arrivals)
     last_offset = F.datediff(spine.agg(F.max(TARGET_DAY)).scalar(), DAY) if lookback is None else F.lit(lookback)
-    arrivals = _label_arrivals(payments.where(F.col(KNOWN_DAY).isNotNull()), [], value, lookback)
     return (
         point_in_time_totals(arrivals.withColumn("last_offset", last_offset), [])
         .where(F.col("offset") > 0)
@@ -49,22 +50,23 @@ def known_history(
     lags: Sequence[int] = (),
     by: Sequence[str] = (),
     value: str = LOSS,
+    with_final: bool = False,
 ) -> DataFrame:
     """Rolling statistics and lags of the known daily totals, for each ``by`` key and date with a payment.
 
-    Windows and lags are in calendar days, and a missing day is never replaced by an earlier one. The payments
-    are scanned once and nothing is joined.
+    Windows and lags are in calendar days, and a missing day is never replaced by an earlier one. ``with_final``
+    also gives the day's own total of ``value``, whenever labelled. The payments are scanned once and never joined.
     """
     lookback = max(*windows, *lags, 1)
     arrivals = _label_arrivals(payments, by, value, lookback).withColumn("last_offset", F.lit(lookback))
     # A series now has at most lookback + 1 rows a day. Keeping it together saves two shuffles and fixes the
     # order in which the deviations add up, so that a rerun repeats them to the last bit.
     arrivals = arrivals.repartition(*by) if by else arrivals.repartition(1)
-    features = {}
+    features = {value: lagged_total(0)} if with_final else {}
     for window in windows:
         features |= rolling_stats(window)
     for lag in lags:
-        features[f"lag_{lag}"] = F.max(F.when(F.col("offset") == lag, F.col("total")))
+        features[f"lag_{lag}"] = lagged_total(lag)
     return (
         point_in_time_totals(arrivals, by)
         .groupBy(*by, TARGET_DAY)
@@ -74,6 +76,11 @@ def known_history(
     )
 
 
+def lagged_total(days: int) -> Column:
+    """The total of exactly ``days`` days back."""
+    return F.max(F.when(F.col("offset") == days, F.col("total")))
+
+
 def rolling_stats(window: int) -> dict[str, Column]:
     """Mean, maximum, minimum, sum and sample deviation of the totals 1 to ``window`` days back."""
     total = F.when(within_lookback(F.col("offset"), window), F.col("total"))
@@ -90,7 +97,7 @@ def point_in_time_totals(arrivals: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each day's ``known_rows`` and ``total`` on every ``target_day`` up to ``last_offset`` days later.
 
     ``arrivals`` holds the ``rows`` and ``total`` of a day that become known ``first_offset`` days after it.
-    Each day also gets one row at ``offset`` 0, which only says that the day has payments.
+    Each day also gets one row at ``offset`` 0, with all its rows, known or not.
     """
     steps = Window.partitionBy(*by, DAY).orderBy(F.col("first_offset").asc_nulls_last())
     running = arrivals.select(
@@ -98,13 +105,13 @@ def point_in_time_totals(arrivals: DataFrame, by: Sequence[str]) -> DataFrame:
         DAY,
         "first_offset",
         F.least(F.lead("first_offset").over(steps) - 1, "last_offset").alias("last_offset"),
-        (F.row_number().over(steps) == 1).alias("opens_day"),
+        F.lead("rows").over(steps).isNull().alias("is_final"),
         F.sum("rows").over(steps).alias("known_rows"),
         F.sum("total").over(steps).cast(MONEY).alias("total"),
     )
     first, last, nothing = F.col("first_offset"), F.col("last_offset"), F.array().cast("array<int>")
     offsets = F.concat(
-        F.when(F.col("opens_day"), F.array(F.lit(0))).otherwise(nothing),
+        F.when(F.col("is_final"), F.array(F.lit(0))).otherwise(nothing),
         F.when(first <= last, F.sequence(first, last)).otherwise(nothing),
     )
     spread = running.select(*by, DAY, "known_rows", "total", F.explode(offsets).alias("offset"))

@@ -6,7 +6,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(copies), same_key, how).drop(*copies.values())
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, matched by column name, with nulls in the columns that a table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def assemble_features(days: DataFrame, *parts: DataFrame, on: str) -> DataFrame:
     """Left-join tables of at most one row per date. The calendar bounds them, so they are broadcast."""
     return reduce(lambda table, part: table.join(F.broadcast(part), on, "left"), parts, days)
@@ -43,10 +48,10 @@ def enrich(
     the facts are never shuffled. Beyond it both sides are shuffled, with hot keys split over several tasks.
     ``defaults`` replace nulls in the result, and null keys match only if ``match_nulls`` is set.
     """
-    measured = Observation()
-    dimension = materialize(dimension.observe(measured, F.sum(_row_bytes(dimension.schema)).alias("bytes")))
+    dimension = materialize(dimension)
+    size = dimension.agg(F.zeroifnull(F.sum(_row_bytes(dimension.schema)))).first()[0]
     keys = list(on)
-    if (measured.get["bytes"] or 0) <= broadcast_limit(facts.sparkSession):
+    if size <= broadcast_limit(facts.sparkSession):
         dimension = F.broadcast(dimension)
     else:
         facts, dimension = split_hot_keys(facts, dimension, on)
@@ -74,7 +79,7 @@ def as_of_join(
     is_fact = F.col("_step").isNull()
     so_far = Window.partitionBy(*keys).orderBy(time, is_fact).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        facts.unionByName(packed_steps, allowMissingColumns=True)
+        stack(facts, packed_steps)
         .withColumn("_latest", F.last("_step", ignorenulls=True).over(so_far))
         .where(is_fact)
         .select(*[name for name in facts.columns if name != _LANE], "_latest.*")

@@ -13,6 +13,7 @@ from lagcast.columns import CARD, DAY, MERCHANT
 from lagcast.functions.names import pair_key
 from lagcast.functions.numeric import flag
 from lagcast.operators.joins import enrich
+from lagcast.session import materialize
 
 
 def entity_frequency(payments: DataFrame, key: Column | str) -> DataFrame:
@@ -44,39 +45,27 @@ def size_class(is_small: Column) -> dict[str, Column]:
 
 def profile_merchants(payments: DataFrame, cutoff: float) -> DataFrame:
     """One row per merchant. Equal counts share a rank, so far more than ``cutoff`` of them can be small."""
-    merchants = entity_frequency(payments, MERCHANT)
-    return (
-        merchants.join(F.broadcast(size_ranks(merchants)), "tx_count")
-        .select(MERCHANT, "tx_count", "first_seen_date", "size_rank")
-        .withColumns(size_class(F.col("size_rank") <= cutoff))
-    )
+    merchants = materialize(entity_frequency(payments, MERCHANT).drop("fraud_count"))
+    ranked = merchants.join(F.broadcast(size_ranks(merchants)), "tx_count").select(*merchants.columns, "size_rank")
+    return ranked.withColumns(size_class(F.col("size_rank") <= cutoff))
 
 
 def with_merchant_features(payments: DataFrame, cutoff: float) -> DataFrame:
     """Add ``first_seen_date``, ``is_new_merchant`` and the size flags to every payment."""
     profiles = profile_merchants(payments, cutoff).select(MERCHANT, "first_seen_date", "size_rank")
-    return (
-        enrich(payments, profiles, [MERCHANT], match_nulls=True)
-        .withColumns(_segment_flags(F.col("first_seen_date"), F.col("size_rank") <= cutoff))
-        .drop("size_rank")
-    )
+    return _with_segments(enrich(payments, profiles, [MERCHANT], match_nulls=True), cutoff)
 
 
 def segment_merchant_days(merchant_days: DataFrame, merchants: DataFrame, cutoff: float) -> DataFrame:
     """Add ``is_new_merchant`` and the size flags to one row per merchant and date, with its ``total_tx``.
 
     A merchant has at most one row per date, so windows over merchants are small however busy they are.
-    ``merchants`` is their :func:`entity_frequency`; only the largest small count is taken from it.
+    ``merchants`` is their :func:`entity_frequency`, from which only the histogram of sizes is taken.
     """
-    largest_small = size_ranks(merchants).where(F.col("size_rank") <= cutoff).agg(F.max("tx_count")).scalar()
     merchant = Window.partitionBy(MERCHANT)
     totals = {"tx_count": F.sum("total_tx").over(merchant), "first_seen_date": F.min(DAY).over(merchant)}
-    return (
-        merchant_days.withColumns(totals)
-        .withColumn("is_small", F.col("tx_count") <= F.zeroifnull(largest_small))
-        .withColumns(_segment_flags(F.col("first_seen_date"), F.col("is_small")))
-        .drop("is_small", *totals)
-    )
+    profiled = merchant_days.withColumns(totals).join(F.broadcast(size_ranks(merchants)), "tx_count")
+    return _with_segments(profiled, cutoff)
 
 
 def profile_card_merchant_pairs(payments: DataFrame) -> DataFrame:
@@ -84,8 +73,7 @@ def profile_card_merchant_pairs(payments: DataFrame) -> DataFrame:
     return entity_frequency(payments, pair_key(CARD, MERCHANT).alias("pair_key"))
 
 
-def _segment_flags(first_seen: Column, is_small: Column) -> dict[str, Column]:
-    return {
-        "is_new_merchant": flag(F.col(DAY) == first_seen),
-        **size_class(F.when(F.col(MERCHANT).isNotNull(), is_small)),
-    }
+def _with_segments(profiled: DataFrame, cutoff: float) -> DataFrame:
+    is_small = F.when(F.col(MERCHANT).isNotNull(), F.col("size_rank") <= cutoff)
+    is_new = F.col(DAY) == F.col("first_seen_date")
+    return profiled.withColumns({"is_new_merchant": flag(is_new), **size_class(is_small)}).drop("size_rank")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagcast.columns import CORRECTED_LOSS, DAY, EXTRACT, LOSS, MCC, SPLIT, TARGET_DAY
@@ -26,12 +26,6 @@ def training_extract(payments: DataFrame) -> DataFrame:
     return payments.where(F.col(EXTRACT) == "train")
 
 
-def with_history(days: DataFrame, payments: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """Add the rolling statistics and lags of the loss, as known on each day, to one row per date."""
-    history = known_history(payments, settings.rolling_windows, settings.lags)
-    return assemble_features(days, history.withColumnRenamed(TARGET_DAY, DAY), on=DAY)
-
-
 def build_model_table(
     payments: DataFrame, card_status: DataFrame, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
@@ -41,7 +35,9 @@ def build_model_table(
     """
     risk = learn_risk(training_extract(payments), MCC, settings.features.high_risk_quantile)
     days = daily_features(payments, risk, card_status, settings.features)
-    return _fill_and_correct(with_history(days, payments, settings.features), payments, settings)
+    history = known_history(payments, settings.features.rolling_windows, settings.features.lags)
+    days = assemble_features(days, history.withColumnRenamed(TARGET_DAY, DAY), on=DAY)
+    return _fill_and_correct(days, payments, settings)
 
 
 def build_target(payments: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
@@ -59,7 +55,7 @@ def split_by_date(days: DataFrame, periods: Periods = Periods()) -> DataFrame:
     return days.withColumn(SPLIT, data_split(DAY, periods)).where(F.col(SPLIT).isNotNull())
 
 
-def select_features(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def select_features(rows: DataFrame, keys: Sequence[Column | str], values: Sequence[str]) -> DataFrame:
     """The ``keys`` as they are, and the features and label in ``values`` as doubles."""
     return rows.select(*keys, *[F.col(name).cast("double") for name in values])
 

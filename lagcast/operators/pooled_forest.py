@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagcast.config import ForestSettings
@@ -41,14 +41,10 @@ def fit_pooled_forest(
     if settings.min_split_rows > 2 * settings.min_leaf_rows:
         raise ValueError("MLlib cannot limit the rows needed for a split; raise min_leaf_rows instead")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    targets = Observation()
-    rows = materialize(
-        training.repartition(shuffle_partitions(training.sparkSession), *training.columns)
-        .select(*features, label)
-        .sortWithinPartitions(*features, label)
-        .observe(targets, F.min(label).alias("least"), F.max(label).alias("greatest"))
-    )
-    if targets.get["least"] is None:
+    placed = training.repartition(shuffle_partitions(training.sparkSession), *training.columns)
+    rows = materialize(placed.select(*features, label).sortWithinPartitions(*features, label))
+    least, greatest = rows.agg(F.min(label), F.max(label)).first()
+    if least is None:
         return None
     regressor = RandomForestRegressor(
         labelCol=label,
@@ -58,5 +54,6 @@ def fit_pooled_forest(
         featureSubsetStrategy=str(settings.features_per_split(len(features))),
         maxBins=bins,
         seed=settings.seed,
+        cacheNodeIds=True,
     )
-    return PooledForest(PipelineModel([assembler, regressor.fit(assembler.transform(rows))]), **targets.get)
+    return PooledForest(PipelineModel([assembler, regressor.fit(assembler.transform(rows))]), least, greatest)

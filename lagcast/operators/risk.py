@@ -11,17 +11,18 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lagcast.columns import AMOUNT, DAY, KNOWN_DAY, MCC
 from lagcast.functions.labels import risk_weighted_amount
-from lagcast.functions.numeric import flag, rounded_ratio
-from lagcast.operators.joins import enrich
+from lagcast.functions.numeric import flag, named, rounded_ratio
+from lagcast.operators.joins import enrich, stack
 from lagcast.session import materialize
 
 RATE = "fraud_rate"
 RANK = "fraud_risk_rank"
+THRESHOLD = "rate_threshold"
 
 # Quantile sketches lose a little accuracy in every merge, so they run this much finer than asked.
 _SKETCH_MARGIN = 10
@@ -38,11 +39,26 @@ def category_rate(payments: DataFrame, key: str) -> DataFrame:
     return counts.withColumn(RATE, fraud_rate(F.col("fraud_count"), F.col("tx_count")))
 
 
-def risk_rank(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``fraud_risk_rank``, the dense rank of the rate within ``by``. Rank 1 is the safest."""
+def risk_rank(rates: DataFrame, by: Sequence[str] = (), quantile: float | None = None) -> DataFrame:
+    """Add ``fraud_risk_rank``, the dense rank of the rate within ``by``. Rank 1 is the safest.
+
+    With a ``quantile``, also add its exact ``rate_threshold``, with one vote for each group.
+    """
+    by_rate = Window.partitionBy(*by).orderBy(RATE)
+    ladder = {RANK: F.row_number().over(by_rate)}
+    if quantile is not None:
+        ladder[THRESHOLD] = quantile_threshold(by_rate, quantile)
     keys = [*by, RATE]
-    ranks = rates.select(*keys).distinct().withColumn(RANK, F.dense_rank().over(Window.partitionBy(*by).orderBy(RATE)))
-    return rates.join(ranks if by else F.broadcast(ranks), keys, "left").select(*rates.columns, RANK)
+    ranks = rates.groupBy(*keys).count().select(*keys, *named(ladder))
+    return rates.join(ranks if by else F.broadcast(ranks), keys, "left").select(*rates.columns, *ladder)
+
+
+def quantile_threshold(by_rate: WindowSpec, quantile: float) -> Column:
+    """In a histogram of rates, the lowest one that ``quantile`` of the groups stay at or below."""
+    everything = by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # As a decimal, the quantile times a count cannot come out just above a whole number.
+    position = F.sum("count").over(everything) * F.lit(Decimal(str(quantile)))
+    return F.min(F.when(F.sum("count").over(by_rate) >= position, F.col(RATE))).over(everything)
 
 
 def approximate_quantiles(value: Column | str, quantiles: float | Sequence[float], error: float) -> Column:
@@ -50,31 +66,19 @@ def approximate_quantiles(value: Column | str, quantiles: float | Sequence[float
     return F.percentile_approx(value, quantiles, math.ceil(_SKETCH_MARGIN / error))
 
 
-def quantile_threshold(rates: DataFrame, quantile: float, error: float = 0.0) -> Column:
-    """The rate that ``quantile`` of the groups stay at or below, with one vote for each group.
-
-    It is exact without an ``error``. The result is a scalar subquery, usable in any DataFrame.
-    """
-    if error:
-        return rates.agg(approximate_quantiles(RATE, quantile, error)).scalar()
-    by_rate = Window.orderBy(RATE)
-    everything = by_rate.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # As a decimal, the quantile times a count cannot come out just above a whole number.
-    position = F.sum("count").over(everything) * F.lit(Decimal(str(quantile)))
-    reached = F.when(F.sum("count").over(by_rate) >= position, F.col(RATE))
-    return rates.groupBy(RATE).count().select(reached.alias(RATE)).agg(F.min(RATE)).scalar()
+def approximate_threshold(rates: DataFrame, quantile: float, error: float) -> Column:
+    """A rate within a rank ``error`` of the groups' ``quantile``, as a scalar subquery for any DataFrame."""
+    return rates.agg(approximate_quantiles(RATE, quantile, error)).scalar()
 
 
-def high_risk_flag(rates: DataFrame, threshold: Column) -> DataFrame:
-    """Add the ``rate_threshold``, and ``is_high_risk`` for the rates that reach it."""
-    with_threshold = rates.withColumn("rate_threshold", threshold)
-    return with_threshold.withColumn("is_high_risk", flag(F.col(RATE) >= F.col("rate_threshold")))
+def high_risk_flag(rates: DataFrame) -> DataFrame:
+    """Add ``is_high_risk`` for the rates that reach their ``rate_threshold``."""
+    return rates.withColumn("is_high_risk", flag(F.col(RATE) >= F.col(THRESHOLD)))
 
 
-def learn_risk(training: DataFrame, key: str, quantile: float, error: float = 0.0) -> DataFrame:
+def learn_risk(training: DataFrame, key: str, quantile: float) -> DataFrame:
     """The risk dimension of ``key``: each group's counts, rate, rank, threshold and high-risk flag."""
-    rates = category_rate(training, key)
-    return high_risk_flag(risk_rank(rates), quantile_threshold(rates, quantile, error))
+    return high_risk_flag(risk_rank(category_rate(training, key), quantile=quantile))
 
 
 def with_category_risk(payments: DataFrame, risk: DataFrame) -> DataFrame:
@@ -109,7 +113,7 @@ def monthly_known_risk(payments: DataFrame, key: str) -> DataFrame:
         key, F.greatest(counted_from, "labelled_by").alias("since"), F.col("count").alias("frauds")
     )
     changes = (
-        new_payments.unionByName(new_frauds, allowMissingColumns=True)
+        stack(new_payments, new_frauds)
         .groupBy(key, "since")
         .agg(F.sum("payments").alias("payments"), F.sum("frauds").alias("frauds"))
     )

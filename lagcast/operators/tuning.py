@@ -8,14 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagcast.config import ForestSettings
+from lagcast.config import GRID_CHOICES, ForestSettings
 from lagcast.functions.numeric import named, repeatable_sum
 from lagcast.operators.forest import Forests, fit_forest
 from lagcast.operators.sampling import FOLD
 from lagcast.session import materialize
 
-SETTING_COLUMNS = ("tree_count", "max_depth", "min_split_rows", "min_leaf_rows", "max_features")
-
 
 @dataclass(frozen=True)
 class GridSearch:
@@ -72,7 +70,7 @@ def grid_search(
     winner = scores.where("is_best").select("setting").first()
     best = grid[winner["setting"] if winner else 0]
     described = {
-        name: F.lit([getattr(setting, name) for setting in grid])[F.col("setting")] for name in SETTING_COLUMNS
+        name: F.lit([getattr(setting, name) for setting in grid])[F.col("setting")] for name in GRID_CHOICES
     }
     scores = scores.select(*named(described), *[name for name in scores.columns if name != "setting"])
     return GridSearch(scores, best, fit_forest(training, features, label, best))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagcast.columns import DAY, LOSS, MERCHANT, SPLIT
-from lagcast.config import FeatureSettings, Periods, ReportSettings
+from lagcast.columns import DAY, LOSS, MERCHANT, SPLIT, TARGET_DAY
+from lagcast.config import Periods, ReportSettings
 from lagcast.functions.calendar import in_period
 from lagcast.operators import evaluation
 from lagcast.operators.daily import volume
-from lagcast.operators.model_table import split_by_date, with_history
+from lagcast.operators.history import known_history
+from lagcast.operators.model_table import split_by_date
 from lagcast.plans import inputs
 from lagcast.session import fresh_folder, materialize
 from lagcast.sources.store import export_table
@@ -44,10 +45,10 @@ def horizon_report_by_merchant(spark: SparkSession, data_dir: str, settings: Rep
 
 
 def _last_week_forecast(payments: DataFrame, periods: Periods = Periods()) -> DataFrame:
-    days = with_history(volume(payments), payments, FeatureSettings(rolling_windows=(7,), lags=()))
+    days = known_history(payments, windows=[7], with_final=True).withColumnRenamed(TARGET_DAY, DAY)
     test = days.where(in_period(DAY, periods.test))
     return test.select(DAY, _as_amount(F.col(LOSS), "actual"), _as_amount(F.col("rolling_mean_7"), "predicted"))
 
 
-def _as_amount(value, name: str):
+def _as_amount(value: Column, name: str) -> Column:
     return F.zeroifnull(value).cast("double").alias(name)

@@ -12,8 +12,9 @@ from lagcast.functions.numeric import money_total
 from lagcast.operators import risk
 from lagcast.operators.daily import TURNOVER, volume
 from lagcast.operators.merchants import profile_card_merchant_pairs, profile_merchants
-from lagcast.operators.risk import RANK, RATE
+from lagcast.operators.risk import RANK, RATE, THRESHOLD
 from lagcast.plans import inputs
+from lagcast.session import materialize
 
 # How far, as a share of all groups, an approximate threshold may lie from its percentile.
 RANK_ERROR = 0.01
@@ -39,8 +40,8 @@ def mcc_risk_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_mccs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category's training fraud rate against an approximate 95th percentile of those rates."""
     rates = risk.category_rate(inputs.training_payments(spark, data_dir), MCC).select(MCC, RATE)
-    threshold = risk.quantile_threshold(rates, _DEFAULTS.high_risk_quantile, RANK_ERROR)
-    return risk.high_risk_flag(rates, threshold).withColumnRenamed(RATE, "mcc_fraud_rate")
+    threshold = risk.approximate_threshold(rates, _DEFAULTS.high_risk_quantile, RANK_ERROR)
+    return risk.high_risk_flag(rates.withColumn(THRESHOLD, threshold)).withColumnRenamed(RATE, "mcc_fraud_rate")
 
 
 def mcc_risk_as_known_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +63,16 @@ def merchant_risk_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risky_merchant_exposure_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each out-of-sample day's payments and turnover at the merchants with roughly the top 5% of fraud rates."""
-    rates = risk.category_rate(inputs.training_payments(spark, data_dir), MERCHANT).select(MERCHANT, RATE)
-    threshold = risk.quantile_threshold(rates, _DEFAULTS.high_risk_quantile, RANK_ERROR)
+    rates = materialize(risk.category_rate(inputs.training_payments(spark, data_dir), MERCHANT).select(MERCHANT, RATE))
+    threshold = risk.approximate_threshold(rates, _DEFAULTS.high_risk_quantile, RANK_ERROR)
     merchant_days = volume(inputs.oos_payments(spark, data_dir), [MERCHANT]).join(rates, MERCHANT, "left")
     is_risky = F.col("is_high_risk") == 1
     return (
-        risk.high_risk_flag(merchant_days, threshold)
+        risk.high_risk_flag(merchant_days.withColumn(THRESHOLD, threshold))
         .groupBy(DAY)
         .agg(
             F.sum("total_tx").alias("total_tx"),
-            F.max("rate_threshold").alias("rate_threshold"),
+            F.max(THRESHOLD).alias(THRESHOLD),
             F.sum(F.col("is_high_risk") * F.col("total_tx")).alias("high_risk_tx"),
             money_total(F.when(is_risky, F.col(TURNOVER))).alias("high_risk_amount"),
         )

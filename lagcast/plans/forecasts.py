@@ -23,7 +23,8 @@ from lagcast.sources.extracts import Extracts
 from lagcast.sources.store import Store, export_table
 
 DAILY_FOREST = ForestSettings(tree_count=100, max_depth=10, max_features="sqrt")
-SEGMENT_FOREST = ForestSettings(tree_count=100, max_depth=10, max_features="onethird")
+CATEGORY_FOREST = ForestSettings(tree_count=100, max_depth=10, max_features="all")
+MERCHANT_DAY_FOREST = ForestSettings(tree_count=100, max_depth=10, max_features="onethird")
 
 # The categories whose turnover is a feature of a merchant's day.
 MERCHANT_DAY_CATEGORIES = ("6051", "4829")
@@ -83,8 +84,9 @@ def forest_forecast_by_mcc(spark: SparkSession, data_dir: str) -> DataFrame:
     series = split_by_date(core_measures(inputs.payments(spark, data_dir), MCC)).withColumnRenamed(LOSS, "actual")
     is_training = F.col(SPLIT) == "train"
     training_days = F.count_if(is_training).over(Window.partitionBy(MCC)).cast("int").alias("training_days")
-    days = materialize(select_features(series, [MCC, DAY, SPLIT, training_days], [*CATEGORY_FEATURES, "actual"]))
-    forests = fit_forest(days.where(is_training), CATEGORY_FEATURES, "actual", SEGMENT_FOREST, by=[MCC])
+    values = [*CATEGORY_FEATURES, "actual"]
+    days = materialize(fill_constant(select_features(series, [MCC, DAY, SPLIT, training_days], values), values))
+    forests = fit_forest(days.where(is_training), CATEGORY_FEATURES, "actual", CATEGORY_FOREST, by=[MCC])
     return forests.predict(days.where(~is_training), [DAY, "training_days", "actual"])
 
 
@@ -98,7 +100,7 @@ def forest_forecast_merchant_days(spark: SparkSession, data_dir: str) -> DataFra
     numeric = select_features(series.withColumnRenamed(LOSS, "actual"), [MERCHANT, DAY, SPLIT], [*features, "actual"])
     days = materialize(fill_constant(numeric, [*features, "actual"]))
     test = days.where(F.col(SPLIT) == "test")
-    forest = fit_pooled_forest(days.where(F.col(SPLIT) == "train"), features, "actual", SEGMENT_FOREST)
+    forest = fit_pooled_forest(days.where(F.col(SPLIT) == "train"), features, "actual", MERCHANT_DAY_FOREST)
     scored = forest.predict(test) if forest else test.where(F.lit(False)).withColumn("predicted", F.col("actual"))
     return scored.select(MERCHANT, DAY, "actual", "predicted")
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from lagcast.columns import DAY, KNOWN_DAY, LOSS, MCC, MERCHANT, TARGET_DAY
 from lagcast.config import FeatureSettings
 from lagcast.operators import history
-from lagcast.operators.daily import volume
-from lagcast.operators.model_table import with_history
 from lagcast.operators.series import backfill, fill_constant, order_series
 from lagcast.plans import inputs
 
@@ -51,7 +49,8 @@ def known_history_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 def filled_fraud_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's final loss beside the 13 features of what was known on it, with gaps filled and counted."""
     payments = inputs.payments(spark, data_dir)
-    days = with_history(volume(payments).select(DAY, LOSS), payments, _DEFAULTS)
+    known = history.known_history(payments, _DEFAULTS.rolling_windows, _DEFAULTS.lags, with_final=True)
+    days = known.withColumnRenamed(TARGET_DAY, DAY)
     values = [name for name in days.columns if name != DAY]
     counted = days.withColumn("filled_values", sum(F.isnull(name).cast("int") for name in values))
     return fill_constant(backfill(counted, values, DAY), values)

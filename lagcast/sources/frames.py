@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagcast.operators.joins import enrich
+from lagcast.session import spread_over_cores
 from lagcast.sources.schemas import FRAMES
 from lagcast.sources.tables import is_path, scan_table
 
@@ -16,9 +17,11 @@ def read_frames(spark: SparkSession, location: str, schema: StructType = FRAMES)
 
     ``dropDuplicates`` would shuffle every pixel to remove a few copies. Files allow better: a pass over the ids
     alone finds the repeated frames and elects one copy of each by its place in its file, and the scan of the
-    pixels then skips the others.
+    pixels then skips the others. Only an archive too small to give every core a split is shuffled, to spread it.
     """
     frames = scan_table(spark, location, schema)
+    if frames.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return spread_over_cores(frames, "frame_id").dropDuplicates(["frame_id"])
     if not is_path(location):
         return frames.dropDuplicates(["frame_id"])
     placed = frames.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))

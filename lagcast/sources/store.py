@@ -11,11 +11,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lagcast.session import concurrently
 from lagcast.sources import files
 
 # Every so many commits an upsert stores the whole table, which bounds the folders a reader must merge.
@@ -96,14 +98,18 @@ class Commit:
         """Write this commit's rows of ``table`` and return them as read back."""
         return self.store._write(table, self.name, rows)
 
-    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace the rows of ``table`` that ``changes`` holds, one for each key."""
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Like :meth:`write`, for several tables at the same time."""
+        return concurrently(self.store.spark, *[partial(self.write, *table) for table in tables.items()])
+
+    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Insert or replace rows of ``table`` by ``changes``, one for each key, and return those as read back."""
         number = F.lit(self.number).cast("long")
         rows = changes.withColumn(_COMMIT_NUMBER, number)
         if self.number and self.number % FULL_COPY_EVERY == 0:
             stored = self.store.upserted(table, keys).withColumn(_COMMIT_NUMBER, number - 1)
             rows = _newest_per_key(rows.unionByName(stored), keys)
-        self.write(table, rows)
+        return self.write(table, rows).where(F.col(_COMMIT_NUMBER) == number).drop(_COMMIT_NUMBER)
 
 
 def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

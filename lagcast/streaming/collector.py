@@ -4,7 +4,8 @@ A frame may be overtaken on its way by up to ``max_delay``, so a decision is *se
 delivered something that arrived more than that after the frame was taken. Settled frames are stored for good.
 The newer ones are *open*: they are carried, unzoomed, into the next batch and decided again there. Readers see
 the settled frames and the open ones that would be kept as things stand, so the store always equals what a batch
-run over everything received would give, and a stream needs no closing signal.
+run over everything received would give, and a stream needs no closing signal. With batches at least ``max_delay``
+apart, a running camera's frame is carried only once.
 
 The state lives in the store and each batch runs the parallel :mod:`~lagcast.operators.throttle`. With a state
 function keyed by camera, all of a busy camera's pixels would pass through one task.
@@ -17,19 +18,22 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lagcast.config import FRAME_GAP, MAX_FRAME_DELAY, CropFractions
 from lagcast.functions.frames import is_timely, is_usable
-from lagcast.operators.joins import enrich
+from lagcast.operators.joins import enrich, stack
 from lagcast.operators.pixels import zoom_frames
 from lagcast.operators.throttle import OPENER, clock_setters, number_frames
-from lagcast.session import materialize
+from lagcast.session import materialize, no_rows
 from lagcast.sources.schemas import FRAMES
 from lagcast.sources.store import Commit, Store
 from lagcast.streaming.sinks import Output, RunningStream, cached, commit_batches
 
 STORED_COLUMNS = ("camera_id", "frame_index", "frame_id", "ts", "file_name", "width", "height", "channels", "pixels")
 
+_CLOCKS = StructType().add("camera_id", "long").add("clock", "timestamp").add("next_index", "long")
+
 
 @dataclass(frozen=True)
 class FrameCollector:
@@ -43,58 +47,56 @@ class FrameCollector:
         """Start collecting, or carry on each camera's clock and index. Unusable and overdue frames are skipped."""
         store = Store(frames.sparkSession, output.folder)
         live = frames.where(is_usable() & is_timely(self.max_delay))
-        return RunningStream(output.start(commit_batches(live.writeStream, store, self._collect)), lambda: self.read(store))
+        query = output.start(commit_batches(live.writeStream, store, self._collect))
+        return RunningStream(query, lambda: self.read(store))
 
     def read(self, store: Store) -> DataFrame:
         """The frames collected so far."""
         if not store.labels:
-            nothing = store.spark.createDataFrame([], FRAMES).withColumn("frame_index", F.lit(None).cast("long"))
-            return self._finished(nothing)
+            return self._finished(no_rows(store.spark, FRAMES).withColumn("frame_index", F.lit(None).cast("long")))
         return store.appended("frames").unionByName(self._finished(store.latest("open_frames")))
 
     def _collect(self, batch: DataFrame, commit: Commit) -> None:
         """Decide the new and the open frames, and store the frames and clocks that are now settled."""
-        frames, clocks = batch, None
+        frames, clocks = batch, no_rows(batch.sparkSession, _CLOCKS)
         if commit.number:
             frames = batch.unionByName(commit.store.latest("open_frames").drop("frame_index"))
             clocks = commit.store.latest("clocks")
-        timeline = materialize(self._timeline(frames, clocks))
-        setters = materialize(
-            clock_setters(timeline, self.gap)
-            .withColumn("is_kept", F.col("frame_index") != OPENER)
-            .withColumn("frame_index", F.col("frame_index") + F.col("next_index"))
+        undecided = self._undecided(frames, clocks)
+
+        # A running clock enters as a camera's settled first frame, so the throttle starts from it and passes it on.
+        openers = clocks.withColumnRenamed("clock", "ts").withColumns({"frame_id": F.lit(0), "is_settled": F.lit(True)})
+        numbering = {"is_kept": F.col("frame_index") != OPENER, "frame_index": F.expr("frame_index + next_index")}
+        setters = materialize(clock_setters(stack(undecided, openers), self.gap).withColumns(numbering))
+        new_clocks = (
+            setters.where("is_settled")
+            .groupBy("camera_id")
+            .agg(F.max("ts").alias("clock"), (F.max("frame_index") + 1).alias("next_index"))
         )
 
-        advanced = setters.where("is_settled").groupBy("camera_id")
-        commit.write("clocks", advanced.agg(F.max("ts").alias("clock"), (F.max("frame_index") + 1).alias("next_index")))
-
+        # Only the pixels of kept and open frames go any further.
         verdicts = (
-            setters.where("is_kept")
-            .unionByName(timeline.where("NOT is_settled"), allowMissingColumns=True)
+            stack(setters.where("is_kept"), undecided.where("NOT is_settled"))
             .groupBy("frame_id", "is_settled")
             .agg(F.max("frame_index").alias("frame_index"))
         )
         needed = enrich(frames, verdicts, ["frame_id"]).where("is_settled IS NOT NULL").dropDuplicates(["frame_id"])
         with cached(needed):
-            commit.write("frames", self._finished(needed.where("is_settled")))
-            commit.write("open_frames", needed.where("NOT is_settled").drop("is_settled"))
-
-    def _timeline(self, frames: DataFrame, clocks: DataFrame | None) -> DataFrame:
-        """The frames still to be decided, without pixels, after one row for each clock that is already running.
-
-        A clock looks like a settled frame without an id, so the throttle starts from it and passes it on.
-        """
+            commit.write_all(
+                clocks=new_clocks,
+                frames=self._finished(needed.where("is_settled")),
+                open_frames=needed.where("NOT is_settled").drop("is_settled"),
+            )
+
+    def _undecided(self, frames: DataFrame, clocks: DataFrame) -> DataFrame:
+        """The frames past their camera's clock, without pixels, with its ``next_index`` and ``is_settled``."""
         headers = materialize(frames.select("camera_id", "frame_id", "ts", "arrived_at"))
         cameras = headers.groupBy("camera_id").agg((F.max("arrived_at") - F.lit(self.max_delay)).alias("horizon"))
-        if clocks is None:
-            clocks = frames.sparkSession.createDataFrame([], "camera_id long, clock timestamp, next_index long")
-        undecided = (
+        return (
             enrich(headers, cameras.join(clocks, "camera_id", "left"), ["camera_id"], defaults={"next_index": 0})
             .where("clock IS NULL OR ts > clock")
             .select("camera_id", "frame_id", "ts", "next_index", (F.col("ts") < F.col("horizon")).alias("is_settled"))
         )
-        running = clocks.withColumnRenamed("clock", "ts").withColumn("is_settled", F.lit(True))
-        return undecided.unionByName(running, allowMissingColumns=True)
 
     def _finished(self, frames: DataFrame) -> DataFrame:
         """The frames that have an index, zoomed and named."""

@@ -16,6 +16,7 @@ from lagcast.config import FeatureSettings
 from lagcast.functions.calendar import first_known_offset, utc_date, within_lookback
 from lagcast.functions.numeric import money_sum, money_total, named
 from lagcast.operators.daily import TURNOVER, cancellation_measure
+from lagcast.operators.joins import stack
 from lagcast.operators.payments import cancellations
 from lagcast.operators.risk import RANK, with_weighted_amount
 from lagcast.sources.store import Store
@@ -30,9 +31,7 @@ def keep_daily_volume(payments: DataFrame, output: Output) -> RunningStream:
     of its own. The state has a row per date and one per card and date.
     """
     sightings = drop_repeats(payments.where(F.col(CARD).isNotNull()).select(DAY, CARD), [DAY, CARD])
-    events = payments.select(DAY, "transaction_accepted", "transaction_rejected", AMOUNT).unionByName(
-        sightings, allowMissingColumns=True
-    )
+    events = stack(payments.select(DAY, "transaction_accepted", "transaction_rejected", AMOUNT), sightings)
     days = events.groupBy(DAY).agg(
         F.count("transaction_accepted").alias("total_tx"),
         F.sum("transaction_accepted").alias("total_accepted"),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lagcast.operators.incremental import Combiners, merge_totals
+from lagcast.operators.joins import null_safe_join
+from lagcast.session import no_rows
 from lagcast.sources import files
 from lagcast.sources.store import Commit, Store
 
@@ -50,7 +51,7 @@ def append_rows(stream: DataFrame, output: Output, table: str, partition_by: Seq
 
     def read() -> DataFrame:
         if not files.matches_any(spark, f"{path}/_spark_metadata/*"):
-            return spark.createDataFrame([], stream.schema)
+            return no_rows(spark, stream.schema)
         return spark.read.schema(stream.schema).parquet(path)
 
     return RunningStream(output.start(writer.partitionBy(*partition_by) if partition_by else writer), read)
@@ -88,9 +89,12 @@ def merge_aggregates(
     output: Output,
     table: str,
     keys: Sequence[str],
-    combine: Combiners,
+    combine: Mapping[str, Callable[[str], Column]],
 ) -> RunningStream:
-    """Aggregate each batch on its own and merge the result into a table, which is then the only state."""
+    """Aggregate each batch on its own and merge the result into a table, which is then the only state.
+
+    ``combine`` gives the function that merges each column's stored and new value, such as ``F.sum`` for a count.
+    """
     store = Store(stream.sparkSession, output.folder)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
@@ -98,7 +102,9 @@ def merge_aggregates(
             commit.upsert(table, aggregate(batch), keys)
             return
         with cached(aggregate(batch)) as partial:
-            commit.upsert(table, merge_totals(store.upserted(table, keys), partial, keys, combine), keys)
+            touched = null_safe_join(store.upserted(table, keys), partial.select(*keys), keys, "left_semi")
+            merged = [function(name).alias(name) for name, function in combine.items()]
+            commit.upsert(table, touched.unionByName(partial).groupBy(*keys).agg(*merged), keys)
 
     writer = commit_batches(stream.writeStream, store, merge)
     return RunningStream(output.start(writer), _upserted_reader(store, table, keys, aggregate(stream)))
@@ -114,4 +120,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _upserted_reader(store: Store, table: str, keys: Sequence[str], like: DataFrame) -> Callable[[], DataFrame]:
-    return lambda: store.upserted(table, keys) if store.labels else store.spark.createDataFrame([], like.schema)
+    return lambda: store.upserted(table, keys) if store.labels else no_rows(store.spark, like.schema)
