@@ -52,13 +52,15 @@ class NameWatch:
 class FeatureSettings:
     """Codes, watchlists and cutoffs behind the payment and daily features.
 
-    Three defaults keep the established definitions that existing models were trained on:
+    Four defaults keep the established definitions that existing models were trained on:
 
     - ``count_declines="rows"`` makes each refusal counter equal the day's payments; ``"matches"`` counts
       only the payments refused for that reason.
     - ``cancellations_per="transaction"`` counts a day's cancellations once for each of its payments;
       ``"day"`` counts them once.
     - ``fill="backfill"`` fills a gap from the nearest later day; ``"zero"`` never looks ahead.
+    - ``curve_match="exact"`` leaves a day without a target if its age never occurred as a label delay;
+      ``"asof"`` takes the nearest shorter delay.
     """
 
     accepted_status: str = "ACCP"
@@ -90,7 +92,6 @@ class FeatureSettings:
     count_declines: Literal["rows", "matches"] = "rows"
     cancellations_per: Literal["transaction", "day"] = "transaction"
     fill: Literal["backfill", "zero"] = "backfill"
-    # "exact" leaves a day uncorrected if its age never occurred as a delay; "asof" bridges such gaps.
     curve_match: Literal["exact", "asof"] = "exact"
 
     def __post_init__(self) -> None:
@@ -168,6 +169,9 @@ MODEL_FEATURES = (
     "penalized_total_operation_amount", "avg_pen_amount_per_card", "avg_pen_amount_norm",
 )
 
+# The daily measures that the models of single categories and merchants learn from.
+SERIES_FEATURES = ("is_weekend", "total_tx", "total_rejected", "remote_tx", "unique_cards", "total_operation_amount")
+
 
 @dataclass(frozen=True)
 class ReportSettings:

@@ -82,6 +82,11 @@ def calendar_parts(instant: Column | str) -> dict[str, Column]:
     }
 
 
+def month_starts(first: Column | str, last: Column | str) -> Column:
+    """The first day of every month from that of the date ``first`` to that of ``last``, which is not earlier."""
+    return F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
+
+
 def in_period(day: str, period: Period) -> Column:
     """Whether the date column ``day`` lies in ``period``."""
     return F.col(day).between(period.first, period.last)

@@ -16,7 +16,7 @@ from lagcast.config import ForecastSettings
 from lagcast.functions.calendar import in_period
 from lagcast.operators import evaluation, sampling, selection
 from lagcast.operators.forest import Forests
-from lagcast.operators.model_table import build_model_matrix, build_model_table, feature_columns
+from lagcast.operators.model_table import build_model_matrix, build_model_table, feature_columns, in_split
 from lagcast.operators.payments import label_payments
 from lagcast.operators.tuning import GridSearch, grid_search
 from lagcast.session import concurrently, materialize
@@ -54,7 +54,7 @@ def run_forecast(
             spark, lambda: publish_ranking(commit, days, settings), lambda: tune_forest(matrix, settings)
         )
         model = search.model.write(commit)
-        scored = score_days(model, matrix.where(F.col(SPLIT) == "test"))
+        scored = score_days(model, matrix.where(in_split("test")))
         predictions = commit.write("predictions", scored.drop(SPLIT))
         scores, report, _ = commit.write_all(
             grid_scores=search.scores,
@@ -104,13 +104,14 @@ def publish_ranking(commit: Commit, days: DataFrame, settings: ForecastSettings)
 def training_folds(days: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """The training days that have a target, with their peaks oversampled and each row in a ``fold``."""
     cut = sampling.fold_then_oversample if settings.leak_free_folds else sampling.oversample_then_fold
-    return cut(days.where(in_period(DAY, settings.periods.train)), CORRECTED_LOSS, settings.oversampling, settings.folds)
+    training = days.where(in_period(DAY, settings.periods.train))
+    return cut(training, CORRECTED_LOSS, settings.oversampling, settings.folds)
 
 
 def tune_forest(matrix: DataFrame, settings: ForecastSettings = ForecastSettings()) -> GridSearch:
     """Cross-validate the grid on the training days of a model matrix, and refit the best setting."""
-    folds = training_folds(matrix, settings)
-    return grid_search(folds, [DAY, "copy_number"], settings.model_features, CORRECTED_LOSS, settings.grid, settings.folds)
+    rows, row_keys = training_folds(matrix, settings), [DAY, "copy_number"]
+    return grid_search(rows, row_keys, settings.model_features, CORRECTED_LOSS, settings.grid, settings.folds)
 
 
 def score_days(model: Forests, matrix: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lagcast.columns import EXTRACT
 from lagcast.config import FeatureSettings
 from lagcast.operators.payments import mark_cancellations
 from lagcast.sources.extracts import Extracts
@@ -20,5 +21,5 @@ def load_card_status(
 ) -> DataFrame:
     """Check both card-status extracts, and publish their rows, dated and with cancellations marked."""
     marked = mark_cancellations(extracts.card_status(spark), settings)
-    columns = [name for name in marked.columns if name != "source_extract"]
-    return export_table(marked.select(*columns, "source_extract"), output, "card_status")
+    columns = [name for name in marked.columns if name != EXTRACT]
+    return export_table(marked.select(*columns, EXTRACT), output, "card_status")

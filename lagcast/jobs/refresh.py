@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.columns import CARD, DAY, LOSS, MERCHANT, TIME
 from lagcast.functions.numeric import money_sum
 from lagcast.operators.daily import volume
 from lagcast.operators.joins import null_safe_join, stack
-from lagcast.session import concurrently, no_rows
+from lagcast.session import concurrently
 from lagcast.sources.store import Commit, Store
 
 _COUNTS = ("total_tx", "unique_cards", "new_merchant_tx")
@@ -42,10 +42,7 @@ class DailyTable:
             cards, debuts = concurrently(
                 self._store.spark, lambda: _add_cards(commit, payments), lambda: _move_debuts(commit, payments)
             )
-            changes = stack(volume(payments), cards, debuts).withColumn("touched", F.lit(True))
-            days = (stack(changes, self.read()) if commit.number else changes).groupBy(DAY)
-            merged = days.agg(*map(_count_total, _COUNTS), money_sum(LOSS).alias(LOSS), F.max("touched").alias("touched"))
-            commit.upsert("days", merged.where("touched").drop("touched"), [DAY])
+            _update_days(commit, stack(volume(payments), cards, debuts))
         return True
 
     def apply_monthly(self, prefix: str, payments: DataFrame) -> None:
@@ -57,6 +54,16 @@ class DailyTable:
             self.apply(f"{prefix}-{month:%Y-%m}", payments.where(in_month))
 
 
+def _update_days(commit: Commit, changes: DataFrame) -> None:
+    """Add the changes to the stored rows of their dates, and upsert those dates alone."""
+    rows = changes.withColumn("touched", F.lit(True))
+    if commit.number:
+        rows = stack(rows, commit.store.upserted("days", [DAY]))
+    totals = [*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS), money_sum(LOSS).alias(LOSS)]
+    days = rows.groupBy(DAY).agg(*totals, F.bool_or("touched").alias("touched"))
+    commit.upsert("days", days.where("touched").drop("touched"), [DAY])
+
+
 def _add_cards(commit: Commit, payments: DataFrame) -> DataFrame:
     """Store the load's cards that are new to their date, and return their effect on each date."""
     card_days = payments.where(F.col(CARD).isNotNull()).select(DAY, CARD).distinct()
@@ -73,7 +80,7 @@ def _move_debuts(commit: Commit, payments: DataFrame) -> DataFrame:
     """Store the debuts that the load makes or changes, and return their effect on each date."""
     merchants = volume(payments, [MERCHANT]).groupBy(MERCHANT)
     debuts = merchants.agg(F.min(DAY).alias("first_day"), F.min_by("total_tx", DAY).alias("payments"))
-    stored = commit.store.upserted("debuts", [MERCHANT]) if commit.number else no_rows(debuts.sparkSession, debuts.schema)
+    stored = commit.store.upserted("debuts", [MERCHANT]) if commit.number else debuts.where(F.lit(False))
     before = stored.select(MERCHANT, F.col("first_day").alias("old_day"), F.col("payments").alias("old_payments"))
     same_day = F.when(F.col("first_day") == F.col("old_day"), F.col("old_payments")).otherwise(0)
     moved = (
@@ -86,10 +93,6 @@ def _move_debuts(commit: Commit, payments: DataFrame) -> DataFrame:
     return moved.select("first_day", "payments").union(withdrawn).toDF(DAY, "new_merchant_tx")
 
 
-def _count_total(name: str) -> Column:
-    return F.zeroifnull(F.sum(name)).alias(name)
-
-
 def _month_start(month: date, later: int = 0) -> datetime:
     year, month_index = divmod(month.year * 12 + month.month - 1 + later, 12)
     return datetime(year, month_index + 1, 1, tzinfo=UTC)

@@ -93,7 +93,8 @@ class NetworkDetector:
 
         lines = []
         for place, image in enumerate(colour):
-            inner[...] = resize(image[None], inner_height, inner_width, cubic=False)[0].transpose(2, 0, 1) / 255
+            fitted = resize(image[None], inner_height, inner_width, cubic=False)[0]
+            np.divide(fitted.transpose(2, 0, 1), np.float32(255), out=inner)
             classes, confidence, corners = self._decode(self.network(canvas)[0])
             corners = ((corners - origin) * stretch).clip(0, [width, height, width, height])
             lines.append(np.column_stack([np.full(len(classes), place), classes, confidence, corners]))

@@ -83,7 +83,9 @@ class ClassCounter:
     min_confidence: float = MIN_CONFIDENCE
 
     @classmethod
-    def named(cls, classes: DataFrame, name: str = COUNTED_CLASS, min_confidence: float = MIN_CONFIDENCE) -> ClassCounter:
+    def named(
+        cls, classes: DataFrame, name: str = COUNTED_CLASS, min_confidence: float = MIN_CONFIDENCE
+    ) -> ClassCounter:
         """A counter for the entries of a detector's class list that have exactly this name."""
         matches = classes.where(F.col("class_name") == name).select("class_index").take(MAX_COUNTED_CLASSES + 1)
         if len(matches) > MAX_COUNTED_CLASSES:

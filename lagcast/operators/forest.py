@@ -31,6 +31,9 @@ from lagcast.sources.store import Commit, Store
 
 TREES_PER_BLOCK = 50
 
+# Far more than any daily series has, even when oversampled.
+MAX_SERIES_ROWS = 100_000
+
 _TREE_COLUMNS = (
     "block int, least double, greatest double, feature array<int>, threshold array<double>, left array<int>, "
     "rows array<int>, value array<double>"
@@ -124,6 +127,8 @@ def fit_forest(
     arrow_schema = to_arrow_schema(schema)
 
     def grow(rows: pa.Table) -> pa.Table:
+        if rows.num_rows > MAX_SERIES_ROWS:
+            raise ValueError(f"a series has {rows.num_rows} rows; use fit_pooled_forest for training sets that grow")
         values = _matrix(rows)
         values = values[np.lexsort(values.T)]
         x, y = values[:, :-1], values[:, -1]

@@ -59,17 +59,19 @@ def known_history(
     """
     lookback = max(*windows, *lags, 1)
     arrivals = _label_arrivals(payments, by, value, lookback).withColumn("last_offset", F.lit(lookback))
-    # A series now has at most lookback + 1 rows a day. Keeping it together saves two shuffles and fixes the
-    # order in which the deviations add up, so that a rerun repeats them to the last bit.
-    arrivals = arrivals.repartition(*by) if by else arrivals.repartition(1)
+    if by:
+        # A series now has at most lookback + 1 rows a day, so it can stay in one partition for all that follows.
+        totals = point_in_time_totals(arrivals.repartition(*by), by)
+    else:
+        # Deviations depend on the order of their terms in the last bit, and a forest would notice.
+        totals = point_in_time_totals(arrivals, by).repartition(TARGET_DAY).sortWithinPartitions("offset")
     features = {value: lagged_total(0)} if with_final else {}
     for window in windows:
         features |= rolling_stats(window)
     for lag in lags:
         features[f"lag_{lag}"] = lagged_total(lag)
     return (
-        point_in_time_totals(arrivals, by)
-        .groupBy(*by, TARGET_DAY)
+        totals.groupBy(*by, TARGET_DAY)
         .agg(F.min("offset").alias("nearest_offset"), *named(features))
         .where(F.col("nearest_offset") == 0)
         .drop("nearest_offset")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagcast.columns import CORRECTED_LOSS, DAY, EXTRACT, LOSS, MCC, SPLIT, TARGET_DAY
-from lagcast.config import FeatureSettings, ForecastSettings, Periods
+from lagcast.config import ForecastSettings, Periods
 from lagcast.functions.calendar import data_split
 from lagcast.operators.daily import daily_features, volume
 from lagcast.operators.delay import FACTOR, correct_for_delay, learn_curve
@@ -55,6 +56,11 @@ def split_by_date(days: DataFrame, periods: Periods = Periods()) -> DataFrame:
     return days.withColumn(SPLIT, data_split(DAY, periods)).where(F.col(SPLIT).isNotNull())
 
 
+def in_split(split: Literal["train", "test"]) -> Column:
+    """Whether a row of :func:`split_by_date` belongs to ``split``."""
+    return F.col(SPLIT) == split
+
+
 def select_features(rows: DataFrame, keys: Sequence[Column | str], values: Sequence[str]) -> DataFrame:
     """The ``keys`` as they are, and the features and label in ``values`` as doubles."""
     return rows.select(*keys, *[F.col(name).cast("double") for name in values])
@@ -68,7 +74,7 @@ def build_model_matrix(model_table: DataFrame, settings: ForecastSettings = Fore
     """
     values = [*settings.model_features, CORRECTED_LOSS]
     days = select_features(split_by_date(model_table, settings.periods), [DAY, SPLIT], values)
-    is_test = F.col(SPLIT) == "test"
+    is_test = in_split("test")
     if settings.features.fill == "backfill":
         # The test days form one series, while each training day is a series of its own.
         days = backfill(days.withColumn("series", F.when(~is_test, F.col(DAY))), values, DAY, by=["series"])

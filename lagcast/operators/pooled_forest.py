@@ -31,7 +31,7 @@ class PooledForest:
 
 
 def fit_pooled_forest(
-    training: DataFrame, features: Sequence[str], label: str, settings: ForestSettings, bins: int = 32
+    training: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
 ) -> PooledForest | None:
     """Fit one forest on all rows, whose features and label must not be null; nothing if there are no rows.
 
@@ -52,7 +52,6 @@ def fit_pooled_forest(
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=str(settings.features_per_split(len(features))),
-        maxBins=bins,
         seed=settings.seed,
         cacheNodeIds=True,
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lagcast.columns import AMOUNT, DAY, KNOWN_DAY, MCC
+from lagcast.functions.calendar import month_starts
 from lagcast.functions.labels import risk_weighted_amount
 from lagcast.functions.numeric import flag, named, rounded_ratio
 from lagcast.operators.joins import enrich, stack
@@ -130,7 +131,7 @@ def monthly_known_risk(payments: DataFrame, key: str) -> DataFrame:
     months = cohorts.select(F.col("month").alias("as_of_date")).distinct()
     rates = (
         standings.where(F.col("since") <= F.col("until"))
-        .withColumn("as_of_date", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))))
+        .withColumn("as_of_date", F.explode(month_starts("since", "until")))
         .join(F.broadcast(months), "as_of_date", "left_semi")
         .select("as_of_date", key, "tx_count", "known_fraud_count")
         .withColumn(RATE, fraud_rate(F.col("known_fraud_count"), F.col("tx_count")))

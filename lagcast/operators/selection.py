@@ -42,7 +42,12 @@ def mutual_information(
         .agg(F.collect_list(F.struct("value", label)).alias("points"))
     )
     mi_score = score(F.col("points")["value"], F.col("points")[label])
-    return series.select(*by, "feature", F.size("points").alias("day_count"), mi_score.alias("mi_score"))
+    scores = series.select(*by, "feature", F.size("points").alias("day_count"), mi_score.alias("mi_score"))
+    if by:
+        return scores
+    # Like any aggregate without keys, a single series has a result even if it has no days.
+    names = days.sparkSession.tvf.explode(F.lit(list(features))).toDF("feature")
+    return fill_constant(names.join(scores, "feature", "left"), ["day_count", "mi_score"])
 
 
 def rank_features(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagcast.columns import DAY, LOSS, MERCHANT, SPLIT, TARGET_DAY
-from lagcast.config import Periods, ReportSettings
-from lagcast.functions.calendar import in_period
+from lagcast.columns import LOSS, MERCHANT
+from lagcast.config import ReportSettings
 from lagcast.operators import evaluation
 from lagcast.operators.daily import volume
-from lagcast.operators.history import known_history
-from lagcast.operators.model_table import split_by_date
+from lagcast.operators.forecasting import predict_recent_mean, predict_training_mean
 from lagcast.plans import inputs
 from lagcast.session import fresh_folder, materialize
 from lagcast.sources.store import export_table
@@ -22,33 +20,21 @@ CAUTIOUS_REPORT = ReportSettings(under_weight=1.25)
 
 def baseline_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test day's actual loss, and the mean known loss of the week before it, shaped for a chart."""
-    return evaluation.forecast_series(_last_week_forecast(inputs.payments(spark, data_dir)))
+    return evaluation.forecast_series(predict_recent_mean(inputs.payments(spark, data_dir)))
 
 
 def baseline_horizon_report(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: ReportSettings = CAUTIOUS_REPORT
 ) -> DataFrame:
-    """That forecast's errors over the first 1, 7 and 30 test days. A copy to two decimals is published."""
-    report = materialize(evaluation.horizon_report(_last_week_forecast(inputs.payments(spark, data_dir)), settings))
+    """The naive forecast's errors over the first 1, 7 and 30 test days. A copy to two decimals is published."""
+    report = materialize(evaluation.horizon_report(predict_recent_mean(inputs.payments(spark, data_dir)), settings))
     export_table(evaluation.for_reading(report), output or fresh_folder(spark, "baseline-errors"), "error_report")
     return report
 
 
-def horizon_report_by_merchant(spark: SparkSession, data_dir: str, settings: ReportSettings = CAUTIOUS_REPORT) -> DataFrame:
+def horizon_report_by_merchant(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = CAUTIOUS_REPORT
+) -> DataFrame:
     """Every merchant's errors over its first 1, 7 and 30 test days, when predicted by its own training mean."""
-    days = split_by_date(volume(inputs.payments(spark, data_dir), [MERCHANT]))
-    training_loss, merchant = F.when(F.col(SPLIT) == "train", F.zeroifnull(LOSS)), Window.partitionBy(MERCHANT)
-    mean = F.try_divide(F.sum(training_loss).over(merchant).cast("double"), F.count(training_loss).over(merchant))
-    series = days.select(MERCHANT, DAY, SPLIT, _as_amount(F.col(LOSS), "actual"), _as_amount(mean, "predicted"))
-    test = series.where(F.col(SPLIT) == "test")
-    return evaluation.horizon_report(test, settings, by=[MERCHANT], extra={"predicted": F.max("predicted")})
-
-
-def _last_week_forecast(payments: DataFrame, periods: Periods = Periods()) -> DataFrame:
-    days = known_history(payments, windows=[7], with_final=True).withColumnRenamed(TARGET_DAY, DAY)
-    test = days.where(in_period(DAY, periods.test))
-    return test.select(DAY, _as_amount(F.col(LOSS), "actual"), _as_amount(F.col("rolling_mean_7"), "predicted"))
-
-
-def _as_amount(value: Column, name: str) -> Column:
-    return F.zeroifnull(value).cast("double").alias(name)
+    scored = predict_training_mean(volume(inputs.payments(spark, data_dir), [MERCHANT]), [MERCHANT], LOSS)
+    return evaluation.horizon_report(scored, settings, by=[MERCHANT], extra={"predicted": F.max("predicted")})

@@ -43,7 +43,9 @@ def zoomed_frames(spark: SparkSession, data_dir: str, crop: CropFractions = Crop
     return zoomed.select("frame_id", "width", "height", "channels", "pixels")
 
 
-def detect_objects(spark: SparkSession, data_dir: str, make_detector: Callable[[], Detector] = BrightRegions) -> DataFrame:
+def detect_objects(
+    spark: SparkSession, data_dir: str, make_detector: Callable[[], Detector] = BrightRegions
+) -> DataFrame:
     """Every box that a detector finds in the usable frames, whatever its confidence."""
     detections = with_detections(read_frames(spark, table_in(data_dir, FRAMES_TABLE)), make_detector)
     return explode_boxes(detections).select("frame_id", "camera_id", "class_index", "confidence", *CORNERS)
@@ -52,7 +54,8 @@ def detect_objects(spark: SparkSession, data_dir: str, make_detector: Callable[[
 def score_frames(spark: SparkSession, data_dir: str, make_detector: Callable[[], Detector]) -> DataFrame:
     """The confident boxes that a detector, such as a trained network, finds, with class names and captions."""
     detections = with_detections(read_frames(spark, table_in(data_dir, FRAMES_TABLE)), make_detector)
-    return flatten_detections(detections, inputs.detector_classes(spark, data_dir)).select(*_LABELLED_BOX, "class_index")
+    boxes = flatten_detections(detections, inputs.detector_classes(spark, data_dir))
+    return boxes.select(*_LABELLED_BOX, "class_index")
 
 
 def confident_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,8 @@ def surfer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surfers and the confident boxes of any class in every frame of stored detector output."""
     counter = ClassCounter.named(inputs.detector_classes(spark, data_dir))
     counts = {"surfer_count": counter.count_class(), "confident_count": counter.count_confident()}
-    return scan_table(spark, table_in(data_dir, DETECTIONS_TABLE), DETECTIONS).select(*_FRAME, *named(counts)).distinct()
+    detections = scan_table(spark, table_in(data_dir, DETECTIONS_TABLE), DETECTIONS)
+    return detections.select(*_FRAME, *named(counts)).distinct()
 
 
 def sampled_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagcast.columns import AMOUNT, CORRECTED_LOSS, DAY, LOSS, MCC, MERCHANT, SPLIT
-from lagcast.config import MODEL_FEATURES, ForestSettings, Periods
-from lagcast.functions.calendar import in_period
+from lagcast.columns import AMOUNT, CORRECTED_LOSS, LOSS, MCC, MERCHANT
+from lagcast.config import MODEL_FEATURES, SERIES_FEATURES, ForestSettings
 from lagcast.jobs.forecast import run_forecast, score_days, tune_forest
-from lagcast.operators import evaluation
+from lagcast.operators import evaluation, forecasting
 from lagcast.operators.daily import core_measures
 from lagcast.operators.forest import Forests, fit_forest
-from lagcast.operators.model_table import select_features, split_by_date
-from lagcast.operators.pooled_forest import fit_pooled_forest
+from lagcast.operators.model_table import in_split
 from lagcast.operators.sampling import oversample_peaks
-from lagcast.operators.series import fill_constant
 from lagcast.plans import inputs
-from lagcast.plans.training_sets import CATEGORY_FEATURES, daily_model_table, model_matrix
+from lagcast.plans.training_sets import daily_model_table, model_matrix
 from lagcast.session import fresh_folder, materialize
 from lagcast.sources.extracts import Extracts
 from lagcast.sources.store import Store, export_table
@@ -46,48 +43,31 @@ def forest_grid_search(spark: SparkSession, data_dir: str, output: str | None =
 def forest_fit_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every training and test day, scored by a forest that was stored and loaded again."""
     matrix = materialize(model_matrix(spark, data_dir))
-    path = output or fresh_folder(spark, "forest")
-    _fit_daily_forest(matrix).save(path)
-    return score_days(Forests.load(spark, path), matrix)
+    output = output or fresh_folder(spark, "forest")
+    _fit_daily_forest(matrix).save(output)
+    return score_days(Forests.load(spark, output), matrix)
 
 
 def forest_horizon_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One forest's errors over the first 1, 7 and 30 test days. A copy to two decimals is published."""
     matrix = materialize(model_matrix(spark, data_dir))
-    scored = score_days(_fit_daily_forest(matrix), matrix.where(F.col(SPLIT) == "test"))
+    scored = score_days(_fit_daily_forest(matrix), matrix.where(in_split("test")))
     values = {"actuals": evaluation.in_date_order("actual"), "predictions": evaluation.in_date_order("predicted")}
     report = materialize(evaluation.horizon_report(scored, extra=values))
     export_table(evaluation.for_reading(report.drop(*values)), output or fresh_folder(spark, "errors"), "error_report")
     return report
 
 
-def forest_monthly_backtest(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
+def forest_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test month, predicted by a forest that is refitted on all days before it."""
-    table = daily_model_table(spark, data_dir).where(F.col(DAY).between(periods.train.first, periods.test.last))
-    months = select_features(table, [DAY, F.trunc(DAY, "month").alias("refit_date")], [*MODEL_FEATURES, CORRECTED_LOSS])
-    earlier_months = Window.orderBy(F.unix_date("refit_date")).rangeBetween(Window.unboundedPreceding, -1)
-    days = materialize(
-        months.withColumnRenamed(CORRECTED_LOSS, "actual").withColumn(
-            "training_days", F.count("actual").over(earlier_months).cast("int")
-        )
-    )
-    refits = F.sequence(F.trunc(F.lit(periods.test.first), "month"), F.lit(periods.test.last), F.expr("INTERVAL 1 MONTH"))
-    training = days.withColumn("refit_date", F.explode(refits)).where(F.col(DAY) < F.col("refit_date"))
-    forests = fit_forest(oversample_peaks(training, "actual"), MODEL_FEATURES, "actual", DAILY_FOREST, by=["refit_date"])
-    test = days.where(in_period(DAY, periods.test) & (F.col("training_days") > 0))
-    scored = forests.predict(test, [DAY, "training_days", "actual"])
-    return scored.select(DAY, "refit_date", "training_days", "actual", "predicted")
+    days = daily_model_table(spark, data_dir)
+    return forecasting.predict_with_monthly_refits(days, MODEL_FEATURES, CORRECTED_LOSS, DAILY_FOREST)
 
 
 def forest_forecast_by_mcc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's test days, predicted by a forest of its own; null for a category without training days."""
-    series = split_by_date(core_measures(inputs.payments(spark, data_dir), MCC)).withColumnRenamed(LOSS, "actual")
-    is_training = F.col(SPLIT) == "train"
-    training_days = F.count_if(is_training).over(Window.partitionBy(MCC)).cast("int").alias("training_days")
-    values = [*CATEGORY_FEATURES, "actual"]
-    days = materialize(fill_constant(select_features(series, [MCC, DAY, SPLIT, training_days], values), values))
-    forests = fit_forest(days.where(is_training), CATEGORY_FEATURES, "actual", CATEGORY_FOREST, by=[MCC])
-    return forests.predict(days.where(~is_training), [DAY, "training_days", "actual"])
+    days = core_measures(inputs.payments(spark, data_dir), MCC)
+    return forecasting.predict_by_series(days, [MCC], SERIES_FEATURES, LOSS, CATEGORY_FOREST)
 
 
 def forest_forecast_merchant_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,16 +75,10 @@ def forest_forecast_merchant_days(spark: SparkSession, data_dir: str) -> DataFra
     in_category = {
         f"mcc_{code}_amount": F.sum(F.when(F.col(MCC) == code, F.col(AMOUNT))) for code in MERCHANT_DAY_CATEGORIES
     }
-    features = [*CATEGORY_FEATURES, *in_category]
-    series = split_by_date(core_measures(inputs.payments(spark, data_dir), MERCHANT, in_category))
-    numeric = select_features(series.withColumnRenamed(LOSS, "actual"), [MERCHANT, DAY, SPLIT], [*features, "actual"])
-    days = materialize(fill_constant(numeric, [*features, "actual"]))
-    test = days.where(F.col(SPLIT) == "test")
-    forest = fit_pooled_forest(days.where(F.col(SPLIT) == "train"), features, "actual", MERCHANT_DAY_FOREST)
-    scored = forest.predict(test) if forest else test.where(F.lit(False)).withColumn("predicted", F.col("actual"))
-    return scored.select(MERCHANT, DAY, "actual", "predicted")
+    days = core_measures(inputs.payments(spark, data_dir), MERCHANT, in_category)
+    return forecasting.predict_pooled(days, [MERCHANT], [*SERIES_FEATURES, *in_category], LOSS, MERCHANT_DAY_FOREST)
 
 
 def _fit_daily_forest(matrix: DataFrame) -> Forests:
-    training = oversample_peaks(matrix.where(F.col(SPLIT) == "train"), CORRECTED_LOSS)
+    training = oversample_peaks(matrix.where(in_split("train")), CORRECTED_LOSS)
     return fit_forest(training, MODEL_FEATURES, CORRECTED_LOSS, DAILY_FOREST)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.columns import CORRECTED_LOSS, DAY, LOSS, MCC
-from lagcast.config import FeatureSettings, ForecastSettings, Periods
+from lagcast.config import SERIES_FEATURES, FeatureSettings, ForecastSettings, Periods
 from lagcast.functions.calendar import in_period
 from lagcast.jobs.forecast import read_model_table, run_ranking, training_folds
-from lagcast.operators.daily import TURNOVER, core_measures, volume
+from lagcast.operators.daily import core_measures, volume
 from lagcast.operators.model_table import build_model_matrix, build_target
 from lagcast.operators.sampling import FOLD, fold_then_oversample
 from lagcast.operators.selection import mutual_information, rank_features
@@ -17,9 +17,6 @@ from lagcast.plans import inputs
 from lagcast.session import fresh_folder
 from lagcast.sources.extracts import Extracts
 
-# The daily measures that the models of single categories learn from.
-CATEGORY_FEATURES = ("is_weekend", "total_tx", "total_rejected", "remote_tx", "unique_cards", TURNOVER)
-
 REPAIRED_FEATURES = FeatureSettings(count_declines="matches", cancellations_per="day", fill="zero", curve_match="asof")
 
 
@@ -59,4 +56,4 @@ def feature_ranking_job(spark: SparkSession, data_dir: str, output: str | None =
 def mutual_information_by_mcc(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """For every category, its daily measures ranked by their mutual information with its loss."""
     days = core_measures(inputs.payments(spark, data_dir).where(in_period(DAY, periods.train)), MCC)
-    return rank_features(mutual_information(days, CATEGORY_FEATURES, LOSS, by=[MCC]), by=[MCC])
+    return rank_features(mutual_information(days, SERIES_FEATURES, LOSS, by=[MCC]), by=[MCC])

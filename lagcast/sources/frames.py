@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagcast.operators.joins import enrich
-from lagcast.session import spread_over_cores
 from lagcast.sources.schemas import FRAMES
 from lagcast.sources.tables import is_path, scan_table
 
@@ -20,11 +19,14 @@ def read_frames(spark: SparkSession, location: str, schema: StructType = FRAMES)
     pixels then skips the others. Only an archive too small to give every core a split is shuffled, to spread it.
     """
     frames = scan_table(spark, location, schema)
-    if frames.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return spread_over_cores(frames, "frame_id").dropDuplicates(["frame_id"])
-    if not is_path(location):
+    if not is_path(location) or _split_count(frames) < spark.sparkContext.defaultParallelism:
         return frames.dropDuplicates(["frame_id"])
     placed = frames.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     repeated = placed.groupBy("frame_id").agg(F.min("place").alias("elected"), F.count("*").alias("copies"))
     marked = enrich(placed, repeated.where("copies > 1").drop("copies"), ["frame_id"])
     return marked.where("elected IS NULL OR elected = place").select(*frames.columns)
+
+
+def _split_count(scan: DataFrame) -> int:
+    """The number of input splits that hold rows, for which only file footers are read."""
+    return scan.select(F.spark_partition_id()).distinct().count()

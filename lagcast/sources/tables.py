@@ -34,17 +34,16 @@ def stream_table(
     Files that are already there are checked first, because a Parquet reader would otherwise turn a missing
     column into nulls without a word. ``files_per_batch`` bounds a batch, and so the work lost in a restart.
     """
-    reader = spark.readStream
+    # By default a file is skipped if it was last changed a week before the newest one, as a late delivery may be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not is_path(location):
         return align_columns(reader.table(location), schema, location)
-    reader = reader.schema(_stored_schema(spark, location) or schema)
-    if files.is_file(spark, location):
-        # A file stream watches a folder or a pattern, so a single file is written as a pattern.
-        folder, slash, name = location.rpartition("/")
-        return align_columns(reader.parquet(f"{folder}{slash}{{{name}}}"), schema, location)
-    return align_columns(reader.parquet(location), schema, location)
+    # A file stream watches a folder or a pattern, so a single file is written as a pattern.
+    folder, slash, name = location.rpartition("/")
+    watched = f"{folder}{slash}{{{name}}}" if files.is_file(spark, location) else location
+    return align_columns(reader.schema(_stored_schema(spark, location) or schema).parquet(watched), schema, location)
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType | None:

@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagcast.config import COUNTED_CLASS, MAX_FRAME_DELAY, MIN_CONFIDENCE
 from lagcast.functions.calendar import minute_start
 from lagcast.functions.frames import OK, frame_status, is_timely
+from lagcast.functions.numeric import named
 from lagcast.kernels.detectors import Detector
 from lagcast.operators.detection import ClassCounter, with_detections
 from lagcast.streaming.repeats import drop_repeats, thin_repeats
 from lagcast.streaming.sinks import Output, RunningStream, append_rows, merge_aggregates
 
+_CAMERA_MINUTE = ("camera_id", "minute_start")
+
 
 def ingest_frames(frames: DataFrame, output: Output) -> RunningStream:
     """Store each landed frame once, with its ``frame_status``.
@@ -73,20 +76,23 @@ def keep_crowd_per_minute(
     Files must land in the order in which their frames arrived, give or take ``disorder``; that is how long a
     frame's id is remembered. The watermark follows arrival times, so a camera with a wrong clock cannot move it.
     """
-    keys = ["camera_id", "minute_start"]
-    counts = detections.where(F.col("boxes").isNotNull() & is_timely(max_delay)).select(
-        "frame_id", "arrived_at", "camera_id", minute_start("ts").alias("minute_start"), counter.count_class().alias("count")
+    scored = detections.where(F.col("boxes").isNotNull() & is_timely(max_delay))
+    measures = {"minute_start": minute_start("ts"), "count": counter.count_class()}
+    once = (
+        thin_repeats(scored.select("frame_id", "arrived_at", "camera_id", *named(measures)), ["frame_id"])
+        .withWatermark("arrived_at", disorder)
+        .dropDuplicates(["frame_id", "arrived_at"])
     )
-    once = thin_repeats(counts, ["frame_id"]).withWatermark("arrived_at", disorder).dropDuplicates(["frame_id", "arrived_at"])
+    combine = {"frame_count": F.sum, "mean_surfers": _pooled_mean, "max_surfers": F.max}
+    return merge_aggregates(once, _crowd_by_minute, output, "crowd_per_minute", _CAMERA_MINUTE, combine)
+
 
-    def by_minute(frames: DataFrame) -> DataFrame:
-        return frames.groupBy(*keys).agg(
-            F.count("*").alias("frame_count"), F.avg("count").alias("mean_surfers"), F.max("count").alias("max_surfers")
-        )
+def _crowd_by_minute(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_CAMERA_MINUTE).agg(
+        F.count("*").alias("frame_count"), F.avg("count").alias("mean_surfers"), F.max("count").alias("max_surfers")
+    )
 
-    def pooled_mean(mean: str):
-        # Rounding recovers each part's whole-number sum, so the result is the same however batches fall.
-        return F.sum(F.round(F.col(mean) * F.col("frame_count"))) / F.sum("frame_count")
 
-    combine = {"frame_count": F.sum, "mean_surfers": pooled_mean, "max_surfers": F.max}
-    return merge_aggregates(once, by_minute, output, "crowd_per_minute", keys, combine)
+def _pooled_mean(mean: str) -> Column:
+    """The mean over several parts. Rounding recovers each part's whole-number sum, so batching changes nothing."""
+    return F.sum(F.round(F.col(mean) * F.col("frame_count"))) / F.sum("frame_count")

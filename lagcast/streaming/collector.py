@@ -26,13 +26,21 @@ from lagcast.operators.joins import enrich, stack
 from lagcast.operators.pixels import zoom_frames
 from lagcast.operators.throttle import OPENER, clock_setters, number_frames
 from lagcast.session import materialize, no_rows
-from lagcast.sources.schemas import FRAMES
 from lagcast.sources.store import Commit, Store
 from lagcast.streaming.sinks import Output, RunningStream, cached, commit_batches
 
-STORED_COLUMNS = ("camera_id", "frame_index", "frame_id", "ts", "file_name", "width", "height", "channels", "pixels")
+_COLLECTED = (
+    "camera_id long, frame_index long, frame_id long, ts timestamp, file_name string, "
+    "width int, height int, channels int, pixels binary"
+)
+_CLOCKS = "camera_id long, clock timestamp, next_index long"
 
-_CLOCKS = StructType().add("camera_id", "long").add("clock", "timestamp").add("next_index", "long")
+
+def collected_frames(store: Store) -> DataFrame:
+    """The frames in a collector's output folder: the settled ones and those kept as things stand."""
+    if not store.labels:
+        return no_rows(store.spark, StructType.fromDDL(_COLLECTED))
+    return store.appended("frames").unionByName(store.latest("provisional_frames"))
 
 
 @dataclass(frozen=True)
@@ -48,19 +56,13 @@ class FrameCollector:
         store = Store(frames.sparkSession, output.folder)
         live = frames.where(is_usable() & is_timely(self.max_delay))
         query = output.start(commit_batches(live.writeStream, store, self._collect))
-        return RunningStream(query, lambda: self.read(store))
-
-    def read(self, store: Store) -> DataFrame:
-        """The frames collected so far."""
-        if not store.labels:
-            return self._finished(no_rows(store.spark, FRAMES).withColumn("frame_index", F.lit(None).cast("long")))
-        return store.appended("frames").unionByName(self._finished(store.latest("open_frames")))
+        return RunningStream(query, lambda: collected_frames(store))
 
     def _collect(self, batch: DataFrame, commit: Commit) -> None:
         """Decide the new and the open frames, and store the frames and clocks that are now settled."""
-        frames, clocks = batch, no_rows(batch.sparkSession, _CLOCKS)
+        frames, clocks = batch, no_rows(batch.sparkSession, StructType.fromDDL(_CLOCKS))
         if commit.number:
-            frames = batch.unionByName(commit.store.latest("open_frames").drop("frame_index"))
+            frames = batch.unionByName(commit.store.latest("open_frames"))
             clocks = commit.store.latest("clocks")
         undecided = self._undecided(frames, clocks)
 
@@ -85,7 +87,8 @@ class FrameCollector:
             commit.write_all(
                 clocks=new_clocks,
                 frames=self._finished(needed.where("is_settled")),
-                open_frames=needed.where("NOT is_settled").drop("is_settled"),
+                provisional_frames=self._finished(needed.where("NOT is_settled")),
+                open_frames=needed.where("NOT is_settled").select(*batch.columns),
             )
 
     def _undecided(self, frames: DataFrame, clocks: DataFrame) -> DataFrame:
@@ -101,4 +104,4 @@ class FrameCollector:
     def _finished(self, frames: DataFrame) -> DataFrame:
         """The frames that have an index, zoomed and named."""
         kept = frames.where(F.col("frame_index").isNotNull())
-        return number_frames(zoom_frames(kept, self.crop)).select(*STORED_COLUMNS)
+        return number_frames(zoom_frames(kept, self.crop)).select(*StructType.fromDDL(_COLLECTED).names)

@@ -108,20 +108,12 @@ def keep_cancellation_load(
 
 def keep_merchant_registry(history: DataFrame, payments: DataFrame, output: Output) -> RunningStream:
     """A table of merchants that starts from the payments in ``history`` and takes in the stream of ``payments``."""
-
-    def sightings(rows: DataFrame, streamed: bool) -> DataFrame:
-        merchants = rows.groupBy(MERCHANT).agg(
-            F.count("*").alias("tx_count"), F.min(DAY).alias("first_seen_date"), F.max(DAY).alias("last_seen_date")
-        )
-        return merchants.withColumn("added_by_stream", F.lit(streamed))
-
     store = Store(history.sparkSession, output.folder)
     if not store.labels:
         with store.commit("start") as commit:
-            commit.upsert("merchants", sightings(history, streamed=False), [MERCHANT])
+            commit.upsert("merchants", _merchants_in(history, streamed=False), [MERCHANT])
     combine = {"tx_count": F.sum, "first_seen_date": F.min, "last_seen_date": F.max, "added_by_stream": F.bool_and}
-    narrow = payments.select(MERCHANT, DAY)
-    return merge_aggregates(narrow, lambda batch: sightings(batch, streamed=True), output, "merchants", [MERCHANT], combine)
+    return merge_aggregates(payments.select(MERCHANT, DAY), _merchants_in, output, "merchants", [MERCHANT], combine)
 
 
 def screen_payments(payments: DataFrame, risk: DataFrame, output: Output) -> RunningStream:
@@ -136,3 +128,10 @@ def screen_payments(payments: DataFrame, risk: DataFrame, output: Output) -> Run
             commit.write("high_risk_categories", risk.where("is_high_risk = 1").select(MCC, RANK))
     flagged = with_weighted_amount(payments.join(store.latest("high_risk_categories"), MCC))
     return append_rows(flagged.select("id", TIME, MCC, RANK, "penalized_operation_amount"), output, "flagged_payments")
+
+
+def _merchants_in(payments: DataFrame, streamed: bool = True) -> DataFrame:
+    merchants = payments.groupBy(MERCHANT).agg(
+        F.count("*").alias("tx_count"), F.min(DAY).alias("first_seen_date"), F.max(DAY).alias("last_seen_date")
+    )
+    return merchants.withColumn("added_by_stream", F.lit(streamed))

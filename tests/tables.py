@@ -155,7 +155,8 @@ def _odd_payments(chance: random.Random, first_day: date, days: int) -> list[dic
         "TROVESTA faldramp", "Trovésta", "BETMORLA PT", "Betmorla PT", "BETMORLA PT ",
         "www.Zendrovex.Example", "zendrovexXexample",
     ]
-    codes = ["00", "65", "61", "14", "55", "82", "055", " 61", "+14\t", "-55", "55.0", "N7", "", "9" * 20, "\x0182", None]
+    codes = ["00", "65", "61", "14", "55", "82", "055", " 61", "+14\t"]
+    codes += ["-55", "55.0", "N7", "", "9" * 20, "\x0182", None]
     amounts = ["0", "-12.50", "0.01", "19.99", "250", "1033.33", "100000", "100000.01", None]
     waits = [None, -86401, -1, 0, 1, 3600, 86399, 86400, *(86400 * n for n in (2, 6, 7, 8, 14, 15, 40, 150))]
     rows = []

@@ -79,7 +79,8 @@ def test_large_distinct_estimates_are_close_and_ignore_repeats_and_partitioning(
         cards = spark.range(600_000 * copies, numPartitions=partitions).selectExpr(
             "id % 6 AS transaction_date", "concat('card ', id % 600000) AS pan_encrypted"
         )
-        return column_of(per_day(cards, estimated_distinct_measures("unique_cards")), "unique_cards", "transaction_date")
+        days = per_day(cards, estimated_distinct_measures("unique_cards"))
+        return column_of(days, "unique_cards", "transaction_date")
 
     once = estimates(copies=1, partitions=1)
     assert once == pytest.approx([100_000] * 6, rel=0.05)

@@ -8,7 +8,7 @@ import pytest
 from lagcast import cli
 from lagcast.sources.store import Store
 from lagcast.sources.tables import table_in
-from lagcast.streaming.collector import FrameCollector
+from lagcast.streaming.collector import collected_frames
 from tests.compare import column_of, rows_of
 from tests.tables import frame, write_folder
 
@@ -65,9 +65,10 @@ def test_camera_commands(spark, run, camera_dir, tmp_path):
     assert run(f"count {source} {classes} --output {tmp_path}/count") == 0
     assert run(f"collect {source} --gap 2 --output {tmp_path}/collect") == 0
 
-    assert [len(boxes) for boxes in column_of(Store(spark, tmp_path / "detect").latest("detections"), "boxes")] == [1] * 5
+    detections = Store(spark, tmp_path / "detect").latest("detections")
+    assert [len(boxes) for boxes in column_of(detections, "boxes")] == [1] * 5
     assert column_of(spark.read.parquet(f"{tmp_path}/count/counts"), "counter_text") == ["Boats detected: 1"] * 5
-    assert column_of(FrameCollector().read(Store(spark, tmp_path / "collect")), "frame_id", "frame_index") == [2, 4]
+    assert column_of(collected_frames(Store(spark, tmp_path / "collect")), "frame_id", "frame_index") == [2, 4]
 
 
 def test_a_malformed_table_ends_with_a_message(run, camera_dir, tmp_path, capsys):

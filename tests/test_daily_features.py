@@ -12,7 +12,9 @@ from tests.compare import column_of, rows_of
 from tests.tables import january, labelled, payment, status_change, write_folder
 
 
-@pytest.mark.parametrize("counts, small", [([1, 1, 1, 9], [1, 1, 1, 0]), ([4], [1]), ([1, 2] + [3] * 19, [1, 1] + [0] * 19)])
+@pytest.mark.parametrize(
+    "counts, small", [([1, 1, 1, 9], [1, 1, 1, 0]), ([4], [1]), ([1, 2] + [3] * 19, [1, 1] + [0] * 19)]
+)
 def test_equal_counts_share_a_size_class(spark, counts, small):
     rows = [payment(january(1), merchant_name=f"shop {n:02d}") for n, count in enumerate(counts) for _ in range(count)]
     assert column_of(profile_merchants(labelled(spark, *rows), 0.05), "small_merchant", "merchant_name") == small
@@ -43,7 +45,8 @@ def test_the_threshold_position_has_no_rounding_error(spark):
 def test_risk_is_learned_from_training_labels_alone(spark, tmp_path):
     train = [payment(january(1), fraud=1, mcc="1111", id=1), payment(january(1), mcc="2222", id=2)]
     oos = [payment("2025-01-01", fraud=1, mcc=mcc, id=3 + n) for n, mcc in enumerate(["2222", "3333", None])]
-    features = rows_of(transaction_risk_features(spark, write_folder(tmp_path, card_tx_train=train, card_tx_oos=oos)), "id")
+    folder = write_folder(tmp_path, card_tx_train=train, card_tx_oos=oos)
+    features = rows_of(transaction_risk_features(spark, folder), "id")
     assert [tuple(row.values())[2:] for row in features] == [(2, 20, 1), (1, 10, 0), (1, 10, 0), *[(None, None, 0)] * 2]
 
 

@@ -52,7 +52,7 @@ def test_a_supplied_detector_is_made_once_per_task_and_sees_each_frame_once(spar
 
         def first_byte_as_class(images):
             seen.add(len(images))
-            return [[place, image.flat[0], 0.5, 0, 0, 1.9, 1] for place, image in enumerate(images) if image.flat[0] % 2]
+            return [[place, byte, 0.5, 0, 0, 1.9, 1] for place, byte in enumerate(images[:, 0, 0, 0]) if byte % 2]
 
         return first_byte_as_class
 

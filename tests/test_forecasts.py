@@ -59,7 +59,8 @@ def test_the_whole_forecast(spark, data_dir, matrix, tmp_path):
     sizes = {"feature_ranking": 59, "top_features": 15, "grid_scores": 32, "forecast_series": 2 * len(scored)}
     assert {table: store.latest(table).count() for table in sizes} == sizes
     errors = (scored.actual - scored.predicted).abs()
-    assert column_of(store.latest("error_report"), "mae", "horizon") == [round(errors[:h].mean(), 2) for h in (1, 7, 30)]
+    reported = column_of(store.latest("error_report"), "mae", "horizon")
+    assert reported == [round(errors[:horizon].mean(), 2) for horizon in (1, 7, 30)]
 
     test_days = spark.createDataFrame(matrix[matrix.data_split == "test"])
     rescored = Forests.load(spark, str(tmp_path)).predict(test_days, [DAY])
@@ -75,7 +76,7 @@ def test_test_days_play_no_part_in_tuning(spark, odd_dir):
 
 
 def test_without_training_targets_nothing_is_predicted(spark, tmp_path):
-    folder = write_folder(tmp_path / "data", card_tx_train=[payment("2024-01-01")], card_tx_oos=[payment("2025-01-01")])
+    folder = write_folder(tmp_path / "data", card_tx_train=[payment("2023-01-01")], card_tx_oos=[payment("2025-01-01")])
     forecast = run_forecast(spark, Extracts.in_folder(folder), str(tmp_path / "out"))
     assert (forecast.daily_table.count(), forecast.predictions.count(), forecast.error_report.count()) == (2, 0, 0)
     assert column_of(forecast.feature_ranking, "mi_score") == [0] * 59

@@ -1,7 +1,5 @@
 """Fitting, scoring, storing and tuning forests on Spark."""
 
-from dataclasses import asdict
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -28,9 +26,11 @@ def mean_error(scored) -> float:
 
 def test_each_series_learns_its_own_signal(spark):
     def both_series(days: pd.DataFrame):
-        return spark.createDataFrame(pd.concat([days.assign(series="up"), days.assign(series=None, target=-days.target)]))
+        mirrored = days.assign(series=None, target=-days.target)
+        return spark.createDataFrame(pd.concat([days.assign(series="up"), mirrored]))
 
-    forests = fit_forest(both_series(planted(300)), FEATURES, "target", ForestSettings(max_features="all"), by=["series"])
+    settings = ForestSettings(max_features="all")
+    forests = fit_forest(both_series(planted(300)), FEATURES, "target", settings, by=["series"])
     scored = forests.predict(both_series(planted(100, seed=1)), ["day", "target"])
     assert scored.count() == 200
     assert mean_error(scored) < 3
@@ -39,11 +39,12 @@ def test_each_series_learns_its_own_signal(spark):
 def test_odd_series_get_sound_predictions(spark):
     schema = "series string, day int, signal double, target double"
     training = [("constant", day, float(day), 0.1) for day in range(7)]
-    training += [("single", 0, None, 5.0), ("single", 1, 1.0, None), ("unlabelled", 0, 1.0, None), ("unasked", 0, 1.0, 1.0)]
+    training += [("single", 0, None, 5.0), ("single", 1, 1.0, None)]
+    training += [("unlabelled", 0, 1.0, None), ("unasked", 0, 1.0, 1.0)]
     forests = fit_forest(spark.createDataFrame(training, schema), ["signal"], "target", by=["series"])
-    asked = spark.createDataFrame([(name, 9, None, None) for name in ("constant", "single", "unlabelled", "new")], schema)
-    predictions = {row["series"]: row["predicted"] for row in rows_of(forests.predict(asked, ["day"]))}
-    assert predictions == {"constant": 0.1, "single": 5.0, "unlabelled": None, "new": None}
+    expected = {"constant": 0.1, "single": 5.0, "unlabelled": None, "new": None}
+    asked = spark.createDataFrame([(name, 9, None, None) for name in expected], schema)
+    assert {row["series"]: row["predicted"] for row in rows_of(forests.predict(asked, ["day"]))} == expected
 
 
 def test_predictions_survive_reshuffling_and_storage_to_the_last_bit(spark, tmp_path):
@@ -76,7 +77,7 @@ def test_grid_scores_equal_those_of_forests_fitted_one_by_one(spark):
         assert [row[f"mae_fold_{fold}"] for fold in range(3)] == pytest.approx(errors)
         assert (row["training_rows"], row["mean_mae"]) == (90, pytest.approx(np.mean(errors)))
     assert [row["is_best"] for row in scores] == [True] + [False] * (len(grid) - 1)
-    assert search.model.grid == (search.best,) and list(asdict(search.best).values())[:5] == list(scores[0].values())[:5]
+    assert search.model.grid == (search.best,) == (ForestSettings(*list(scores[0].values())[:5]),)
 
 
 def test_too_few_rows_for_the_folds_give_a_model_but_no_scores(spark):
@@ -90,7 +91,8 @@ def test_the_pooled_forest_learns_and_repeats_itself(spark):
     training, held_out = spark.createDataFrame(planted(2000)), spark.createDataFrame(planted(200, seed=1))
     settings = ForestSettings(tree_count=10, max_depth=5, max_features="all")
     first, second = (
-        fit_pooled_forest(rows, FEATURES, "target", settings).predict(held_out) for rows in (training, training.repartition(3))
+        fit_pooled_forest(rows, FEATURES, "target", settings).predict(held_out)
+        for rows in (training, training.repartition(3))
     )
     assert mean_error(first) < 5
     assert column_of(first, "predicted", "day") == pytest.approx(column_of(second, "predicted", "day"))

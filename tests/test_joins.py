@@ -48,7 +48,9 @@ def test_as_of_join_takes_the_latest_step_whole(spark, skewed):
     keys = ["hot"] * 5 + [None, "a", "without steps"]
     facts = [(number, chance.choice(keys), chance.randrange(40)) for number in range(3000)]
     steps = [
-        (key, time, chance.choice([None, time])) for key in ("hot", None, "a") for time in chance.sample(range(5, 40), 8)
+        (key, time, chance.choice([None, time]))
+        for key in ("hot", None, "a")
+        for time in chance.sample(range(5, 40), 8)
     ]
     joined = as_of_join(
         spark.createDataFrame(facts, "id int, key string, time int"),

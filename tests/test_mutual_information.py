@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lagcast.config import SERIES_FEATURES
 from lagcast.kernels.neighbours import estimate_information, neighbour_distance
 from lagcast.plans.daily_sql import DAILY_MEASURES_BY_MCC
 from lagcast.plans.inputs_sql import TRAINING_PERIOD
-from lagcast.plans.training_sets import CATEGORY_FEATURES, feature_ranking_job, mutual_information_by_mcc
+from lagcast.plans.training_sets import feature_ranking_job, mutual_information_by_mcc
 from lagcast.plans.training_sets_sql import DAILY_MODEL_TABLE
 from lagcast.sources.store import Store
 from tests import brute_force
@@ -83,7 +84,7 @@ def test_ranking_within_each_category(spark, odd_dir):
 
     assert scores.keys() == series.keys()
     for mcc, days in series.items():
-        assert {row["feature"] for row in scores[mcc]} == set(CATEGORY_FEATURES) and in_rank_order(scores[mcc])
+        assert {row["feature"] for row in scores[mcc]} == set(SERIES_FEATURES) and in_rank_order(scores[mcc])
         for row in scores[mcc]:
             assert row["day_count"] == len(days)
             tolerance = 2 / len(days) ** 0.5 if len(days) > 3 else 0

@@ -81,13 +81,15 @@ def test_a_crash_around_a_commit_loses_and_repeats_nothing(spark, tmp_path, monk
 
 
 def test_a_running_stream_rewrites_only_the_dates_that_change(spark, tmp_path):
-    folder = write_folder(tmp_path / "data", card_tx_train=[payment(january(day), "5", 1, january(day)) for day in (1, 2)])
+    prompt = [payment(january(day), "5", 1, january(day)) for day in (1, 2)]
+    folder = write_folder(tmp_path / "data", card_tx_train=prompt)
     payments = label_payments(Extracts.in_folder(folder).payment_stream(spark, files_per_batch=1))
     running = keep_label_totals(payments, Output(str(tmp_path / "out"), every="100 milliseconds"))
     try:
         running.query.processAllAvailable()
         staged = write_folder(tmp_path / "staged", card_tx_oos=[payment(january(1), "7", 1, "2024-08-01")])
-        Path(table_in(folder, "card_tx_oos"), "late.parquet").hardlink_to(f"{staged}/card_tx_oos.parquet/part-000.parquet")
+        [late] = Path(table_in(staged, "card_tx_oos")).iterdir()
+        Path(table_in(folder, "card_tx_oos"), "late.parquet").hardlink_to(late)
         running.query.processAllAvailable()
     finally:
         running.query.stop()
@@ -120,8 +122,9 @@ def test_ingest_stores_each_frame_once_and_keeps_broken_ones_apart(spark, tmp_pa
     landed = odd_tables()["camera_frames"]
     distinct = sorted({row["frame_id"]: row for row in landed}.values(), key=lambda row: row["frame_id"])
     assert rows_of(stored.select(FRAMES.names), "frame_id") == distinct
-    assert rows_of(stored.where("area = 'frames'").select(FRAMES.names), "frame_id") == brute_force.usable_frames(landed)
-    assert set(column_of(stored.where("area = 'quarantine'"), "frame_status")) == {"no_pixels", "bad_size", "bad_length"}
+    good, quarantined = stored.where("area = 'frames'"), stored.where("area = 'quarantine'")
+    assert rows_of(good.select(FRAMES.names), "frame_id") == brute_force.usable_frames(landed)
+    assert set(column_of(quarantined, "frame_status")) == {"no_pixels", "bad_size", "bad_length"}
     digests = [hashlib.sha256(row["pixels"]).hexdigest() if row["pixels"] else None for row in distinct]
     assert column_of(frame_manifest(stored), "pixels_sha256", "frame_id") == digests
 

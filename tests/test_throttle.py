@@ -4,7 +4,6 @@ import random
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from lagcast.operators.throttle import throttle
 from lagcast.sources.schemas import FRAMES
@@ -48,9 +47,7 @@ def test_stretch_boundaries_do_not_matter(spark, gap, gaps_per_stretch):
 
 def test_one_camera_can_film_without_a_pause(spark):
     # At this frame rate every 151st frame is kept, and runs that start on different frames never meet.
-    frames = spark.range(400_000).select(
-        F.lit(7).cast("long").alias("camera_id"), F.col("id").alias("frame_id"), F.expr("timestamp_micros(id * 33333) AS ts")
-    )
+    frames = spark.range(400_000).selectExpr("7L AS camera_id", "id AS frame_id", "timestamp_micros(id * 33333) AS ts")
     assert column_of(throttle(frames), "frame_id", "frame_index") == list(range(151, 400_000, 151))
 
 

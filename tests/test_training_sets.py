@@ -18,7 +18,7 @@ def days_with(spark, targets: list):
 
 
 def test_gaps_are_filled_differently_in_training_and_test(spark):
-    days = [date(2024, 12, 30), date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 2), date(2025, 4, 30), date(2025, 5, 1)]
+    days = map(date.fromisoformat, ["2024-12-30", "2024-12-31", "2025-01-01", "2025-01-02", "2025-04-30", "2025-05-01"])
     values = [None, 1.0, None, 2.0, None, 3.0]
     schema = "transaction_date date, feature double, corrected_accepted_fraud_amount double"
     table = spark.createDataFrame(zip(days, values, values), schema)
