@@ -93,8 +93,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the four extracts and store them as one table of payments and one of card-status changes."""
-    load_payments(spark, _extracts(args), f"{args.output}/payments")
-    load_card_status(spark, _extracts(args), f"{args.output}/card_status")
+    load_payments(spark, _extracts(args), args.output)
+    load_card_status(spark, _extracts(args), args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:

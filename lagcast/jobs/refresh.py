@@ -57,7 +57,7 @@ class DailyTable:
 def _update_days(commit: Commit, changes: DataFrame) -> None:
     """Add the changes to the stored rows of their dates, and upsert those dates alone."""
     rows = changes.withColumn("touched", F.lit(True))
-    if commit.number:
+    if "days" in commit.store:
         rows = stack(rows, commit.store.upserted("days", [DAY]))
     totals = [*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS), money_sum(LOSS).alias(LOSS)]
     days = rows.groupBy(DAY).agg(*totals, F.bool_or("touched").alias("touched"))
@@ -67,7 +67,7 @@ def _update_days(commit: Commit, changes: DataFrame) -> None:
 def _add_cards(commit: Commit, payments: DataFrame) -> DataFrame:
     """Store the load's cards that are new to their date, and return their effect on each date."""
     card_days = payments.where(F.col(CARD).isNotNull()).select(DAY, CARD).distinct()
-    if commit.number:
+    if "card_days" in commit.store:
         first, last = payments.agg(F.min(DAY), F.max(DAY)).first()
         seen = commit.store.appended("card_days").where(F.col(DAY).between(first, last))
         card_days = card_days.join(seen, [DAY, CARD], "left_anti")
@@ -80,7 +80,7 @@ def _move_debuts(commit: Commit, payments: DataFrame) -> DataFrame:
     """Store the debuts that the load makes or changes, and return their effect on each date."""
     merchants = volume(payments, [MERCHANT]).groupBy(MERCHANT)
     debuts = merchants.agg(F.min(DAY).alias("first_day"), F.min_by("total_tx", DAY).alias("payments"))
-    stored = commit.store.upserted("debuts", [MERCHANT]) if commit.number else debuts.where(F.lit(False))
+    stored = commit.store.upserted("debuts", [MERCHANT]) if "debuts" in commit.store else debuts.where(F.lit(False))
     before = stored.select(MERCHANT, F.col("first_day").alias("old_day"), F.col("payments").alias("old_payments"))
     same_day = F.when(F.col("first_day") == F.col("old_day"), F.col("old_payments")).otherwise(0)
     moved = (

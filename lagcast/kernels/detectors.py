@@ -72,7 +72,10 @@ class NetworkDetector:
             raise ImportError("scoring with an ONNX model needs onnxruntime on every executor") from error
         threads = onnxruntime.SessionOptions()
         threads.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(model, threads, providers=["CPUExecutionProvider"])
+        try:
+            session = onnxruntime.InferenceSession(model, threads, providers=["CPUExecutionProvider"])
+        except Exception as error:
+            raise ValueError(f"not a usable ONNX model: {error}") from error
         feed = session.get_inputs()[0]
         height, width = (size if isinstance(size, int) else default_size for size in feed.shape[2:])
         return cls(lambda image: session.run(None, {feed.name: image})[0], height, width, **options)

@@ -53,6 +53,8 @@ def onnx_detector(spark: SparkSession, model: bytes, **options) -> Callable[[],
     """A ``make_detector`` for a trained ONNX network; ``options`` are those of :class:`NetworkDetector`."""
     if len(model) > MAX_MODEL_BYTES:
         raise ValueError("the model is too large to broadcast; pass a make_detector that loads it from storage")
+    # A model that cannot score a blank frame fails here, not in every task.
+    NetworkDetector.from_onnx(model, **options)(np.zeros((1, 2, 2, 3), np.uint8))
     shipped = spark.sparkContext.broadcast(model)
     return lambda: NetworkDetector.from_onnx(shipped.value, **options)
 

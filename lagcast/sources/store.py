@@ -3,7 +3,7 @@
 Jobs must survive being stopped and run again, and ``mode("overwrite")`` destroys the old table before the
 new one exists. So a commit writes new folders, ``<table>/<commit>/``, and ends by creating the empty file
 ``_commits/<commit>``. Readers use only folders that have such a marker. Nothing is ever changed or deleted;
-expiring superseded folders is left to the storage's retention rules.
+expiring superseded folders is left to whoever owns the storage.
 """
 
 from __future__ import annotations
@@ -15,25 +15,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lagcast.session import concurrently
 from lagcast.sources import files
 
-# Every so many commits an upsert stores the whole table, which bounds the folders a reader must merge.
+# Every so many upserts store the whole table, which bounds the folders that a reader must merge.
 FULL_COPY_EVERY = 32
 
-_COMMIT_NUMBER = "commit_number"
+_VERSION = "row_version"
 
 
 class Store:
-    """The tables in one output folder, as of the last finished commit. One job writes to it at a time."""
+    """The tables in one output folder, as committed when it was opened or since then through this object.
+
+    One job writes to a folder at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._commits = files.list_names(spark, f"{self.path}/_commits")
-        self._schemas: dict[str, StructType] = {}
+        self._folders: dict[str, list[str]] = {}
 
     @property
     def labels(self) -> list[str]:
@@ -49,54 +51,61 @@ class Store:
         """
         if not label.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a label may hold only letters, digits, '-' and '_'; got {label!r}")
-        commit = Commit(self, len(self._commits), label)
+        number = f"{len(self._commits):010d}"
+        # The random part keeps a second attempt clear of whatever a failed one left behind.
+        commit = Commit(self, f"{number}-{uuid.uuid4().hex[:12]}-{label}")
         yield commit
-        if files.matches_any(self.spark, f"{self.path}/_commits/{commit.number:010d}-*"):
+        if files.matches_any(self.spark, f"{self.path}/_commits/{number}-*"):
             raise RuntimeError(f"another job has written to {self.path} in the meantime")
+        extended = {table: [*self.folders(table), folder] for table, folder in commit.written.items()}
         files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
         self._commits.append(commit.name)
+        self._folders.update(extended)
+
+    def folders(self, table: str) -> list[str]:
+        """The committed Parquet folders of ``table``, oldest first."""
+        if table not in self._folders:
+            committed = set(files.list_names(self.spark, f"{self.path}/{table}")).intersection(self._commits)
+            self._folders[table] = [f"{self.path}/{table}/{commit}" for commit in sorted(committed)]
+        return self._folders[table]
+
+    def __contains__(self, table: str) -> bool:
+        return bool(self.folders(table))
 
     def latest(self, table: str) -> DataFrame:
-        """A table that every commit writes in full."""
-        return self._read(table, self._commits[-1:])
+        """A table that is written in full each time."""
+        return self._read(table, start=-1)
 
     def appended(self, table: str) -> DataFrame:
-        """A table to which every commit adds rows."""
-        return self._read(table, self._commits)
+        """A table to which each write adds rows."""
+        return self._read(table, start=0)
 
     def upserted(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """A table that every commit upserts into: the newest row of each key. Null is a key like any other."""
-        last_full_copy = (len(self._commits) - 1) // FULL_COPY_EVERY * FULL_COPY_EVERY
-        commits = self._commits[last_full_copy:]
-        rows = self._read(table, commits)
-        return (_newest_per_key(rows, keys) if len(commits) > 1 else rows).drop(_COMMIT_NUMBER)
-
-    def _read(self, table: str, commits: Sequence[str]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        reader = self.spark.read
-        if table in self._schemas:
-            reader = reader.schema(self._schemas[table])
-        return reader.parquet(*[f"{self.path}/{table}/{commit}" for commit in commits])
-
-    def _write(self, table: str, commit: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{self.path}/{table}/{commit}")
-        self._schemas[table] = rows.schema
-        return self._read(table, [commit])
+        """A table of upserts: the newest row of each key. Null is a key like any other."""
+        upserts_since_copy = (len(self.folders(table)) - 1) % FULL_COPY_EVERY
+        rows = self._read(table, start=-1 - upserts_since_copy)
+        return (_newest_per_key(rows, keys) if upserts_since_copy else rows).drop(_VERSION)
+
+    def _read(self, table: str, start: int) -> DataFrame:
+        if table not in self:
+            raise FileNotFoundError(f"{self.path} has no committed table {table}")
+        return self.spark.read.parquet(*self.folders(table)[start:])
 
 
 class Commit:
     """An unfinished change to a :class:`Store`."""
 
-    def __init__(self, store: Store, number: int, label: str) -> None:
+    def __init__(self, store: Store, name: str) -> None:
         self.store = store
-        self.number = number
-        # The random part keeps a second attempt clear of whatever a failed one left behind.
-        self.name = f"{number:010d}-{uuid.uuid4().hex[:12]}-{label}"
+        self.name = name
+        self.written: dict[str, str] = {}
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write this commit's rows of ``table`` and return them as read back."""
-        return self.store._write(table, self.name, rows)
+        folder = f"{self.store.path}/{table}/{self.name}"
+        rows.write.parquet(folder)
+        self.written[table] = folder
+        return self.store.spark.read.schema(rows.schema).parquet(folder)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Like :meth:`write`, for several tables at the same time."""
@@ -104,20 +113,20 @@ class Commit:
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace rows of ``table`` by ``changes``, one for each key, and return those as read back."""
-        number = F.lit(self.number).cast("long")
-        rows = changes.withColumn(_COMMIT_NUMBER, number)
-        if self.number and self.number % FULL_COPY_EVERY == 0:
-            stored = self.store.upserted(table, keys).withColumn(_COMMIT_NUMBER, number - 1)
+        version = len(self.store.folders(table))
+        rows = changes.withColumn(_VERSION, F.lit(version))
+        if version and version % FULL_COPY_EVERY == 0:
+            stored = self.store.upserted(table, keys).withColumn(_VERSION, F.lit(version - 1))
             rows = _newest_per_key(rows.unionByName(stored), keys)
-        return self.write(table, rows).where(F.col(_COMMIT_NUMBER) == number).drop(_COMMIT_NUMBER)
-
-
-def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_COMMIT_NUMBER)))
-    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return self.write(table, rows).where(F.col(_VERSION) == version).drop(_VERSION)
 
 
 def export_table(rows: DataFrame, output: str, table: str) -> DataFrame:
     """Publish ``rows`` as the new contents of ``table`` in the folder ``output`` and read them back."""
     with Store(rows.sparkSession, output).commit() as commit:
         return commit.write(table, rows)
+
+
+def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_VERSION)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -38,7 +38,7 @@ _CLOCKS = "camera_id long, clock timestamp, next_index long"
 
 def collected_frames(store: Store) -> DataFrame:
     """The frames in a collector's output folder: the settled ones and those kept as things stand."""
-    if not store.labels:
+    if "frames" not in store:
         return no_rows(store.spark, StructType.fromDDL(_COLLECTED))
     return store.appended("frames").unionByName(store.latest("provisional_frames"))
 
@@ -51,6 +51,10 @@ class FrameCollector:
     crop: CropFractions = CropFractions()
     max_delay: timedelta = MAX_FRAME_DELAY
 
+    def __post_init__(self) -> None:
+        if self.gap <= timedelta(0) or self.max_delay < timedelta(0):
+            raise ValueError("the gap must be positive and the delay must not be negative")
+
     def start(self, frames: DataFrame, output: Output) -> RunningStream:
         """Start collecting, or carry on each camera's clock and index. Unusable and overdue frames are skipped."""
         store = Store(frames.sparkSession, output.folder)
@@ -61,7 +65,7 @@ class FrameCollector:
     def _collect(self, batch: DataFrame, commit: Commit) -> None:
         """Decide the new and the open frames, and store the frames and clocks that are now settled."""
         frames, clocks = batch, no_rows(batch.sparkSession, StructType.fromDDL(_CLOCKS))
-        if commit.number:
+        if "clocks" in commit.store:
             frames = batch.unionByName(commit.store.latest("open_frames"))
             clocks = commit.store.latest("clocks")
         undecided = self._undecided(frames, clocks)

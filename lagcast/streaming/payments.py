@@ -109,7 +109,7 @@ def keep_cancellation_load(
 def keep_merchant_registry(history: DataFrame, payments: DataFrame, output: Output) -> RunningStream:
     """A table of merchants that starts from the payments in ``history`` and takes in the stream of ``payments``."""
     store = Store(history.sparkSession, output.folder)
-    if not store.labels:
+    if "merchants" not in store:
         with store.commit("start") as commit:
             commit.upsert("merchants", _merchants_in(history, streamed=False), [MERCHANT])
     combine = {"tx_count": F.sum, "first_seen_date": F.min, "last_seen_date": F.max, "added_by_stream": F.bool_and}
@@ -123,7 +123,7 @@ def screen_payments(payments: DataFrame, risk: DataFrame, output: Output) -> Run
     list without learning it again. Spark broadcasts it if its files are small enough.
     """
     store = Store(risk.sparkSession, output.folder)
-    if not store.labels:
+    if "high_risk_categories" not in store:
         with store.commit("start") as commit:
             commit.write("high_risk_categories", risk.where("is_high_risk = 1").select(MCC, RANK))
     flagged = with_weighted_amount(payments.join(store.latest("high_risk_categories"), MCC))

@@ -98,7 +98,7 @@ def merge_aggregates(
     store = Store(stream.sparkSession, output.folder)
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        if commit.number == 0:
+        if table not in store:
             commit.upsert(table, aggregate(batch), keys)
             return
         with cached(aggregate(batch)) as partial:
@@ -120,4 +120,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _upserted_reader(store: Store, table: str, keys: Sequence[str], like: DataFrame) -> Callable[[], DataFrame]:
-    return lambda: store.upserted(table, keys) if store.labels else no_rows(store.spark, like.schema)
+    return lambda: store.upserted(table, keys) if table in store else no_rows(store.spark, like.schema)

@@ -49,7 +49,7 @@ def test_forecast_and_then_score_from_the_stored_model(spark, run, odd_dir, tmp_
 def test_load_refresh_and_query(spark, run, odd_dir, tmp_path, capsys):
     assert run(f"load --data {odd_dir} --output {tmp_path}/loaded") == 0
     assert run(f"query daily_volume --data {odd_dir} --output {tmp_path}/volume") == 0
-    loaded = Store(spark, tmp_path / "loaded" / "payments").latest("payments")
+    loaded = Store(spark, tmp_path / "loaded").latest("payments")
     assert sum(column_of(Store(spark, tmp_path / "volume").latest("daily_volume"), "total_tx")) == loaded.count()
 
     for _ in range(2):

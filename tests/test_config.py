@@ -1,10 +1,11 @@
 """Settings reject values that would give silently wrong results."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from lagcast import config
+from lagcast.streaming.collector import FrameCollector
 
 
 @pytest.mark.parametrize(
@@ -20,6 +21,7 @@ from lagcast import config
         lambda: config.ForecastSettings(grid=()),
         lambda: config.CropFractions(left=0.9, right=0.1),
         lambda: config.CropFractions(bottom=1.5),
+        lambda: FrameCollector(gap=timedelta(0)),
     ],
 )
 def test_bad_settings_are_refused(build):
