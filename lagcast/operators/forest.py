@@ -20,13 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lagcast.config import ForestSettings
 from lagcast.functions.numeric import repeatable_sum
 from lagcast.kernels.trees import Trees, grow_trees, sum_votes
 from lagcast.session import spread_over_cores
+from lagcast.sources.schemas import extend_schema
 from lagcast.sources.store import Commit, Store
 
 TREES_PER_BLOCK = 50
@@ -67,7 +67,7 @@ class Forests:
         grid, blocks, keys = self.grid, _plan_blocks(self.grid), [*self.by, *keep]
         # Cogrouping does not widen types: an int key would never meet the same value stored as a bigint.
         days = days.withColumns({key: F.col(key).cast(self.trees.schema[key].dataType) for key in self.by})
-        schema = _extended(days.select(*keys).schema, _VOTE_COLUMNS)
+        schema = extend_schema(days.select(*keys).schema, _VOTE_COLUMNS)
         arrow_schema = to_arrow_schema(schema)
 
         def vote(rows: pa.Table, fitted: pa.Table) -> pa.Table:
@@ -123,7 +123,7 @@ def fit_forest(
     """
     grid = grid or (ForestSettings(),)
     blocks = _plan_blocks(grid)
-    schema = _extended(training.select(*by).schema, _TREE_COLUMNS)
+    schema = extend_schema(training.select(*by).schema, _TREE_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
     def grow(rows: pa.Table) -> pa.Table:
@@ -190,7 +190,3 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 def _by_block(rows: DataFrame, by: Sequence[str], block_count: int) -> GroupedData:
     copies = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     return spread_over_cores(copies, *by, "block").groupBy(*by, "block")
-
-
-def _extended(keys: T.StructType, columns: str) -> T.StructType:
-    return T.StructType([*keys.toNullable(), *T.StructType.fromDDL(columns)])

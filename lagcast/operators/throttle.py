@@ -11,6 +11,7 @@ task, its time is cut into stretches, and the sequential rule is applied in thre
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from lagcast.config import FRAME_GAP
 from lagcast.functions.calendar import micros
 from lagcast.functions.frames import frame_file_name
+from lagcast.sources.schemas import extend_schema
 
 GAPS_PER_STRETCH = 256
 
@@ -49,82 +51,72 @@ def clock_setters(frames: DataFrame, gap: timedelta, gaps_per_stretch: int = GAP
     if gap_micros < 1 or gaps_per_stretch < 1:
         raise ValueError("the gap and the stretch must be positive")
 
-    @F.arrow_udf("array<struct<latest_entry: long, last_kept: long, kept: long>>")
-    def summarise(stretches: pa.Array) -> pa.Array:
-        routes = [_routes(times.values.to_numpy(), gap_micros) for times in stretches]
-        fields = pa.StructArray.from_arrays(list(np.hstack(routes)), ["latest_entry", "last_kept", "kept"])
-        return pa.ListArray.from_arrays(np.cumsum([0, *(route.shape[1] for route in routes)], dtype=np.int32), fields)
-
-    @F.arrow_udf("array<int>")
-    def pick(stretches: pa.Array, dues: pa.Array) -> pa.Array:
-        walks = (_walk(times.values.to_numpy(), due.as_py(), gap_micros) for times, due in zip(stretches, dues))
-        return pa.array(walks, pa.list_(pa.int32()))
-
     # Of the frames that share an instant only the first can be kept, which also removes copies before the shuffle.
     payload = [name for name in frames.columns if name not in ("camera_id", "ts")]
     instants = frames.groupBy("camera_id", F.unix_micros("ts").alias("time")).agg(
         *[F.min_by(name, "frame_id").alias(name) for name in payload]
     )
-    stretch = F.col("time") - F.pmod("time", gap_micros * gaps_per_stretch)
-    stretches = instants.groupBy("camera_id", stretch.alias("stretch")).agg(
-        F.sort_array(F.collect_list(F.struct("time", *payload))).alias("frames")
+    instants = instants.withColumn("stretch", F.col("time") - F.pmod("time", gap_micros * gaps_per_stretch))
+    stretches, key_schema = instants.groupBy(*_STRETCH), instants.select(*_STRETCH).schema
+
+    routes = stretches.applyInArrow(
+        lambda stretch: _find_routes(stretch, gap_micros),
+        extend_schema(key_schema, "latest_entry long, last_kept long, kept long"),
     )
-    times = F.col("frames")["time"]
-    entries = (
-        stretches.select(*_STRETCH, summarise(times).alias("routes"))
-        .groupBy("camera_id")
-        .applyInArrow(
-            lambda summaries: _pass_clock(summaries, gap_micros),
-            "camera_id long, stretch long, due long, first_index long",
-        )
+    entries = routes.groupBy("camera_id").applyInArrow(
+        lambda camera: _pass_clock(camera, gap_micros), extend_schema(key_schema, "due long, first_index long")
     )
-    picked = F.transform(pick(times, "due"), lambda position: F.col("frames")[position])
-    return (
-        stretches.join(entries, _STRETCH, "left")
-        .select("camera_id", "first_index", F.posexplode(picked).alias("place", "frame"))
-        .select("camera_id", "frame.*", (F.col("first_index") + F.col("place")).alias("frame_index"))
-        .withColumn("ts", F.timestamp_micros("time"))
-        .select(*frames.columns, "frame_index")
+    setters = stretches.cogroup(entries.groupBy(*_STRETCH)).applyInArrow(
+        lambda stretch, entry: _pick_frames(stretch, entry, gap_micros),
+        extend_schema(instants.schema, "frame_index long"),
     )
+    return setters.withColumn("ts", F.timestamp_micros("time")).select(*frames.columns, "frame_index")
 
 
-def _routes(times: np.ndarray, gap: int) -> np.ndarray:
-    """The different outcomes of a stretch, as lines of latest entry time, last kept time and frames kept.
+def _find_routes(stretch: pa.Table, gap: int) -> pa.Table:
+    """The different outcomes of a stretch: the time of the ``last_kept`` frame and the number ``kept``.
 
-    The clock comes from before the stretch, so the entry is no later than the first frame a gap into it. Entries
-    with the same outcome are merged, and with irregular frame times nearly all of them are.
+    The clock comes from before the stretch, so the entry is no later than the first frame a gap into it.
+    Neighbouring entries with the same outcome share one row, under the time of the ``latest_entry``.
     """
-    following = np.searchsorted(times, times + gap)
-    entries = np.arange(min(following[0] + 1, len(times)))
-    last, kept, moving = entries.copy(), np.ones_like(entries), entries
-    while len(moving := moving[following[last[moving]] < len(times)]):
-        last[moving] = following[last[moving]]
+    times = np.sort(stretch["time"].to_numpy())
+    entries = np.arange(min(times.searchsorted(times[0] + gap) + 1, len(times)))
+    last, kept, moving = times[entries], np.ones_like(entries), entries
+    while len(moving := moving[last[moving] + gap <= times[-1]]):
+        last[moving] = times[times.searchsorted(last[moving] + gap)]
         kept[moving] += 1
-    ends_route = np.append((np.diff(last) != 0) | (np.diff(kept) != 0), True)
-    return np.stack([times[entries], times[last], kept])[:, ends_route]
+    ends = np.flatnonzero(np.append((np.diff(last) != 0) | (np.diff(kept) != 0), True))
+    keys = stretch.select(_STRETCH).slice(0, len(ends))
+    return _with_columns(keys, latest_entry=times[ends], last_kept=last[ends], kept=kept[ends])
 
 
-def _pass_clock(summaries: pa.Table, gap: int) -> pa.Table:
-    """For each stretch of one camera, the time from which a frame is ``due`` and the index it would get."""
-    summaries = summaries.sort_by("stretch")
-    routes = summaries["routes"].combine_chunks()
-    latest_entry, last_kept, kept = (field.to_numpy() for field in routes.values.flatten())
-    bounds = routes.offsets.to_numpy()
+def _pass_clock(routes: pa.Table, gap: int) -> pa.Table:
+    """For each stretch of one camera, the time from which a frame is ``due`` and the ``first_index`` to give."""
+    routes = routes.sort_by("latest_entry")
+    latest_entry, last_kept, kept = (routes[name].to_numpy() for name in ("latest_entry", "last_kept", "kept"))
+    starts = np.unique(routes["stretch"].to_numpy(), return_index=True)[1]
     due, index = np.iinfo(np.int64).min, OPENER
     dues, indexes = [], []
-    for start, end in zip(bounds, bounds[1:]):
+    for start, end in zip(starts, [*starts[1:], len(routes)]):
         dues.append(due)
         indexes.append(index)
-        route = start + np.searchsorted(latest_entry[start:end], due)
+        route = start + latest_entry[start:end].searchsorted(due)
         if route < end:
             due, index = last_kept[route] + gap, index + kept[route]
-    return summaries.select(_STRETCH).append_column("due", [dues]).append_column("first_index", [indexes])
+    return _with_columns(routes.select(_STRETCH).take(starts), due=dues, first_index=indexes)
+
+
+def _pick_frames(stretch: pa.Table, entry: pa.Table, gap: int) -> pa.Table:
+    """The frames that a stretch keeps when it is entered as ``entry`` says, with their ``frame_index``."""
+    order = np.argsort(stretch["time"].to_numpy())
+    times, due = stretch["time"].to_numpy()[order], entry["due"][0].as_py()
+    places = []
+    while (place := times.searchsorted(due)) < len(times):
+        places.append(place)
+        due = times[place] + gap
+    indexes = entry["first_index"][0].as_py() + np.arange(len(places))
+    return _with_columns(stretch.take(order[places]), frame_index=indexes)
 
 
-def _walk(times: np.ndarray, due: int, gap: int) -> list[int]:
-    """The positions kept in a stretch whose first frame is ``due`` at the given time."""
-    positions = []
-    while (position := int(times.searchsorted(due))) < len(times):
-        positions.append(position)
-        due = times[position] + gap
-    return positions
+def _with_columns(table: pa.Table, **columns: Sequence[int]) -> pa.Table:
+    return pa.table({**dict(zip(table.column_names, table.columns)), **columns})

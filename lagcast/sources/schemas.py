@@ -100,6 +100,11 @@ def align_columns(rows: DataFrame, declared: T.StructType, table: str = "table")
     return rows.select(*[_convert(field, wanted) for field, wanted in zip(fields, declared)])
 
 
+def extend_schema(schema: T.StructType, columns: str) -> T.StructType:
+    """``schema`` followed by ``columns``, which are written as in SQL. Every column may be null."""
+    return T.StructType([*schema.toNullable(), *T.StructType.fromDDL(columns)])
+
+
 def _serves(stored: T.DataType, declared: T.DataType, name: str) -> bool:
     if isinstance(stored, T.NullType) or (name in _NUMERIC_TEXT and isinstance(stored, T.IntegralType)):
         return True
