@@ -8,9 +8,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Frames are worked on in stacks of about this size, which bounds a task's memory and stays in the CPU's cache.
+# Frames are worked on in stacks of about this size, which bounds a task's memory.
 STACK_BYTES = 1 << 20
 
+# Resizing computes this many values at a time, so that they stay in the CPU's cache.
+_VALUES_PER_STEP = 1 << 15
+
 # The free parameter of cubic convolution (Keys, IEEE Trans. ASSP 29, 1981).
 CUBIC_A = -0.75
 
@@ -32,25 +35,33 @@ def image_stacks(
 
 def resize(images: np.ndarray, height: int, width: int, cubic: bool = True) -> np.ndarray:
     """Resize a stack by bicubic, or else bilinear, interpolation between pixel centres, repeating the edges."""
+    count, old_height, old_width, channels = images.shape
     values = images
-    for axis, size in ((2, width), (1, height)):
-        if values.shape[axis] != size:
-            values = _resample(values, axis, size, cubic)
-    return values if values is images else np.rint(values).clip(0, 255).astype(np.uint8)
-
-
-def _resample(values: np.ndarray, axis: int, size: int, cubic: bool) -> np.ndarray:
-    source_size = values.shape[axis]
-    position = (np.arange(size) + 0.5) * source_size / size - 0.5
-    along_axis = (size,) + (1,) * (values.ndim - axis - 1)
-    total = np.float32(0)
-    for offset in (-1, 0, 1, 2) if cubic else (0, 1):
-        tap = np.floor(position) + offset
-        distance = np.abs(position - tap)
-        weight = _cubic_weight(distance) if cubic else 1 - distance
-        source = values.take(tap.astype(np.intp), axis, mode="clip")
-        total = total + source * weight.astype(np.float32).reshape(along_axis)
-    return total
+    if width != old_width:
+        # Columns become the first axis, so that each step below works on long, contiguous lines.
+        columns = images.transpose(2, 3, 0, 1).reshape(old_width, -1)
+        values = _resample(columns, width, cubic, exact=height != old_height)
+        values = values.reshape(width, channels, count, old_height).transpose(2, 3, 0, 1)
+    if height != old_height:
+        rows = values.transpose(1, 0, 2, 3).reshape(old_height, -1)
+        values = _resample(rows, height, cubic).reshape(height, count, width, channels).transpose(1, 0, 2, 3)
+    return np.ascontiguousarray(values)
+
+
+def _resample(lines: np.ndarray, size: int, cubic: bool, exact: bool = False) -> np.ndarray:
+    """Interpolate between ``lines`` to get ``size`` of them: as bytes, or unrounded and unclamped if ``exact``."""
+    position = (np.arange(size) + 0.5) * len(lines) / size - 0.5
+    taps = np.floor(position).astype(np.intp)[:, None] + ((-1, 0, 1, 2) if cubic else (0, 1))
+    distance = np.abs(position[:, None] - taps)
+    weights = (_cubic_weight(distance) if cubic else 1 - distance).astype(np.float32)
+    lines = np.ascontiguousarray(lines)
+    result = np.empty((size, lines.shape[1]), np.float32 if exact else np.uint8)
+    step = max(1, _VALUES_PER_STEP // lines.shape[1])
+    for start in range(0, size, step):
+        part = slice(start, start + step)
+        mixed = np.einsum("lt,ltv->lv", weights[part], lines.take(taps[part], axis=0, mode="clip").astype(np.float32))
+        result[part] = mixed if exact else np.rint(mixed).clip(0, 255)
+    return result
 
 
 def _cubic_weight(distance: np.ndarray) -> np.ndarray:

@@ -16,11 +16,11 @@ from lagcast.columns import AMOUNT, CARD, DAY, LOSS, MCC, MERCHANT, TIME
 from lagcast.config import FeatureSettings
 from lagcast.functions.calendar import calendar_measures, utc_date, weekend_flag
 from lagcast.functions.labels import risk_weighted_amount
-from lagcast.functions.names import name_match, pair_key
+from lagcast.functions.names import pair_key
 from lagcast.functions.numeric import amount_where, money_sum, named, rounded_ratio
 from lagcast.operators.joins import assemble_features, null_safe_join
 from lagcast.operators.merchants import entity_frequency, segment_merchant_days
-from lagcast.operators.payments import cancellations, decline_flags
+from lagcast.operators.payments import cancellations, decline_flags, watch_flags
 from lagcast.operators.risk import RANK
 
 TURNOVER = "total_operation_amount"
@@ -126,9 +126,8 @@ def category_watchlist(settings: FeatureSettings) -> dict[str, Column]:
 
 
 def name_watchlist(settings: FeatureSettings) -> dict[str, Column]:
-    """Turnover at each watched merchant, from the volume by merchant."""
-    name = F.col(MERCHANT)
-    return {f"{watch.watch}_amount": _turnover_where(name_match(name, watch)) for watch in settings.name_watches}
+    """Turnover at each watched merchant, from :func:`watched_volume` or :func:`segmented_volume`."""
+    return {f"{watch.watch}_amount": _turnover_where(F.col(f"at_{watch.watch}")) for watch in settings.name_watches}
 
 
 def cancellation_measure(events: Column, total_tx: Column, per: str = "transaction") -> Column:
@@ -158,10 +157,19 @@ def risk_rated_volume(payments: DataFrame, risk: DataFrame) -> DataFrame:
     return null_safe_join(volume(payments, [MCC]), risk.select(MCC, *named(ratings)), [MCC])
 
 
+def watched_volume(payments: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """The volume by date and by the watches that the merchant's name matches."""
+    watches = _watch_columns(settings)
+    return volume(payments.withColumns(watches), list(watches))
+
+
 def segmented_volume(payments: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """The volume by merchant and date, flagged as small, big or new."""
+    """The payments, turnover and named ``merchants`` by date, size class, newness and matching watches."""
     merchants = entity_frequency(payments, MERCHANT)
-    return segment_merchant_days(volume(payments, [MERCHANT]), merchants, settings.small_merchant_cutoff)
+    merchant_days = segment_merchant_days(volume(payments, [MERCHANT]), merchants, settings.small_merchant_cutoff)
+    segment = ["small_merchant", "big_merchant", "is_new_merchant", *named(_watch_columns(settings))]
+    totals = {"merchants": F.count(MERCHANT), "total_tx": F.sum("total_tx"), TURNOVER: F.sum(TURNOVER)}
+    return merchant_days.groupBy(DAY, *segment).agg(*named(totals))
 
 
 def decline_counts(payments: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -200,7 +208,7 @@ def daily_features(
         ),
         per_day(
             segmented_volume(payments, settings),
-            {"unique_merchants": F.count(MERCHANT), **segment_measures(), **by_name},
+            {"unique_merchants": F.sum("merchants"), **segment_measures(), **by_name},
         ),
         distinct_counts(payments, "unique_cards", PAIRS),
         daily_event_count(cancellations(card_status, settings), DAY).select(DAY, "events"),
@@ -234,6 +242,10 @@ def _column_order(declines: list[str], categories: list[str], names: list[str])
     ]
 
 
+def _watch_columns(settings: FeatureSettings) -> dict[str, Column]:
+    return {f"at_{watch}": is_match for watch, is_match in watch_flags(settings).items()}
+
+
 def _payments_where(condition: Column) -> Column:
     return F.sum(amount_where(condition, F.col("total_tx")))
 

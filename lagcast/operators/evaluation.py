@@ -58,7 +58,7 @@ def in_date_order(value: str) -> Column:
 
 def for_reading(report: DataFrame) -> DataFrame:
     """A report as it is published, with its errors to two decimals."""
-    return report.withColumns({name: F.round(name, 2) for name in ERRORS})
+    return report.withColumns({name: F.col(name).cast("decimal(38,2)") for name in ERRORS})
 
 
 def forecast_series(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -82,7 +82,8 @@ def as_of_join(
         stack(facts, packed_steps)
         .withColumn("_latest", F.last("_step", ignorenulls=True).over(so_far))
         .where(is_fact)
-        .select(*[name for name in facts.columns if name != _LANE], "_latest.*")
+        .select("*", "_latest.*")
+        .drop("_step", "_latest", _LANE)
     )
 
 

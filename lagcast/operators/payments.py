@@ -41,9 +41,14 @@ def decline_flags(settings: FeatureSettings = FeatureSettings()) -> dict[str, Co
     return labels.code_flags(labels.whole_number(F.col("authorisation_response_cde")), settings.decline_codes)
 
 
+def watch_flags(settings: FeatureSettings = FeatureSettings()) -> dict[str, Column]:
+    """For each watched merchant, whether a row's merchant name matches it."""
+    return {watch.watch: name_match(F.col(MERCHANT), watch) for watch in settings.name_watches}
+
+
 def match_watchlist(payments: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """One row for each payment and watched merchant that its name matches, named in ``watch``."""
-    matches = [F.when(name_match(F.col(MERCHANT), watch), watch.watch) for watch in settings.name_watches]
+    matches = [F.when(is_match, watch) for watch, is_match in watch_flags(settings).items()]
     return payments.withColumn("watch", F.explode(F.array(*matches))).where(F.col("watch").isNotNull())
 
 

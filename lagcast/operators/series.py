@@ -19,11 +19,19 @@ def order_series(series: DataFrame, order: Sequence[str], position: str, by: Seq
 
 def backfill(series: DataFrame, columns: Sequence[str], order: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace each null by the nearest later value of its own series. Trailing nulls stay."""
+    partition = f"PARTITION BY {', '.join(f'`{key}`' for key in by)}" if by else ""
     # Running backwards keeps the frame growing, which Spark evaluates in linear time.
-    later = Window.partitionBy(*by).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
-    return series.withColumns({name: F.last(name, ignorenulls=True).over(later) for name in columns})
+    later = f"({partition} ORDER BY `{order}` DESC ROWS UNBOUNDED PRECEDING)"
+    return _rewrite(series, columns, lambda column: f"last({column}) IGNORE NULLS OVER {later}")
 
 
-def fill_constant(rows: DataFrame, columns: Sequence[str], value: float = 0) -> DataFrame:
-    """Replace the nulls of numeric ``columns`` by ``value``, keeping their types."""
-    return rows.fillna(value, list(columns))
+def fill_constant(rows: DataFrame, columns: Sequence[str], value: int = 0) -> DataFrame:
+    """Replace the nulls of numeric ``columns`` by a whole number, keeping their types."""
+    return _rewrite(rows, columns, lambda column: f"coalesce({column}, {value:d})")
+
+
+def _rewrite(rows: DataFrame, columns: Sequence[str], expression: Callable[[str], str]) -> DataFrame:
+    """Replace ``columns`` by SQL expressions. On a wide table, SQL text is much quicker to build than Columns."""
+    return rows.selectExpr(
+        *[f"{expression(f'`{name}`')} AS `{name}`" if name in columns else f"`{name}`" for name in rows.columns]
+    )

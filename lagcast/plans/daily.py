@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagcast.columns import DAY, LOSS, MCC, MERCHANT, SPLIT
+from lagcast.columns import DAY, LOSS, MCC, SPLIT
 from lagcast.config import FeatureSettings, Periods
 from lagcast.functions.calendar import calendar_measures, data_split
 from lagcast.functions.numeric import named
@@ -48,7 +48,8 @@ def daily_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def daily_merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's activity at small, big and newly seen merchants."""
-    return per_day(daily.segmented_volume(inputs.payments(spark, data_dir), _DEFAULTS), daily.segment_measures())
+    segments = daily.segmented_volume(inputs.payments(spark, data_dir), FeatureSettings(name_watches=()))
+    return per_day(segments, daily.segment_measures())
 
 
 def daily_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +80,7 @@ def daily_mcc_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_merchant_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's turnover at the watched merchants."""
-    # A payment is its own turnover, so names are matched in the scan and only daily sums are shuffled.
-    payments = inputs.payments(spark, data_dir).select(DAY, MERCHANT, F.col("operation_amount").alias(TURNOVER))
-    return per_day(payments, daily.name_watchlist(_DEFAULTS))
+    return per_day(daily.watched_volume(inputs.payments(spark, data_dir), _DEFAULTS), daily.name_watchlist(_DEFAULTS))
 
 
 def daily_calendar(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = start_session(
         "lagcast tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as when its executor is lost.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -60,7 +60,7 @@ def test_the_whole_forecast(spark, data_dir, matrix, tmp_path):
     assert {table: store.latest(table).count() for table in sizes} == sizes
     errors = (scored.actual - scored.predicted).abs()
     reported = column_of(store.latest("error_report"), "mae", "horizon")
-    assert reported == [round(errors[:horizon].mean(), 2) for horizon in (1, 7, 30)]
+    assert list(map(str, reported)) == [f"{errors[:horizon].mean():.2f}" for horizon in (1, 7, 30)]
 
     test_days = spark.createDataFrame(matrix[matrix.data_split == "test"])
     rescored = Forests.load(spark, str(tmp_path)).predict(test_days, [DAY])
@@ -113,7 +113,7 @@ def test_a_stored_forest_scores_all_days_and_its_report_agrees(spark, data_dir,
         assert row["mape"] == (pytest.approx(percentages.mean()) if len(percentages) else None)
         assert row["zero_actuals"] == len(actual) - len(percentages)
     published = Store(spark, tmp_path).latest("error_report")
-    assert column_of(published, "mae", "horizon") == [round(row["mae"], 2) for row in report]
+    assert list(map(str, column_of(published, "mae", "horizon"))) == [f"{row['mae']:.2f}" for row in report]
 
 
 def test_the_monthly_backtest_learns_only_from_earlier_days(spark, data_dir):

@@ -3,11 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lagcast.config import ForestSettings, forest_grid
 from lagcast.kernels.trees import grow_trees, sum_votes
-from lagcast.operators.forest import Forests, fit_forest
+from lagcast.operators.forest import MAX_SERIES_ROWS, Forests, fit_forest
 from lagcast.operators.pooled_forest import fit_pooled_forest
 from lagcast.operators.tuning import grid_search
 from tests.compare import column_of, rows_of
@@ -87,6 +88,12 @@ def test_too_few_rows_for_the_folds_give_a_model_but_no_scores(spark):
     assert None not in column_of(search.model.predict(days, ["day"]), "predicted")
 
 
+def test_a_training_set_that_is_no_daily_series_is_sent_to_the_pooled_forest(spark):
+    rows = spark.range(MAX_SERIES_ROWS + 1)
+    with pytest.raises(PythonException, match="fit_pooled_forest"):
+        fit_forest(rows, ["id"], "id", ForestSettings(tree_count=1)).trees.collect()
+
+
 def test_the_pooled_forest_learns_and_repeats_itself(spark):
     training, held_out = spark.createDataFrame(planted(2000)), spark.createDataFrame(planted(200, seed=1))
     settings = ForestSettings(tree_count=10, max_depth=5, max_features="all")

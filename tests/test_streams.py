@@ -1,20 +1,24 @@
 """Streams end at the batch answer, whatever the arrival order, batch boundaries and restarts."""
 
 import hashlib
+import os
 import random
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from lagcast.kernels.detectors import BrightRegions
 from lagcast.operators.payments import label_payments
 from lagcast.plans import streams, streams_sql
+from lagcast.plans.inputs import detector_classes
 from lagcast.sources import files
 from lagcast.sources.extracts import Extracts
 from lagcast.sources.schemas import FRAMES
 from lagcast.sources.store import Store
 from lagcast.sources.tables import stream_table, table_in
-from lagcast.streaming.cameras import frame_manifest, ingest_frames
+from lagcast.streaming.cameras import count_live, frame_manifest, ingest_frames
 from lagcast.streaming.payments import keep_label_totals
 from lagcast.streaming.repeats import thin_repeats
 from lagcast.streaming.sinks import Output
@@ -114,6 +118,25 @@ def test_the_live_counter_publishes_each_usable_frame_once(spark, tmp_path):
     assert [tuple(row.values()) for row in rows_of(counts, "frame_id")] == expected
 
 
+def test_tasks_that_fail_and_are_retried_lose_and_repeat_nothing(spark, odd_dir, tmp_path):
+    def flaky_detector():
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+        return BrightRegions()
+
+    frames = stream_table(spark, table_in(odd_dir, "camera_frames"), FRAMES)
+    retried = count_live(frames, flaky_detector, detector_classes(spark, odd_dir), Output(str(tmp_path))).finish()
+    assert rows_of(retried, "frame_id") == rows_of(streams.live_surfer_counter(spark, odd_dir), "frame_id")
+
+
+def test_a_file_that_was_written_long_ago_and_lands_now_is_read(spark, tmp_path):
+    verdict = {"card_tx_oos": [payment(january(1), "5", 1, january(1))]}
+    _, folder = run_after_each(spark, streams.late_label_totals_stream, [verdict], tmp_path)
+    write_folder(folder, **verdict)
+    os.utime(f"{table_in(folder, 'card_tx_oos')}/part-001.parquet", (86400, 86400))
+    assert column_of(streams.late_label_totals_stream(spark, folder, str(tmp_path / "out")), "known_loss") == [10]
+
+
 def test_ingest_stores_each_frame_once_and_keeps_broken_ones_apart(spark, tmp_path):
     def ingest(spark, folder, output):
         return ingest_frames(stream_table(spark, table_in(folder, "camera_frames"), FRAMES), Output(output)).finish()

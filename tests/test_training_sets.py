@@ -58,4 +58,4 @@ def test_horizons_count_rows_and_skip_what_is_too_long(spark):
 def test_the_published_report_has_two_decimals(spark, odd_dir, tmp_path):
     exact = column_of(baseline_horizon_report(spark, odd_dir, str(tmp_path)), "mae", "horizon")
     published = column_of(Store(spark, tmp_path).latest("error_report"), "mae", "horizon")
-    assert published == [round(error, 2) for error in exact] != exact
+    assert list(map(str, published)) == [f"{error:.2f}" for error in exact] != list(map(str, exact))
