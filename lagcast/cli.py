@@ -111,13 +111,13 @@ def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pick up frame files as they land, and store good and broken frames apart."""
-    _stream_frames(spark, args, ingest_frames)
+    _stream_frames(spark, args, lambda frames, output: ingest_frames(frames, output, args.remember))
 
 
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream frames through a detector and publish how many objects of one class each shows."""
     detector, classes = _detector(spark, args), scan_table(spark, args.classes, schemas.DETECTOR_CLASSES)
-    rule = {"class_name": args.class_name, "min_confidence": args.min_confidence}
+    rule = {"class_name": args.class_name, "min_confidence": args.min_confidence, "remember": args.remember}
     _stream_frames(spark, args, lambda frames, output: count_live(frames, detector, classes, output, **rule))
 
 
@@ -127,12 +127,15 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder, and store its result or show the first rows."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
-        export_table(result, args.output, args.name)
+    """Run a ready-made query on a data folder and show its first rows. A stream resumes from its output folder."""
+    query = ready_made_queries()[args.name]
+    if "output" in inspect.signature(query).parameters:
+        result = query(spark, args.data, output=args.output)
+    elif args.output:
+        result = export_table(query(spark, args.data), args.output, args.name)
     else:
-        result.show()
+        result = query(spark, args.data)
+    result.show()
 
 
 def _extracts(args: argparse.Namespace) -> Extracts:
@@ -177,8 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, _source_option)
     refresh.add_argument("--name", required=True, help="the load's name; a name is applied only once")
     command(_detect, _source_option, _detector_options)
-    command(_ingest, _source_option, _stream_options)
-    count = command(_count, _source_option, _stream_options, _detector_options)
+    command(_ingest, _source_option, _stream_options, _remember_option)
+    count = command(_count, _source_option, _stream_options, _remember_option, _detector_options)
     count.add_argument("--classes", required=True, metavar="TABLE", help="the detector's class list")
     count.add_argument("--class-name", default=config.COUNTED_CLASS, help="the class to count")
     collect = command(_collect, _source_option, _stream_options)
@@ -224,6 +227,10 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--files-per-batch", type=int, metavar="COUNT", help="the most files in one batch")
 
 
+def _remember_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--remember", metavar="INTERVAL", help="forget frame ids, and drop frames, older than this")
+
+
 def _detector_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--model", type=Path, metavar="FILE", help="a trained ONNX network; else bright regions")
     options.add_argument("--bgr", action="store_true", help="the frames' channels are blue, green, red")

@@ -1,8 +1,9 @@
-"""Flags, exact money sums and exactly rounded ratios."""
+"""Flags, exact money sums, exactly rounded ratios and approximate quantiles."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from lagcast.columns import MONEY
 # Leaves room to shift by the digits of a ratio without losing any.
 _RATIO_OPERAND = "decimal(30,2)"
 
+# Quantile sketches lose a little accuracy in every merge, so they run this much finer than asked.
+_SKETCH_MARGIN = 10
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions of a mapping, each aliased to its key."""
@@ -50,6 +54,11 @@ def rounded_ratio(dividend: Column, divisor: Column, scale: int = 4) -> Column:
     return F.round(digits, -1).cast("double") / shift
 
 
+def approximate_quantiles(value: Column | str, quantiles: float | Sequence[float], error: float) -> Column:
+    """An aggregate that returns values within a rank error of ``error`` of the given quantiles."""
+    return F.percentile_approx(value, quantiles, math.ceil(_SKETCH_MARGIN / error))
+
+
 def repeatable_sum(value: Column | str) -> Column:
     """The sum of a small group of doubles, to the same last bit in whatever order they arrive."""
     return F.aggregate(F.sort_array(F.collect_list(value)), F.lit(0.0), lambda total, term: total + term)

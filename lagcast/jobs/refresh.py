@@ -9,15 +9,15 @@ Counts and sums simply add up. Two measures need memory, which is kept beside th
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagcast.columns import CARD, DAY, LOSS, MERCHANT, TIME
+from lagcast.columns import CARD, DAY, LOSS, MERCHANT
+from lagcast.config import Period
 from lagcast.functions.numeric import money_sum
 from lagcast.operators.daily import volume
 from lagcast.operators.joins import null_safe_join, stack
+from lagcast.operators.payments import paid_during
 from lagcast.session import concurrently
 from lagcast.sources.store import Commit, Store
 
@@ -47,11 +47,9 @@ class DailyTable:
 
     def apply_monthly(self, prefix: str, payments: DataFrame) -> None:
         """Apply one load for each UTC month of ``payments``, oldest first, named ``<prefix>-<year>-<month>``."""
-        months = payments.agg(F.sort_array(F.collect_set(F.trunc(DAY, "month")))).first()[0]
-        for month in months:
-            # Bounds on the stored timestamp let Parquet skip the row groups of other months.
-            in_month = (F.col(TIME) >= _month_start(month)) & (F.col(TIME) < _month_start(month, later=1))
-            self.apply(f"{prefix}-{month:%Y-%m}", payments.where(in_month))
+        month_ends = payments.agg(F.sort_array(F.collect_set(F.last_day(DAY)))).first()[0]
+        for last in month_ends:
+            self.apply(f"{prefix}-{last:%Y-%m}", paid_during(payments, Period(last.replace(day=1), last)))
 
 
 def _update_days(commit: Commit, changes: DataFrame) -> None:
@@ -91,8 +89,3 @@ def _move_debuts(commit: Commit, payments: DataFrame) -> DataFrame:
     moved = commit.upsert("debuts", moved, [MERCHANT])
     withdrawn = moved.where("old_day IS NOT NULL").select("old_day", -F.col("old_payments"))
     return moved.select("first_day", "payments").union(withdrawn).toDF(DAY, "new_merchant_tx")
-
-
-def _month_start(month: date, later: int = 0) -> datetime:
-    year, month_index = divmod(month.year * 12 + month.month - 1 + later, 12)
-    return datetime(year, month_index + 1, 1, tzinfo=UTC)

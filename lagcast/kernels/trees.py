@@ -86,7 +86,16 @@ def sum_votes(trees: Trees, tree_count: int, x: np.ndarray, settings: ForestSett
     return trees.value[node].reshape(tree_count, len(x)).cumsum(axis=0)[-1]
 
 
-def _best_splits(x, ranks, steps, row, weight, sizes, candidates, min_leaf_rows) -> tuple[np.ndarray, np.ndarray]:
+def _best_splits(
+    x: np.ndarray,
+    ranks: np.ndarray,
+    steps: np.ndarray,
+    row: np.ndarray,
+    weight: np.ndarray,
+    sizes: np.ndarray,
+    candidates: np.ndarray,
+    min_leaf_rows: int,
+) -> tuple[np.ndarray, np.ndarray]:
     """Each node's feature and threshold that lower the squared error most; ``LEAF`` if nothing divides it.
 
     ``candidates`` has one line per feature tried and one column per node. The arrays below have the same

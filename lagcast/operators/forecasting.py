@@ -6,6 +6,7 @@ Each takes one row per series and date and returns the test days with their ``ac
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from lagcast.functions.calendar import in_period, month_starts
 from lagcast.operators.forest import fit_forest
 from lagcast.operators.history import known_history
 from lagcast.operators.model_table import in_split, select_features, split_by_date
+from lagcast.operators.payments import paid_during
 from lagcast.operators.pooled_forest import fit_pooled_forest
 from lagcast.operators.sampling import oversample_peaks
 from lagcast.operators.series import fill_constant
@@ -27,7 +29,8 @@ def predict_recent_mean(payments: DataFrame, window: int = 7, periods: Periods =
 
     Unlike the others this starts from labelled payments, because it needs the dates of their labels.
     """
-    history = known_history(payments, windows=[window], with_final=True)
+    needed = Period(periods.test.first - timedelta(days=window), periods.test.last)
+    history = known_history(paid_during(payments, needed), windows=[window], with_final=True)
     days = history.withColumnsRenamed({TARGET_DAY: DAY, LOSS: "actual", f"rolling_mean_{window}": "predicted"})
     return _as_doubles(days.where(in_period(DAY, periods.test)), [DAY], ["actual", "predicted"])
 

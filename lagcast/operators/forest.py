@@ -57,6 +57,7 @@ class Forests:
     features: tuple[str, ...]
     grid: tuple[ForestSettings, ...]
     by: tuple[str, ...] = ()
+    trees_per_block: int = TREES_PER_BLOCK
 
     def predict(self, days: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``by`` and ``keep`` columns, which must tell the rows apart, and ``predicted``.
@@ -64,7 +65,7 @@ class Forests:
         A prediction lies within its series' training targets, and is null for a series without a forest. If the
         grid has several settings, there is a row for each, with its position in the grid as ``setting``.
         """
-        grid, blocks, keys = self.grid, _plan_blocks(self.grid), [*self.by, *keep]
+        grid, blocks, keys = self.grid, _plan_blocks(self.grid, self.trees_per_block), [*self.by, *keep]
         # Cogrouping does not widen types: an int key would never meet the same value stored as a bigint.
         days = days.withColumns({key: F.col(key).cast(self.trees.schema[key].dataType) for key in self.by})
         schema = extend_schema(days.select(*keys).schema, _VOTE_COLUMNS)
@@ -94,7 +95,12 @@ class Forests:
 
     def write(self, commit: Commit) -> Forests:
         """Store the trees, features and settings as part of ``commit``, and return the stored model."""
-        description = {"features": self.features, "by": self.by, "grid": [asdict(setting) for setting in self.grid]}
+        description = {
+            "features": self.features,
+            "grid": [asdict(setting) for setting in self.grid],
+            "by": self.by,
+            "trees_per_block": self.trees_per_block,
+        }
         one_row = self.trees.sparkSession.sql("SELECT :text AS description", {"text": json.dumps(description)})
         trees, _ = commit.write_all(model_trees=self.trees, model_description=one_row)
         return replace(self, trees=trees)
@@ -110,7 +116,8 @@ class Forests:
         store = Store(spark, path)
         description = json.loads(store.latest("model_description").first()["description"])
         grid = tuple(ForestSettings(**setting) for setting in description["grid"])
-        return cls(store.latest("model_trees"), tuple(description["features"]), grid, tuple(description["by"]))
+        features, by = tuple(description["features"]), tuple(description["by"])
+        return cls(store.latest("model_trees"), features, grid, by, description["trees_per_block"])
 
 
 def fit_forest(
@@ -122,7 +129,7 @@ def fit_forest(
     it is computed when used, so store it if it is used more than once.
     """
     grid = grid or (ForestSettings(),)
-    blocks = _plan_blocks(grid)
+    blocks = _plan_blocks(grid, TREES_PER_BLOCK)
     schema = extend_schema(training.select(*by).schema, _TREE_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -142,7 +149,7 @@ def fit_forest(
     return Forests(trees, tuple(features), grid, tuple(by))
 
 
-def _plan_blocks(grid: Sequence[ForestSettings]) -> list[_Block]:
+def _plan_blocks(grid: Sequence[ForestSettings], size: int) -> list[_Block]:
     """The blocks of trees that serve a whole grid.
 
     Settings that differ only in tree count, depth or split size are cut from the same trees, so the 32 default
@@ -160,8 +167,8 @@ def _plan_blocks(grid: Sequence[ForestSettings]) -> list[_Block]:
             max_depth=max(member.max_depth for member in members),
             min_split_rows=min(member.min_split_rows for member in members),
         )
-        for first in range(0, largest.tree_count, TREES_PER_BLOCK):
-            numbers = range(first, min(first + TREES_PER_BLOCK, largest.tree_count))
+        for first in range(0, largest.tree_count, size):
+            numbers = range(first, min(first + size, largest.tree_count))
             blocks.append(_Block(numbers, largest, tuple(p for p in positions if grid[p].tree_count > first)))
     return blocks
 

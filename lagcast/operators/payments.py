@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, time, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagcast.columns import AMOUNT, DAY, KNOWN_DAY, LABEL_TIME, LOSS, MERCHANT, TIME
-from lagcast.config import FeatureSettings
+from lagcast.config import FeatureSettings, Period
 from lagcast.functions import labels
 from lagcast.functions.calendar import utc_date
 from lagcast.functions.names import name_match
@@ -36,6 +38,12 @@ def label_payments(payments: DataFrame, settings: FeatureSettings = FeatureSetti
     )
 
 
+def paid_during(payments: DataFrame, period: Period) -> DataFrame:
+    """The payments of a period. The filter is on the stored timestamp, so the scan skips data of other dates."""
+    start, end = (datetime.combine(day, time(), UTC) for day in (period.first, period.last + timedelta(days=1)))
+    return payments.where((F.col(TIME) >= start) & (F.col(TIME) < end))
+
+
 def decline_flags(settings: FeatureSettings = FeatureSettings()) -> dict[str, Column]:
     """A 0/1 flag for each refusal reason, from a payment's authorisation response code."""
     return labels.code_flags(labels.whole_number(F.col("authorisation_response_cde")), settings.decline_codes)

@@ -7,7 +7,6 @@ themselves. The same operators therefore serve 300 categories and a billion merc
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from decimal import Decimal
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from lagcast.columns import AMOUNT, DAY, KNOWN_DAY, MCC
 from lagcast.functions.calendar import month_starts
 from lagcast.functions.labels import risk_weighted_amount
-from lagcast.functions.numeric import flag, named, rounded_ratio
+from lagcast.functions.numeric import approximate_quantiles, flag, named, rounded_ratio
 from lagcast.operators.joins import enrich, stack
 from lagcast.session import materialize
 
@@ -25,9 +24,6 @@ RATE = "fraud_rate"
 RANK = "fraud_risk_rank"
 THRESHOLD = "rate_threshold"
 
-# Quantile sketches lose a little accuracy in every merge, so they run this much finer than asked.
-_SKETCH_MARGIN = 10
-
 
 def fraud_rate(fraud_count: Column, tx_count: Column) -> Column:
     """The percentage of payments that are fraud, to four decimals."""
@@ -62,11 +58,6 @@ def quantile_threshold(by_rate: WindowSpec, quantile: float) -> Column:
     return F.min(F.when(F.sum("count").over(by_rate) >= position, F.col(RATE))).over(everything)
 
 
-def approximate_quantiles(value: Column | str, quantiles: float | Sequence[float], error: float) -> Column:
-    """An aggregate that returns values within a rank error of ``error`` of the given quantiles."""
-    return F.percentile_approx(value, quantiles, math.ceil(_SKETCH_MARGIN / error))
-
-
 def approximate_threshold(rates: DataFrame, quantile: float, error: float) -> Column:
     """A rate within a rank ``error`` of the groups' ``quantile``, as a scalar subquery for any DataFrame."""
     return rates.agg(approximate_quantiles(RATE, quantile, error)).scalar()

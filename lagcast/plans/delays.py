@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from lagcast.columns import CORRECTED_LOSS, DAY, KNOWN_DAY, LABEL_TIME, LOSS, MCC
 from lagcast.config import Periods
-from lagcast.functions.calendar import in_period
-from lagcast.functions.numeric import money_total
+from lagcast.functions.numeric import approximate_quantiles, money_total
 from lagcast.operators import delay
 from lagcast.operators.daily import per_day, volume
 from lagcast.operators.delay import DELAY
 from lagcast.operators.model_table import training_extract
-from lagcast.operators.risk import approximate_quantiles
+from lagcast.operators.payments import paid_during
 from lagcast.plans import inputs
 
 
@@ -68,6 +67,6 @@ def delay_correction_backtest(spark: SparkSession, data_dir: str, periods: Perio
     # Like the curve, this takes a label without a time as known at once.
     known_loss = F.when(F.col(KNOWN_DAY).isNull() | (F.col(KNOWN_DAY) <= cutoff), F.col(LOSS))
     measures = {"final_loss": money_total(LOSS), "known_loss": money_total(known_loss)}
-    days = per_day(payments.where(in_period(DAY, periods.test)), measures)
+    days = per_day(paid_during(payments, periods.test), measures)
     curve = delay.learn_curve(training_extract(payments))
     return delay.estimate_final(days, curve, cutoff, "known_loss", "estimated_loss")

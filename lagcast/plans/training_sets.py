@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lagcast.columns import CORRECTED_LOSS, DAY, LOSS, MCC
 from lagcast.config import SERIES_FEATURES, FeatureSettings, ForecastSettings, Periods
-from lagcast.functions.calendar import in_period
 from lagcast.jobs.forecast import read_model_table, run_ranking, training_folds
 from lagcast.operators.daily import core_measures, volume
 from lagcast.operators.model_table import build_model_matrix, build_target
+from lagcast.operators.payments import paid_during
 from lagcast.operators.sampling import FOLD, fold_then_oversample
 from lagcast.operators.selection import mutual_information, rank_features
 from lagcast.plans import inputs
@@ -43,7 +43,7 @@ def oversampled_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_free_folds_by_mcc(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """Each category's training days, cut into folds before their peaks are copied."""
-    training = inputs.payments(spark, data_dir).where(in_period(DAY, periods.train))
+    training = paid_during(inputs.payments(spark, data_dir), periods.train)
     days = volume(training, [MCC]).withColumnRenamed(LOSS, "target")
     return fold_then_oversample(days, "target", by=[MCC]).select(MCC, DAY, "copy_number", "target", FOLD)
 
@@ -55,5 +55,5 @@ def feature_ranking_job(spark: SparkSession, data_dir: str, output: str | None =
 
 def mutual_information_by_mcc(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """For every category, its daily measures ranked by their mutual information with its loss."""
-    days = core_measures(inputs.payments(spark, data_dir).where(in_period(DAY, periods.train)), MCC)
+    days = core_measures(paid_during(inputs.payments(spark, data_dir), periods.train), MCC)
     return rank_features(mutual_information(days, SERIES_FEATURES, LOSS, by=[MCC]), by=[MCC])

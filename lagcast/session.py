@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of each column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Filters on time cannot skip files that were written with Spark's default timestamp encoding.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     # The keys that streams remember grow with the data, so they belong on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

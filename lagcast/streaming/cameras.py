@@ -1,4 +1,7 @@
-"""Streams of camera frames and detections: ingesting, counting live and summarising by the minute."""
+"""Streams of camera frames and detections: ingesting, counting live and summarising by the minute.
+
+Each takes a frame once. ``remember`` trades state for lateness; see :func:`drop_repeated_frames`.
+"""
 
 from __future__ import annotations
 
@@ -14,19 +17,19 @@ from lagcast.functions.frames import OK, frame_status, is_timely
 from lagcast.functions.numeric import named
 from lagcast.kernels.detectors import Detector
 from lagcast.operators.detection import ClassCounter, with_detections
-from lagcast.streaming.repeats import drop_repeats, thin_repeats
+from lagcast.streaming.repeats import drop_repeated_frames
 from lagcast.streaming.sinks import Output, RunningStream, append_rows, merge_aggregates
 
 _CAMERA_MINUTE = ("camera_id", "minute_start")
 
 
-def ingest_frames(frames: DataFrame, output: Output) -> RunningStream:
+def ingest_frames(frames: DataFrame, output: Output, remember: str | None = None) -> RunningStream:
     """Store each landed frame once, with its ``frame_status``.
 
     Good frames go to ``landed/area=frames`` and broken ones to ``landed/area=quarantine``. As partitions of one
     sink, both are written from a single read of the pixels and become visible together.
     """
-    checked = drop_repeats(frames, ["frame_id"]).withColumn("frame_status", frame_status())
+    checked = drop_repeated_frames(frames, remember).withColumn("frame_status", frame_status())
     area = F.when(F.col("frame_status") == OK, "frames").otherwise("quarantine")
     return append_rows(checked.withColumn("area", area), output, "landed", partition_by=["area"])
 
@@ -51,6 +54,7 @@ def count_live(
     output: Output,
     class_name: str = COUNTED_CLASS,
     min_confidence: float = MIN_CONFIDENCE,
+    remember: str | None = None,
 ) -> RunningStream:
     """Run a detector on every usable frame, and publish how many objects of one class each frame shows.
 
@@ -58,10 +62,11 @@ def count_live(
     """
     counter = ClassCounter.named(classes, class_name, min_confidence)
     counts = with_detections(frames, make_detector).select(
-        "frame_id", "camera_id", "ts", counter.count_class().alias("surfer_count")
+        "frame_id", "camera_id", "ts", "arrived_at", counter.count_class().alias("surfer_count")
     )
     text = F.concat(F.lit(f"{class_name}s detected: "), F.col("surfer_count").cast("string"))
-    return append_rows(drop_repeats(counts, ["frame_id"]).withColumn("counter_text", text), output, "counts")
+    published = drop_repeated_frames(counts, remember).drop("arrived_at").withColumn("counter_text", text)
+    return append_rows(published, output, "counts")
 
 
 def keep_crowd_per_minute(
@@ -69,22 +74,16 @@ def keep_crowd_per_minute(
     counter: ClassCounter,
     output: Output,
     max_delay: timedelta = MAX_FRAME_DELAY,
-    disorder: str = "1 hour",
+    remember: str | None = "1 hour",
 ) -> RunningStream:
-    """Each camera's mean and peak count per minute, over the frames that were scored and arrived in time.
-
-    Files must land in the order in which their frames arrived, give or take ``disorder``; that is how long a
-    frame's id is remembered. The watermark follows arrival times, so a camera with a wrong clock cannot move it.
-    """
+    """Each camera's mean and peak count per minute, over the frames that were scored and arrived in time."""
     scored = detections.where(F.col("boxes").isNotNull() & is_timely(max_delay))
     measures = {"minute_start": minute_start("ts"), "count": counter.count_class()}
-    once = (
-        thin_repeats(scored.select("frame_id", "arrived_at", "camera_id", *named(measures)), ["frame_id"])
-        .withWatermark("arrived_at", disorder)
-        .dropDuplicates(["frame_id", "arrived_at"])
-    )
+    once = drop_repeated_frames(scored.select("frame_id", "arrived_at", "camera_id", *named(measures)), remember)
     combine = {"frame_count": F.sum, "mean_surfers": _pooled_mean, "max_surfers": F.max}
-    return merge_aggregates(once, _crowd_by_minute, output, "crowd_per_minute", _CAMERA_MINUTE, combine)
+    return merge_aggregates(
+        once, _crowd_by_minute, output, "crowd_per_minute", _CAMERA_MINUTE, combine, time_key="minute_start"
+    )
 
 
 def _crowd_by_minute(counts: DataFrame) -> DataFrame:

@@ -27,3 +27,15 @@ def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however late a repeat comes. The state holds the keys and nothing else."""
     return thin_repeats(stream, list(keys)).dropDuplicates(list(keys))
+
+
+def drop_repeated_frames(frames: DataFrame, remember: str | None = None) -> DataFrame:
+    """Each ``frame_id`` once. Ids are remembered for good, or for an interval such as ``"1 hour"``.
+
+    An interval bounds the state, but frames that land later than that after newer arrivals are dropped. The
+    watermark follows ``arrived_at``, so a camera with a wrong clock cannot move it.
+    """
+    if remember is None:
+        return drop_repeats(frames, ["frame_id"])
+    watermarked = thin_repeats(frames, ["frame_id"]).withWatermark("arrived_at", remember)
+    return watermarked.dropDuplicates(["frame_id", "arrived_at"])

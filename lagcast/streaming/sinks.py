@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lagcast.operators.joins import null_safe_join
@@ -90,10 +91,12 @@ def merge_aggregates(
     table: str,
     keys: Sequence[str],
     combine: Mapping[str, Callable[[str], Column]],
+    time_key: str | None = None,
 ) -> RunningStream:
     """Aggregate each batch on its own and merge the result into a table, which is then the only state.
 
     ``combine`` gives the function that merges each column's stored and new value, such as ``F.sum`` for a count.
+    If a timestamp among the keys is the ``time_key``, stored files older than a batch's earliest row are skipped.
     """
     store = Store(stream.sparkSession, output.folder)
 
@@ -102,7 +105,11 @@ def merge_aggregates(
             commit.upsert(table, aggregate(batch), keys)
             return
         with cached(aggregate(batch)) as partial:
-            touched = null_safe_join(store.upserted(table, keys), partial.select(*keys), keys, "left_semi")
+            stored = store.upserted(table, keys)
+            if time_key:
+                earliest = partial.agg(F.unix_micros(F.min(time_key))).first()[0]
+                stored = stored.where(F.col(time_key) >= F.timestamp_micros(F.lit(earliest).cast("long")))
+            touched = null_safe_join(stored, partial.select(*keys), keys, "left_semi")
             merged = [function(name).alias(name) for name, function in combine.items()]
             commit.upsert(table, touched.unionByName(partial).groupBy(*keys).agg(*merged), keys)
 

@@ -52,6 +52,11 @@ def test_load_refresh_and_query(spark, run, odd_dir, tmp_path, capsys):
     loaded = Store(spark, tmp_path / "loaded").latest("payments")
     assert sum(column_of(Store(spark, tmp_path / "volume").latest("daily_volume"), "total_tx")) == loaded.count()
 
+    for _ in range(2):
+        assert run(f"query late_label_totals_stream --data {odd_dir} --output {tmp_path}/labels") == 0
+    assert Store(spark, tmp_path / "labels").labels == ["batch_0"]
+    assert "verdict_rows" in capsys.readouterr().out
+
     for _ in range(2):
         assert run(f"refresh --source {table_in(odd_dir, 'card_tx_oos')} --name week-1 --output {tmp_path}/daily") == 0
     assert capsys.readouterr().out.splitlines() == ["week-1: applied", "week-1: already applied, nothing changed"]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from lagcast.plans import cameras, daily, delays, dimensions, history, training_sets, transactions
+from lagcast.plans import baselines, cameras, daily, delays, dimensions, history, training_sets, transactions
 from tests.compare import executed_plan
 
 
@@ -45,6 +45,7 @@ def test_risk_ranks_come_from_one_scan_of_two_columns(spark, odd_dir):
 
 def test_filters_reach_the_scan(spark, odd_dir):
     assert "GreaterThan(fraud_sp,0)" in executed_plan(delays.labelling_curve(spark, odd_dir))
+    assert "LessThan(transaction_datetime," in executed_plan(baselines.baseline_forecast_series(spark, odd_dir))
     assert "In(new_card_status, [06,09])" in executed_plan(daily.daily_card_cancellations(spark, odd_dir))
 
 

@@ -152,6 +152,16 @@ def test_ingest_stores_each_frame_once_and_keeps_broken_ones_apart(spark, tmp_pa
     assert column_of(frame_manifest(stored), "pixels_sha256", "frame_id") == digests
 
 
+def test_a_bounded_memory_forgets_old_frames_and_still_repeats_none(spark, tmp_path):
+    for landed in ([frame(1, 0), frame(2, 7200)], [frame(1, 0), frame(2, 7200), frame(3, 7100)]):
+        folder = write_folder(tmp_path / "data", camera_frames=landed)
+        frames = stream_table(spark, table_in(folder, "camera_frames"), FRAMES)
+        running = ingest_frames(frames, Output(str(tmp_path / "out")), remember="1 hour")
+        stored = running.finish()
+    assert column_of(stored, "frame_id", "frame_id") == [1, 2, 3]
+    assert running.query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_copies_are_thinned_before_any_shuffle(spark):
     rows = spark.range(9000, numPartitions=3).selectExpr("CASE WHEN id % 3 > 0 THEN id END AS key")
     assert thin_repeats(rows, ["key"]).count() == 6000 + 3
