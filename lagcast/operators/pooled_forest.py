@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagcast.config import ForestSettings
-from lagcast.session import materialize, shuffle_partitions
+from lagcast.session import materialize
+
+# MLlib keeps a weight and a node for each row and tree in memory, about a kilobyte a row for 100 trees.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -40,12 +44,13 @@ def fit_pooled_forest(
     """
     if settings.min_split_rows > 2 * settings.min_leaf_rows:
         raise ValueError("MLlib cannot limit the rows needed for a split; raise min_leaf_rows instead")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    placed = training.repartition(shuffle_partitions(training.sparkSession), *training.columns)
-    rows = materialize(placed.select(*features, label).sortWithinPartitions(*features, label))
-    least, greatest = rows.agg(F.min(label), F.max(label)).first()
-    if least is None:
+    count, least, greatest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
+    if count == 0:
         return None
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
+    placed = training.repartition(tasks, *training.columns).select(*features, label)
+    rows = materialize(placed.sortWithinPartitions(*features, label))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     regressor = RandomForestRegressor(
         labelCol=label,
         numTrees=settings.tree_count,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     # Streams checkpoint small lookup tables in every batch; Spark removes them once they are unused.
@@ -34,7 +35,12 @@ RECOMMENDED_SETTINGS = {
 
 def start_session(name: str = "lagcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``. Any other session works too."""
-    return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if _is_local(spark) and not context.getConf().contains(_SHUFFLE_SETTING):
+        # Streams keep a state store for each partition, and the default 200 are far too many for one machine.
+        spark.conf.set(_SHUFFLE_SETTING, context.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lagcast-")
     if context.getCheckpointDir() is None:
@@ -86,7 +92,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_SETTING))
 
 
 def spread_over_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -96,3 +102,7 @@ def spread_over_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
     as the training set of a forest, into a single task.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

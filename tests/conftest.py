@@ -43,6 +43,11 @@ def odd_dir(tmp_path_factory) -> str:
     return tables.write_folder(tmp_path_factory.mktemp("odd"), **tables.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory) -> str:
+    return tables.write_folder(tmp_path_factory.mktemp("planted"), **tables.planted_tables())
+
+
 @pytest.fixture
 def session_setting(spark):
     """Change session settings for the length of one test."""

@@ -144,6 +144,19 @@ def odd_tables() -> dict[str, list[dict]]:
     return {**rows_by_table, "detector_classes": classes}
 
 
+def planted_tables() -> dict[str, list[dict]]:
+    """The odd tables without their large amounts, plus a daily fraud whose size shows in category 6051."""
+    chance, rows_by_table = random.Random(11), odd_tables()
+    for name in ("card_tx_train", "card_tx_oos"):
+        rows_by_table[name] = [row for row in rows_by_table[name] if (row["operation_amount"] or 0) < 1000]
+    for offset in range(230):
+        day = date(2024, 7, 15) + timedelta(offset)
+        amount = 120_000 if offset % 25 == 0 else chance.randrange(40_000)
+        fraud = payment(day, str(amount), 1, day + timedelta(offset % 140), mcc="6051", merchant_name="exchange")
+        rows_by_table["card_tx_train" if day.year == 2024 else "card_tx_oos"].append(fraud)
+    return rows_by_table
+
+
 def _blank_payment(when: str) -> dict:
     unknown = ("pan_encrypted", "merchant_name", "mcc", "authorisation_response_cde", "fraud_acceptor_cde")
     return payment(when, None, 1, when, **dict.fromkeys(unknown))

@@ -20,9 +20,14 @@ from tests.tables import payment, write_folder
 DAY, TARGET = "transaction_date", "corrected_accepted_fraud_amount"
 
 
-@pytest.fixture(scope="module")
-def matrix(data_dir) -> pd.DataFrame:
-    return run_sql(f"SELECT * FROM ({MODEL_MATRIX}) ORDER BY {DAY}", data_dir).to_pandas()
+@pytest.fixture(params=["data_dir", "planted_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def matrix(folder) -> pd.DataFrame:
+    return run_sql(f"SELECT * FROM ({MODEL_MATRIX}) ORDER BY {DAY}", folder).to_pandas()
 
 
 def table_of(result, *order: str) -> pd.DataFrame:
@@ -49,13 +54,13 @@ def assert_beats_the_mean(scored: pd.DataFrame, training_targets: pd.Series) ->
     assert (scored.actual - scored.predicted).abs().mean() < (scored.actual - training_targets.mean()).abs().mean()
 
 
-def test_the_whole_forecast(spark, data_dir, matrix, tmp_path):
-    scored = table_of(forecasts.fraud_forecast_job(spark, data_dir, str(tmp_path)), DAY)
+def test_the_whole_forecast(spark, folder, matrix, tmp_path):
+    scored = table_of(forecasts.fraud_forecast_job(spark, folder, str(tmp_path)), DAY)
     assert_same_days(scored, matrix[matrix.data_split == "test"], TARGET)
     assert_beats_the_mean(scored, matrix[matrix.data_split == "train"][TARGET])
 
     store = Store(spark, tmp_path)
-    assert_matches_sql(store.latest("daily_table"), DAILY_MODEL_TABLE, data_dir)
+    assert_matches_sql(store.latest("daily_table"), DAILY_MODEL_TABLE, folder)
     sizes = {"feature_ranking": 59, "top_features": 15, "grid_scores": 32, "forecast_series": 2 * len(scored)}
     assert {table: store.latest(table).count() for table in sizes} == sizes
     errors = (scored.actual - scored.predicted).abs()
@@ -96,14 +101,14 @@ def test_grid_search_scores_all_settings_and_stores_the_best(spark, odd_dir, tmp
     assert all(getattr(stored, name) == best[name] for name in scores.columns[:5])
 
 
-def test_a_stored_forest_scores_all_days_and_its_report_agrees(spark, data_dir, matrix, tmp_path):
-    scored = table_of(forecasts.forest_fit_and_score(spark, data_dir), DAY)
+def test_a_stored_forest_scores_all_days_and_its_report_agrees(spark, folder, matrix, tmp_path):
+    scored = table_of(forecasts.forest_fit_and_score(spark, folder), DAY)
     assert_same_days(scored, matrix, TARGET, "data_split")
     for _, split in scored.groupby("data_split"):
         assert_beats_the_mean(split, matrix[matrix.data_split == "train"][TARGET])
 
     test = scored[scored.data_split == "test"]
-    report = rows_of(forecasts.forest_horizon_report(spark, data_dir, str(tmp_path)), "horizon")
+    report = rows_of(forecasts.forest_horizon_report(spark, folder, str(tmp_path)), "horizon")
     assert [(row["horizon"], row["test_days"]) for row in report] == [(h, len(test)) for h in (1, 7, 30)]
     for row in report:
         actual, predicted = test.actual[: row["horizon"]], test.predicted[: row["horizon"]]
@@ -116,9 +121,9 @@ def test_a_stored_forest_scores_all_days_and_its_report_agrees(spark, data_dir,
     assert list(map(str, column_of(published, "mae", "horizon"))) == [f"{row['mae']:.2f}" for row in report]
 
 
-def test_the_monthly_backtest_learns_only_from_earlier_days(spark, data_dir):
-    days = run_sql(f"SELECT * FROM ({DAILY_MODEL_TABLE}) ORDER BY {DAY}", data_dir).to_pandas()
-    scored = table_of(forecasts.forest_monthly_backtest(spark, data_dir), DAY)
+def test_the_monthly_backtest_learns_only_from_earlier_days(spark, folder):
+    days = run_sql(f"SELECT * FROM ({DAILY_MODEL_TABLE}) ORDER BY {DAY}", folder).to_pandas()
+    scored = table_of(forecasts.forest_monthly_backtest(spark, folder), DAY)
     assert_same_days(scored, days[days[DAY].between(date(2025, 1, 1), date(2025, 4, 30))], TARGET)
     assert scored.refit_date.tolist() == [day.replace(day=1) for day in scored[DAY]]
 
@@ -131,9 +136,8 @@ def test_the_monthly_backtest_learns_only_from_earlier_days(spark, data_dir):
     assert (scored.actual - scored.predicted).abs().mean() < pd.concat(errors_of_the_mean).mean()
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_every_category_gets_its_own_forest(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"], indirect=True)
+def test_every_category_gets_its_own_forest(spark, folder):
     training, test = daily_losses(folder, "mcc")
     scored = table_of(forecasts.forest_forecast_by_mcc(spark, folder), "mcc", DAY)
     assert_same_days(scored, test, "actual", "mcc")
@@ -147,9 +151,8 @@ def test_every_category_gets_its_own_forest(spark, request, tables):
     assert (fitted.actual - fitted.predicted).abs().mean() < (fitted.actual - fitted["mean"]).abs().mean()
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_one_forest_serves_all_merchants(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"], indirect=True)
+def test_one_forest_serves_all_merchants(spark, folder):
     training, test = daily_losses(folder, "merchant_name")
     scored = table_of(forecasts.forest_forecast_merchant_days(spark, folder), "merchant_name", DAY)
     assert_same_days(scored, test, "actual", "merchant_name")

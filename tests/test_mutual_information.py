@@ -63,9 +63,11 @@ def test_the_order_of_days_does_not_matter():
     assert estimate_information(x, y, 3, 2) == estimate_information(x[shuffled], y[shuffled], 3, 2) > 0
 
 
-def test_ranking_of_the_daily_features(spark, data_dir, tmp_path):
-    ranking = rows_of(feature_ranking_job(spark, data_dir, str(tmp_path)), "score_rank")
-    days = training_days(DAILY_MODEL_TABLE, data_dir)
+@pytest.mark.parametrize("tables", ["data_dir", "planted_dir"])
+def test_ranking_of_the_daily_features(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    ranking = rows_of(feature_ranking_job(spark, folder, str(tmp_path)), "score_rank")
+    days = training_days(DAILY_MODEL_TABLE, folder)
 
     assert len(ranking) == 59 and in_rank_order(ranking)
     for row in ranking:
