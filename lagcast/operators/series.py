@@ -6,7 +6,7 @@ A series has one row per date, so the calendar bounds each window however large
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ def fill_constant(rows: DataFrame, columns: Sequence[str], value: int = 0) -> Da
 
 def _rewrite(rows: DataFrame, columns: Sequence[str], expression: Callable[[str], str]) -> DataFrame:
     """Replace ``columns`` by SQL expressions. On a wide table, SQL text is much quicker to build than Columns."""
+    if unknown := set(columns).difference(rows.columns):
+        raise ValueError(f"there is no column {', '.join(sorted(unknown))}")
     return rows.selectExpr(
         *[f"{expression(f'`{name}`')} AS `{name}`" if name in columns else f"`{name}`" for name in rows.columns]
     )

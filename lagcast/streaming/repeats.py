@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_AFTER_EPOCH = datetime(1970, 1, 2, tzinfo=UTC)
 
 
 def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,5 +41,6 @@ def drop_repeated_frames(frames: DataFrame, remember: str | None = None) -> Data
     """
     if remember is None:
         return drop_repeats(frames, ["frame_id"])
-    watermarked = thin_repeats(frames, ["frame_id"]).withWatermark("arrived_at", remember)
-    return watermarked.dropDuplicates(["frame_id", "arrived_at"])
+    # A new stream's watermark stands at 1970, and would drop a frame whose arrival time is 0 or less.
+    arrivals = thin_repeats(frames, ["frame_id"]).withColumn("_arrival", F.greatest("arrived_at", F.lit(_AFTER_EPOCH)))
+    return arrivals.withWatermark("_arrival", remember).dropDuplicates(["frame_id", "_arrival"]).drop("_arrival")

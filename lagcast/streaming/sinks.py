@@ -15,6 +15,8 @@ from lagcast.session import no_rows
 from lagcast.sources import files
 from lagcast.sources.store import Commit, Store
 
+_CHECKPOINT = "_checkpoint"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -29,7 +31,7 @@ class Output:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer, with its checkpoint beside its tables so that the two cannot be mixed up."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.folder}/_checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{self.folder}/{_CHECKPOINT}").trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,9 @@ def commit_batches(
     writer: DataStreamWriter, store: Store, write: Callable[[DataFrame, Commit], None]
 ) -> DataStreamWriter:
     """Make each batch one commit of ``store``. A batch that is replayed after its commit changes nothing."""
+    if "batch_0" in store.labels and not files.matches_any(store.spark, f"{store.path}/{_CHECKPOINT}"):
+        # Batch numbers would start again, and new batches would be mistaken for replays.
+        raise FileNotFoundError(f"{store.path} has a stream's tables but not its checkpoint; use a new folder")
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         label = f"batch_{batch_id}"

@@ -24,7 +24,7 @@ from lagcast.streaming.repeats import thin_repeats
 from lagcast.streaming.sinks import Output
 from tests import brute_force
 from tests.compare import assert_matches_sql, column_of, rows_of, sql_of
-from tests.tables import frame, january, odd_tables, payment, write_folder
+from tests.tables import FILMING_STARTS, frame, january, odd_tables, payment, write_folder
 
 
 def deliveries(count: int, in_arrival_order: bool = False, whole: tuple[str, ...] = ()) -> list[dict]:
@@ -84,6 +84,13 @@ def test_a_crash_around_a_commit_loses_and_repeats_nothing(spark, tmp_path, monk
     assert_matches_sql(result, sql_of(query), folder)
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, odd_dir, tmp_path):
+    with Store(spark, tmp_path).commit("batch_0"):
+        pass
+    with pytest.raises(FileNotFoundError, match="not its checkpoint"):
+        streams.late_label_totals_stream(spark, odd_dir, str(tmp_path))
+
+
 def test_a_running_stream_rewrites_only_the_dates_that_change(spark, tmp_path):
     prompt = [payment(january(day), "5", 1, january(day)) for day in (1, 2)]
     folder = write_folder(tmp_path / "data", card_tx_train=prompt)
@@ -101,11 +108,13 @@ def test_a_running_stream_rewrites_only_the_dates_that_change(spark, tmp_path):
     assert column_of(Store(spark, tmp_path / "out").latest("label_totals"), "known_loss") == [12]
 
 
-def test_a_camera_whose_clock_runs_ahead_does_not_silence_the_others(spark, tmp_path):
-    ahead = frame(1, 10**7, camera=9, delay=-(10**7), boxes=[])
-    parts = [{"frame_detections": rows} for rows in ([ahead], [frame(2, 1, boxes=[])], [frame(3, 2, boxes=[]), ahead])]
+def test_cameras_with_wrong_clocks_are_counted_and_silence_no_other(spark, tmp_path):
+    ahead = frame(1, 10**7, camera=8, delay=-(10**7), boxes=[])
+    unset = frame(4, -FILMING_STARTS.timestamp(), camera=9, boxes=[])
+    landed = ([ahead, unset], [frame(2, 1, boxes=[])], [frame(3, 2, boxes=[]), ahead])
+    parts = [{"frame_detections": rows} for rows in landed]
     result, _ = run_after_each(spark, streams.crowd_per_minute_stream, parts, tmp_path)
-    assert column_of(result, "frame_count", "camera_id") == [2, 1]
+    assert column_of(result, "frame_count", "camera_id") == [2, 1, 1]
 
 
 def test_the_live_counter_publishes_each_usable_frame_once(spark, tmp_path):
