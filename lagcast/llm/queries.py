@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.llm import personal_data, secret_scan
+from lagcast.llm.embedding_dedup import dedup_embeddings
 from lagcast.llm.line_dedup import dedup_lines
 from lagcast.llm.mixing import cycled_schedules, plan_mix, training_order
+from lagcast.llm.packing import pack_pieces
 from lagcast.llm.spans import Rule, count_kind, describe
+from lagcast.llm.tokens import cut_pieces
+from lagcast.llm.top_k import build_index, quantise, search_index
+from lagcast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from lagcast.sources.tables import table_in
 
+TOXIC_FROM = 0.3
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder."""
     return spark.read.parquet(table_in(folder, name))
 
 
+def embedding_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 or more within its label, its component, and whether it is kept."""
+    return dedup_embeddings(read_table(spark, sf_dir, "embeddings"), threshold=0.93, within="label")
+
+
 def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a corpus-sized mix takes, in the order of first use, with the unused last.
 
@@ -57,6 +70,46 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _span_report(found.spans, personal_data.RULES)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` quarter."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return score_toxicity(documents, toxicity_model(spark, sf_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "n_toxic_clauses",
+        "worst_clause",
+    )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    return packing_manifest(read_table(spark, sf_dir, "documents"))
+
+
+def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector by id, the five others with the greatest inner product after quantising."""
+    vectors = quantise(read_table(spark, sf_dir, "embeddings"), scale=256)
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model learned from a folder's documents and those of its labels that are not held out."""
+    labels = read_table(spark, sf_dir, "labels").where(~_held_out())
+    return train_toxicity_model(read_table(spark, sf_dir, "documents"), labels)
+
+
+def packing_manifest(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The packed pieces with a checksum in place of their ids. The tokenizer defaults to one in ``TOKENIZER_DIR``."""
+    pieces = cut_pieces(documents, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def _span_report(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Per document: the count of each rule's spans, a digest of those spans, and all spans as text."""
     spans, kinds = F.col("spans"), [rule.kind for rule in rules]
