@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     # Streams checkpoint small lookup tables in every batch; Spark removes them once they are unused.
@@ -70,6 +71,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` and have Spark release the shuffles behind them at once.
+
+    Otherwise they stay until the next garbage collection, and a job of many large steps needs disk for all of them.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SETTING)
+    settings.set(_RELEASE_SETTING, "true")
+    try:
+        # A query takes the setting when it is made, so no other query is affected.
+        releasing = rows.select("*")
+    finally:
+        settings.set(_RELEASE_SETTING, before)
+    return materialize(releasing)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that small jobs share the cluster, and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
