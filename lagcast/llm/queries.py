@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from lagcast.llm import personal_data, secret_scan
 from lagcast.llm.embedding_dedup import dedup_embeddings
+from lagcast.llm.jaccard_join import similar_documents
 from lagcast.llm.line_dedup import dedup_lines
 from lagcast.llm.mixing import cycled_schedules, plan_mix, training_order
 from lagcast.llm.packing import pack_pieces
 from lagcast.llm.spans import Rule, count_kind, describe
+from lagcast.llm.substring_dedup import dedup_substrings
 from lagcast.llm.tokens import cut_pieces
 from lagcast.llm.top_k import build_index, quantise, search_index
 from lagcast.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -94,6 +96,23 @@ def top_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to 400-byte strings that occur twice in the corpus, and a digest of what it keeps."""
+    cleaned = dedup_substrings(read_table(spark, sf_dir, "documents").select("doc_id", "text"), length=400)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under links at a Jaccard similarity of 0.9 or more on three-word shingles."""
+    return similar_documents(read_table(spark, sf_dir, "documents"), width=3, threshold=0.9).drop("digest")
+
+
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The model learned from a folder's documents and those of its labels that are not held out."""
     labels = read_table(spark, sf_dir, "labels").where(~_held_out())
