@@ -18,10 +18,10 @@ def whole_row(columns: Sequence[str] = ("*",)) -> Column:
 
 def restore_row(rows: DataFrame, **results: Column | str) -> DataFrame:
     """The columns that ``whole_row`` put away, and ``results``, which replace any column of the same name."""
-    columns = {name.lower(): F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names}
-    for name, result in results.items():
-        columns[name] = (F.col(result) if isinstance(result, str) else result).alias(name)
-    return rows.select(*columns.values())
+    # Two steps, because inside a lambda Spark would take a restored column for the working column of the same name.
+    computed = rows.select(ROW, *results.values()).toDF(ROW, *results)
+    columns = {name.lower(): computed[ROW][name].alias(name) for name in rows.schema[ROW].dataType.names}
+    return computed.select(*(columns | {name: computed[name] for name in results}).values())
 
 
 def text_or_empty() -> Column:

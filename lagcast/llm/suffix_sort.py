@@ -37,6 +37,11 @@ _DIRECT_DEPTH = 4
 _STEPS = {(0, 1): 1, (1, 2): 0, (2, 0): 2}
 
 
+def suffix_ranks(strings: DataFrame, depth: int) -> DataFrame:
+    """The blocks of byte strings with each symbol replaced by its suffix's rank; 0 if that is shorter than ``depth``."""
+    return _Sorter(strings.count()).rank(strings, 0, depth)
+
+
 def repeated_prefixes(strings: DataFrame, depth: int) -> DataFrame:
     """The blocks of byte strings with a flag for each symbol: whether the ``depth`` bytes from there occur twice.
 
@@ -64,12 +69,12 @@ class _Sorter:
         if depth <= _DIRECT_DEPTH:
             return self._sort(strings, _Windows(level, depth), verdict)
         if level == 0:
-            names = strings.groupBy("block").applyInArrow(_name_byte_triples, STRINGS)
+            names = settle(strings.groupBy("block").applyInArrow(_name_byte_triples, STRINGS))
         else:
             names = self._sort(strings, _Triples(level, 3), _rank_in_corpus)
         merge = _Suffixes(level, depth)
-        sample_ranks = self.rank(settle(names) if level == 0 else names, level + 1, merge.sample_depth)
-        return self._sort(strings.join(sample_ranks.select("block", F.col("symbols").alias("ranks")), "block"), merge, verdict)
+        sample = self.rank(names, level + 1, merge.sample_depth).select("block", F.col("symbols").alias("ranks"))
+        return self._sort(strings.join(sample, "block"), merge, verdict)
 
     def _sort(self, blocks: DataFrame, order: _Windows, verdict: Callable) -> DataFrame:
         """A sample sort: each range of the order is ranked by its owner, and equal records always share a range."""
