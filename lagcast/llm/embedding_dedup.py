@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagcast.llm.arrays import flat, portions, whole_groups
+from lagcast.llm.arrays import portions, whole_groups
 from lagcast.llm.components import connected_components, spanning_stars
 from lagcast.llm.vectors import is_finite, matrix_of
 from lagcast.session import materialize
@@ -123,7 +123,7 @@ def _tiles(distinct: DataFrame, planes: Hyperplanes, block_rows: int) -> DataFra
         matrix = matrix_of(vectors)
         normals = planes.normals(matrix.shape[1])
         parts = [planes.signatures(part, normals) for part in np.array_split(matrix, -(-len(matrix) // block_rows))]
-        return pa.FixedSizeListArray.from_arrays(np.concatenate(parts).ravel(), planes.tables).cast(pa.list_(pa.int64()))
+        return pa.ListArray.from_arrays(planes.tables * np.arange(len(matrix) + 1), np.concatenate(parts).ravel())
 
     bucket = ["space", "table", "signature"]
     hashed = materialize(distinct.select("node", "space", signatures("embedding").alias("signatures")))
@@ -163,7 +163,7 @@ class _Verifier:
     def _links(self, rows: pa.Table, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         vectors = matrix_of(rows["embedding"])
         normals = self.planes.normals(vectors.shape[1])
-        table, block, low, high = (flat(rows[name]).to_numpy() for name in ("table", "block", "low_block", "high_block"))
+        table, block, low, high = (rows[name].to_numpy() for name in ("table", "block", "low_block", "high_block"))
         tile = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         for first, last in portions(bounds, _ROWS_AT_ONCE):
             here = slice(bounds[first], bounds[last])

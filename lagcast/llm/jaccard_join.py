@@ -24,7 +24,7 @@ from lagcast.llm.arrays import bytes_of, flat, whole_groups
 from lagcast.llm.components import LINKS, connected_components
 from lagcast.llm.distinct_texts import DistinctTexts, distinct_texts, text_digest
 from lagcast.llm.lookups import look_up, occurrence_counters
-from lagcast.llm.rows import ROW, restore_row, whole_row
+from lagcast.llm.rows import restore_row, whole_row
 from lagcast.llm.shingles import SETS, PrefixIndex, PrefixScheme, shingle_sets
 from lagcast.session import materialize, settle
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,7 @@ def _round_trip(blocks: DataFrame, question: Callable, owners: Owners, schema: s
         _, ranks, _, _, order, finish = sorted_out(key, rows)
         answers = np.empty(len(order), np.int64)
         if len(order):
-            answers[order] = np.hstack([unpack(parcel)[0] for parcel in parcels.sort_by("sender")["parcel"].to_pylist()])
+            answers[order] = np.hstack(_contents(parcels.sort_by("sender")))[0]
         return finish(answers[ranks])
 
     sent = blocks.groupBy("block").applyInArrow(send, _PARCELS)
@@ -99,7 +100,7 @@ def _round_trip(blocks: DataFrame, question: Callable, owners: Owners, schema: s
 
 def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Table]]:
     """The records and weights in the parcels for one address, and what returns their answers to the senders."""
-    contents = [unpack(parcel) for parcel in parcels["parcel"].to_pylist()]
+    contents = _contents(parcels)
     bounds, joined = bounds_of([part.shape[1] for part in contents]), np.hstack(contents)
 
     def reply(answers: np.ndarray) -> pa.Table:
@@ -108,6 +109,10 @@ def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, Callable[[np.nda
     return joined[:-1], joined[-1], reply
 
 
+def _contents(parcels: pa.Table) -> list[np.ndarray]:
+    return [unpack(parcel) for parcel in parcels["parcel"].to_pylist()]
+
+
 def _parcels(addresses: np.ndarray, sender: int, records: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    packed = [pack(records[:, start:end]) for start, end in zip(bounds, bounds[1:])]
-    return pa.table({"block": addresses, "sender": np.full(len(packed), sender), "parcel": pa.array(packed, pa.binary())})
+    packed = pa.array([pack(records[:, start:end]) for start, end in pairwise(bounds)], pa.binary())
+    return pa.table({"block": addresses, "sender": np.full(len(packed), sender), "parcel": packed})

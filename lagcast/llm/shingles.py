@@ -13,9 +13,10 @@ import xxhash
 from lagcast.llm.arrays import binary_array, bounds_of, flat, mixed, ranges
 from lagcast.llm.records import dense_ranks
 
-SETS = (
-    "digest binary, node long, size long, home long, shared binary, prefix array<long>, base long, matches long"
-)
+# A set's ``shared`` shingles are those that another text holds too, rarest first, and ``home`` is their smallest hash.
+# A prefix for m matches is the first ``base`` + m of them. The set probes with ``matches``, and is indexed by the
+# ``prefix`` for the most matches that any set may require.
+SETS = "digest binary, node long, size long, home long, shared binary, prefix array<long>, base long, matches long"
 # A text's number is made of its block and, in this many bits, its place there.
 _PLACE_BITS = 28
 
@@ -89,6 +90,7 @@ class PrefixScheme:
         shared, n_shared = shingles[useful], np.bincount(owners[useful], minlength=texts.num_rows)
         bounds = bounds_of(n_shared)
         prefix_lengths = np.clip(base + self.max_matches, 0, n_shared)
+        prefixes = pa.ListArray.from_arrays(bounds_of(prefix_lengths), shared[ranges(bounds[:-1], prefix_lengths)])
         home = np.full(texts.num_rows, np.iinfo(np.int64).max)
         np.minimum.at(home, owners[useful], shared)
         return pa.table(
@@ -98,7 +100,7 @@ class PrefixScheme:
                 "size": sizes,
                 "home": pa.array(home, mask=n_shared == 0),
                 "shared": binary_array(shared, bounds),
-                "prefix": pa.ListArray.from_arrays(bounds_of(prefix_lengths), shared[ranges(bounds[:-1], prefix_lengths)]),
+                "prefix": prefixes,
                 "base": base,
                 "matches": self.choose_matches(frequencies[useful] - 1, bounds, np.maximum(base, 0)),
             }
@@ -106,9 +108,14 @@ class PrefixScheme:
 
 
 class PrefixIndex:
-    """The inverted index of the prefixes of the first ``n_residents`` of some sets, which any of them can probe."""
+    """The inverted index of the prefixes of the first ``n_residents`` of some sets, which any of them can probe.
 
-    def __init__(self, scheme: PrefixScheme, shared: np.ndarray, bounds: np.ndarray, facts: np.ndarray, n_residents: int):
+    The sets' ``shared`` shingles lie end to end between ``bounds``, and ``facts`` are their size, base and matches.
+    """
+
+    def __init__(
+        self, scheme: PrefixScheme, shared: np.ndarray, bounds: np.ndarray, facts: np.ndarray, n_residents: int
+    ):
         self._scheme, self._bounds, self._n_shared = scheme, bounds, np.diff(bounds)
         self._sizes, self._base, self._matches = facts
         distinct, self._codes = np.unique(shared, return_inverse=True)

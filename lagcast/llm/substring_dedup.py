@@ -65,7 +65,7 @@ def dedup_substrings(
 
     data, size = F.col("data"), F.length("data").cast("long")
     everything = F.array(F.struct(F.lit(0), size)).cast(_SPANS)
-    removed = F.when(F.col("copied") & (size >= length), everything).otherwise(F.coalesce("spans", F.array().cast(_SPANS)))
+    removed = F.coalesce(F.when(F.col("copied") & (size >= length), everything), "spans", F.array().cast(_SPANS))
     marked = (
         documents.select(whole_row(), text_digest())
         .join(verdicts, "digest", "left")
@@ -116,7 +116,7 @@ def _suspects(texts: DistinctTexts, length: int, max_windows: int) -> DataFrame:
     key_bits = min(texts.n_bytes.bit_length() + 10, 62)
 
     def question(block: pa.Table):
-        anchors = Anchors(length)
+        anchors, block = Anchors(length), block.sort_by("digest")
         data, bounds = bytes_of(block["text"])
         positions, hashes = anchors.find(data)
         owners = np.searchsorted(bounds, positions, "right") - 1
@@ -174,7 +174,8 @@ def _covered(block: pa.Table, length: int) -> pa.Table:
     _, starts, ends = _unite(windows, windows + length)
     owner = np.searchsorted(bounds, starts, "right") - 1
     shift = flat(block["starts"]).flatten().to_numpy()[owner] - bounds[owner]
-    return pa.table({"digest": flat(block["digests"]).flatten().take(owner), "start": starts + shift, "end": ends + shift})
+    digests = flat(block["digests"]).flatten().take(owner)
+    return pa.table({"digest": digests, "start": starts + shift, "end": ends + shift})
 
 
 def _unite(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -38,7 +38,7 @@ _STEPS = {(0, 1): 1, (1, 2): 0, (2, 0): 2}
 
 
 def suffix_ranks(strings: DataFrame, depth: int) -> DataFrame:
-    """The blocks of byte strings with each symbol replaced by its suffix's rank; 0 if that is shorter than ``depth``."""
+    """The blocks of byte strings with each symbol replaced by its suffix's rank; 0 where ``depth`` does not fit."""
     return _Sorter(strings.count()).rank(strings, 0, depth)
 
 
@@ -108,7 +108,7 @@ class _Sorter:
         def draw(key: tuple, block: pa.Table) -> pa.Table:
             random = np.random.default_rng(key[0].as_py())
             wanted = int(per_block + random.random())
-            _, records, _ = order.records(block, lambda positions: order.splitting(random.permutation(positions))[:wanted])
+            _, records, _ = order.records(block, lambda places: random.permutation(order.splitting(places))[:wanted])
             return pa.table({"records": pa.array([pack(records)] if wanted else [], pa.binary())})
 
         drawn = blocks.groupBy("block").applyInArrow(draw, "records binary").collect()

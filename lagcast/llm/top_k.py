@@ -78,7 +78,8 @@ def search_index(index: SlicedIndex, queries: DataFrame, k: int = 5, block_value
                 yield from _search_tile(row, k)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return tiles.mapInArrow(search, _HITS).select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    ranked = tiles.mapInArrow(search, _HITS).select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _blocks_needed(vectors: DataFrame, block_values: int) -> int:

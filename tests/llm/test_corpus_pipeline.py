@@ -12,8 +12,8 @@ from tests.llm.corpora import DOCUMENTS, LABELS, document_table, prose
 
 
 def run(spark, folder, rows: list[tuple]) -> dict[str, list[dict]]:
-    table = document_table(rows)
-    pq.write_table(table.append_column("score", pa.array([1.0] * len(rows), pa.float64())), folder / "documents.parquet")
+    table = document_table(rows).append_column("score", pa.array([1.0] * len(rows), pa.float64()))
+    pq.write_table(table, folder / "documents.parquet")
     pq.write_table(LABELS.empty_table(), folder / "labels.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
     return {name: rows_of(spark.read.parquet(f"{folder}/out/{name}"), "doc_id") for name, _ in corpus_pipeline.STAGES}

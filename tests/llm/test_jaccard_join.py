@@ -40,8 +40,9 @@ def test_crowds_and_chains_around_the_threshold_in_tiny_cells(spark, width, thre
 
 def test_a_prefix_grows_only_while_its_next_list_is_cheap():
     lengths = np.array([*[1] * 10, 1, 1, *[1000] * 8, 1, 1, 1, *[1000] * 7, 1, 1])
-    chosen = PrefixScheme(Fraction(9, 10), 4).choose_matches(lengths, np.array([0, 10, 20, 30, 32]), np.array([1, 1, 1, 0]))
-    assert chosen.tolist() == [4, 1, 2, 2]
+    bounds, base = np.array([0, 10, 20, 30, 32]), np.array([1, 1, 1, 0])
+    # For one to four matches the first set costs 22, 18, 17.3 and 17.5, and the last one 3 and 4.
+    assert PrefixScheme(Fraction(9, 10), 4).choose_matches(lengths, bounds, base).tolist() == [3, 1, 2, 1]
 
 
 def test_one_of_each_group_stays_among_odd_rows(spark):

@@ -91,6 +91,7 @@ def test_assembled_sequences_hold_repeated_rows_and_null_ids(spark):
 
 def test_tables_without_rows_or_text_and_pieces_that_cannot_fit(spark):
     assert rows_of(pack_pieces(cut_pieces(documents(spark, []), tokenizer_path()))) == []
-    assert [piece["ids"] for piece in rows_of(cut_pieces(documents(spark, [(1, "")]), tokenizer_path()))] == [b"\2\0\0\0"]
+    [piece] = rows_of(cut_pieces(documents(spark, [(1, "")]), tokenizer_path()))
+    assert piece["ids"] == (2).to_bytes(4, "little")
     with pytest.raises(ValueError, match="from 1 to 8"):
         pack_pieces(spark.createDataFrame([(9,), (None,)], "length int"), 8)

@@ -41,7 +41,8 @@ def test_sums_and_top_rows(n_rows, dimensions, bits, k, seed):
 
 def test_the_given_vectors(spark, data_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()}
-    assert hits(top_inner_products(spark, data_dir)) == best_of_all(vectors, [key for key in vectors if not key % 50], 5)
+    queries = [key for key in vectors if key % 50 == 0]
+    assert hits(top_inner_products(spark, data_dir)) == best_of_all(vectors, queries, 5)
 
 
 def test_ties_and_odd_rows_across_many_blocks(spark):
