@@ -37,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group linked at a similarity of 0.8 on five-word shingles. Texts without words stay."""
+    """The first document of each group linked at 0.8 or more on five-word shingles. Texts without words stay."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), width=5, threshold=0.8)
 
 
