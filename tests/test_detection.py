@@ -7,12 +7,13 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
 from lagcast.kernels.detectors import BrightRegions, NetworkDetector
-from lagcast.operators.detection import explode_boxes, with_detections
+from lagcast.operators.detection import explode_boxes, onnx_detector, with_detections
 from lagcast.plans.cameras import detect_objects, score_frames
 from lagcast.sources.schemas import FRAMES
 from tests import brute_force
 from tests.compare import rows_of
 from tests.tables import frame, read_rows, to_frame, write_folder
+from tests.tiny_network import tiny_model
 
 
 def network_that_sees(*candidates: list[float]):
@@ -97,3 +98,36 @@ def test_network_candidates_become_labelled_boxes_in_frame_pixels(spark, tmp_pat
         ("Boat 0.50", 22, 8, 62, 48),
         ("Surfer 0.25", 100, 0, 128, 8),
     ]
+
+
+def score_with_tiny_network(spark, folder: str):
+    return score_frames(spark, folder, onnx_detector(spark, tiny_model(), max_overlap=0.1))
+
+
+def test_the_network_finds_planted_squares(spark, tmp_path):
+    scene = np.zeros((64, 128, 3))
+    scene[8:24, 16:32, 0] = scene[40:56, 96:112, 2] = 255
+    classes = [{"class_index": 0, "class_name": "Surfer"}, {"class_index": 2, "class_name": "Boat"}]
+    folder = write_folder(tmp_path, camera_frames=[frame(1, 0, scene)] * 2, detector_classes=classes)
+    boxes = rows_of(score_with_tiny_network(spark, folder), "class_index")
+    assert [(box["caption"], box["x1"], box["y1"], box["x2"], box["y2"]) for box in boxes] == [
+        ("Surfer 1.00", 16, 8, 32, 24),
+        ("Boat 1.00", 96, 40, 112, 56),
+    ]
+
+
+def test_scoring_on_spark_equals_scoring_frame_by_frame(spark, odd_dir):
+    detector = NetworkDetector.from_onnx(tiny_model(), max_overlap=0.1)
+    expected = [
+        (row["frame_id"], class_index, confidence, *map(int, corners))
+        for row in brute_force.usable_frames(read_rows(odd_dir, "camera_frames"))
+        for _, class_index, confidence, *corners in detector(brute_force.image_of(row)[None]).tolist()
+    ]
+    boxes = rows_of(score_with_tiny_network(spark, odd_dir), "frame_id", "box_position")
+    columns = ("frame_id", "class_index", "confidence", "x1", "y1", "x2", "y2")
+    assert [tuple(box[name] for name in columns) for box in boxes] == expected != []
+
+
+def test_a_broken_model_is_refused_before_any_task_runs(spark):
+    with pytest.raises(ValueError, match="not a usable ONNX model"):
+        onnx_detector(spark, tiny_model()[:100])

@@ -1,16 +1,10 @@
-"""A small ONNX detection network with hand-set weights, since the tables come without a trained one.
+"""A tiny ONNX detection network with made-up weights, for testing how models are loaded and run.
 
-It has the input and output layout of an exported single-stage detector, so the library runs it exactly as it
-would a user's model. The ``onnx`` package is not installed, so its protobuf messages are written out by hand.
+It has the input and output layout of an exported single-stage detector. Its protobuf messages are written out here, so
+that the tests do not need the ``onnx`` package.
 """
 
-from __future__ import annotations
-
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
-
-from lagcast.operators.detection import onnx_detector
-from lagcast.plans.cameras import score_frames
 
 INPUT_SIZE = 64
 CELL_SIZE = 8
@@ -22,12 +16,7 @@ _FLOAT, _INT64 = 1, 7
 _INT_ATTRIBUTE, _INTS_ATTRIBUTE = 2, 7
 
 
-def trained_detector_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The labelled boxes that the stand-in network finds in every usable frame."""
-    return score_frames(spark, sf_dir, onnx_detector(spark, stand_in_model(), max_overlap=0.1))
-
-
-def stand_in_model() -> bytes:
+def tiny_model() -> bytes:
     """Each cell of a grid is a candidate box, and a class scores the share of its channel that is bright there."""
     centres = np.arange(CELL_SIZE / 2, INPUT_SIZE - CELL_SIZE / 2 + 1, CELL_STRIDE)
     x, y = (axis.ravel() for axis in np.meshgrid(centres, centres))
@@ -47,7 +36,7 @@ def stand_in_model() -> bytes:
     ]
     graph = _message(
         *[(1, node) for node in nodes],
-        (2, "stand_in_detector"),
+        (2, "tiny_detector"),
         *[(5, _tensor(name, values)) for name, values in constants.items()],
         (11, _port("images", [1, 3, INPUT_SIZE, INPUT_SIZE])),
         (12, _port("candidates", [1, 4 + CLASSES, len(x)])),
