@@ -1,8 +1,9 @@
 """A block of regression trees for a random forest (Breiman, 2001), grown together one level at a time.
 
 A tree's bootstrap sample depends only on the seed and the tree's number, and a node's candidate features only
-on its path from the root. So a tree is the same in whichever task it grows, and cutting it back to a smaller
-depth or a larger split size gives exactly the tree that those limits would have grown.
+on its path from the root and on which features vary among its rows.
+So a tree is the same in whichever task it grows, and cutting it back to a smaller depth or a larger split size
+gives exactly the tree that those limits would have grown.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from lagcast.config import ForestSettings
 
 LEAF = -1
 
-# Targets are summed as integers with this many steps over their range, which makes running sums exact.
-_TARGET_STEPS = 2**40
+# Targets are summed as integers with up to this many bits over their range, which makes running sums exact.
+_TARGET_BITS = 40
 
 
 class Trees(NamedTuple):
@@ -33,7 +34,9 @@ def grow_trees(x: np.ndarray, y: np.ndarray, numbers: range, settings: ForestSet
     """Grow the trees with the given ``numbers`` on the features ``x`` and targets ``y``."""
     row_count, feature_count = x.shape
     ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in x.T])
-    steps = np.rint((y - y.min()) / (np.ptp(y) or 1) * _TARGET_STEPS).astype(np.int64)
+    row_ranks = np.ascontiguousarray(ranks.T, np.min_scalar_type(row_count))
+    step_count = 2 ** min(_TARGET_BITS, 62 - row_count.bit_length())
+    steps = np.rint((y - y.min()) / (np.ptp(y) or 1) * step_count).astype(np.int64)
     generators = [np.random.default_rng([settings.seed, number]) for number in numbers]
     draws = np.stack([np.bincount(g.integers(row_count, size=row_count), minlength=row_count) for g in generators])
     path = np.array([g.integers(2**63) for g in generators], np.uint64)
@@ -52,8 +55,10 @@ def grow_trees(x: np.ndarray, y: np.ndarray, numbers: range, settings: ForestSet
         feature, threshold = np.full(len(path), LEAF), np.zeros(len(path))
         if is_open.any():
             lottery = _mix(path[is_open, None] + np.arange(2, 2 + feature_count, dtype=np.uint64))
-            candidates = np.argsort(lottery, axis=1)[:, : settings.features_per_split(feature_count)].T
-            inside = is_open[node]
+            inside, tried = is_open[node], settings.features_per_split(feature_count)
+            if tried < feature_count:
+                lottery[~_varying(row_ranks[row[inside]], sizes[is_open])] = np.iinfo(np.uint64).max
+            candidates = np.argsort(lottery, axis=1)[:, :tried].T
             feature[is_open], threshold[is_open] = _best_splits(
                 x, ranks, steps, row[inside], weight[inside], sizes[is_open], candidates, settings.min_leaf_rows
             )
@@ -86,6 +91,23 @@ def sum_votes(trees: Trees, tree_count: int, x: np.ndarray, settings: ForestSett
     return trees.value[node].reshape(tree_count, len(x)).cumsum(axis=0)[-1]
 
 
+def _varying(ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For nodes of the given sizes, whose samples are the rows of ``ranks``, which features are not constant."""
+    starts = np.cumsum(sizes) - sizes
+    differs = np.packbits(ranks != np.repeat(ranks[starts], sizes, axis=0), axis=1)
+    return np.unpackbits(np.bitwise_or.reduceat(differs, starts), axis=1, count=ranks.shape[1]).view(bool)
+
+
+def _sort_lines(keys: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each line in order, and where its values came from. Sorting both in one integer is faster, where they fit."""
+    place_bits = keys.shape[1].bit_length()
+    if key_count.bit_length() + place_bits > 63:
+        order = np.argsort(keys, axis=1, kind="stable")
+        return np.take_along_axis(keys, order, axis=1), order
+    packed = np.sort((keys << place_bits) + np.arange(keys.shape[1]), axis=1)
+    return packed >> place_bits, packed & ((1 << place_bits) - 1)
+
+
 def _best_splits(
     x: np.ndarray,
     ranks: np.ndarray,
@@ -105,11 +127,9 @@ def _best_splits(
     node = np.repeat(nodes, sizes)
     starts = np.cumsum(sizes) - sizes
 
-    # One sort of plain integers orders every node's samples by every candidate; the low bits name the sample.
-    sample_bits = len(row).bit_length()
+    # One sort orders every node's samples by every candidate.
     rank = ranks.take(np.repeat(candidates * len(x), sizes, axis=1) + row)
-    packed = np.sort((rank << sample_bits) + ((node * len(x) << sample_bits) + samples), axis=1)
-    sort_key, order = packed >> sample_bits, packed & ((1 << sample_bits) - 1)
+    sort_key, order = _sort_lines(rank + node * len(x), len(sizes) * len(x))
 
     def left_and_total(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         totals = np.add.reduceat(terms, starts)

@@ -11,6 +11,7 @@ the right tool when a single training set grows with the data; see :mod:`lagcast
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -25,15 +26,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lagcast.config import ForestSettings
 from lagcast.functions.numeric import repeatable_sum
 from lagcast.kernels.trees import Trees, grow_trees, sum_votes
-from lagcast.session import spread_over_cores
+from lagcast.session import shuffle_partitions, spread_over_cores
 from lagcast.sources.schemas import extend_schema
 from lagcast.sources.store import Commit, Store
 
 TREES_PER_BLOCK = 50
 
-# Far more than any daily series has, even when oversampled.
-MAX_SERIES_ROWS = 100_000
-
 _TREE_COLUMNS = (
     "block int, least double, greatest double, feature array<int>, threshold array<double>, left array<int>, "
     "rows array<int>, value array<double>"
@@ -81,8 +79,12 @@ class Forests:
             ]
             return pa.concat_tables([pa.table(ballot, arrow_schema) for ballot in ballots])
 
-        rows = _by_block(days.select(*keys, _vector(self.features)), self.by, len(blocks))
-        trees = spread_over_cores(self.trees, *self.by, "block").groupBy(*self.by, "block")
+        # Without series to divide them, the rows are spread over lanes, each of which gets a copy of the trees.
+        lanes = 1 if self.by else math.ceil(shuffle_partitions(days.sparkSession) / len(blocks))
+        lane, group = F.pmod(F.hash(*keys), F.lit(lanes)).alias("lane"), [*self.by, "lane"]
+        rows = _by_block(days.select(*keys, _vector(self.features), lane), group, len(blocks))
+        copies = self.trees.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        trees = spread_over_cores(copies, *group, "block").groupBy(*group, "block")
         # A mean of values within a range can leave it by a rounding error.
         predicted = F.least(F.greatest(repeatable_sum("share"), F.min("least")), F.max("greatest"))
         scored = (
@@ -134,8 +136,6 @@ def fit_forest(
     arrow_schema = to_arrow_schema(schema)
 
     def grow(rows: pa.Table) -> pa.Table:
-        if rows.num_rows > MAX_SERIES_ROWS:
-            raise ValueError(f"a series has {rows.num_rows} rows; use fit_pooled_forest for training sets that grow")
         values = _matrix(rows)
         values = values[np.lexsort(values.T)]
         x, y = values[:, :-1], values[:, -1]

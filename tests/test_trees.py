@@ -65,6 +65,12 @@ def test_splits_try_all_features_equally_often():
     assert np.bincount(trees.feature[:900]) == pytest.approx([300] * 3, abs=45)
 
 
+def test_constant_features_never_keep_a_node_from_splitting():
+    x = np.ones((60, 48))
+    x[:, 17] = np.arange(60) % 2
+    assert grow_trees(x, 5 * x[:, 17], range(100), ForestSettings()).feature[:100].tolist() == [17] * 100
+
+
 def test_neighbouring_doubles_are_told_apart():
     low = np.nextafter(1.0, 2)
     x, y = np.array([[low], [np.nextafter(low, 2)]] * 20), np.array([0.0, 8.0] * 20)
