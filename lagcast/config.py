@@ -172,6 +172,11 @@ MODEL_FEATURES = (
 # The daily measures that the models of single categories and merchants learn from.
 SERIES_FEATURES = ("is_weekend", "total_tx", "total_rejected", "remote_tx", "unique_cards", "total_operation_amount")
 
+# The model of all merchants' days also learns from the turnover in these categories.
+MERCHANT_DAY_CATEGORIES = ("6051", "4829")
+MERCHANT_DAY_FEATURES = (*SERIES_FEATURES, *(f"mcc_{code}_amount" for code in MERCHANT_DAY_CATEGORIES))
+MERCHANT_DAY_FOREST = ForestSettings(tree_count=100, max_depth=10, max_features="onethird")
+
 
 @dataclass(frozen=True)
 class ReportSettings:

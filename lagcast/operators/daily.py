@@ -8,20 +8,23 @@ merchant then weighs one row per date, however many payments it has.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagcast.columns import AMOUNT, CARD, DAY, LOSS, MCC, MERCHANT, TIME
-from lagcast.config import FeatureSettings
+from lagcast.columns import AMOUNT, CARD, DAY, EXTRACT, LOSS, MCC, MERCHANT, TIME
+from lagcast.config import MERCHANT_DAY_CATEGORIES, FeatureSettings
 from lagcast.functions.calendar import calendar_measures, utc_date, weekend_flag
 from lagcast.functions.labels import risk_weighted_amount
 from lagcast.functions.names import pair_key
 from lagcast.functions.numeric import amount_where, money_sum, named, rounded_ratio
+from lagcast.operators.history import arrival_offset
 from lagcast.operators.joins import assemble_features, null_safe_join
-from lagcast.operators.merchants import entity_frequency, segment_merchant_days
+from lagcast.operators.merchants import profile_merchant_days, size_class, size_ranks
 from lagcast.operators.payments import cancellations, decline_flags, watch_flags
-from lagcast.operators.risk import RANK
+from lagcast.operators.risk import RANK, risk_from_totals
+from lagcast.session import concurrently, materialize
 
 TURNOVER = "total_operation_amount"
 WEIGHTED_TURNOVER = "penalized_total_operation_amount"
@@ -150,11 +153,11 @@ def distinct_counts(payments: DataFrame, *names: str) -> DataFrame:
     return per_day(payments, distinct_measures(*names))
 
 
-def risk_rated_volume(payments: DataFrame, risk: DataFrame) -> DataFrame:
-    """The volume by category and date, with the rank and flag of each named category that ``risk`` knows."""
+def risk_rated_volume(category_days: DataFrame, risk: DataFrame) -> DataFrame:
+    """Add to the volume by category and date the rank and flag of each named category that ``risk`` knows."""
     # A plain join would push a null filter into one of the two uses of the rates, and so compute them twice.
     ratings = {name: F.when(F.col(MCC).isNotNull(), F.col(name)) for name in (RANK, "is_high_risk")}
-    return null_safe_join(volume(payments, [MCC]), risk.select(MCC, *named(ratings)), [MCC])
+    return null_safe_join(category_days, risk.select(MCC, *named(ratings)), [MCC])
 
 
 def watched_volume(payments: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -164,12 +167,18 @@ def watched_volume(payments: DataFrame, settings: FeatureSettings) -> DataFrame:
 
 
 def segmented_volume(payments: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """The payments, turnover and named ``merchants`` by date, size class, newness and matching watches."""
-    merchants = entity_frequency(payments, MERCHANT)
-    merchant_days = segment_merchant_days(volume(payments, [MERCHANT]), merchants, settings.small_merchant_cutoff)
-    segment = ["small_merchant", "big_merchant", "is_new_merchant", *named(_watch_columns(settings))]
-    totals = {"merchants": F.count(MERCHANT), "total_tx": F.sum("total_tx"), TURNOVER: F.sum(TURNOVER)}
-    return merchant_days.groupBy(DAY, *segment).agg(*named(totals))
+    """The payments, turnover and named ``merchants`` by date, merchant size, newness and matching watches.
+
+    The payments are read once. Every merchant is new on exactly one date, so the stored sums also hold the histogram
+    of merchant sizes from which the size classes follow.
+    """
+    is_named = F.col(MERCHANT).isNotNull().alias("is_named")
+    segment = ["tx_count", "is_new_merchant", is_named, *named(_watch_columns(settings))]
+    totals = {"rows": F.count("*"), "total_tx": F.sum("total_tx"), TURNOVER: F.sum(TURNOVER)}
+    sums = materialize(profile_merchant_days(volume(payments, [MERCHANT])).groupBy(DAY, *segment).agg(*named(totals)))
+    ranked = sums.join(F.broadcast(size_ranks(sums.where("is_new_merchant = 1"), weight="rows")), "tx_count")
+    is_small = F.when(F.col("is_named"), F.col("size_rank") <= settings.small_merchant_cutoff)
+    return ranked.withColumns({"merchants": amount_where(F.col("is_named"), F.col("rows")), **size_class(is_small)})
 
 
 def decline_counts(payments: DataFrame, settings: FeatureSettings) -> DataFrame:
@@ -191,40 +200,73 @@ def core_measures(payments: DataFrame, key: str, extra: dict[str, Column] | None
     return payments.groupBy(key, DAY).agg(*named(measures)).withColumn("is_weekend", weekend_flag(DAY))
 
 
-def daily_features(
-    payments: DataFrame, risk: DataFrame, card_status: DataFrame, settings: FeatureSettings = FeatureSettings()
-) -> DataFrame:
+def category_amounts() -> dict[str, Column]:
+    """The turnover of a group of payments in each category that the model of merchant days learns from."""
+    category, amount = F.col(MCC), F.col(AMOUNT)
+    return {f"mcc_{code}_amount": money_sum(F.when(category == code, amount)) for code in MERCHANT_DAY_CATEGORIES}
+
+
+def merchant_days(payments: DataFrame) -> DataFrame:
+    """The features and the loss of every merchant and date."""
+    return core_measures(payments, MERCHANT, category_amounts())
+
+
+@dataclass(frozen=True)
+class DailySums:
+    """Three small tables, each from one pass over the payments, from which every daily measure follows.
+
+    ``categories`` has the volume and ``fraud_tx`` by extract, category and date. ``merchants`` and ``cards`` have the
+    measures of merchants and the distinct counts of cards, by date.
+    """
+
+    categories: DataFrame
+    merchants: DataFrame
+    cards: DataFrame
+
+
+def sum_up_days(payments: DataFrame, settings: FeatureSettings, lookback: int | None = None) -> DailySums:
+    """Make the three passes at once. A ``lookback`` also splits ``categories`` by when payments became known."""
+    keys = [EXTRACT, MCC, DAY]
+    if lookback:
+        keys.append(arrival_offset(lookback))
+    if settings.count_declines == "matches":
+        keys.append("authorisation_response_cde")
+
+    def by_category() -> DataFrame:
+        measures = {**volume_measures(), "fraud_tx": F.count_if("is_fraud")}
+        return materialize(payments.groupBy(keys).agg(*named(measures)))
+
+    def by_merchant() -> DataFrame:
+        measures = {"unique_merchants": F.sum("merchants"), **segment_measures(), **name_watchlist(settings)}
+        return per_day(segmented_volume(payments, settings), measures)
+
+    def by_card() -> DataFrame:
+        return materialize(distinct_counts(payments, "unique_cards", PAIRS))
+
+    return DailySums(*concurrently(payments.sparkSession, by_category, by_merchant, by_card))
+
+
+def daily_features(sums: DailySums, card_status: DataFrame, settings: FeatureSettings) -> DataFrame:
     """One row per date with payments: its weekend flag and every daily measure, with nulls left in place.
 
-    ``risk`` is the category dimension learned from training payments. The default settings give 46 measures.
+    Category risk is learned from the training extract alone. The default settings give 46 measures.
     """
-    by_category = category_watchlist(settings)
-    by_name = name_watchlist(settings)
-    totals = {name: F.sum(name) for name in volume_measures()}
-    parts = [
-        per_day(
-            risk_rated_volume(payments, risk),
-            {**totals, "mcc_distinct_counts": F.count(MCC), **risk_measures(), **by_category},
-        ),
-        per_day(
-            segmented_volume(payments, settings),
-            {"unique_merchants": F.sum("merchants"), **segment_measures(), **by_name},
-        ),
-        distinct_counts(payments, "unique_cards", PAIRS),
-        daily_event_count(cancellations(card_status, settings), DAY).select(DAY, "events"),
-    ]
+    by_category, totals = category_watchlist(settings), {name: F.sum(name) for name in volume_measures()}
+    declines = [name for name, _ in settings.decline_codes]
+    refusals = decline_measures(settings) if settings.count_declines == "matches" else {}
+    risk = risk_from_totals(sums.categories.where(F.col(EXTRACT) == "train"), MCC, settings.high_risk_quantile)
+    category_days = risk_rated_volume(sums.categories.groupBy(MCC, DAY).agg(*named(totals | refusals)), risk)
+    measures = {**totals, "mcc_distinct_counts": F.count(MCC), **risk_measures(), **by_category}
+    days = per_day(category_days, measures | {name: F.sum(name) for name in refusals})
+    events = daily_event_count(cancellations(card_status, settings), DAY).select(DAY, "events")
     derived = {
         **calendar_measures(DAY),
         **ratio_measures(RATIOS | RISK_RATIOS),
+        **{name: F.col("total_tx") for name in declines if name not in refusals},
         "total_cancellations": cancellation_measure(F.col("events"), F.col("total_tx"), settings.cancellations_per),
     }
-    declines = [name for name, _ in settings.decline_codes]
-    if settings.count_declines == "matches":
-        parts.append(decline_counts(payments, settings).drop("total_tx"))
-    else:
-        derived.update(dict.fromkeys(declines, F.col("total_tx")))
-    table = assemble_features(*parts, on=DAY).withColumns(derived)
-    return table.select(_column_order(declines, list(by_category), list(by_name)))
+    table = assemble_features(days, sums.merchants, sums.cards, events, on=DAY).withColumns(derived)
+    return table.select(_column_order(declines, list(by_category), list(name_watchlist(settings))))
 
 
 def _column_order(declines: list[str], categories: list[str], names: list[str]) -> list[str]:

@@ -57,15 +57,25 @@ def known_history(
     Windows and lags are in calendar days, and a missing day is never replaced by an earlier one. ``with_final``
     also gives the day's own total of ``value``, whenever labelled. The payments are scanned once and never joined.
     """
-    lookback = max(*windows, *lags, 1)
-    arrivals = _label_arrivals(payments, by, value, lookback).withColumn("last_offset", F.lit(lookback))
+    arrivals = _label_arrivals(payments, by, value, max([*windows, *lags, 1]))
+    return history_from_arrivals(arrivals, windows, lags, by, final=value if with_final else None)
+
+
+def history_from_arrivals(
+    arrivals: DataFrame, windows: Sequence[int], lags: Sequence[int], by: Sequence[str] = (), final: str | None = None
+) -> DataFrame:
+    """:func:`known_history` from the ``rows`` and ``total`` of each day and :func:`arrival_offset`.
+
+    ``final`` names a column for the day's own total.
+    """
+    arrivals = arrivals.withColumn("last_offset", F.lit(max([*windows, *lags, 1])))
     if by:
         # A series now has at most lookback + 1 rows a day, so it can stay in one partition for all that follows.
         totals = point_in_time_totals(arrivals.repartition(*by), by)
     else:
         # Deviations depend on the order of their terms in the last bit, and a forest would notice.
         totals = point_in_time_totals(arrivals, by).repartition(TARGET_DAY).sortWithinPartitions("offset")
-    features = {value: lagged_total(0)} if with_final else {}
+    features = {final: lagged_total(0)} if final else {}
     for window in windows:
         features |= rolling_stats(window)
     for lag in lags:
@@ -78,6 +88,12 @@ def known_history(
     )
 
 
+def arrival_offset(lookback: int | None) -> Column:
+    """The ``first_offset`` at which a payment becomes known; null if never, or not within ``lookback`` days."""
+    first_offset = first_known_offset(DAY, KNOWN_DAY)
+    return (first_offset if lookback is None else F.when(first_offset <= lookback, first_offset)).alias("first_offset")
+
+
 def lagged_total(days: int) -> Column:
     """The total of exactly ``days`` days back."""
     return F.max(F.when(F.col("offset") == days, F.col("total")))
@@ -153,9 +169,6 @@ def with_card_history(payments: DataFrame) -> DataFrame:
 
 def _label_arrivals(payments: DataFrame, by: Sequence[str], value: str, lookback: int | None) -> DataFrame:
     """Sum payments by day and by the offset at which they become known, which is null if not in time."""
-    first_offset = first_known_offset(DAY, KNOWN_DAY)
-    if lookback is not None:
-        first_offset = F.when(first_offset <= lookback, first_offset)
-    return payments.groupBy(*by, DAY, first_offset.alias("first_offset")).agg(
+    return payments.groupBy(*by, DAY, arrival_offset(lookback)).agg(
         F.count("*").alias("rows"), F.sum(value).alias("total")
     )

@@ -25,13 +25,14 @@ def entity_frequency(payments: DataFrame, key: Column | str) -> DataFrame:
     )
 
 
-def size_ranks(entities: DataFrame) -> DataFrame:
+def size_ranks(entities: DataFrame, weight: str | None = None) -> DataFrame:
     """For each ``tx_count`` that occurs, its ``size_rank``: the share of other entities with fewer payments.
 
     This is a percent rank taken from a histogram, so the entities are never sorted in one task. Different
-    counts add up to at most the number of payments, n, so there are fewer than sqrt(2n) of them.
+    counts add up to at most the number of payments, n, so there are fewer than sqrt(2n) of them. A row stands
+    for one entity, or for as many as its ``weight``.
     """
-    histogram = entities.groupBy("tx_count").agg(F.count("*").alias("entities"))
+    histogram = entities.groupBy("tx_count").agg((F.sum(weight) if weight else F.count("*")).alias("entities"))
     by_size = Window.orderBy("tx_count")
     smaller = F.sum("entities").over(by_size) - F.col("entities")
     others = F.sum("entities").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - 1
@@ -56,16 +57,14 @@ def with_merchant_features(payments: DataFrame, cutoff: float) -> DataFrame:
     return _with_segments(enrich(payments, profiles, [MERCHANT], match_nulls=True), cutoff)
 
 
-def segment_merchant_days(merchant_days: DataFrame, merchants: DataFrame, cutoff: float) -> DataFrame:
-    """Add ``is_new_merchant`` and the size flags to one row per merchant and date, with its ``total_tx``.
+def profile_merchant_days(merchant_days: DataFrame) -> DataFrame:
+    """Add ``is_new_merchant`` and the merchant's ``tx_count`` to one row per merchant and date with its ``total_tx``.
 
     A merchant has at most one row per date, so windows over merchants are small however busy they are.
-    ``merchants`` is their :func:`entity_frequency`, from which only the histogram of sizes is taken.
     """
     merchant = Window.partitionBy(MERCHANT)
-    totals = {"tx_count": F.sum("total_tx").over(merchant), "first_seen_date": F.min(DAY).over(merchant)}
-    profiled = merchant_days.withColumns(totals).join(F.broadcast(size_ranks(merchants)), "tx_count")
-    return _with_segments(profiled, cutoff)
+    is_new = flag(F.col(DAY) == F.min(DAY).over(merchant))
+    return merchant_days.withColumns({"tx_count": F.sum("total_tx").over(merchant), "is_new_merchant": is_new})
 
 
 def profile_card_merchant_pairs(payments: DataFrame) -> DataFrame:

@@ -8,14 +8,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagcast.columns import CORRECTED_LOSS, DAY, EXTRACT, LOSS, MCC, SPLIT, TARGET_DAY
+from lagcast.columns import CORRECTED_LOSS, DAY, EXTRACT, LOSS, SPLIT, TARGET_DAY
 from lagcast.config import ForecastSettings, Periods
 from lagcast.functions.calendar import data_split
-from lagcast.operators.daily import daily_features, volume
+from lagcast.operators.daily import daily_features, sum_up_days, volume
 from lagcast.operators.delay import FACTOR, correct_for_delay, learn_curve
-from lagcast.operators.history import known_history
+from lagcast.operators.history import history_from_arrivals
 from lagcast.operators.joins import assemble_features
-from lagcast.operators.risk import learn_risk
 from lagcast.operators.series import backfill, fill_constant
 
 # The date, the target and what is derived from the target. All other columns of the table are features.
@@ -34,9 +33,12 @@ def build_model_table(
 
     Category risk and the labelling curve are learned from the training extract alone.
     """
-    risk = learn_risk(training_extract(payments), MCC, settings.features.high_risk_quantile)
-    days = daily_features(payments, risk, card_status, settings.features)
-    history = known_history(payments, settings.features.rolling_windows, settings.features.lags)
+    windows, lags = settings.features.rolling_windows, settings.features.lags
+    sums = sum_up_days(payments, settings.features, lookback=max([*windows, *lags, 1]))
+    arrivals = sums.categories.groupBy(DAY, "first_offset").agg(
+        F.sum("total_tx").alias("rows"), F.sum(LOSS).alias("total")
+    )
+    days, history = daily_features(sums, card_status, settings.features), history_from_arrivals(arrivals, windows, lags)
     days = assemble_features(days, history.withColumnRenamed(TARGET_DAY, DAY), on=DAY)
     return _fill_and_correct(days, payments, settings)
 

@@ -73,6 +73,12 @@ def learn_risk(training: DataFrame, key: str, quantile: float) -> DataFrame:
     return high_risk_flag(risk_rank(category_rate(training, key), quantile=quantile))
 
 
+def risk_from_totals(totals: DataFrame, key: str, quantile: float) -> DataFrame:
+    """Like :func:`learn_risk`, from rows that each sum up ``total_tx`` training payments with their ``fraud_tx``."""
+    rates = totals.groupBy(key).agg(fraud_rate(F.sum("fraud_tx"), F.sum("total_tx")).alias(RATE))
+    return high_risk_flag(risk_rank(rates, quantile=quantile))
+
+
 def with_category_risk(payments: DataFrame, risk: DataFrame) -> DataFrame:
     """Add the rank, risk-weighted amount and high-risk flag of each payment's category.
 

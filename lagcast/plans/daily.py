@@ -14,7 +14,6 @@ from lagcast.operators.daily import PAIRS, TURNOVER, WEIGHTED_TURNOVER, per_day,
 from lagcast.operators.joins import assemble_features
 from lagcast.operators.model_table import training_extract
 from lagcast.operators.payments import cancellations, label_payments
-from lagcast.operators.risk import learn_risk
 from lagcast.operators.series import order_series
 from lagcast.plans import inputs
 from lagcast.sources.extracts import Extracts
@@ -26,8 +25,7 @@ def daily_feature_table(spark: SparkSession, data_dir: str, settings: FeatureSet
     """One row per day with all 46 volume, merchant, risk, card, calendar and watchlist measures."""
     extracts = Extracts.in_folder(data_dir)
     payments = label_payments(extracts.payments(spark), settings)
-    risk = learn_risk(training_extract(payments), MCC, settings.high_risk_quantile)
-    return daily.daily_features(payments, risk, extracts.card_status(spark), settings)
+    return daily.daily_features(daily.sum_up_days(payments, settings), extracts.card_status(spark), settings)
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +53,7 @@ def daily_merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's turnover weighted by category risk, and its share of payments in high-risk categories."""
     payments = inputs.payments(spark, data_dir)
-    rated = daily.risk_rated_volume(payments, inputs.category_risk(training_extract(payments)))
+    rated = daily.risk_rated_volume(volume(payments, [MCC]), inputs.category_risk(training_extract(payments)))
     exposure = per_day(rated, {"total_tx": F.sum("total_tx"), TURNOVER: F.sum(TURNOVER), **daily.risk_measures()})
     days = assemble_features(exposure, daily.distinct_counts(payments, "unique_cards"), on=DAY)
     return days.select(DAY, WEIGHTED_TURNOVER, *named(daily.ratio_measures(daily.RISK_RATIOS)))

@@ -33,6 +33,24 @@ def test_payment_features_pair_no_rows_and_stay_in_the_jvm(spark, odd_dir, query
     assert not re.search("CartesianProduct|NestedLoop|Python|InArrow|InPandas", executed_plan(query(spark, odd_dir)))
 
 
+@pytest.mark.parametrize(
+    "query, passes",
+    [(daily.daily_feature_table, 3), (training_sets.daily_model_table, 4), (training_sets.repaired_model_table, 4)],
+)
+def test_the_daily_tables_pass_over_the_training_extract_only_a_few_times(spark, odd_dir, monkeypatch, query, passes):
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def recorded(rows):
+        plans.append(executed_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recorded)
+    plans.append(executed_plan(query(spark, odd_dir)))
+    assert len(re.findall("FileScan.*card_tx_train", "\n".join(plans))) == passes
+    assert not re.search("CartesianProduct|NestedLoop|Python", "".join(plans))
+
+
 def test_history_scans_each_extract_once_and_joins_nothing(spark, odd_dir):
     plan = executed_plan(history.known_history_by_merchant(spark, odd_dir))
     assert (len(scanned_columns(plan)), plan.count("Exchange hashpartitioning"), plan.count("Join")) == (2, 2, 0)
