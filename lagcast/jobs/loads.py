@@ -3,23 +3,51 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lagcast.columns import EXTRACT
+from lagcast.columns import AMOUNT, EXTRACT, TIME
 from lagcast.config import FeatureSettings
+from lagcast.functions.numeric import money_sum
+from lagcast.operators.joins import stack
 from lagcast.operators.payments import mark_cancellations
+from lagcast.sources.catalog import EVENT_DATE, publish_by_date
 from lagcast.sources.extracts import Extracts
 from lagcast.sources.store import export_table
 
 
 def load_payments(spark: SparkSession, extracts: Extracts, output: str) -> DataFrame:
     """Check and align both payment extracts, and publish all their rows, repeats included, as ``payments``."""
-    return export_table(extracts.payments(spark), output, "payments")
+    return export_table(extracts.payments(spark, verify=True), output, "payments")
 
 
 def load_card_status(
     spark: SparkSession, extracts: Extracts, output: str, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
     """Check both card-status extracts, and publish their rows, dated and with cancellations marked."""
+    return export_table(_marked_status(spark, extracts, settings), output, "card_status")
+
+
+def load_into_catalog(
+    spark: SparkSession, extracts: Extracts, payments_table: str, status_table: str, output: str
+) -> DataFrame:
+    """Publish both loads as named, date-partitioned tables, and report from those what each date and extract holds."""
+    if payments_table.lower() == status_table.lower():
+        raise ValueError("the two tables need different names")
+    loads = {
+        payments_table: extracts.payments(spark, verify=True),
+        status_table: _marked_status(spark, extracts, FeatureSettings()),
+    }
+    publish_by_date(spark, loads, TIME, output)
+    names = {"payments": payments_table, "card_status": status_table}
+    published = stack(*(spark.table(name).withColumn("dataset", F.lit(dataset)) for dataset, name in names.items()))
+    return published.groupBy("dataset", EVENT_DATE, EXTRACT).agg(
+        F.count("*").alias("row_count"),
+        F.min(TIME).alias("first_at"),
+        F.max(TIME).alias("last_at"),
+        money_sum(AMOUNT).alias("total_amount"),
+    )
+
+
+def _marked_status(spark: SparkSession, extracts: Extracts, settings: FeatureSettings) -> DataFrame:
     marked = mark_cancellations(extracts.card_status(spark), settings)
-    columns = [name for name in marked.columns if name != EXTRACT]
-    return export_table(marked.select(*columns, EXTRACT), output, "card_status")
+    return marked.select(*[name for name in marked.columns if name != EXTRACT], EXTRACT)

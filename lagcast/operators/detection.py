@@ -1,4 +1,4 @@
-"""Running a detector over frames, and labelling and counting the boxes it finds. Nothing here shuffles frames."""
+"""Running a detector over frames, and labelling and counting the boxes it finds. Nothing here shuffles pixels."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from lagcast.functions.boxes import box_caption, filter_classes, filter_confiden
 from lagcast.functions.frames import crop_box, is_usable
 from lagcast.kernels.detectors import BOX_LINE_LENGTH, Detector, NetworkDetector
 from lagcast.kernels.images import image_stacks
+from lagcast.operators.joins import broadcast_if_small
 from lagcast.operators.pixels import IMAGE_COLUMNS
 from lagcast.sources.schemas import BOX
 
@@ -49,6 +50,11 @@ def with_detections(frames: DataFrame, make_detector: Callable[[], Detector]) ->
     return frames.where(is_usable()).withColumn("boxes", boxes).drop("pixels")
 
 
+def detect_each_once(frames: DataFrame, make_detector: Callable[[], Detector]) -> DataFrame:
+    """:func:`with_detections` for an archive with copies, which are dropped once they are no more than boxes."""
+    return with_detections(frames, make_detector).dropDuplicates(["frame_id"])
+
+
 def onnx_detector(spark: SparkSession, model: bytes, **options) -> Callable[[], Detector]:
     """A ``make_detector`` for a trained ONNX network; ``options`` are those of :class:`NetworkDetector`."""
     if len(model) > MAX_MODEL_BYTES:
@@ -72,7 +78,7 @@ def flatten_detections(detections: DataFrame, classes: DataFrame, min_confidence
     return (
         explode_boxes(detections)
         .where(is_confident(F.col("confidence"), min_confidence))
-        .join(classes, "class_index", "left")
+        .join(broadcast_if_small(classes), "class_index", "left")
         .withColumn("caption", box_caption(F.col("class_name"), F.col("confidence")))
     )
 

@@ -35,6 +35,16 @@ def assemble_features(days: DataFrame, *parts: DataFrame, on: str) -> DataFrame:
     return reduce(lambda table, part: table.join(F.broadcast(part), on, "left"), parts, days)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a stored or cached table of flat columns against the session's broadcast limit."""
+    return rows.agg(F.zeroifnull(F.sum(_row_bytes(rows.schema)))).first()[0] <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if they are measured to fit. Otherwise a join shuffles them as usual."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def enrich(
     facts: DataFrame,
     dimension: DataFrame,
@@ -49,9 +59,8 @@ def enrich(
     ``defaults`` replace nulls in the result, and null keys match only if ``match_nulls`` is set.
     """
     dimension = materialize(dimension)
-    size = dimension.agg(F.zeroifnull(F.sum(_row_bytes(dimension.schema)))).first()[0]
     keys = list(on)
-    if size <= broadcast_limit(facts.sparkSession):
+    if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     else:
         facts, dimension = split_hot_keys(facts, dimension, on)

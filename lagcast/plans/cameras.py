@@ -11,12 +11,12 @@ from lagcast.config import CropFractions
 from lagcast.functions.frames import is_usable
 from lagcast.functions.numeric import named
 from lagcast.kernels.detectors import BrightRegions, Detector
-from lagcast.operators.detection import CORNERS, ClassCounter, explode_boxes, flatten_detections, with_detections
+from lagcast.operators.detection import CORNERS, ClassCounter, detect_each_once, explode_boxes, flatten_detections
 from lagcast.operators.pixels import crop_frames, zoom_frames
 from lagcast.operators.throttle import number_frames, throttle
 from lagcast.plans import inputs
 from lagcast.plans.inputs import DETECTIONS_TABLE, FRAMES_TABLE
-from lagcast.sources.frames import read_frames
+from lagcast.sources.frames import each_frame_once, read_frames, scan_frames
 from lagcast.sources.schemas import DETECTIONS, FRAMES
 from lagcast.sources.tables import scan_table, table_in
 
@@ -47,20 +47,20 @@ def detect_objects(
     spark: SparkSession, data_dir: str, make_detector: Callable[[], Detector] = BrightRegions
 ) -> DataFrame:
     """Every box that a detector finds in the usable frames, whatever its confidence."""
-    detections = with_detections(read_frames(spark, table_in(data_dir, FRAMES_TABLE)), make_detector)
+    detections = detect_each_once(scan_frames(spark, table_in(data_dir, FRAMES_TABLE)), make_detector)
     return explode_boxes(detections).select("frame_id", "camera_id", "class_index", "confidence", *CORNERS)
 
 
 def score_frames(spark: SparkSession, data_dir: str, make_detector: Callable[[], Detector]) -> DataFrame:
     """The confident boxes that a detector, such as a trained network, finds, with class names and captions."""
-    detections = with_detections(read_frames(spark, table_in(data_dir, FRAMES_TABLE)), make_detector)
+    detections = detect_each_once(scan_frames(spark, table_in(data_dir, FRAMES_TABLE)), make_detector)
     boxes = flatten_detections(detections, inputs.detector_classes(spark, data_dir))
     return boxes.select(*_LABELLED_BOX, "class_index")
 
 
 def confident_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confident boxes of stored detector output, with class names and captions."""
-    detections = read_frames(spark, table_in(data_dir, DETECTIONS_TABLE), DETECTIONS)
+    detections = each_frame_once(scan_table(spark, table_in(data_dir, DETECTIONS_TABLE), DETECTIONS))
     return flatten_detections(detections, inputs.detector_classes(spark, data_dir)).select(*_LABELLED_BOX)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lagcast.columns import EXTRACT
 from lagcast.config import Periods
-from lagcast.jobs.loads import load_card_status, load_payments
+from lagcast.jobs.loads import load_card_status, load_into_catalog, load_payments
 from lagcast.jobs.refresh import DailyTable
 from lagcast.operators.quality import count_defects, surplus_by_day
 from lagcast.plans import inputs
@@ -24,6 +24,18 @@ def load_card_status_extracts(spark: SparkSession, data_dir: str, output: str |
     return load_card_status(spark, Extracts.in_folder(data_dir), output or fresh_folder(spark, "card-status"))
 
 
+def publish_catalog_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    payments_table: str = "lagcast_payments",
+    status_table: str = "lagcast_card_status",
+) -> DataFrame:
+    """Both loads as date-partitioned catalog tables, and the rows, times and amount that they hold for each day."""
+    output = output or fresh_folder(spark, "catalog")
+    return load_into_catalog(spark, Extracts.in_folder(data_dir), payments_table, status_table, output)
+
+
 def extract_quality_report(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """How many payments of each extract have each defect that would distort the features unnoticed."""
     train = count_defects(inputs.training_payments(spark, data_dir), periods.train)

@@ -8,12 +8,25 @@ from lagcast.plans.inputs_sql import (
     TEST_PERIOD,
     TRAINING_PERIOD,
     money,
+    utc,
 )
 
 LOAD_TRANSACTION_EXTRACTS = f"WITH {PAYMENTS} SELECT * FROM extracts"
 
 LOAD_CARD_STATUS_EXTRACTS = f"WITH {CARD_STATUS} SELECT * FROM card_status"
 
+PUBLISH_CATALOG_TABLES = f"""
+WITH {PAYMENTS}, {CARD_STATUS},
+published AS (
+    SELECT 'payments' AS dataset, source_extract, transaction_datetime, operation_amount FROM extracts
+    UNION ALL SELECT 'card_status', source_extract, transaction_datetime, NULL FROM card_status
+)
+SELECT dataset, CAST({utc("transaction_datetime")} AS DATE) AS event_date, source_extract, count(*) AS row_count,
+       min(transaction_datetime) AS first_at, max(transaction_datetime) AS last_at,
+       {money("sum(operation_amount)")} AS total_amount
+FROM published GROUP BY ALL
+"""
+
 _DEFECTS = {
     "null_amount": "operation_amount IS NULL",
     "null_card": "pan_encrypted IS NULL",

@@ -32,9 +32,9 @@ class Extracts:
         names = ("card_tx_train", "card_tx_oos", "card_status_train", "card_status_oos")
         return cls(*(table_in(folder, name) for name in names))
 
-    def payments(self, spark: SparkSession) -> DataFrame:
-        """The checked payments of both periods."""
-        return union_periods(*(scan_table(spark, at, PAYMENTS) for at in (self.train, self.oos)))
+    def payments(self, spark: SparkSession, verify: bool = False) -> DataFrame:
+        """The checked payments of both periods; see :func:`scan_table` for ``verify``."""
+        return union_periods(*(scan_table(spark, at, PAYMENTS, verify) for at in (self.train, self.oos)))
 
     def card_status(self, spark: SparkSession) -> DataFrame:
         """The checked card-status changes of both periods."""

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with its file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is one existing file rather than a folder or a pattern."""
     system, path = _locate(spark, location)
@@ -24,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match the glob ``pattern``."""
+    system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(path) or ()]
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches the glob ``pattern``."""
     system, path = _locate(spark, pattern)

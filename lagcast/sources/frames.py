@@ -1,32 +1,53 @@
-"""Reading archives of frames or detections with each frame once."""
+"""Reading archives of frames, in which rows with the same ``frame_id`` are copies."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lagcast.operators.joins import enrich
-from lagcast.sources.schemas import FRAMES
-from lagcast.sources.tables import is_path, scan_table
+from lagcast.operators.joins import fits_broadcast
+from lagcast.operators.key_filter import KeyFilter
+from lagcast.sources.schemas import FRAMES, align_columns
+from lagcast.sources.store import Store
+from lagcast.sources.tables import scan_table
 
+PLACE = "place"
 
-def read_frames(spark: SparkSession, location: str, schema: StructType = FRAMES) -> DataFrame:
-    """One row per ``frame_id``, given that rows with the same id are copies.
 
-    ``dropDuplicates`` would shuffle every pixel to remove a few copies. Files allow better: a pass over the ids
-    alone finds the repeated frames and elects one copy of each by its place in its file, and the scan of the
-    pixels then skips the others. Only an archive too small to give every core a split is shuffled, to spread it.
+def scan_frames(spark: SparkSession, location: str) -> DataFrame:
+    """All rows of a table of frames, which may be the ``frames`` in the output folder of an ingest."""
+    folder, _, table = location.rstrip("/").rpartition("/")
+    if folder and (store := Store(spark, folder)).labels and table in store:
+        return align_columns(store.appended(table), FRAMES, location)
+    return scan_table(spark, location, FRAMES)
+
+
+def read_frames(spark: SparkSession, location: str) -> DataFrame:
+    """Each frame of an archive once."""
+    return each_frame_once(scan_frames(spark, location))
+
+
+def each_frame_once(frames: DataFrame) -> DataFrame:
+    """One row per ``frame_id``.
+
+    ``dropDuplicates`` would shuffle every pixel to remove a few copies. Here a pass over the ids alone makes a filter
+    of the repeated ones, and only the frames that it suspects are shuffled. A job that reduces frames to something
+    small does better still to use :func:`scan_frames` and drop the copies afterwards.
+    """
+    repeated = KeyFilter(frames.groupBy("frame_id").count().where("count > 1"), "frame_id")
+    return repeated.treat_suspects(frames, lambda suspects: suspects.dropDuplicates(["frame_id"]))
+
+
+def with_places(frames: DataFrame) -> DataFrame:
+    """Add the ``place`` of each row in its file, which tells copies apart and is the same in every scan."""
+    return frames.withColumn(PLACE, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def pick_frames(frames: DataFrame, elected: DataFrame) -> DataFrame:
+    """The rows at the ``frame_id`` and ``place`` of each ``elected`` row, with that row's other columns.
+
+    The scan is simply filtered if the list fits a broadcast. Otherwise only the frames that it may name are shuffled.
     """
-    frames = scan_table(spark, location, schema)
-    if not is_path(location) or _split_count(frames) < spark.sparkContext.defaultParallelism:
-        return frames.dropDuplicates(["frame_id"])
-    placed = frames.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    repeated = placed.groupBy("frame_id").agg(F.min("place").alias("elected"), F.count("*").alias("copies"))
-    marked = enrich(placed, repeated.where("copies > 1").drop("copies"), ["frame_id"])
-    return marked.where("elected IS NULL OR elected = place").select(*frames.columns)
-
-
-def _split_count(scan: DataFrame) -> int:
-    """The number of input splits that hold rows, for which only file footers are read."""
-    return scan.select(F.spark_partition_id()).distinct().count()
+    if fits_broadcast(elected):
+        return frames.join(F.broadcast(elected), ["frame_id", PLACE])
+    return KeyFilter(elected, PLACE).suspects(frames).join(elected, ["frame_id", PLACE])

@@ -70,7 +70,7 @@ _NUMERIC_TEXT = ("authorisation_response_cde",)
 
 
 class SchemaError(ValueError):
-    """A table lacks a required column or stores it in an unusable type."""
+    """A table lacks a required column, stores it in an unusable type, or holds a value that would change."""
 
 
 def check_columns(found: T.StructType, declared: T.StructType, table: str) -> list[T.StructField]:
@@ -93,11 +93,25 @@ def check_columns(found: T.StructType, declared: T.StructType, table: str) -> li
 
 
 def align_columns(rows: DataFrame, declared: T.StructType, table: str = "table") -> DataFrame:
-    """``rows`` with exactly the declared columns, in their order and types. Other columns are dropped."""
+    """``rows`` with exactly the declared columns, in their order and types. Other columns are dropped.
+
+    No number is ever rounded or wrapped: reading one that its declared type cannot hold raises an error.
+    """
     if rows.schema == declared:
         return rows
     fields = check_columns(rows.schema, declared, table)
-    return rows.select(*[_convert(field, wanted) for field, wanted in zip(fields, declared)])
+    return rows.select(*[_convert(field, wanted, table) for field, wanted in zip(fields, declared)])
+
+
+def check_values(rows: DataFrame, declared: T.StructType, table: str) -> None:
+    """Raise a :class:`SchemaError` that names every column with a number that its declared type cannot hold.
+
+    Only the columns stored in another numeric type are read, which is usually none.
+    """
+    pairs = zip(check_columns(rows.schema, declared, table), declared)
+    complaints = [F.min(_complaint(field, wanted)) for field, wanted in pairs if _may_change(field, wanted)]
+    if complaints and (problems := [problem for problem in rows.agg(*complaints).first() if problem]):
+        raise SchemaError(f"{table}: {'; '.join(problems)}")
 
 
 def extend_schema(schema: T.StructType, columns: str) -> T.StructType:
@@ -119,7 +133,20 @@ def _serves(stored: T.DataType, declared: T.DataType, name: str) -> bool:
     return any(isinstance(declared, kind) and isinstance(stored, kinds) for kind, kinds in _STAND_INS)
 
 
-def _convert(field: T.StructField, wanted: T.StructField) -> Column | str:
+def _may_change(field: T.StructField, wanted: T.StructField) -> bool:
+    types = (field.dataType, wanted.dataType)
+    return types[0] != types[1] and all(isinstance(data_type, T.NumericType) for data_type in types)
+
+
+def _complaint(field: T.StructField, wanted: T.StructField) -> Column:
+    """A message where a value does not survive the way to its declared type and back; else null."""
+    value = F.col(field.name)
+    message = f"column {wanted.name} holds %s, which {wanted.dataType.simpleString()} cannot"
+    survives = value.try_cast(wanted.dataType).try_cast(field.dataType).eqNullSafe(value)
+    return F.when(~survives, F.format_string(message, value.cast("string")))
+
+
+def _convert(field: T.StructField, wanted: T.StructField, table: str) -> Column | str:
     if (field.name, field.dataType) == (wanted.name, wanted.dataType):
         return field.name
     column = F.col(field.name)
@@ -127,4 +154,7 @@ def _convert(field: T.StructField, wanted: T.StructField) -> Column | str:
         # Clock times without a zone are UTC; a plain cast would read them in the session's zone.
         epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
         column = F.timestamp_micros(((column - epoch).cast("decimal(20,6)") * 1_000_000).cast("long"))
+    elif _may_change(field, wanted):
+        complaint = _complaint(field, wanted)
+        column = F.when(complaint.isNull(), column).otherwise(F.raise_error(F.concat(F.lit(f"{table}: "), complaint)))
     return column.cast(wanted.dataType).alias(wanted.name)

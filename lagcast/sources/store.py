@@ -9,14 +9,16 @@ expiring superseded folders is left to whoever owns the storage.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lagcast.session import concurrently
+from lagcast.session import concurrently, no_rows
 from lagcast.sources import files
 
 # Every so many upserts store the whole table, which bounds the folders that a reader must merge.
@@ -76,9 +78,17 @@ class Store:
         """A table that is written in full each time."""
         return self._read(table, start=-1)
 
-    def appended(self, table: str) -> DataFrame:
-        """A table to which each write adds rows."""
-        return self._read(table, start=0)
+    def appended(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """A table to which each write adds rows. Given its ``schema``, it need not have any yet."""
+        if schema is None:
+            return self._read(table, start=0)
+        return self._read_folders(self.folders(table), schema)
+
+    def around_dates(self, table: str, dates: Iterable[date], schema: StructType) -> DataFrame:
+        """The rows of an appended, dated table that lie in the months of some dates. No other file is opened."""
+        months = ",".join({day.replace(day=1).isoformat() for day in dates})
+        found, committed = files.matching(self.spark, f"{self.path}/{table}/*/month={{{months}}}"), set(self._commits)
+        return self._read_folders([folder for folder in found if folder.split("/")[-2] in committed], schema)
 
     def upserted(self, table: str, keys: Sequence[str]) -> DataFrame:
         """A table of upserts: the newest row of each key. Null is a key like any other."""
@@ -86,10 +96,13 @@ class Store:
         rows = self._read(table, start=-1 - upserts_since_copy)
         return (_newest_per_key(rows, keys) if upserts_since_copy else rows).drop(_VERSION)
 
+    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return _reader(self.spark).schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+
     def _read(self, table: str, start: int) -> DataFrame:
         if table not in self:
             raise FileNotFoundError(f"{self.path} has no committed table {table}")
-        return self.spark.read.parquet(*self.folders(table)[start:])
+        return _reader(self.spark).parquet(*self.folders(table)[start:])
 
 
 class Commit:
@@ -100,12 +113,23 @@ class Commit:
         self.name = name
         self.written: dict[str, str] = {}
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write this commit's rows of ``table`` and return them as read back."""
-        folder = f"{self.store.path}/{table}/{self.name}"
-        rows.write.parquet(folder)
-        self.written[table] = folder
-        return self.store.spark.read.schema(rows.schema).parquet(folder)
+    def folder(self, table: str) -> str:
+        """The new folder of ``table``, which the caller must fill before the commit ends."""
+        return self.written.setdefault(table, f"{self.store.path}/{table}/{self.name}")
+
+    def write(
+        self, table: str, rows: DataFrame, dated_by: Column | None = None, sorted_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write this commit's rows of ``table`` and return them as read back.
+
+        Rows ``dated_by`` a date go into one folder per month, and are ``sorted_by`` some columns within each file.
+        """
+        writer = rows.write
+        if dated_by is not None:
+            dated = rows.withColumn("month", F.trunc(dated_by, "month"))
+            writer = dated.sortWithinPartitions("month", *sorted_by).write.partitionBy("month")
+        writer.parquet(self.folder(table))
+        return _reader(self.store.spark).schema(rows.schema).parquet(self.folder(table))
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Like :meth:`write`, for several tables at the same time."""
@@ -127,6 +151,10 @@ def export_table(rows: DataFrame, output: str, table: str) -> DataFrame:
         return commit.write(table, rows)
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_VERSION)))
     return rows.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lagcast.sources import files
-from lagcast.sources.schemas import align_columns
+from lagcast.sources.schemas import align_columns, check_values
+
+# A backlog is worked off in batches of at most this much, unless a single file is larger.
+MAX_BATCH_BYTES = 16 << 30
 
 
 def is_path(location: str) -> bool:
@@ -20,9 +23,14 @@ def table_in(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def scan_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a table by name or path, check it against ``schema`` and keep the declared columns."""
+def scan_table(spark: SparkSession, location: str, schema: StructType, verify: bool = False) -> DataFrame:
+    """Read a table by name or path, check it against ``schema`` and keep the declared columns.
+
+    A value that its declared type cannot hold stops the job that reads it, or with ``verify`` this very call.
+    """
     rows = spark.read.parquet(location) if is_path(location) else spark.table(location)
+    if verify:
+        check_values(rows, schema, location)
     return align_columns(rows, schema, location)
 
 
@@ -32,12 +40,15 @@ def stream_table(
     """Read a table as a stream of its files, with the columns and types of ``schema``.
 
     Files that are already there are checked first, because a Parquet reader would otherwise turn a missing
-    column into nulls without a word. ``files_per_batch`` bounds a batch, and so the work lost in a restart.
+    column into nulls without a word. A batch, and so the work lost in a restart, is bounded by ``files_per_batch``,
+    or else by ``MAX_BATCH_BYTES``.
     """
     # By default a file is skipped if it was last changed a week before the newest one, as a late delivery may be.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if not is_path(location):
         return align_columns(reader.table(location), schema, location)
     # A file stream watches a folder or a pattern, so a single file is written as a pattern.

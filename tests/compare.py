@@ -56,5 +56,22 @@ def executed_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_rows(result, holding: str) -> int:
+    """How many rows ``holding`` a column of some type crossed a shuffle when the result was run."""
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        is_counted = kind == "ShuffleExchangeExec" and holding in node.schema().simpleString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]

@@ -1,19 +1,24 @@
 """Checked readers, and the loads built on them."""
 
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from lagcast.jobs.loads import load_card_status, load_payments
+from lagcast.jobs.loads import load_card_status, load_into_catalog, load_payments
+from lagcast.operators.key_filter import KeyFilter
+from lagcast.plans import cameras
+from lagcast.sources import files
 from lagcast.sources.extracts import Extracts
-from lagcast.sources.frames import read_frames
+from lagcast.sources.frames import PLACE, pick_frames, read_frames, with_places
 from lagcast.sources.schemas import CARD_STATUS, FRAMES, PAYMENTS, SchemaError, align_columns
 from lagcast.sources.store import Store
-from lagcast.sources.tables import scan_table, stream_table
+from lagcast.sources.tables import scan_table, stream_table, table_in
 from lagcast.streaming.sinks import Output, append_rows
-from tests.compare import column_of, executed_plan, rows_of
+from tests.compare import column_of, executed_plan, rows_of, shuffled_rows
 from tests.tables import arrow_table, frame, payment, status_change, to_frame, write_folder
 
 ROW = payment("2024-01-01T23:30:00.000001", "12.50", 1, "1969-12-31T23:59:59.5", authorisation_response_cde="55")
@@ -88,16 +93,70 @@ def test_loads_read_catalog_tables_and_can_be_rerun(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "files, broadcast, shuffles_pixels", [(2, "10MB", True), (200, "10MB", False), (200, "-1", True)]
+    "column, stored",
+    [
+        ("operation_amount", pa.array([Decimal("1.230"), Decimal("1.235")], pa.decimal128(18, 3))),
+        ("operation_amount", pa.array([19.99, 1.235])),
+        ("operation_amount", pa.array([None, float("nan")], pa.float64())),
+        ("fraud_sp", pa.array([1, 1 << 40])),
+    ],
 )
-def test_an_archive_yields_each_frame_once(spark, session_setting, tmp_path, files, broadcast, shuffles_pixels):
+def test_a_value_that_would_change_stops_the_job_before_anything_is_written(spark, tmp_path, column, stored):
+    extracts = Extracts.in_folder(write_folder(tmp_path / "data"))
+    rows = arrow_table([ROW, ROW], PAYMENTS).drop_columns(column).append_column(column, stored)
+    pq.write_table(rows, f"{extracts.oos}/part-000.parquet")
+    complaint = f"(?i)card_tx_oos.*column {column} holds {stored[1]}"
+    with pytest.raises(SchemaError, match=complaint):
+        load_payments(spark, extracts, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+    with pytest.raises(SparkRuntimeException, match=complaint):
+        extracts.payments(spark).collect()
+
+
+def test_catalog_tables_are_found_by_name_pruned_by_date_and_survive_a_stopped_rerun(spark, tmp_path, monkeypatch):
+    extracts = Extracts.in_folder(write_folder(tmp_path / "data", card_tx_train=[ROW, ROW, payment("2024-01-02")]))
+    job = partial(load_into_catalog, spark, extracts, "default.paid", "changed", str(tmp_path / "out"))
+    job()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "touch", lambda *_: 1 / 0)
+        job()
+    assert spark.table("paid").count() == 3
+    assert column_of(job(), "row_count", "event_date") == [2, 1]
+
+    one_day = spark.table("paid").where("event_date = DATE '2024-01-01'")
+    assert rows_of(one_day.select(PAYMENTS.names)) == [ROW, ROW]
+    assert "FileIndex(1 paths)" in executed_plan(one_day) and "PartitionFilters: [isnotnull" in executed_plan(one_day)
+    spark.range(1).write.saveAsTable("managed_elsewhere")
+    with pytest.raises(ValueError, match="not an external table"):
+        load_into_catalog(spark, extracts, "managed_elsewhere", "changed", str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("parts, broadcast", [(2, "10MB"), (40, "-1")])
+def test_an_archive_yields_each_frame_once_and_shuffles_only_copies(spark, session_setting, tmp_path, parts, broadcast):
     session_setting("spark.sql.autoBroadcastJoinThreshold", broadcast)
-    session_setting("spark.sql.files.maxPartitionBytes", "8MB")
-    for part in range(files):
-        rows = [frame(frame_id, frame_id) for frame_id in (0, 0, part // 2, 1000 + part)]
-        pq.write_table(arrow_table(rows, FRAMES), tmp_path / f"part-{part}.parquet")
-    frames = read_frames(spark, str(tmp_path))
+    for part in range(parts):
+        frame_ids = (0, 0, part // 2, *range(1000 + 10 * part, 1010 + 10 * part))
+        rows = [frame(frame_id, frame_id, boxes=[{"confidence": 0.5}]) for frame_id in frame_ids]
+        folder = write_folder(tmp_path, camera_frames=rows, frame_detections=rows)
 
-    frame_ids = [*range(files // 2), *range(1000, 1000 + files)]
+    frame_ids = [*range(parts // 2), *range(1000, 1000 + 10 * parts)]
+    frames = read_frames(spark, table_in(folder, "camera_frames"))
     assert rows_of(frames, "frame_id") == [frame(frame_id, frame_id) for frame_id in frame_ids]
-    assert ("Exchange hashpartitioning" in executed_plan(frames)) == shuffles_pixels
+    assert 0 < shuffled_rows(cameras.zoomed_frames(spark, folder), "binary") <= 2 * parts
+    assert 0 < shuffled_rows(cameras.confident_boxes(spark, folder), "array") <= 2 * parts
+    assert shuffled_rows(cameras.detect_objects(spark, folder), "binary") == 0
+
+
+@pytest.mark.parametrize("broadcast, shuffled", [("10MB", 0), ("-1", 10)])
+def test_elected_frames_are_picked_without_shuffling_the_others(spark, session_setting, tmp_path, broadcast, shuffled):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    folder = write_folder(tmp_path, camera_frames=[frame(number, number) for number in range(100)] * 2)
+    frames = with_places(scan_table(spark, table_in(folder, "camera_frames"), FRAMES))
+    picked = pick_frames(frames, frames.where("frame_id < 10").groupBy("frame_id").min(PLACE).toDF("frame_id", PLACE))
+    assert column_of(picked, "frame_id", "frame_id") == list(range(10))
+    assert shuffled_rows(picked, "binary") == shuffled
+
+
+def test_a_crowded_filter_lets_more_through_but_never_misses_a_key(spark):
+    suspects = KeyFilter(spark.range(0, 3000, 3), "id", max_words=100).suspects(spark.range(3000))
+    assert suspects.where("id % 3 = 0").count() == 1000 < suspects.count() < 1300
