@@ -18,7 +18,7 @@ from lagcast.operators.forest import fit_forest
 from lagcast.operators.history import known_history
 from lagcast.operators.model_table import in_split, select_features, split_by_date
 from lagcast.operators.payments import paid_during
-from lagcast.operators.pooled_forest import fit_pooled_forest
+from lagcast.operators.pooled_forest import PooledForest, fit_pooled_forest
 from lagcast.operators.sampling import oversample_peaks
 from lagcast.operators.series import fill_constant
 from lagcast.session import materialize
@@ -65,13 +65,13 @@ def predict_pooled(
     label: str,
     forest: ForestSettings,
     periods: Periods = Periods(),
-) -> DataFrame:
-    """Predict all series, even new ones, by one forest of all their training days. Nulls count as 0."""
+) -> tuple[PooledForest | None, DataFrame]:
+    """One forest of all series' training days, and its predictions for all series, even new ones. Nulls count as 0."""
     rows = materialize(_model_rows(days, by, features, label, periods))
     model = fit_pooled_forest(rows.where(in_split("train")), features, "actual", forest)
     if model is None:
-        return rows.where(F.lit(False)).select(*by, DAY, "actual", F.col("actual").alias("predicted"))
-    return model.predict(rows.where(in_split("test"))).select(*by, DAY, "actual", "predicted")
+        return None, rows.where(F.lit(False)).select(*by, DAY, "actual", F.col("actual").alias("predicted"))
+    return model, model.predict(rows.where(in_split("test"))).select(*by, DAY, "actual", "predicted")
 
 
 def predict_with_monthly_refits(

@@ -6,53 +6,76 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.config import ForestSettings
 from lagcast.session import materialize
+from lagcast.sources.store import Store
 
-# MLlib keeps a weight and a node for each row and tree in memory, about a kilobyte a row for 100 trees.
-ROWS_PER_TASK = 250_000
+# MLlib keeps a weight and a node for each row and tree in memory, about a kilobyte a row for 100 trees. Below the
+# lower bound, a task would spend more on sending its histograms than on filling them.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5000, 250_000
 
 
 @dataclass(frozen=True)
 class PooledForest:
-    """A fitted MLlib ``pipeline`` and the range of the targets it learned from."""
+    """A fitted MLlib ``forest``, the ``features`` that it reads, and the range of the targets it learned from."""
 
-    pipeline: PipelineModel
+    forest: RandomForestRegressionModel
+    features: tuple[str, ...]
     least: float
     greatest: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted`` to rows that have the model's features. Nothing is shuffled."""
+        """Add ``predicted`` to rows that have the model's features, of which nulls count as 0. Nothing is shuffled."""
         # A mean of values within a range can leave it by a rounding error.
         predicted = F.least(F.greatest("prediction", F.lit(self.least)), F.lit(self.greatest))
-        return self.pipeline.transform(rows).select(*rows.columns, predicted.alias("predicted"))
+        scored = self.forest.transform(rows.withColumn("features", array_to_vector(_values(self.features))))
+        return scored.select(*rows.columns, predicted.alias("predicted"))
+
+    def save(self, path: str) -> None:
+        """Store the forest in MLlib's own format, together with its feature list and range."""
+        spark = SparkSession.active()
+        facts = {"features": list(self.features), "least": self.least, "greatest": self.greatest}
+        with Store(spark, path).commit() as commit:
+            self.forest.save(commit.folder("forest"))
+            one_row = spark.range(1, numPartitions=1)
+            commit.write("forest_facts", one_row.select(*[F.lit(value).alias(name) for name, value in facts.items()]))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PooledForest:
+        """The model that was last stored in ``path``."""
+        store = Store(spark, path)
+        features, least, greatest = store.latest("forest_facts").first()
+        return cls(RandomForestRegressionModel.load(store.folders("forest")[-1]), tuple(features), least, greatest)
+
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` holds a finished model."""
+        return "forest" in Store(spark, path)
 
 
 def fit_pooled_forest(
     training: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
 ) -> PooledForest | None:
-    """Fit one forest on all rows, whose features and label must not be null; nothing if there are no rows.
+    """Fit one forest on all rows that have a label, with null features as 0; nothing if there are no such rows.
 
     MLlib draws its samples partition by partition, so the rows are first placed and sorted by their values.
     That spreads them over all tasks and makes a rerun, or a task that is retried, draw the same samples.
     """
     if settings.min_split_rows > 2 * settings.min_leaf_rows:
         raise ValueError("MLlib cannot limit the rows needed for a split; raise min_leaf_rows instead")
-    count, least, greatest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
+    training, target = training.where(F.col(label).isNotNull()), F.col(label).cast("double").alias("label")
+    count, least, greatest = training.agg(F.count("*"), F.min(target), F.max(target)).first()
     if count == 0:
         return None
-    tasks = max(training.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
-    placed = training.repartition(tasks, *training.columns).select(*features, label)
-    rows = materialize(placed.sortWithinPartitions(*features, label))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    busy_cores = min(training.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_ROWS_PER_TASK))
+    placed = training.repartition(max(busy_cores, math.ceil(count / MAX_ROWS_PER_TASK)), *training.columns)
+    rows = materialize(placed.select(_values(features).alias("values"), target).sortWithinPartitions("values", "label"))
     regressor = RandomForestRegressor(
-        labelCol=label,
         numTrees=settings.tree_count,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
@@ -60,4 +83,23 @@ def fit_pooled_forest(
         seed=settings.seed,
         cacheNodeIds=True,
     )
-    return PooledForest(PipelineModel([assembler, regressor.fit(assembler.transform(rows))]), least, greatest)
+    forest = regressor.fit(rows.select(array_to_vector(F.col("values")).alias("features"), "label"))
+    return PooledForest(forest, tuple(features), least, greatest)
+
+
+def stored_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The nodes of the model in ``path``, with their fitted ``rows``. A root has ``id`` 0, a leaf ``left`` -1."""
+    return spark.read.parquet(f"{Store(spark, path).folders('forest')[-1]}/data").selectExpr(
+        "treeID AS tree",
+        "nodeData.id",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.split.featureIndex AS feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        "nodeData.impurityStats[0] AS rows",
+        "nodeData.prediction AS value",
+    )
+
+
+def _values(features: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'coalesce(double(`{name}`), 0)' for name in features)})")

@@ -4,27 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lagcast.columns import AMOUNT, CORRECTED_LOSS, LOSS, MCC, MERCHANT
-from lagcast.config import MODEL_FEATURES, SERIES_FEATURES, ForestSettings
-from lagcast.jobs.forecast import run_forecast, score_days, tune_forest
+from lagcast.columns import CORRECTED_LOSS, DAY, LOSS, MCC, MERCHANT, SPLIT
+from lagcast.config import MERCHANT_DAY_FEATURES, MERCHANT_DAY_FOREST, MODEL_FEATURES, SERIES_FEATURES, ForestSettings
+from lagcast.jobs.explain import EXPLANATION, explain_days
+from lagcast.jobs.forecast import run_forecast, tune_forest
 from lagcast.operators import evaluation, forecasting
-from lagcast.operators.daily import core_measures
-from lagcast.operators.forest import Forests, fit_forest
+from lagcast.operators.daily import core_measures, merchant_days
 from lagcast.operators.model_table import in_split
+from lagcast.operators.pooled_forest import PooledForest, fit_pooled_forest
 from lagcast.operators.sampling import oversample_peaks
 from lagcast.plans import inputs
 from lagcast.plans.training_sets import daily_model_table, model_matrix
-from lagcast.session import fresh_folder, materialize
+from lagcast.session import fresh_folder, materialize, no_rows
 from lagcast.sources.extracts import Extracts
 from lagcast.sources.store import Store, export_table
 
 DAILY_FOREST = ForestSettings(tree_count=100, max_depth=10, max_features="sqrt")
 CATEGORY_FOREST = ForestSettings(tree_count=100, max_depth=10, max_features="all")
-MERCHANT_DAY_FOREST = ForestSettings(tree_count=100, max_depth=10, max_features="onethird")
-
-# The categories whose turnover is a feature of a merchant's day.
-MERCHANT_DAY_CATEGORIES = ("6051", "4829")
 
 
 def fraud_forecast_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,15 +41,25 @@ def forest_grid_search(spark: SparkSession, data_dir: str, output: str | None =
 def forest_fit_and_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every training and test day, scored by a forest that was stored and loaded again."""
     matrix = materialize(model_matrix(spark, data_dir))
-    output = output or fresh_folder(spark, "forest")
-    _fit_daily_forest(matrix).save(output)
-    return score_days(Forests.load(spark, output), matrix)
+    model, output = _fit_daily_forest(matrix), output or fresh_folder(spark, "forest")
+    if model:
+        model.save(output)
+        model = PooledForest.load(spark, output)
+    return _score_days(model, matrix)
+
+
+def forecast_explanation_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each day's predicted loss split into the Shapley contributions of its 48 features, which are ranked by them."""
+    matrix = materialize(model_matrix(spark, data_dir))
+    if model := _fit_daily_forest(matrix):
+        return explain_days(model, matrix, output or fresh_folder(spark, "explanation"))
+    return no_rows(spark, StructType.fromDDL(EXPLANATION))
 
 
 def forest_horizon_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One forest's errors over the first 1, 7 and 30 test days. A copy to two decimals is published."""
     matrix = materialize(model_matrix(spark, data_dir))
-    scored = score_days(_fit_daily_forest(matrix), matrix.where(in_split("test")))
+    scored = _score_days(_fit_daily_forest(matrix), matrix.where(in_split("test")))
     values = {"actuals": evaluation.in_date_order("actual"), "predictions": evaluation.in_date_order("predicted")}
     report = materialize(evaluation.horizon_report(scored, extra=values))
     export_table(evaluation.for_reading(report.drop(*values)), output or fresh_folder(spark, "errors"), "error_report")
@@ -70,15 +78,20 @@ def forest_forecast_by_mcc(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.predict_by_series(days, [MCC], SERIES_FEATURES, LOSS, CATEGORY_FOREST)
 
 
-def forest_forecast_merchant_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant's test days, predicted by one forest that learns from all merchants' training days."""
-    in_category = {
-        f"mcc_{code}_amount": F.sum(F.when(F.col(MCC) == code, F.col(AMOUNT))) for code in MERCHANT_DAY_CATEGORIES
-    }
-    days = core_measures(inputs.payments(spark, data_dir), MERCHANT, in_category)
-    return forecasting.predict_pooled(days, [MERCHANT], [*SERIES_FEATURES, *in_category], LOSS, MERCHANT_DAY_FOREST)
+def forest_forecast_merchant_days(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each merchant's test days, predicted by one forest of all merchants' training days, kept in ``model_path``."""
+    days = merchant_days(inputs.payments(spark, data_dir))
+    model, scored = forecasting.predict_pooled(days, [MERCHANT], MERCHANT_DAY_FEATURES, LOSS, MERCHANT_DAY_FOREST)
+    if model and model_path:
+        model.save(model_path)
+    return scored
 
 
-def _fit_daily_forest(matrix: DataFrame) -> Forests:
+def _fit_daily_forest(matrix: DataFrame) -> PooledForest | None:
     training = oversample_peaks(matrix.where(in_split("train")), CORRECTED_LOSS)
-    return fit_forest(training, MODEL_FEATURES, CORRECTED_LOSS, DAILY_FOREST)
+    return fit_pooled_forest(training, MODEL_FEATURES, CORRECTED_LOSS, DAILY_FOREST)
+
+
+def _score_days(model: PooledForest | None, matrix: DataFrame) -> DataFrame:
+    scored = model.predict(matrix) if model else matrix.where(F.lit(False)).withColumn("predicted", F.lit(0.0))
+    return scored.select(DAY, SPLIT, F.col(CORRECTED_LOSS).alias("actual"), "predicted")

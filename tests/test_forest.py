@@ -3,13 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lagcast.config import ForestSettings, forest_grid
 from lagcast.kernels.trees import grow_trees, sum_votes
-from lagcast.operators.forest import MAX_SERIES_ROWS, Forests, fit_forest
-from lagcast.operators.pooled_forest import fit_pooled_forest
+from lagcast.operators.forest import Forests, fit_forest
+from lagcast.operators.pooled_forest import PooledForest, fit_pooled_forest
 from lagcast.operators.tuning import grid_search
 from tests.compare import column_of, rows_of
 
@@ -88,10 +87,21 @@ def test_too_few_rows_for_the_folds_give_a_model_but_no_scores(spark):
     assert None not in column_of(search.model.predict(days, ["day"]), "predicted")
 
 
-def test_a_training_set_that_is_no_daily_series_is_sent_to_the_pooled_forest(spark):
-    rows = spark.range(MAX_SERIES_ROWS + 1)
-    with pytest.raises(PythonException, match="fit_pooled_forest"):
-        fit_forest(rows, ["id"], "id", ForestSettings(tree_count=1)).trees.collect()
+def test_a_very_long_series_is_fitted_whole(spark):
+    rows = spark.range(150_000).selectExpr("id", "if(id < 140000, 0, 8) AS target")
+    forests = fit_forest(rows, ["id"], "target", ForestSettings(tree_count=1))
+    assert column_of(forests.predict(rows.where("id IN (5, 149999)"), ["id"]), "predicted", "id") == [0, 8]
+
+
+def test_a_stored_pooled_forest_knows_its_features_and_predicts_the_same(spark, tmp_path):
+    days = spark.createDataFrame(planted(200))
+    model = fit_pooled_forest(days, FEATURES, "target", ForestSettings(tree_count=5, max_depth=4))
+    assert not PooledForest.is_stored(spark, str(tmp_path))
+    model.save(str(tmp_path))
+    loaded = PooledForest.load(spark, str(tmp_path))
+    assert (loaded.features, loaded.least, loaded.greatest) == (tuple(FEATURES), model.least, model.greatest)
+    rescored = loaded.predict(days.select(*reversed(days.columns)))
+    assert column_of(rescored, "predicted", "day") == column_of(model.predict(days), "predicted", "day")
 
 
 def test_the_pooled_forest_learns_and_repeats_itself(spark):
