@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lagcast import config
 from lagcast.jobs.forecast import run_forecast, run_scoring
-from lagcast.jobs.loads import load_card_status, load_payments
+from lagcast.jobs.loads import load_card_status, load_into_catalog, load_payments
 from lagcast.jobs.refresh import DailyTable
 from lagcast.kernels.detectors import BrightRegions, Detector
-from lagcast.operators.detection import onnx_detector, with_detections
+from lagcast.operators.detection import detect_each_once, onnx_detector
 from lagcast.operators.payments import label_payments
 from lagcast.plans import (
     baselines,
@@ -35,12 +35,13 @@ from lagcast.plans import (
 from lagcast.session import start_session
 from lagcast.sources import schemas
 from lagcast.sources.extracts import Extracts
-from lagcast.sources.frames import read_frames
+from lagcast.sources.frames import scan_frames
 from lagcast.sources.store import export_table
 from lagcast.sources.tables import scan_table, stream_table
 from lagcast.streaming.cameras import count_live, ingest_frames
 from lagcast.streaming.collector import FrameCollector
-from lagcast.streaming.sinks import Output, RunningStream
+from lagcast.streaming.scoring import keep_merchant_predictions
+from lagcast.streaming.sinks import Output
 
 _QUERY_MODULES = (
     extracts, transactions, dimensions, daily, history, delays, training_sets, forecasts, baselines, cameras, streams
@@ -97,6 +98,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_card_status(spark, _extracts(args), args.output)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the four extracts and publish them as two date-partitioned tables in the catalog."""
+    load_into_catalog(spark, _extracts(args), *args.names, args.output)
+
+
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each merchant's predicted daily loss current from a stored model as payments land."""
+    payments = label_payments(stream_table(spark, args.source, schemas.PAYMENTS, args.files_per_batch))
+    keep_merchant_predictions(payments, args.model, Output(args.output, args.every)).query.awaitTermination()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one load of payments into a stored daily table."""
     payments = label_payments(scan_table(spark, args.source, schemas.PAYMENTS))
@@ -106,24 +118,26 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _detect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a detector over an archive of frames and store each frame's boxes."""
-    export_table(with_detections(read_frames(spark, args.source), _detector(spark, args)), args.output, "detections")
+    export_table(detect_each_once(scan_frames(spark, args.source), _detector(spark, args)), args.output, "detections")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pick up frame files as they land, and store good and broken frames apart."""
-    _stream_frames(spark, args, lambda frames, output: ingest_frames(frames, output, args.remember))
+    ingest_frames(_frames(spark, args), Output(args.output, args.every)).query.awaitTermination()
 
 
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream frames through a detector and publish how many objects of one class each shows."""
     detector, classes = _detector(spark, args), scan_table(spark, args.classes, schemas.DETECTOR_CLASSES)
-    rule = {"class_name": args.class_name, "min_confidence": args.min_confidence, "remember": args.remember}
-    _stream_frames(spark, args, lambda frames, output: count_live(frames, detector, classes, output, **rule))
+    rule = {"class_name": args.class_name, "min_confidence": args.min_confidence, "with_boxes": args.boxes}
+    running = count_live(_frames(spark, args), detector, classes, Output(args.output, args.every), **rule)
+    running.query.awaitTermination()
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one streamed frame of each camera per gap, zoom into it, number it and store it."""
-    _stream_frames(spark, args, FrameCollector(timedelta(seconds=args.gap), config.CropFractions(*args.crop)).start)
+    collector = FrameCollector(timedelta(seconds=args.gap), config.CropFractions(*args.crop))
+    collector.start(spark, args.source, Output(args.output, args.every), args.files_per_batch).query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,11 +166,8 @@ def _detector(spark: SparkSession, args: argparse.Namespace) -> Callable[[], Det
     return onnx_detector(spark, args.model.read_bytes(), min_confidence=args.min_confidence, swap_red_and_blue=args.bgr)
 
 
-def _stream_frames(
-    spark: SparkSession, args: argparse.Namespace, start: Callable[[DataFrame, Output], RunningStream]
-) -> None:
-    frames = stream_table(spark, args.source, schemas.FRAMES, args.files_per_batch)
-    start(frames, Output(args.output, args.every)).query.awaitTermination()
+def _frames(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return stream_table(spark, args.source, schemas.FRAMES, args.files_per_batch)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,13 +188,18 @@ def _parser() -> argparse.ArgumentParser:
     score = command(_score, _extract_options, _period_options)
     score.add_argument("--model", required=True, metavar="FOLDER", help="the output folder of a forecast")
     command(_load, _extract_options)
+    publish = command(_publish, _extract_options)
+    publish.add_argument("--names", required=True, nargs=2, metavar=("PAYMENTS", "STATUS"), help="the tables' names")
+    monitor = command(_monitor, _source_option, _stream_options)
+    monitor.add_argument("--model", required=True, metavar="FOLDER", help="a stored forest of merchant days")
     refresh = command(_refresh, _source_option)
     refresh.add_argument("--name", required=True, help="the load's name; a name is applied only once")
     command(_detect, _source_option, _detector_options)
-    command(_ingest, _source_option, _stream_options, _remember_option)
-    count = command(_count, _source_option, _stream_options, _remember_option, _detector_options)
+    command(_ingest, _source_option, _stream_options)
+    count = command(_count, _source_option, _stream_options, _detector_options)
     count.add_argument("--classes", required=True, metavar="TABLE", help="the detector's class list")
     count.add_argument("--class-name", default=config.COUNTED_CLASS, help="the class to count")
+    count.add_argument("--boxes", action="store_true", help="also publish every confident box with its label")
     collect = command(_collect, _source_option, _stream_options)
     collect.add_argument("--gap", type=float, default=config.FRAME_GAP.total_seconds(), metavar="SECONDS")
     collect.add_argument("--crop", type=float, nargs=4, default=(), metavar=("TOP", "BOTTOM", "LEFT", "RIGHT"))
@@ -227,10 +243,6 @@ def _stream_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--files-per-batch", type=int, metavar="COUNT", help="the most files in one batch")
 
 
-def _remember_option(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--remember", metavar="INTERVAL", help="forget frame ids, and drop frames, older than this")
-
-
 def _detector_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--model", type=Path, metavar="FILE", help="a trained ONNX network; else bright regions")
     options.add_argument("--bgr", action="store_true", help="the frames' channels are blue, green, red")

@@ -1,85 +1,137 @@
 """The streaming jobs, each run over everything in the data folder. The result is the table it leaves behind.
 
-Given the same ``output`` again, a job carries on with the files that have landed since.
+Given the same ``output`` again, a job carries on with the files that have landed since. A batch takes at most
+``max_files`` files of each input, or else a bounded number of bytes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from lagcast.columns import LOSS
+from lagcast.config import MERCHANT_DAY_FEATURES, MERCHANT_DAY_FOREST, Periods
 from lagcast.kernels.detectors import BrightRegions
+from lagcast.operators.daily import merchant_days
 from lagcast.operators.detection import ClassCounter
-from lagcast.operators.payments import label_payments
+from lagcast.operators.payments import label_payments, paid_during
+from lagcast.operators.pooled_forest import PooledForest, fit_pooled_forest
 from lagcast.plans import inputs
 from lagcast.plans.inputs import DETECTIONS_TABLE, FRAMES_TABLE
-from lagcast.session import fresh_folder
+from lagcast.session import fresh_folder, materialize, no_rows
 from lagcast.sources.extracts import Extracts
 from lagcast.sources.schemas import DETECTIONS, FRAMES, PAYMENTS
 from lagcast.sources.tables import stream_table, table_in
 from lagcast.streaming import cameras, payments
 from lagcast.streaming.collector import FrameCollector
+from lagcast.streaming.scoring import keep_merchant_predictions
 from lagcast.streaming.sinks import Output
 
+_MERCHANT_PREDICTIONS = "merchant_name string, transaction_date date, total_tx long, actual double, predicted double"
 
-def daily_volume_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def daily_volume_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Each day's payment counts, turnover and distinct cards, kept current from the stream of payments."""
-    return payments.keep_daily_volume(_payments(spark, data_dir), _output(spark, output)).finish()
+    return payments.keep_daily_volume(_payments(spark, data_dir, max_files), _output(spark, output)).finish()
 
 
-def late_label_totals_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def late_label_totals_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Each day's verdicts and known loss, restated as labels stream in."""
-    return payments.keep_label_totals(_payments(spark, data_dir), _output(spark, output)).finish()
+    return payments.keep_label_totals(_payments(spark, data_dir, max_files), _output(spark, output)).finish()
 
 
-def known_history_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def known_history_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Each day's lags and rolling sums of the known loss, revised as late rows stream in."""
-    return payments.keep_known_history(_payments(spark, data_dir), _output(spark, output)).finish()
+    return payments.keep_known_history(_payments(spark, data_dir, max_files), _output(spark, output)).finish()
 
 
-def cancellation_load_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cancellation_load_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Each day's payments and card cancellations, from two streams."""
-    card_status = Extracts.in_folder(data_dir).card_status_stream(spark)
-    return payments.keep_cancellation_load(_payments(spark, data_dir), card_status, _output(spark, output)).finish()
+    card_status = Extracts.in_folder(data_dir).card_status_stream(spark, max_files)
+    stream = _payments(spark, data_dir, max_files)
+    return payments.keep_cancellation_load(stream, card_status, _output(spark, output)).finish()
 
 
-def merchant_registry_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merchant_registry_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """The merchants of the training extract, with the stream of out-of-sample payments merged in."""
-    history = inputs.training_payments(spark, data_dir)
-    return payments.keep_merchant_registry(history, _oos_payments(spark, data_dir), _output(spark, output)).finish()
+    history, stream = inputs.training_payments(spark, data_dir), _oos_payments(spark, data_dir, max_files)
+    return payments.keep_merchant_registry(history, stream, _output(spark, output)).finish()
 
 
-def high_risk_payment_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def high_risk_payment_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """The streamed out-of-sample payments in the categories that training showed to be high-risk."""
     risk = inputs.category_risk(inputs.training_payments(spark, data_dir))
-    return payments.screen_payments(_oos_payments(spark, data_dir), risk, _output(spark, output)).finish()
-
-
-def live_surfer_counter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    return payments.screen_payments(_oos_payments(spark, data_dir, max_files), risk, _output(spark, output)).finish()
+
+
+def stored_model_scoring_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Each merchant's streamed test days, scored by a forest that is fitted to the training extract once and stored."""
+    sink, periods = _output(spark, output), Periods()
+    model_path = f"{sink.folder}/model"
+    if not PooledForest.is_stored(spark, model_path):
+        days = merchant_days(paid_during(inputs.training_payments(spark, data_dir), periods.train))
+        model = fit_pooled_forest(materialize(days.fillna({LOSS: 0})), MERCHANT_DAY_FEATURES, LOSS, MERCHANT_DAY_FOREST)
+        if model is None:
+            return no_rows(spark, StructType.fromDDL(_MERCHANT_PREDICTIONS))
+        model.save(model_path)
+    stream = paid_during(_oos_payments(spark, data_dir, max_files), periods.test)
+    return keep_merchant_predictions(stream, model_path, sink).finish()
+
+
+def live_surfer_counter(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """The surfers that the bright-region detector finds in each streamed frame."""
-    frames = stream_table(spark, table_in(data_dir, FRAMES_TABLE), FRAMES)
+    frames = stream_table(spark, table_in(data_dir, FRAMES_TABLE), FRAMES, max_files)
     classes = inputs.detector_classes(spark, data_dir)
     return cameras.count_live(frames, BrightRegions, classes, _output(spark, output)).finish()
 
 
-def frame_collector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_labelled_boxes(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Every confident box that the bright-region detector finds in the stream, labelled, with its frame's count."""
+    frames = stream_table(spark, table_in(data_dir, FRAMES_TABLE), FRAMES, max_files)
+    classes = inputs.detector_classes(spark, data_dir)
+    return cameras.count_live(frames, BrightRegions, classes, _output(spark, output), with_boxes=True).finish()
+
+
+def frame_collector(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """One zoomed and numbered frame of each camera for every five seconds of its stream."""
-    frames = stream_table(spark, table_in(data_dir, FRAMES_TABLE), FRAMES)
-    return FrameCollector().start(frames, _output(spark, output)).finish()
+    return FrameCollector().start(spark, table_in(data_dir, FRAMES_TABLE), _output(spark, output), max_files).finish()
 
 
-def crowd_per_minute_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def crowd_per_minute_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Each camera's mean and peak number of surfers per minute, from streamed detector output."""
-    detections = stream_table(spark, table_in(data_dir, DETECTIONS_TABLE), DETECTIONS)
+    detections = stream_table(spark, table_in(data_dir, DETECTIONS_TABLE), DETECTIONS, max_files)
     counter = ClassCounter.named(inputs.detector_classes(spark, data_dir))
     return cameras.keep_crowd_per_minute(detections, counter, _output(spark, output)).finish()
 
 
-def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_payments(Extracts.in_folder(data_dir).payment_stream(spark))
+def _payments(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+    return label_payments(Extracts.in_folder(data_dir).payment_stream(spark, max_files))
 
 
-def _oos_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_payments(stream_table(spark, Extracts.in_folder(data_dir).oos, PAYMENTS))
+def _oos_payments(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+    return label_payments(stream_table(spark, Extracts.in_folder(data_dir).oos, PAYMENTS, max_files))
 
 
 def _output(spark: SparkSession, folder: str | None) -> Output:

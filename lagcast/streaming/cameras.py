@@ -1,6 +1,6 @@
 """Streams of camera frames and detections: ingesting, counting live and summarising by the minute.
 
-Each takes a frame once. ``remember`` trades state for lateness; see :func:`drop_repeated_frames`.
+Each takes a frame once, in whatever order and however late its files land.
 """
 
 from __future__ import annotations
@@ -12,35 +12,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagcast.config import COUNTED_CLASS, MAX_FRAME_DELAY, MIN_CONFIDENCE
+from lagcast.functions.boxes import filter_confidence
 from lagcast.functions.calendar import minute_start
 from lagcast.functions.frames import OK, frame_status, is_timely
-from lagcast.functions.numeric import named
 from lagcast.kernels.detectors import Detector
-from lagcast.operators.detection import ClassCounter, with_detections
-from lagcast.streaming.repeats import drop_repeated_frames
-from lagcast.streaming.sinks import Output, RunningStream, append_rows, merge_aggregates
+from lagcast.operators.detection import CORNERS, ClassCounter, flatten_detections, with_detections
+from lagcast.sources.frames import PLACE, pick_frames, with_places
+from lagcast.sources.store import Commit
+from lagcast.streaming.repeats import Memory
+from lagcast.streaming.sinks import Output, RunningStream, Totals, cached, start_appending
 
-_CAMERA_MINUTE = ("camera_id", "minute_start")
+_FRAME = ("frame_id", "camera_id", "ts")
+_SEEN, _COUNTS = Memory("seen_frames"), Memory("counts")
 
 
-def ingest_frames(frames: DataFrame, output: Output, remember: str | None = None) -> RunningStream:
-    """Store each landed frame once, with its ``frame_status``.
+def ingest_frames(frames: DataFrame, output: Output) -> RunningStream:
+    """Store each frame of a file stream once, with its ``frame_status``, in ``frames`` or else in ``quarantine``.
 
-    Good frames go to ``landed/area=frames`` and broken ones to ``landed/area=quarantine``. As partitions of one
-    sink, both are written from a single read of the pixels and become visible together.
+    One copy of each new frame is elected from the ids, and its pixels go straight from the scan to the store.
     """
-    checked = drop_repeated_frames(frames, remember).withColumn("frame_status", frame_status())
-    area = F.when(F.col("frame_status") == OK, "frames").otherwise("quarantine")
-    return append_rows(checked.withColumn("area", area), output, "landed", partition_by=["area"])
+
+    def store_new(batch: DataFrame, commit: Commit) -> None:
+        headers = batch.groupBy("frame_id", "ts").agg(F.min(PLACE).alias(PLACE))
+        with _SEEN.unseen(headers, commit.store) as new:
+            elected = _SEEN.add(new, commit).drop("ts")
+        picked, is_good = pick_frames(batch, elected).drop(PLACE), F.col("frame_status") == OK
+        commit.write_all(frames=picked.where(is_good), quarantine=picked.where(~is_good))
+
+    checked = with_places(frames).withColumn("frame_status", frame_status())
+    return start_appending(checked, output, store_new, ["frames", "quarantine"], like=checked.drop(PLACE))
 
 
 def frame_manifest(stored: DataFrame) -> DataFrame:
     """Each ingested frame's status, with the length and SHA-256 of its stored pixels if it has any."""
     pixels = F.when(F.octet_length("pixels") > 0, F.col("pixels"))
     return stored.select(
-        "frame_id",
-        "camera_id",
-        "ts",
+        *_FRAME,
         "frame_status",
         F.octet_length(pixels).cast("long").alias("byte_count"),
         F.sha2(pixels, 256).alias("pixels_sha256"),
@@ -54,40 +61,51 @@ def count_live(
     output: Output,
     class_name: str = COUNTED_CLASS,
     min_confidence: float = MIN_CONFIDENCE,
-    remember: str | None = None,
+    with_boxes: bool = False,
 ) -> RunningStream:
-    """Run a detector on every usable frame, and publish how many objects of one class each frame shows.
+    """Run a detector on every usable frame, and publish in ``counts`` how many objects of one class each shows.
 
-    Repeats are removed after counting. Scoring the odd copy again costs far less than shuffling all pixels.
+    ``with_boxes`` also publishes the confident ``boxes`` of the same detections, labelled and with their frame's count,
+    and makes them the stream's result. Repeats are removed after detecting: scoring the odd copy again costs far less
+    than shuffling all pixels.
     """
-    counter = ClassCounter.named(classes, class_name, min_confidence)
-    counts = with_detections(frames, make_detector).select(
-        "frame_id", "camera_id", "ts", "arrived_at", counter.count_class().alias("surfer_count")
-    )
+    count = ClassCounter.named(classes, class_name, min_confidence).count_class().alias("surfer_count")
     text = F.concat(F.lit(f"{class_name}s detected: "), F.col("surfer_count").cast("string"))
-    published = drop_repeated_frames(counts, remember).drop("arrived_at").withColumn("counter_text", text)
-    return append_rows(published, output, "counts")
+    boxes = [filter_confidence("boxes", min_confidence).alias("boxes")] if with_boxes else []
+    detections = with_detections(frames, make_detector).select(*_FRAME, count, *boxes).withColumn("counter_text", text)
+
+    def labelled(detected: DataFrame) -> DataFrame:
+        return flatten_detections(detected, classes, min_confidence).select(
+            *_FRAME, "class_index", "class_name", "confidence", *CORNERS, "caption", "surfer_count"
+        )
+
+    def publish_both(batch: DataFrame, commit: Commit) -> None:
+        with _COUNTS.unseen(batch.dropDuplicates(["frame_id"]), commit.store) as new, cached(new):
+            _COUNTS.add(new.drop("boxes"), commit)
+            commit.write("boxes", labelled(new))
+
+    if with_boxes:
+        return start_appending(detections, output, publish_both, ["boxes"], like=labelled(detections))
+    return start_appending(detections, output, _COUNTS.add_unseen, ["counts"], like=detections)
 
 
 def keep_crowd_per_minute(
-    detections: DataFrame,
-    counter: ClassCounter,
-    output: Output,
-    max_delay: timedelta = MAX_FRAME_DELAY,
-    remember: str | None = "1 hour",
+    detections: DataFrame, counter: ClassCounter, output: Output, max_delay: timedelta = MAX_FRAME_DELAY
 ) -> RunningStream:
     """Each camera's mean and peak count per minute, over the frames that were scored and arrived in time."""
     scored = detections.where(F.col("boxes").isNotNull() & is_timely(max_delay))
-    measures = {"minute_start": minute_start("ts"), "count": counter.count_class()}
-    once = drop_repeated_frames(scored.select("frame_id", "arrived_at", "camera_id", *named(measures)), remember)
+    counts = scored.select(*_FRAME, counter.count_class().alias("count"))
     combine = {"frame_count": F.sum, "mean_surfers": _pooled_mean, "max_surfers": F.max}
-    return merge_aggregates(
-        once, _crowd_by_minute, output, "crowd_per_minute", _CAMERA_MINUTE, combine, time_key="minute_start"
-    )
+    minutes = Totals("crowd_per_minute", ("camera_id", "minute_start"), combine, time_key="minute_start")
+
+    def add(batch: DataFrame, commit: Commit) -> None:
+        minutes.merge(_crowd_by_minute(_SEEN.add_unseen(batch, commit)), commit)
+
+    return minutes.start(counts, output, add, like=_crowd_by_minute(counts))
 
 
 def _crowd_by_minute(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_CAMERA_MINUTE).agg(
+    return counts.groupBy("camera_id", minute_start("ts").alias("minute_start")).agg(
         F.count("*").alias("frame_count"), F.avg("count").alias("mean_surfers"), F.max("count").alias("max_surfers")
     )
 

@@ -1,51 +1,67 @@
 """The frame collector: keep one frame of each camera per gap, zoom into it, number it and store it.
 
-A frame may be overtaken on its way by up to ``max_delay``, so a decision is *settled* only once the camera has
-delivered something that arrived more than that after the frame was taken. Settled frames are stored for good.
-The newer ones are *open*: they are carried, unzoomed, into the next batch and decided again there. Readers see
-the settled frames and the open ones that would be kept as things stand, so the store always equals what a batch
-run over everything received would give, and a stream needs no closing signal. With batches at least ``max_delay``
-apart, a running camera's frame is carried only once.
-
-The state lives in the store and each batch runs the parallel :mod:`~lagcast.operators.throttle`. With a state
-function keyed by camera, all of a busy camera's pixels would pass through one task.
+Files may land in any order, and the store always equals what one pass over everything received would give. For that
+it keeps the header of every timely frame, without pixels, and each batch decides a camera again from its earliest new
+frame on. If that gives a number to another frame, the new one is stored beside the old, which is listed as
+``replaced``; nothing is overwritten. A frame that was passed over before and is needed now is read from the source
+again, so landed files must stay for as long as earlier frames may still follow.
+
+Each batch runs the parallel :mod:`~lagcast.operators.throttle` on headers. With a state function keyed by camera, all
+of a busy camera's pixels would pass through one task.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lagcast.config import FRAME_GAP, MAX_FRAME_DELAY, CropFractions
 from lagcast.functions.frames import is_timely, is_usable
-from lagcast.operators.joins import enrich, stack
+from lagcast.operators.joins import broadcast_if_small
+from lagcast.operators.key_filter import KeyFilter
 from lagcast.operators.pixels import zoom_frames
 from lagcast.operators.throttle import OPENER, clock_setters, number_frames
-from lagcast.session import materialize, no_rows
+from lagcast.session import no_rows
+from lagcast.sources.frames import PLACE, pick_frames, with_places
+from lagcast.sources.schemas import FRAMES
 from lagcast.sources.store import Commit, Store
+from lagcast.sources.tables import scan_table, stream_table
 from lagcast.streaming.sinks import Output, RunningStream, cached, commit_batches
 
 _COLLECTED = (
     "camera_id long, frame_index long, frame_id long, ts timestamp, file_name string, "
     "width int, height int, channels int, pixels binary"
 )
-_CLOCKS = "camera_id long, clock timestamp, next_index long"
+_HEADER = ["camera_id", "frame_id", "ts"]
+_SLOT = [*_HEADER, "frame_index"]
 
 
 def collected_frames(store: Store) -> DataFrame:
-    """The frames in a collector's output folder: the settled ones and those kept as things stand."""
+    """The frames in a collector's output folder that hold their number as things stand."""
     if "frames" not in store:
         return no_rows(store.spark, StructType.fromDDL(_COLLECTED))
-    return store.appended("frames").unionByName(store.latest("provisional_frames"))
+    frames = store.appended("frames")
+    if "replaced" not in store:
+        return frames
+    return KeyFilter(store.appended("replaced"), "frame_id").treat_suspects(frames, partial(_not_replaced, store))
+
+
+def replaced_frames(store: Store) -> DataFrame:
+    """The camera, number, id and time of each stored frame that has since given its number to an earlier one."""
+    if "replaced" not in store:
+        return no_rows(store.spark, StructType.fromDDL(_COLLECTED)).select(*_SLOT)
+    return store.appended("replaced").where(F.col("frame_index") != OPENER)
 
 
 @dataclass(frozen=True)
 class FrameCollector:
-    """Collects from a stream in which each camera's frames come in the order of their arrival."""
+    """Collects the usable frames that arrived no more than ``max_delay`` after they were taken."""
 
     gap: timedelta = FRAME_GAP
     crop: CropFractions = CropFractions()
@@ -55,57 +71,86 @@ class FrameCollector:
         if self.gap <= timedelta(0) or self.max_delay < timedelta(0):
             raise ValueError("the gap must be positive and the delay must not be negative")
 
-    def start(self, frames: DataFrame, output: Output) -> RunningStream:
-        """Start collecting, or carry on each camera's clock and index. Unusable and overdue frames are skipped."""
-        store = Store(frames.sparkSession, output.folder)
+    def start(
+        self, spark: SparkSession, source: str, output: Output, files_per_batch: int | None = None
+    ) -> RunningStream:
+        """Start collecting from the files of ``source``, or carry on each camera's clock and index."""
+        store = Store(spark, output.folder)
+        frames = with_places(stream_table(spark, source, FRAMES, files_per_batch))
         live = frames.where(is_usable() & is_timely(self.max_delay))
-        query = output.start(commit_batches(live.writeStream, store, self._collect))
+        query = output.start(commit_batches(live.writeStream, store, partial(self._collect, source)))
         return RunningStream(query, lambda: collected_frames(store))
 
-    def _collect(self, batch: DataFrame, commit: Commit) -> None:
-        """Decide the new and the open frames, and store the frames and clocks that are now settled."""
-        frames, clocks = batch, no_rows(batch.sparkSession, StructType.fromDDL(_CLOCKS))
-        if "clocks" in commit.store:
-            frames = batch.unionByName(commit.store.latest("open_frames"))
-            clocks = commit.store.latest("clocks")
-        undecided = self._undecided(frames, clocks)
-
-        # A running clock enters as a camera's settled first frame, so the throttle starts from it and passes it on.
-        openers = clocks.withColumnRenamed("clock", "ts").withColumns({"frame_id": F.lit(0), "is_settled": F.lit(True)})
-        numbering = {"is_kept": F.col("frame_index") != OPENER, "frame_index": F.expr("frame_index + next_index")}
-        setters = materialize(clock_setters(stack(undecided, openers), self.gap).withColumns(numbering))
-        new_clocks = (
-            setters.where("is_settled")
-            .groupBy("camera_id")
-            .agg(F.max("ts").alias("clock"), (F.max("frame_index") + 1).alias("next_index"))
-        )
-
-        # Only the pixels of kept and open frames go any further.
-        verdicts = (
-            stack(setters.where("is_kept"), undecided.where("NOT is_settled"))
-            .groupBy("frame_id", "is_settled")
-            .agg(F.max("frame_index").alias("frame_index"))
-        )
-        needed = enrich(frames, verdicts, ["frame_id"]).where("is_settled IS NOT NULL").dropDuplicates(["frame_id"])
-        with cached(needed):
+    def _collect(self, source: str, batch: DataFrame, commit: Commit) -> None:
+        """Store the batch's headers, the ``slots`` that are new or changed, and the pixels of those alone."""
+        headers = commit.write("headers", batch.groupBy(_HEADER).agg(F.min(PLACE).alias(PLACE)))
+        resumed = "slots" in commit.store
+        if resumed:
+            slots = self._decide_again(headers.select(_HEADER), commit)
+        else:
+            slots = commit.write("slots", clock_setters(headers.select(_HEADER), self.gap))
+        counts = slots.select("camera_id", (F.col("frame_index") + 1).alias("next_index"))
+        counts = counts.union(commit.store.latest("cameras")) if resumed else counts
+
+        with cached(slots.where(F.col("frame_index") != OPENER).join(headers, _HEADER, "left")) as wanted:
+            kept = pick_frames(batch, wanted.select("frame_id", PLACE, "frame_index").dropna())
+            if resumed and (earlier := _read_again(source, wanted.where(F.col(PLACE).isNull()))) is not None:
+                kept = kept.unionByName(earlier)
             commit.write_all(
-                clocks=new_clocks,
-                frames=self._finished(needed.where("is_settled")),
-                provisional_frames=self._finished(needed.where("NOT is_settled")),
-                open_frames=needed.where("NOT is_settled").select(*batch.columns),
+                frames=number_frames(zoom_frames(kept, self.crop)).select(*StructType.fromDDL(_COLLECTED).names),
+                cameras=counts.groupBy("camera_id").agg(F.max("next_index").alias("next_index")),
             )
 
-    def _undecided(self, frames: DataFrame, clocks: DataFrame) -> DataFrame:
-        """The frames past their camera's clock, without pixels, with its ``next_index`` and ``is_settled``."""
-        headers = materialize(frames.select("camera_id", "frame_id", "ts", "arrived_at"))
-        cameras = headers.groupBy("camera_id").agg((F.max("arrived_at") - F.lit(self.max_delay)).alias("horizon"))
-        return (
-            enrich(headers, cameras.join(clocks, "camera_id", "left"), ["camera_id"], defaults={"next_index": 0})
-            .where("clock IS NULL OR ts > clock")
-            .select("camera_id", "frame_id", "ts", "next_index", (F.col("ts") < F.col("horizon")).alias("is_settled"))
-        )
-
-    def _finished(self, frames: DataFrame) -> DataFrame:
-        """The frames that have an index, zoomed and named."""
-        kept = frames.where(F.col("frame_index").isNotNull())
-        return number_frames(zoom_frames(kept, self.crop)).select(*StructType.fromDDL(_COLLECTED).names)
+    def _decide_again(self, new: DataFrame, commit: Commit) -> DataFrame:
+        """Run the throttle from the last decision that the new frames cannot change, and store what differs."""
+        store, ts = commit.store, F.col("ts")
+        with ExitStack() as held:
+            news = held.enter_context(cached(new.groupBy("camera_id").agg(F.min(ts).alias("earliest"))))
+            first = news.agg(F.unix_micros(F.min("earliest"))).first()[0]
+            is_recent = ts > F.timestamp_micros(F.lit(first).cast("long")) - F.lit(self.gap)
+            standing = (
+                _not_replaced(store, store.appended("slots").where(is_recent))
+                .join(broadcast_if_small(news), "camera_id")
+                .where(ts > F.col("earliest") - F.lit(self.gap))
+                .select(_SLOT)
+            )
+            held.enter_context(cached(standing))
+            # A slot less than a gap before the news restarts the clock. Otherwise the earliest new frame is kept,
+            # and takes the number of the first slot after it, or the camera's next one.
+            firsts = standing.groupBy("camera_id").agg(F.min(ts).alias("clock"), F.min("frame_index").alias("index"))
+            starts = (
+                news.join(firsts, "camera_id", "left")
+                .join(store.latest("cameras"), "camera_id", "left")
+                .select(
+                    "camera_id",
+                    F.least("clock", "earliest").alias("since"),
+                    (F.coalesce("index", "next_index", F.lit(OPENER)) - OPENER).alias("shift"),
+                )
+            )
+            held.enter_context(cached(starts))
+            frames = store.appended("headers").where(is_recent).select(_HEADER).union(new)
+            frames = frames.join(broadcast_if_small(starts), "camera_id").where(ts >= F.col("since")).drop("since")
+            decided = clock_setters(frames, self.gap).withColumn("frame_index", F.expr("frame_index + shift"))
+            held.enter_context(cached(decided))
+            if not (replaced := standing.join(decided, _SLOT, "left_anti")).isEmpty():
+                commit.write("replaced", replaced)
+            return commit.write("slots", decided.select(_SLOT).join(standing, _SLOT, "left_anti"))
+
+
+def _not_replaced(store: Store, rows: DataFrame) -> DataFrame:
+    """Further frames only ever move a number to an earlier frame, so a replaced one never gets it back."""
+    return rows.join(store.appended("replaced"), _SLOT, "left_anti") if "replaced" in store else rows
+
+
+def _read_again(source: str, slots: DataFrame) -> DataFrame | None:
+    """The frames of earlier batches for some slots, if any. The scan skips the files of other times."""
+    count, *span = slots.agg(F.count("*"), F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+    if not count:
+        return None
+    archive = with_places(scan_table(slots.sparkSession, source, FRAMES))
+    archive = archive.where(F.col("ts").between(*(F.timestamp_micros(F.lit(end)) for end in span)))
+    places = archive.groupBy("frame_id").agg(F.min(PLACE).alias(PLACE))
+    elected = slots.select("frame_id", "frame_index").join(places, "frame_id")
+    if missing := count - elected.count():
+        raise FileNotFoundError(f"late frames call for {missing} earlier ones that are no longer in {source}")
+    return pick_frames(archive, elected)

@@ -8,38 +8,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagcast.columns import AMOUNT, CARD, DAY, KNOWN_DAY, LABEL_TIME, LOSS, MCC, MERCHANT, TARGET_DAY, TIME
 from lagcast.config import FeatureSettings
 from lagcast.functions.calendar import first_known_offset, utc_date, within_lookback
 from lagcast.functions.numeric import money_sum, money_total, named
-from lagcast.operators.daily import TURNOVER, cancellation_measure
-from lagcast.operators.joins import stack
+from lagcast.operators.daily import TURNOVER, cancellation_measure, per_day, volume_measures
+from lagcast.operators.joins import broadcast_if_small, stack
 from lagcast.operators.payments import cancellations
 from lagcast.operators.risk import RANK, with_weighted_amount
-from lagcast.sources.store import Store
-from lagcast.streaming.repeats import drop_repeats
-from lagcast.streaming.sinks import Output, RunningStream, append_rows, merge_aggregates, upsert_aggregates
+from lagcast.sources.store import Commit, Store
+from lagcast.streaming.repeats import Memory
+from lagcast.streaming.sinks import Output, RunningStream, Totals, append_rows, upsert_aggregates
 
 
 def keep_daily_volume(payments: DataFrame, output: Output) -> RunningStream:
-    """Each date's payment counts, turnover and exact number of distinct cards.
+    """Each date's payment counts, turnover and exact number of distinct cards."""
+    measures = {name: volume_measures()[name] for name in ("total_tx", "total_accepted", "total_rejected", TURNOVER)}
+    days = Totals("daily_volume", [DAY], dict.fromkeys([*measures, "unique_cards"], F.sum))
+    needed = payments.select(DAY, CARD, "transaction_accepted", "transaction_rejected", AMOUNT)
 
-    A stream cannot count distinct values, so each card's first sighting on a date joins the payments as an event
-    of its own. The state has a row per date and one per card and date.
+    def add(batch: DataFrame, commit: Commit) -> None:
+        days.merge(totals_with_cards(batch, commit, [DAY], measures), commit)
+
+    return days.start(needed, output, add, like=per_day(needed, {**measures, "unique_cards": F.count(CARD)}))
+
+
+def totals_with_cards(batch: DataFrame, commit: Commit, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """What a batch adds to the ``measures`` and to the ``unique_cards`` of its ``keys``, which include the date.
+
+    The cards of each key are remembered in a table by date, of which a batch reads only the dates that it touches.
     """
-    sightings = drop_repeats(payments.where(F.col(CARD).isNotNull()).select(DAY, CARD), [DAY, CARD])
-    events = stack(payments.select(DAY, "transaction_accepted", "transaction_rejected", AMOUNT), sightings)
-    days = events.groupBy(DAY).agg(
-        F.count("transaction_accepted").alias("total_tx"),
-        F.sum("transaction_accepted").alias("total_accepted"),
-        F.sum("transaction_rejected").alias("total_rejected"),
-        money_sum(AMOUNT).alias(TURNOVER),
-        F.count(CARD).alias("unique_cards"),
-    )
-    return upsert_aggregates(days, output, "daily_volume", [DAY])
+    sightings = batch.where(F.col(CARD).isNotNull()).select(*keys, CARD)
+    new_cards = Memory("seen_cards", (*keys, CARD), DAY).add_unseen(sightings, commit)
+    counted = new_cards.groupBy(*keys).agg(F.count("*").alias("unique_cards"))
+    return stack(batch.groupBy(*keys).agg(*named(measures)), counted).fillna({"unique_cards": 0})
 
 
 def keep_label_totals(payments: DataFrame, output: Output, late_after_days: int = 14) -> RunningStream:
@@ -113,20 +118,25 @@ def keep_merchant_registry(history: DataFrame, payments: DataFrame, output: Outp
         with store.commit("start") as commit:
             commit.upsert("merchants", _merchants_in(history, streamed=False), [MERCHANT])
     combine = {"tx_count": F.sum, "first_seen_date": F.min, "last_seen_date": F.max, "added_by_stream": F.bool_and}
-    return merge_aggregates(payments.select(MERCHANT, DAY), _merchants_in, output, "merchants", [MERCHANT], combine)
+    merchants = Totals("merchants", [MERCHANT], combine)
+
+    def add(batch: DataFrame, commit: Commit) -> None:
+        merchants.merge(_merchants_in(batch), commit)
+
+    return merchants.start(payments.select(MERCHANT, DAY), output, add, like=_merchants_in(payments))
 
 
 def screen_payments(payments: DataFrame, risk: DataFrame, output: Output) -> RunningStream:
     """Publish the streamed payments whose category is high-risk, with their rank and risk-weighted amount.
 
     The high-risk categories are stored at the first start, so all batches and restarts screen against the same
-    list without learning it again. Spark broadcasts it if its files are small enough.
+    list without learning it again. It is broadcast if it is measured to fit.
     """
     store = Store(risk.sparkSession, output.folder)
     if "high_risk_categories" not in store:
         with store.commit("start") as commit:
             commit.write("high_risk_categories", risk.where("is_high_risk = 1").select(MCC, RANK))
-    flagged = with_weighted_amount(payments.join(store.latest("high_risk_categories"), MCC))
+    flagged = with_weighted_amount(payments.join(broadcast_if_small(store.latest("high_risk_categories")), MCC))
     return append_rows(flagged.select("id", TIME, MCC, RANK, "penalized_operation_amount"), output, "flagged_payments")
 
 

@@ -1,46 +1,63 @@
-"""Removing repeats from a stream without sending all copies of a hot key to one task."""
+"""Recognising repeats in a stream, however late they come, from a table instead of ever-growing state.
+
+A repeat has the same time as the row that it repeats. So a batch is compared only with the stored rows of its own
+dates, and its cost does not grow with the age of the stream.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-_AFTER_EPOCH = datetime(1970, 1, 2, tzinfo=UTC)
-
-
-def thin_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch, before anything is shuffled.
-
-    Unlike its batch form, a stream's ``dropDuplicates`` has no such step of its own.
-    """
-
-    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
-            yield batch if len(firsts) == batch.num_rows else batch.take(firsts.combine_chunks())
-
-    return stream.mapInArrow(first_rows, stream.schema)
-
-
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however late a repeat comes. The state holds the keys and nothing else."""
-    return thin_repeats(stream, list(keys)).dropDuplicates(list(keys))
-
-
-def drop_repeated_frames(frames: DataFrame, remember: str | None = None) -> DataFrame:
-    """Each ``frame_id`` once. Ids are remembered for good, or for an interval such as ``"1 hour"``.
-
-    An interval bounds the state, but frames that land later than that after newer arrivals are dropped. The
-    watermark follows ``arrived_at``, so a camera with a wrong clock cannot move it.
-    """
-    if remember is None:
-        return drop_repeats(frames, ["frame_id"])
-    # A new stream's watermark stands at 1970, and would drop a frame whose arrival time is 0 or less.
-    arrivals = thin_repeats(frames, ["frame_id"]).withColumn("_arrival", F.greatest("arrived_at", F.lit(_AFTER_EPOCH)))
-    return arrivals.withWatermark("_arrival", remember).dropDuplicates(["frame_id", "_arrival"]).drop("_arrival")
+from pyspark.sql.types import DateType
+
+from lagcast.functions.calendar import utc_date
+from lagcast.operators.joins import null_safe_join
+from lagcast.sources.store import Commit, Store
+from lagcast.streaming.sinks import cached
+
+
+@dataclass(frozen=True)
+class Memory:
+    """A ``table`` of the rows seen so far, told apart by ``keys`` and laid out by the date or timestamp ``time``."""
+
+    table: str
+    keys: tuple[str, ...] = ("frame_id",)
+    time: str = "ts"
+
+    @contextmanager
+    def unseen(self, rows: DataFrame, store: Store) -> Iterator[DataFrame]:
+        """For the length of a block, those of some distinct ``rows`` that no earlier batch has added."""
+        if self.table not in store:
+            yield rows
+            return
+        with cached(rows):
+            time = F.col(self.time)
+            if self._is_dated(rows):
+                days = rows.agg(F.collect_set(time)).first()[0]
+                touched = time.isin(days)
+            else:
+                ends = F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
+                days, *span = rows.agg(F.collect_set(utc_date(time)), *ends).first()
+                touched = time.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in span))
+            seen = store.around_dates(self.table, days, rows.schema).where(touched)
+            yield null_safe_join(rows, seen.select(*self.keys), self.keys, "left_anti")
+
+    def add(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        """Store new rows in the order of their time, so that scans can skip other dates, and read them back."""
+        return commit.write(self.table, rows, dated_by=self.date_of(rows), sorted_by=[self.time])
+
+    def add_unseen(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        """Store one of each of the ``rows`` that is new, and read those back."""
+        with self.unseen(rows.dropDuplicates(list(self.keys)), commit.store) as new:
+            return self.add(new, commit)
+
+    def date_of(self, rows: DataFrame) -> Column:
+        """The UTC date under which a row is kept."""
+        return F.col(self.time) if self._is_dated(rows) else utc_date(self.time)
+
+    def _is_dated(self, rows: DataFrame) -> bool:
+        return isinstance(rows.schema[self.time].dataType, DateType)

@@ -9,14 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DateType
 
-from lagcast.operators.joins import null_safe_join
+from lagcast.operators.joins import null_safe_join, stack
 from lagcast.session import no_rows
 from lagcast.sources import files
 from lagcast.sources.store import Commit, Store
 
 _CHECKPOINT = "_checkpoint"
 
+BatchWriter = Callable[[DataFrame, Commit], object]
+
 
 @dataclass(frozen=True)
 class Output:
@@ -60,9 +63,7 @@ def append_rows(stream: DataFrame, output: Output, table: str, partition_by: Seq
     return RunningStream(output.start(writer.partitionBy(*partition_by) if partition_by else writer), read)
 
 
-def commit_batches(
-    writer: DataStreamWriter, store: Store, write: Callable[[DataFrame, Commit], None]
-) -> DataStreamWriter:
+def commit_batches(writer: DataStreamWriter, store: Store, write: BatchWriter) -> DataStreamWriter:
     """Make each batch one commit of ``store``. A batch that is replayed after its commit changes nothing."""
     if "batch_0" in store.labels and not files.matches_any(store.spark, f"{store.path}/{_CHECKPOINT}"):
         # Batch numbers would start again, and new batches would be mistaken for replays.
@@ -80,6 +81,15 @@ def commit_batches(
     return writer.foreachBatch(commit_once)
 
 
+def start_appending(
+    stream: DataFrame, output: Output, write: BatchWriter, tables: Sequence[str], like: DataFrame
+) -> RunningStream:
+    """Start a stream whose batches ``write`` appends. Its result is the rows of ``tables``, shaped ``like``."""
+    store = Store(stream.sparkSession, output.folder)
+    query = output.start(commit_batches(stream.writeStream, store, write))
+    return RunningStream(query, lambda: stack(*(store.appended(table, like.schema) for table in tables)))
+
+
 def upsert_aggregates(aggregates: DataFrame, output: Output, table: str, keys: Sequence[str]) -> RunningStream:
     """Keep a table equal to a streaming aggregation, writing only the rows that each batch changes."""
     store = Store(aggregates.sparkSession, output.folder)
@@ -89,37 +99,40 @@ def upsert_aggregates(aggregates: DataFrame, output: Output, table: str, keys: S
     return RunningStream(output.start(writer), _upserted_reader(store, table, keys, aggregates))
 
 
-def merge_aggregates(
-    stream: DataFrame,
-    aggregate: Callable[[DataFrame], DataFrame],
-    output: Output,
-    table: str,
-    keys: Sequence[str],
-    combine: Mapping[str, Callable[[str], Column]],
-    time_key: str | None = None,
-) -> RunningStream:
-    """Aggregate each batch on its own and merge the result into a table, which is then the only state.
+@dataclass(frozen=True)
+class Totals:
+    """A ``table`` into which each batch's own totals are merged by ``keys``, and which is then the only state.
 
-    ``combine`` gives the function that merges each column's stored and new value, such as ``F.sum`` for a count.
-    If a timestamp among the keys is the ``time_key``, stored files older than a batch's earliest row are skipped.
+    ``combine`` gives the function that merges each column's stored and new values, such as ``F.sum`` for a count.
+    If a date or timestamp among the keys is the ``time_key``, stored files older than a batch's rows are skipped.
     """
-    store = Store(stream.sparkSession, output.folder)
 
-    def merge(batch: DataFrame, commit: Commit) -> None:
-        if table not in store:
-            commit.upsert(table, aggregate(batch), keys)
-            return
-        with cached(aggregate(batch)) as partial:
-            stored = store.upserted(table, keys)
-            if time_key:
-                earliest = partial.agg(F.unix_micros(F.min(time_key))).first()[0]
-                stored = stored.where(F.col(time_key) >= F.timestamp_micros(F.lit(earliest).cast("long")))
-            touched = null_safe_join(stored, partial.select(*keys), keys, "left_semi")
-            merged = [function(name).alias(name) for name, function in combine.items()]
-            commit.upsert(table, touched.unionByName(partial).groupBy(*keys).agg(*merged), keys)
+    table: str
+    keys: Sequence[str]
+    combine: Mapping[str, Callable[[str], Column]]
+    time_key: str | None = None
+
+    def start(self, stream: DataFrame, output: Output, write: BatchWriter, like: DataFrame) -> RunningStream:
+        """Start a stream whose batches ``write`` merges. Until the first, the table is empty and shaped ``like``."""
+        store = Store(stream.sparkSession, output.folder)
+        query = output.start(commit_batches(stream.writeStream, store, write))
+        return RunningStream(query, _upserted_reader(store, self.table, self.keys, like))
 
-    writer = commit_batches(stream.writeStream, store, merge)
-    return RunningStream(output.start(writer), _upserted_reader(store, table, keys, aggregate(stream)))
+    def merge(self, changes: DataFrame, commit: Commit, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Upsert the keys that ``changes`` touch. ``finish`` may add columns that follow from the new totals."""
+
+        def upsert(parts: DataFrame) -> None:
+            totals = parts.groupBy(*self.keys).agg(*[merge(name).alias(name) for name, merge in self.combine.items()])
+            commit.upsert(self.table, finish(totals) if finish else totals, self.keys)
+
+        if self.table not in commit.store:
+            upsert(changes)
+            return
+        with cached(changes):
+            stored = commit.store.upserted(self.table, self.keys)
+            if self.time_key:
+                stored = stored.where(F.col(self.time_key) >= _earliest(changes, self.time_key))
+            upsert(stack(null_safe_join(stored, changes.select(*self.keys), self.keys, "left_semi"), changes))
 
 
 @contextmanager
@@ -131,5 +144,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _earliest(rows: DataFrame, time: str) -> Column:
+    """The first date or timestamp of a column as a literal, which a scan can use."""
+    if isinstance(rows.schema[time].dataType, DateType):
+        return F.lit(rows.agg(F.min(time)).first()[0])
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.min(time))).first()[0]).cast("long"))
+
+
 def _upserted_reader(store: Store, table: str, keys: Sequence[str], like: DataFrame) -> Callable[[], DataFrame]:
     return lambda: store.upserted(table, keys) if table in store else no_rows(store.spark, like.schema)

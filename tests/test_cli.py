@@ -6,11 +6,15 @@ import numpy as np
 import pytest
 
 from lagcast import cli
+from lagcast.columns import LOSS
+from lagcast.config import MERCHANT_DAY_FEATURES, ForestSettings
+from lagcast.operators.daily import merchant_days
+from lagcast.operators.pooled_forest import fit_pooled_forest
 from lagcast.sources.store import Store
 from lagcast.sources.tables import table_in
 from lagcast.streaming.collector import collected_frames
 from tests.compare import column_of, rows_of
-from tests.tables import frame, write_folder
+from tests.tables import frame, labelled, payment, write_folder
 
 
 @pytest.fixture
@@ -62,17 +66,32 @@ def test_load_refresh_and_query(spark, run, odd_dir, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["week-1: applied", "week-1: already applied, nothing changed"]
 
 
+def test_publish_and_monitor(spark, run, tmp_path):
+    rows = [payment("2025-01-01", "4", 1)] * 2
+    folder = write_folder(tmp_path / "data", card_tx_oos=rows)
+    assert run(f"publish --data {folder} --names cli_payments cli_status --output {tmp_path}/tables") == 0
+    assert (spark.table("cli_payments").count(), spark.table("cli_status").count()) == (2, 0)
+
+    model = fit_pooled_forest(merchant_days(labelled(spark, *rows)), MERCHANT_DAY_FEATURES, LOSS, ForestSettings(1))
+    model.save(f"{tmp_path}/model")
+    source = table_in(folder, "card_tx_oos")
+    assert run(f"monitor --source {source} --model {tmp_path}/model --output {tmp_path}/live") == 0
+    assert column_of(Store(spark, tmp_path / "live").latest("merchant_predictions"), "predicted") == [8]
+
+
 def test_camera_commands(spark, run, camera_dir, tmp_path):
     source = f"--source {table_in(camera_dir, 'camera_frames')}"
     classes = f"--classes {table_in(camera_dir, 'detector_classes')} --class-name Boat"
     assert run(f"ingest {source} --output {tmp_path}/ingest") == 0
-    assert run(f"detect --source {tmp_path}/ingest/landed --output {tmp_path}/detect") == 0
-    assert run(f"count {source} {classes} --output {tmp_path}/count") == 0
+    assert run(f"detect --source {tmp_path}/ingest/frames --output {tmp_path}/detect") == 0
+    assert run(f"count {source} {classes} --boxes --output {tmp_path}/count") == 0
     assert run(f"collect {source} --gap 2 --output {tmp_path}/collect") == 0
 
     detections = Store(spark, tmp_path / "detect").latest("detections")
     assert [len(boxes) for boxes in column_of(detections, "boxes")] == [1] * 5
-    assert column_of(spark.read.parquet(f"{tmp_path}/count/counts"), "counter_text") == ["Boats detected: 1"] * 5
+    live = Store(spark, tmp_path / "count")
+    assert column_of(live.appended("counts"), "counter_text") == ["Boats detected: 1"] * 5
+    assert column_of(live.appended("boxes"), "caption") == ["Boat 0.15"] * 5
     assert column_of(collected_frames(Store(spark, tmp_path / "collect")), "frame_id", "frame_index") == [2, 4]
 
 

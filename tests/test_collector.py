@@ -4,18 +4,21 @@ from dataclasses import asdict
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from lagcast.config import CropFractions
 from lagcast.plans.streams import frame_collector
 from lagcast.sources.schemas import FRAMES
 from lagcast.sources.store import Store
-from lagcast.sources.tables import stream_table, table_in
-from lagcast.streaming.collector import FrameCollector
+from lagcast.sources.tables import table_in
+from lagcast.streaming.collector import FrameCollector, replaced_frames
 from lagcast.streaming.sinks import Output
 from tests import brute_force
 from tests.brute_force import image_of
 from tests.compare import column_of, rows_of
-from tests.tables import frame, odd_tables, read_rows, write_folder
+from tests.tables import arrow_table, frame, odd_tables, read_rows, write_folder
 
 
 def assert_collected(stored, folder: str, collector: FrameCollector = FrameCollector()) -> None:
@@ -34,15 +37,44 @@ def test_a_whole_archive_in_one_batch(spark, data_dir):
     assert_collected(frame_collector(spark, data_dir), data_dir)
 
 
-def test_restarts_carry_on_and_never_touch_settled_frames(spark, tmp_path):
-    frames = sorted(odd_tables()["camera_frames"], key=lambda row: row["arrived_at"])
-    settled = []
-    for delivery in (frames[:3], frames[3:150], frames[150:300], frames[300:] + frames[::9]):
+def in_arrival_order(frames: list[dict]) -> list[list[dict]]:
+    frames = sorted(frames, key=lambda row: row["arrived_at"])
+    return [frames[:3], frames[3:150], frames[150:300], frames[300:] + frames[::9]]
+
+
+def latest_first(frames: list[dict]) -> list[list[dict]]:
+    frames = sorted(frames, key=lambda row: row["ts"], reverse=True)
+    return [frames[:150], frames[150:300], frames[300:]]
+
+
+def by_camera(frames: list[dict]) -> list[list[dict]]:
+    return [[row for row in frames if row["camera_id"] % 2 == parity] for parity in (0, 1)]
+
+
+def interleaved(frames: list[dict]) -> list[list[dict]]:
+    return [frames[part::3] for part in range(3)]
+
+
+@pytest.mark.parametrize("deliver", [in_arrival_order, latest_first, by_camera, interleaved])
+def test_files_may_land_in_any_order_and_no_stored_frame_is_overwritten(spark, tmp_path, monkeypatch, deliver):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda _: pytest.fail("a batch left a checkpoint behind"))
+    stored = []
+    for delivery in deliver(odd_tables()["camera_frames"]):
         folder = write_folder(tmp_path / "data", camera_frames=delivery)
-        assert_collected(frame_collector(spark, folder, str(tmp_path / "out")), folder)
-        before, settled = settled, rows_of(Store(spark, tmp_path / "out").appended("frames"))
-        assert all(row in settled for row in before)
-    assert settled
+        collected = frame_collector(spark, folder, str(tmp_path / "out"))
+        assert_collected(collected, folder)
+        before, stored = stored, rows_of(Store(spark, tmp_path / "out").appended("frames"))
+        assert all(row in stored for row in before)
+    assert len(stored) == collected.count() + replaced_frames(Store(spark, tmp_path / "out")).count()
+
+
+def test_a_needed_frame_that_has_left_the_source_is_an_error(spark, tmp_path):
+    folder = write_folder(tmp_path / "data", camera_frames=[frame(10, 10)])
+    frame_collector(spark, folder, str(tmp_path / "out"))
+    pq.write_table(arrow_table([], FRAMES), f"{table_in(folder, 'camera_frames')}/part-000.parquet")
+    write_folder(folder, camera_frames=[frame(0, 0)])
+    with pytest.raises(StreamingQueryException, match="1 earlier ones that are no longer in"):
+        frame_collector(spark, folder, str(tmp_path / "out"))
 
 
 def test_an_overtaken_frame_still_takes_its_place(spark, tmp_path):
@@ -57,6 +89,7 @@ def test_gap_crop_and_delay_are_settings_and_nothing_needs_a_broadcast(spark, se
     collector = FrameCollector(timedelta(seconds=2), CropFractions(0.5, 1.0, 0.0, 0.5), timedelta(seconds=3))
     pixels = np.random.default_rng(0)
     frames = [frame(n, 0.7 * n, pixels.integers(0, 256, (6, 8, 3)), delay=n % 5) for n in range(60)]
-    folder = write_folder(tmp_path / "data", camera_frames=frames)
-    stream = stream_table(spark, table_in(folder, "camera_frames"), FRAMES)
-    assert_collected(collector.start(stream, Output(str(tmp_path / "out"))).finish(), folder, collector)
+    for delivery in (frames[1::2], [], frames[::2]):
+        folder = write_folder(tmp_path / "data", camera_frames=delivery)
+    running = collector.start(spark, table_in(folder, "camera_frames"), Output(f"{tmp_path}/out"), files_per_batch=1)
+    assert_collected(running.finish(), folder, collector)

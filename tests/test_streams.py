@@ -2,17 +2,21 @@
 
 import hashlib
 import os
-import random
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from lagcast.config import Periods
 from lagcast.kernels.detectors import BrightRegions
-from lagcast.operators.payments import label_payments
+from lagcast.operators.daily import merchant_days
+from lagcast.operators.payments import label_payments, paid_during
+from lagcast.operators.pooled_forest import PooledForest
 from lagcast.plans import streams, streams_sql
-from lagcast.plans.inputs import detector_classes
+from lagcast.plans.cameras import score_frames
+from lagcast.plans.inputs import detector_classes, oos_payments
 from lagcast.sources import files
 from lagcast.sources.extracts import Extracts
 from lagcast.sources.schemas import FRAMES
@@ -20,19 +24,17 @@ from lagcast.sources.store import Store
 from lagcast.sources.tables import stream_table, table_in
 from lagcast.streaming.cameras import count_live, frame_manifest, ingest_frames
 from lagcast.streaming.payments import keep_label_totals
-from lagcast.streaming.repeats import thin_repeats
+from lagcast.streaming.repeats import Memory
 from lagcast.streaming.sinks import Output
 from tests import brute_force
-from tests.compare import assert_matches_sql, column_of, rows_of, sql_of
+from tests.compare import assert_matches_sql, column_of, executed_plan, rows_of, sql_of
 from tests.tables import FILMING_STARTS, frame, january, odd_tables, payment, write_folder
 
 
-def deliveries(count: int, in_arrival_order: bool = False, whole: tuple[str, ...] = ()) -> list[dict]:
+def deliveries(count: int, whole: tuple[str, ...] = ()) -> list[dict]:
     """The odd tables in ``count`` deliveries. The tables in ``whole``, and the class list, come with the first."""
     parts = [{} for _ in range(count)]
     for name, rows in odd_tables().items():
-        if in_arrival_order and "arrived_at" in rows[0]:
-            rows = sorted(rows, key=lambda row: row["arrived_at"]) + random.Random(0).sample(rows, 30)
         size = len(rows) if name in (*whole, "detector_classes") else -(-len(rows) // count)
         for number, part in enumerate(parts):
             part[name] = rows[number * size : (number + 1) * size]
@@ -56,7 +58,7 @@ def run_after_each(spark, query, parts: list[dict], tmp_path: Path):
         (streams.cancellation_load_stream, {"whole": ("card_status_oos", "card_tx_train")}),
         (streams.merchant_registry_stream, {"whole": ("card_tx_train",)}),
         (streams.high_risk_payment_stream, {"whole": ("card_tx_train",)}),
-        (streams.crowd_per_minute_stream, {"in_arrival_order": True}),
+        (streams.crowd_per_minute_stream, {}),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -154,23 +156,50 @@ def test_ingest_stores_each_frame_once_and_keeps_broken_ones_apart(spark, tmp_pa
     landed = odd_tables()["camera_frames"]
     distinct = sorted({row["frame_id"]: row for row in landed}.values(), key=lambda row: row["frame_id"])
     assert rows_of(stored.select(FRAMES.names), "frame_id") == distinct
-    good, quarantined = stored.where("area = 'frames'"), stored.where("area = 'quarantine'")
+    good, quarantined = map(Store(spark, tmp_path / "out").appended, ("frames", "quarantine"))
     assert rows_of(good.select(FRAMES.names), "frame_id") == brute_force.usable_frames(landed)
     assert set(column_of(quarantined, "frame_status")) == {"no_pixels", "bad_size", "bad_length"}
     digests = [hashlib.sha256(row["pixels"]).hexdigest() if row["pixels"] else None for row in distinct]
     assert column_of(frame_manifest(stored), "pixels_sha256", "frame_id") == digests
 
 
-def test_a_bounded_memory_forgets_old_frames_and_still_repeats_none(spark, tmp_path):
-    for landed in ([frame(1, 0), frame(2, 7200)], [frame(1, 0), frame(2, 7200), frame(3, 7100)]):
-        folder = write_folder(tmp_path / "data", camera_frames=landed)
-        frames = stream_table(spark, table_in(folder, "camera_frames"), FRAMES)
-        running = ingest_frames(frames, Output(str(tmp_path / "out")), remember="1 hour")
-        stored = running.finish()
-    assert column_of(stored, "frame_id", "frame_id") == [1, 2, 3]
-    assert running.query.lastProgress.stateOperators[0].numRowsTotal == 2
-
-
-def test_copies_are_thinned_before_any_shuffle(spark):
-    rows = spark.range(9000, numPartitions=3).selectExpr("CASE WHEN id % 3 > 0 THEN id END AS key")
-    assert thin_repeats(rows, ["key"]).count() == 6000 + 3
+def test_a_site_that_uploads_a_day_behind_another_loses_no_frame(spark, tmp_path):
+    ahead = [frame(number, 86400 + 7200 * number, camera=1, boxes=[]) for number in range(3)]
+    behind = [frame(10 + number, number, camera=2, boxes=[]) for number in range(3)]
+    for rows in (ahead, [], behind[::-1], behind + ahead):
+        folder = write_folder(tmp_path / "data", frame_detections=rows)
+    result = streams.crowd_per_minute_stream(spark, folder, str(tmp_path / "out"), max_files=1)
+    assert column_of(result, "frame_count", "camera_id") == [1, 1, 1, 3]
+    assert len(Store(spark, tmp_path / "out").labels) == 4
+
+
+def test_live_boxes_and_counts_equal_the_batch_results_after_restarts(spark, tmp_path):
+    boxes, folder = run_after_each(spark, streams.live_labelled_boxes, deliveries(2), tmp_path)
+    expected = score_frames(spark, folder, BrightRegions).drop("box_position")
+    assert rows_of(boxes.select(expected.columns), *expected.columns) == rows_of(expected, *expected.columns)
+    counts = rows_of(Store(spark, tmp_path / "out").appended("counts"), "frame_id")
+    assert counts == rows_of(streams.live_surfer_counter(spark, folder), "frame_id")
+    by_frame = {row["frame_id"]: (row["ts"], row["surfer_count"]) for row in counts}
+    assert all((box["ts"], box["surfer_count"]) == by_frame[box["frame_id"]] for box in rows_of(boxes))
+
+
+def test_streamed_merchant_days_are_scored_as_in_a_batch_by_a_model_fitted_once(spark, tmp_path):
+    parts = deliveries(2, whole=("card_tx_train",))
+    result, folder = run_after_each(spark, streams.stored_model_scoring_stream, parts, tmp_path)
+    assert len(Store(spark, tmp_path / "out/model").labels) == 1
+    days = merchant_days(paid_during(oos_payments(spark, folder), Periods().test))
+    expected = PooledForest.load(spark, f"{tmp_path}/out/model").predict(days)
+    expected = expected.selectExpr("*", "double(coalesce(fraud_amount_accepted, 0)) AS actual").select(result.columns)
+    assert rows_of(result, *result.columns[:2]) == rows_of(expected, *result.columns[:2])
+
+
+def test_a_batch_meets_only_the_remembered_rows_of_its_own_dates(spark, tmp_path, session_setting):
+    session_setting("spark.sql.maxMetadataStringLength", "1000")
+    memory, store, schema = Memory("cards", ("day", "card"), "day"), Store(spark, tmp_path), "day date, card string"
+    with store.commit() as commit:
+        memory.add_unseen(spark.createDataFrame([(date(2024, month, 9), None) for month in (1, 2, 3)], schema), commit)
+    batch = spark.createDataFrame([(date(2024, 2, 9), None), (date(2024, 2, 9), "new")], schema)
+    with memory.unseen(batch, store) as new:
+        assert column_of(new, "card") == ["new"]
+        assert {Path(file).parent.name for file in new.inputFiles()} == {"month=2024-02-01"}
+        assert "EqualTo(day,2024-02-09)" in executed_plan(new) and "Python" not in executed_plan(new)
