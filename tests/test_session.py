@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from lagcast.session import broadcast_limit, concurrently, fresh_folder, shared_folder
+from lagcast.session import broadcast_limit, concurrently, fresh_folder, settle, shared_folder
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -36,3 +36,9 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(1000).count, spark.range(3).count) == [1000, 3]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_settled_rows_outlive_their_shuffle_and_leave_the_session_as_it_was(spark):
+    counts = spark.range(100).selectExpr("id % 7 AS key").groupBy("key").count()
+    assert sorted(settle(counts).collect()) == sorted(counts.collect())
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
