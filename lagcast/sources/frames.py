@@ -13,6 +13,8 @@ from lagcast.sources.tables import scan_table
 
 PLACE = "place"
 
+_COPY = ["frame_id", PLACE]
+
 
 def scan_frames(spark: SparkSession, location: str) -> DataFrame:
     """All rows of a table of frames, which may be the ``frames`` in the output folder of an ingest."""
@@ -49,5 +51,12 @@ def pick_frames(frames: DataFrame, elected: DataFrame) -> DataFrame:
     The scan is simply filtered if the list fits a broadcast. Otherwise only the frames that it may name are shuffled.
     """
     if fits_broadcast(elected):
-        return frames.join(F.broadcast(elected), ["frame_id", PLACE])
-    return KeyFilter(elected, PLACE).suspects(frames).join(elected, ["frame_id", PLACE])
+        return frames.join(F.broadcast(elected), _COPY)
+    return KeyFilter(elected, PLACE).suspects(frames).join(elected, _COPY)
+
+
+def skip_frames(frames: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The opposite of :func:`pick_frames`, for when most frames stay. No frame that is not suspected is shuffled."""
+    if fits_broadcast(rejected):
+        return frames.join(F.broadcast(rejected), _COPY, "left_anti")
+    return KeyFilter(rejected, PLACE).treat_suspects(frames, lambda rows: rows.join(rejected, _COPY, "left_anti"))

@@ -17,7 +17,7 @@ from lagcast.functions.calendar import minute_start
 from lagcast.functions.frames import OK, frame_status, is_timely
 from lagcast.kernels.detectors import Detector
 from lagcast.operators.detection import CORNERS, ClassCounter, flatten_detections, with_detections
-from lagcast.sources.frames import PLACE, pick_frames, with_places
+from lagcast.sources.frames import PLACE, skip_frames, with_places
 from lagcast.sources.store import Commit
 from lagcast.streaming.repeats import Memory
 from lagcast.streaming.sinks import Output, RunningStream, Totals, cached, start_appending
@@ -33,11 +33,12 @@ def ingest_frames(frames: DataFrame, output: Output) -> RunningStream:
     """
 
     def store_new(batch: DataFrame, commit: Commit) -> None:
-        headers = batch.groupBy("frame_id", "ts").agg(F.min(PLACE).alias(PLACE))
-        with _SEEN.unseen(headers, commit.store) as new:
-            elected = _SEEN.add(new, commit).drop("ts")
-        picked, is_good = pick_frames(batch, elected).drop(PLACE), F.col("frame_status") == OK
-        commit.write_all(frames=picked.where(is_good), quarantine=picked.where(~is_good))
+        with cached(batch.select("frame_id", "ts", PLACE)) as headers:
+            with _SEEN.unseen(headers.groupBy("frame_id", "ts").agg(F.min(PLACE).alias(PLACE)), commit.store) as new:
+                elected = _SEEN.add(new, commit)
+            with cached(headers.drop("ts").join(elected, ["frame_id", PLACE], "left_anti")) as repeats:
+                fresh, is_good = skip_frames(batch, repeats).drop(PLACE), F.col("frame_status") == OK
+                commit.write_all(frames=fresh.where(is_good), quarantine=fresh.where(~is_good))
 
     checked = with_places(frames).withColumn("frame_status", frame_status())
     return start_appending(checked, output, store_new, ["frames", "quarantine"], like=checked.drop(PLACE))

@@ -13,7 +13,7 @@ from lagcast.operators.key_filter import KeyFilter
 from lagcast.plans import cameras
 from lagcast.sources import files
 from lagcast.sources.extracts import Extracts
-from lagcast.sources.frames import PLACE, pick_frames, read_frames, with_places
+from lagcast.sources.frames import PLACE, pick_frames, read_frames, skip_frames, with_places
 from lagcast.sources.schemas import CARD_STATUS, FRAMES, PAYMENTS, SchemaError, align_columns
 from lagcast.sources.store import Store
 from lagcast.sources.tables import scan_table, stream_table, table_in
@@ -148,13 +148,15 @@ def test_an_archive_yields_each_frame_once_and_shuffles_only_copies(spark, sessi
 
 
 @pytest.mark.parametrize("broadcast, shuffled", [("10MB", 0), ("-1", 10)])
-def test_elected_frames_are_picked_without_shuffling_the_others(spark, session_setting, tmp_path, broadcast, shuffled):
+def test_picking_or_skipping_some_frames_shuffles_no_others(spark, session_setting, tmp_path, broadcast, shuffled):
     session_setting("spark.sql.autoBroadcastJoinThreshold", broadcast)
     folder = write_folder(tmp_path, camera_frames=[frame(number, number) for number in range(100)] * 2)
     frames = with_places(scan_table(spark, table_in(folder, "camera_frames"), FRAMES))
-    picked = pick_frames(frames, frames.where("frame_id < 10").groupBy("frame_id").min(PLACE).toDF("frame_id", PLACE))
+    listed = frames.where("frame_id < 10").groupBy("frame_id").min(PLACE).toDF("frame_id", PLACE)
+    picked, others = pick_frames(frames, listed), skip_frames(frames, listed)
     assert column_of(picked, "frame_id", "frame_id") == list(range(10))
-    assert shuffled_rows(picked, "binary") == shuffled
+    assert column_of(others, "frame_id", "frame_id") == sorted([*range(100), *range(10, 100)])
+    assert shuffled_rows(picked, "binary") == shuffled_rows(others, "binary") == shuffled
 
 
 def test_a_crowded_filter_lets_more_through_but_never_misses_a_key(spark):
