@@ -80,12 +80,16 @@ def _describe_sets(texts: DistinctTexts, width: int, scheme: PrefixScheme) -> Da
     """Count shingles by the leading bits of their hashes. A clash overstates a count, which costs work but no link."""
     key_bits = min(texts.n_bytes.bit_length() + 4, 62)
 
-    def question(block: pa.Table):
+    def ask(block: pa.Table) -> np.ndarray:
+        _, shingles = shingle_sets(flat(block.sort_by("digest")["text"]), width)
+        return shingles[None] >> 63 - key_bits
+
+    def finish(block: pa.Table, counts: np.ndarray) -> pa.Table:
+        # Hashing the shingles again costs less than shuffling them.
         block = block.sort_by("digest")
-        owners, shingles = shingle_sets(flat(block["text"]), width)
-        return shingles[None] >> 63 - key_bits, lambda counts: scheme.describe(block, owners, shingles, counts)
+        return scheme.describe(block, *shingle_sets(flat(block["text"]), width), counts)
 
-    return look_up(texts.blocks, question, occurrence_counters(texts.n_blocks, key_bits), SETS)
+    return look_up(texts.blocks, ask, occurrence_counters(texts.n_blocks, key_bits), finish, SETS)
 
 
 def _move_in(hopeful: DataFrame, cell_bytes: int) -> tuple[DataFrame, DataFrame]:

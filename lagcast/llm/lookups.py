@@ -2,27 +2,23 @@
 
 A row per record would cost Spark many times the record itself. So each block of the corpus merges its equal records
 and sends one packed parcel to the owner of each range of records. The owner answers each parcel in the same order,
-so that neither positions nor keys travel back. With more owners than ``fan_out``, parcels pass through relays that
+so that the records need not travel back. With more owners than ``fan_out``, parcels pass through relays that
 merge them again: they stay large at any corpus size, and no owner hears of a common record more than once per sender.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lagcast.llm.arrays import bounds_of, run_starts
-from lagcast.llm.records import dense_ranks, pack, unpack
+from lagcast.llm.records import dense_ranks, pack, pack_parts, packed_count, unpack
 
-_PARCELS = "block long, sender long, parcel binary"
-
-# Given the rows of a block: the records to ask about, and what makes the block's result from one answer per record.
-Question = Callable[[pa.Table], tuple[np.ndarray, Callable[[np.ndarray], pa.Table]]]
+_PARCELS = "block long, sender long, parcel binary, note binary"
 
 
 @dataclass(frozen=True)
@@ -46,73 +42,90 @@ def totals(ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.bincount(ranks, weights).astype(np.int64)[ranks]
 
 
-def look_up(blocks: DataFrame, question: Question, owners: Owners, schema: str) -> DataFrame:
-    """Put the ``question`` of each ``block`` to the owners, and return the blocks' results.
+def look_up(
+    blocks: DataFrame,
+    ask: Callable[[pa.Table], np.ndarray],
+    owners: Owners,
+    finish: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """``ask`` gives the records of each ``block``, and ``finish`` makes its result from its rows and their answers.
 
-    The question is worked out twice, for sending and for receiving, which is cheaper than storing it.
+    The two are given the block's rows in separate tasks, and not necessarily in the same order.
     """
 
-    def weighted(rows: pa.Table):
-        records, finish = question(rows)
-        return records, np.ones(records.shape[1], np.int64), finish
+    def weighted(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        records = ask(rows)
+        return records, np.ones(records.shape[1], np.int64)
 
     strides = [1]
     while strides[0] * owners.fan_out < owners.count:
         strides.insert(0, strides[0] * owners.fan_out)
-    return _round_trip(blocks, weighted, owners, schema, strides)
+    return _round_trip(blocks, weighted, owners, finish, schema, strides)
 
 
-def _round_trip(blocks: DataFrame, question: Callable, owners: Owners, schema: str, strides: list[int]) -> DataFrame:
+def _round_trip(
+    blocks: DataFrame, ask: Callable, owners: Owners, finish: Callable, schema: str, strides: list[int]
+) -> DataFrame:
     """Take the records to within ``strides[0]`` of their owners, have them answered from there, and bring that back."""
     stride, *finer = strides
 
-    def sorted_out(key: tuple, rows: pa.Table):
-        records, weights, finish = question(rows)
-        ranks, examples = dense_ranks(records)
-        distinct = records[:, examples]
-        addresses = owners.route(distinct) // stride * stride + key[0].as_py() % stride
-        return distinct, ranks, weights, addresses, np.argsort(addresses, kind="stable"), finish
-
     def send(key: tuple, rows: pa.Table) -> pa.Table:
-        distinct, ranks, weights, addresses, order, _ = sorted_out(key, rows)
-        outgoing = np.vstack([distinct, np.bincount(ranks, weights).astype(np.int64)])[:, order]
+        block, (records, weights) = key[0].as_py(), ask(rows)
+        ranks, examples = dense_ranks(records)
+        distinct = np.vstack([records.take(examples, axis=1), np.bincount(ranks, weights).astype(np.int64)])
+        addresses = owners.route(distinct[:-1]) // stride * stride + block % stride
+        order = np.argsort(addresses, kind="stable")
         starts = np.flatnonzero(run_starts(addresses[order]))
-        return _parcels(addresses[order[starts]], key[0].as_py(), outgoing, np.append(starts, len(order)))
+        # One parcel, a different one for each block, carries a note of where each record's answer will be.
+        notes, sent_at = [None] * len(starts), np.empty_like(order)
+        sent_at[order] = np.arange(len(order))
+        if notes:
+            notes[block % len(notes)] = pack(sent_at[ranks])
+        return _parcels(addresses[order[starts]], block, distinct.take(order, axis=1), [*starts, len(order)], notes)
 
     def answer(parcels: pa.Table) -> pa.Table:
-        records, weights, reply = _opened(parcels)
-        return reply(owners.answer(records, weights))
+        return _reply(parcels, owners.answer(*_opened(parcels)))
 
-    def receive(key: tuple, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        _, ranks, _, _, order, finish = sorted_out(key, rows)
-        answers = np.empty(len(order), np.int64)
-        if len(order):
-            answers[order] = np.hstack(_contents(parcels.sort_by("sender")))[0]
-        return finish(answers[ranks])
+    def receive(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        if not replies.num_rows:
+            return finish(rows, np.empty(0, np.int64))
+        sent_at = unpack(replies["note"].drop_null()[0].as_py())[0]
+        return finish(rows, _contents(replies)[0][sent_at])
 
     sent = blocks.groupBy("block").applyInArrow(send, _PARCELS)
     if finer:
-        replies = _round_trip(sent, _opened, owners, _PARCELS, finer)
+        replies = _round_trip(sent, _opened, owners, _reply, _PARCELS, finer)
     else:
         replies = sent.groupBy("block").applyInArrow(answer, _PARCELS)
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
 
 
-def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], pa.Table]]:
-    """The records and weights in the parcels for one address, and what returns their answers to the senders."""
-    contents = _contents(parcels)
-    bounds, joined = bounds_of([part.shape[1] for part in contents]), np.hstack(contents)
-
-    def reply(answers: np.ndarray) -> pa.Table:
-        return _parcels(parcels["sender"].to_numpy(), parcels["block"][0].as_py(), answers[None], bounds)
-
-    return joined[:-1], joined[-1], reply
-
+def _contents(parcels: pa.Table) -> np.ndarray:
+    """The records of the parcels by sender, since a shuffle delivers them in no fixed order."""
+    return np.hstack([unpack(parcel) for parcel in parcels.sort_by("sender")["parcel"].to_pylist()])
 
-def _contents(parcels: pa.Table) -> list[np.ndarray]:
-    return [unpack(parcel) for parcel in parcels["parcel"].to_pylist()]
 
-
-def _parcels(addresses: np.ndarray, sender: int, records: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    packed = pa.array([pack(records[:, start:end]) for start, end in pairwise(bounds)], pa.binary())
-    return pa.table({"block": addresses, "sender": np.full(len(packed), sender), "parcel": packed})
+def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The records and their weights in the parcels for one address."""
+    contents = _contents(parcels)
+    return contents[:-1], contents[-1]
+
+
+def _reply(parcels: pa.Table, answers: np.ndarray) -> pa.Table:
+    """Return the answers to the senders of the parcels, along with their notes."""
+    parcels = parcels.sort_by("sender")
+    bounds = bounds_of([packed_count(parcel) for parcel in parcels["parcel"].to_pylist()])
+    senders, notes = parcels["sender"].to_numpy(), parcels["note"].to_pylist()
+    return _parcels(senders, parcels["block"][0].as_py(), answers[None], bounds, notes)
+
+
+def _parcels(addresses: np.ndarray, sender: int, records: np.ndarray, bounds: Sequence[int], notes: list) -> pa.Table:
+    return pa.table(
+        {
+            "block": addresses,
+            "sender": np.full(len(addresses), sender),
+            "parcel": pa.array(pack_parts(records, bounds), pa.binary()),
+            "note": pa.array(notes, pa.binary()),
+        }
+    )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,26 +45,47 @@ def dense_ranks(fields: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Records as few bytes: rising fields as differences, byte by byte, without the bytes that are always zero."""
-    records = np.array(records, "<i8", order="C", ndmin=2)
-    rising = (records[:, 1:] >= records[:, :-1]).all(axis=1)
-    records[rising, 1:] = np.diff(records[rising])
+    """Records, or the values of a single field, as few bytes."""
+    records = np.atleast_2d(records)
+    return pack_parts(records, [0, records.shape[1]])[0]
+
+
+def pack_parts(records: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
+    """The records between each two bounds, packed on their own.
+
+    A field that rises within every part is stored as differences. Fields are compressed byte by byte, without the bytes
+    that are zero in all records.
+    """
+    records, starts = np.array(records, "<i8", order="C"), np.array(bounds[:-1], np.int64)[: records.shape[1]]
+    rising = np.zeros(len(records), bool)
+    for number, field in enumerate(records):
+        steps = np.diff(field, prepend=0)
+        steps[starts] = field[starts]
+        if steps.min(initial=0) >= 0:
+            field[:], rising[number] = steps, True
     used = np.bitwise_or.reduce(records, axis=1).view(np.uint8).reshape(-1, 8) != 0
-    planes = np.ascontiguousarray(_byte_planes(records)[used])
-    body = pa.Codec("zstd", 1).compress(planes.ravel(), asbytes=True)
-    return b"".join([struct.pack(_HEADER, *records.shape), rising.tobytes(), used.tobytes(), body])
+    planes, layout, codec = _byte_planes(records)[used], rising.tobytes() + used.tobytes(), pa.Codec("zstd", 1)
+    return [
+        struct.pack(_HEADER, len(records), end - start) + layout + codec.compress(planes[:, start:end].tobytes(), True)
+        for start, end in pairwise(bounds)
+    ]
+
+
+def packed_count(packed: bytes) -> int:
+    """How many records were packed."""
+    return struct.unpack_from(_HEADER, packed)[1]
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The records that ``pack`` was given."""
+    """The records that were packed."""
     n_fields, n_records = struct.unpack_from(_HEADER, packed)
-    flags = np.frombuffer(packed, bool, 9 * n_fields, struct.calcsize(_HEADER))
-    rising, used = flags[:n_fields], flags[n_fields:].reshape(-1, 8)
-    n_planes = int(used.sum())
-    body = pa.Codec("zstd").decompress(packed[struct.calcsize(_HEADER) + len(flags) :], n_planes * n_records)
+    layout = np.frombuffer(packed, bool, 9 * n_fields, struct.calcsize(_HEADER))
+    fields, places = layout[n_fields:].reshape(-1, 8).nonzero()
+    body = pa.decompress(packed[struct.calcsize(_HEADER) + len(layout) :], len(fields) * n_records, "zstd", True)
     records = np.zeros((n_fields, n_records), "<i8")
-    _byte_planes(records)[used] = np.frombuffer(body, np.uint8).reshape(n_planes, n_records)
-    records[rising] = np.cumsum(records[rising], axis=1)
+    _byte_planes(records)[fields, places] = np.frombuffer(body, np.uint8).reshape(len(fields), n_records)
+    for number in layout[:n_fields].nonzero()[0]:
+        records[number].cumsum(out=records[number])
     return records
 
 

@@ -22,10 +22,10 @@ from lagcast.llm.lookups import look_up, occurrence_counters
 from lagcast.llm.records import pack, unpack
 from lagcast.llm.rows import ROW, restore_row, whole_row
 from lagcast.llm.spans import once
-from lagcast.llm.suffix_sort import STRINGS, repeated_prefixes
+from lagcast.llm.suffix_sort import STRINGS, repeated_prefixes, sampling_period
 from lagcast.session import settle
 
-_SUSPECTS = "digest binary, start long, nearby long, data binary"
+_SUSPECTS = "digest binary, start long, anchor long, anchor_at long, data binary"
 _SPANS = "array<struct<start:long,end:long>>"
 # Bytes hashed at once, few enough to stay in the processor's cache.
 _HASHED_BYTES = 1 << 16
@@ -48,7 +48,7 @@ def dedup_substrings(
     if length < 1:
         raise ValueError("a repeated string has at least one byte")
     texts = distinct_texts(documents, block_bytes)
-    strings = settle(_gather(_suspects(texts, length, sorted_bytes), sorted_bytes))
+    strings = settle(_gather(_suspects(texts, length, sorted_bytes), sorted_bytes, sampling_period(length)))
     flags = repeated_prefixes(strings.drop("digests", "starts"), length)
     covered = (
         flags.join(strings.select("block", "digests", "starts"), "block")
@@ -112,75 +112,87 @@ class Anchors:
 
 
 def _suspects(texts: DistinctTexts, length: int, max_windows: int) -> DataFrame:
-    """The stretches of each text whose windows hold an anchor that is not unique, each with its smallest anchor."""
+    """The stretches of text whose windows hold an anchor that is not unique, each with its smallest and its place."""
     key_bits = min(texts.n_bytes.bit_length() + 10, 62)
 
-    def question(block: pa.Table):
-        anchors, block = Anchors(length), block.sort_by("digest")
-        data, bounds = bytes_of(block["text"])
+    def anchored(block: pa.Table) -> np.ndarray:
+        """Each anchor's key and position, and the start and end of its text's windows around it."""
+        anchors, (data, bounds) = Anchors(length), bytes_of(block["text"])
         positions, hashes = anchors.find(data)
         owners = np.searchsorted(bounds, positions, "right") - 1
         starts = np.maximum(positions - anchors.choices + 1, bounds[owners])
         ends = np.minimum(positions + length, bounds[owners + 1])
-        whole = ends - starts >= length
-        keys, starts, ends = (hashes[whole] >> 64 - key_bits).view(np.int64), starts[whole], ends[whole]
+        found = np.stack([(hashes >> 64 - key_bits).view(np.int64), positions, starts, ends])
+        return found.compress(ends - starts >= length, axis=1)
+
+    def cut_out(block: pa.Table, counts: np.ndarray) -> pa.Table:
+        block = block.sort_by("digest")
+        (data, bounds), (keys, positions, starts, ends) = bytes_of(block["text"]), anchored(block)[:, counts > 1]
+        # A stretch ends at an edit, where the bytes overlap only a little, and so has the same anchors in each copy.
+        first, low, high = _unite(starts, ends, beyond=length // 2)
+        smallest = np.lexsort((keys, np.repeat(first, np.diff(first, append=len(keys)))))[first]
+        parts = (high - low - length) // max_windows + 1
+        low, smallest = np.repeat(low, parts) + ranges(0 * parts, parts) * max_windows, np.repeat(smallest, parts)
+        sizes = np.minimum(np.repeat(high, parts) - low, max_windows + length - 1)
+        owner = np.searchsorted(bounds, low, "right") - 1
+        return pa.table(
+            {
+                "digest": block["digest"].take(owner),
+                "start": low - bounds[owner],
+                "anchor": keys[smallest],
+                "anchor_at": positions[smallest] - low,
+                "data": binary_array(data[ranges(low, sizes)], bounds_of(sizes)),
+            }
+        )
 
-        def finish(counts: np.ndarray) -> pa.Table:
-            first, low, high = _unite(starts[counts > 1], ends[counts > 1])
-            parts = (high - low - length) // max_windows + 1
-            low = np.repeat(low, parts) + ranges(np.zeros_like(parts), parts) * max_windows
-            sizes = np.minimum(np.repeat(high, parts) - low, max_windows + length - 1)
-            owner = np.searchsorted(bounds, low, "right") - 1
-            return pa.table(
-                {
-                    "digest": block["digest"].take(owner),
-                    "start": low - bounds[owner],
-                    "nearby": np.repeat(np.minimum.reduceat(keys[counts > 1], first), parts),
-                    "data": binary_array(data[ranges(low, sizes)], bounds_of(sizes)),
-                }
-            )
+    counters = occurrence_counters(texts.n_blocks, key_bits)
+    return look_up(texts.blocks, lambda block: anchored(block.sort_by("digest"))[:1], counters, cut_out, _SUSPECTS)
 
-        return keys[None], finish
 
-    return look_up(texts.blocks, question, occurrence_counters(texts.n_blocks, key_bits), _SUSPECTS)
+def _gather(suspects: DataFrame, sorted_bytes: int, period: int) -> DataFrame:
+    """Lay the stretches out in blocks, each after a filler that is too short to hold a window.
 
+    Stretches with the same anchor go together, and the fillers put every anchor on a multiple of ``period``. So a block
+    merges most equal suffixes itself, before any shuffle.
+    """
 
-def _gather(suspects: DataFrame, sorted_bytes: int) -> DataFrame:
-    """Lay the stretches out in blocks. Similar ones go together, so that a block merges most equal suffixes itself."""
+    def lay_out(stretches: pa.RecordBatch) -> pa.RecordBatch:
+        (data, bounds), anchor_at = bytes_of(stretches["data"]), stretches["anchor_at"].to_numpy()
+        fillers = -np.diff(bounds[:-1] + anchor_at, prepend=0) % period
+        digests, starts = stretches["digest"].to_pylist(), stretches["start"].to_pylist()
+        return pa.record_batch(
+            {
+                "block": [xxhash.xxh3_64_intdigest(digests[0], seed=starts[0]) >> 1],
+                "lengths": [pack(np.column_stack([fillers, np.diff(bounds)]).ravel())],
+                "symbols": [pack(np.insert(data, np.repeat(bounds[:-1], fillers), 0))],
+                "digests": [digests],
+                "starts": [starts],
+            }
+        )
 
-    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = bytes_of(batch["data"])
-            for first, last in portions(bounds, sorted_bytes):
-                digests, starts = batch["digest"][first:last].to_pylist(), batch["start"][first:last].to_pylist()
-                yield pa.record_batch(
-                    {
-                        "block": [xxhash.xxh3_64_intdigest(digests[0], seed=starts[0]) >> 1],
-                        "lengths": [pack(np.diff(bounds[first : last + 1]))],
-                        "symbols": [pack(data[bounds[first] : bounds[last]])],
-                        "digests": [digests],
-                        "starts": [starts],
-                    }
-                )
-
-    together = suspects.hint("rebalance", "nearby").sortWithinPartitions("nearby", "digest", "start")
-    return together.mapInArrow(lay_out, f"{STRINGS}, digests array<binary>, starts array<long>")
+            for first, last in portions(bytes_of(batch["data"])[1], sorted_bytes):
+                yield lay_out(batch[first:last])
+
+    together = suspects.hint("rebalance", "anchor").sortWithinPartitions("anchor", "digest", "start")
+    return together.mapInArrow(in_blocks, f"{STRINGS}, digests array<binary>, starts array<long>")
 
 
 def _covered(block: pa.Table, length: int) -> pa.Table:
     """The runs of bytes that a block's repeated windows cover, by text."""
-    bounds = bounds_of(unpack(block["lengths"][0].as_py())[0])
+    origins = bounds_of(unpack(block["lengths"][0].as_py())[0])[1::2]
     windows = np.flatnonzero(unpack(block["symbols"][0].as_py())[0])
     _, starts, ends = _unite(windows, windows + length)
-    owner = np.searchsorted(bounds, starts, "right") - 1
-    shift = flat(block["starts"]).flatten().to_numpy()[owner] - bounds[owner]
+    owner = np.searchsorted(origins, starts, "right") - 1
+    shift = flat(block["starts"]).flatten().to_numpy()[owner] - origins[owner]
     digests = flat(block["digests"]).flatten().take(owner)
     return pa.table({"digest": digests, "start": starts + shift, "end": ends + shift})
 
 
-def _unite(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each run of overlapping intervals, whose starts and ends never fall: its first interval, start and end."""
-    opens = starts >= np.append(-1, ends)[:-1]
+def _unite(starts: np.ndarray, ends: np.ndarray, beyond: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first interval, start and end of each run of rising intervals that overlap by more than ``beyond``."""
+    opens = starts + beyond >= np.append(-1, ends)[:-1]
     return np.flatnonzero(opens), starts[opens], ends[np.roll(opens, -1)]
 
 

@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagcast.llm.arrays import ranges
 from lagcast.llm.lookups import Owners, look_up, totals
 from lagcast.llm.records import dense_ranks, pack, unpack
 from lagcast.session import settle
@@ -37,6 +36,11 @@ _DIRECT_DEPTH = 4
 _STEPS = {(0, 1): 1, (1, 2): 0, (2, 0): 2}
 
 
+def sampling_period(depth: int) -> int:
+    """The distance at which positions are sampled alike on all levels, so that a block can merge equal suffixes."""
+    return 1 if depth <= _DIRECT_DEPTH else 3 * sampling_period((depth - 2) // 3)
+
+
 def suffix_ranks(strings: DataFrame, depth: int) -> DataFrame:
     """The blocks of byte strings with each symbol replaced by its suffix's rank; 0 where ``depth`` does not fit."""
     return _Sorter(strings.count()).rank(strings, 0, depth)
@@ -80,15 +84,14 @@ class _Sorter:
         """A sample sort: each range of the order is ranked by its owner, and equal records always share a range."""
         splitters = self._splitters(blocks, order)
 
-        def question(block: pa.Table):
-            positions, records, size = order.records(block)
+        def ask(block: pa.Table) -> np.ndarray:
+            return order.records(block, np.flatnonzero(order.takes_part(block)))
 
-            def finish(answers: np.ndarray) -> pa.Table:
-                symbols = np.zeros(size, np.int64)
-                symbols[positions] = answers
-                return _with_symbols(block, order.arrange(symbols))
-
-            return records, finish
+        def finish(block: pa.Table, answers: np.ndarray) -> pa.Table:
+            takes_part = order.takes_part(block)
+            symbols = np.zeros(len(takes_part), np.int64)
+            symbols[takes_part] = answers
+            return _with_symbols(block, order.arrange(symbols))
 
         def route(records: np.ndarray) -> np.ndarray:
             return order.count_splitters(splitters, records)
@@ -96,7 +99,7 @@ class _Sorter:
         def answer(records: np.ndarray, weights: np.ndarray) -> np.ndarray:
             return verdict(order.places(records), weights, route(records[:, :1])[0])
 
-        return settle(look_up(blocks, question, Owners(splitters.shape[1] + 1, route, answer), STRINGS))
+        return settle(look_up(blocks, ask, Owners(splitters.shape[1] + 1, route, answer), finish, STRINGS))
 
     def _splitters(self, blocks: DataFrame, order: _Windows) -> np.ndarray:
         """Sorted records that cut the order into about one range per block."""
@@ -107,8 +110,9 @@ class _Sorter:
 
         def draw(key: tuple, block: pa.Table) -> pa.Table:
             random = np.random.default_rng(key[0].as_py())
-            wanted = int(per_block + random.random())
-            _, records, _ = order.records(block, lambda places: random.permutation(order.splitting(places))[:wanted])
+            positions = order.splitting(np.flatnonzero(order.takes_part(block)))
+            wanted = min(int(per_block + random.random()), len(positions))
+            records = order.records(block, random.choice(positions, wanted))
             return pa.table({"records": pa.array([pack(records)] if wanted else [], pa.binary())})
 
         drawn = blocks.groupBy("block").applyInArrow(draw, "records binary").collect()
@@ -128,23 +132,17 @@ class _Windows:
     def n_fields(self) -> int:
         return self.depth
 
-    def records(self, block: pa.Table, choose: Callable = np.asarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """The positions whose prefix lies within one string, their records, and the number of all positions."""
-        symbols = _unpacked(block, "symbols")
-        positions = choose(self.sorted_positions(np.flatnonzero(_room(block, self.level) >= self.depth)))
-        return positions, self.fields(block, symbols, positions), len(symbols)
-
-    def sorted_positions(self, positions: np.ndarray) -> np.ndarray:
-        """Those of the positions that take part in the sort."""
-        return positions
+    def takes_part(self, block: pa.Table) -> np.ndarray:
+        """Whether each position is sorted, which needs its prefix to lie within one string."""
+        return _room(block, self.level) >= self.depth
 
     def splitting(self, positions: np.ndarray) -> np.ndarray:
         """Those of the positions that can serve as splitters."""
         return positions
 
-    def fields(self, block: pa.Table, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    def records(self, block: pa.Table, positions: np.ndarray) -> np.ndarray:
         """The records at the positions."""
-        return symbols[positions + np.arange(self.depth)[:, None]]
+        return _unpacked(block, "symbols")[positions + np.arange(self.depth)[:, None]]
 
     def places(self, records: np.ndarray) -> np.ndarray:
         """Numbers that order the records, and are equal exactly for equal prefixes."""
@@ -162,8 +160,10 @@ class _Windows:
 class _Triples(_Windows):
     """The order of the sampled triples, whose ranks are the symbols of the next level."""
 
-    def sorted_positions(self, positions: np.ndarray) -> np.ndarray:
-        return positions[positions % 3 != 0]
+    def takes_part(self, block: pa.Table) -> np.ndarray:
+        sampled = super().takes_part(block)
+        sampled[::3] = False
+        return sampled
 
     def arrange(self, answers: np.ndarray) -> np.ndarray:
         return _sampled(answers)
@@ -190,7 +190,8 @@ class _Suffixes(_Windows):
     def splitting(self, positions: np.ndarray) -> np.ndarray:
         return positions[positions % 3 == 1]
 
-    def fields(self, block: pa.Table, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    def records(self, block: pa.Table, positions: np.ndarray) -> np.ndarray:
+        symbols = _unpacked(block, "symbols")
         ranks = np.zeros(len(symbols), np.int64)
         ranks[_sampled(np.arange(len(symbols)))] = _unpacked(block, "ranks")
         residues = positions % 3
@@ -238,7 +239,7 @@ def _sampled(values: np.ndarray) -> np.ndarray:
 def _room(block: pa.Table, level: int) -> np.ndarray:
     """For each position of a level, how many whole symbols are left in its string."""
     lengths = _unpacked(block, "lengths")
-    room = -ranges(-lengths, lengths)
+    room = np.repeat(lengths.cumsum(dtype=np.int32), lengths) - np.arange(lengths.sum(), dtype=np.int32)
     for _ in range(level):
         room = _sampled(room) // 3
     return room

@@ -32,11 +32,14 @@ def test_ranks_are_lexicographic(records):
 
 @pytest.mark.parametrize("fan_out", [1024, 3])
 def test_counts_are_the_same_directly_and_through_relays(spark, fan_out):
-    def question(block: pa.Table):
-        return block["key"].to_numpy()[None], lambda counts: pa.table({"key": block["key"], "count": counts})
+    def ask(block: pa.Table) -> np.ndarray:
+        return np.sort(block["key"].to_numpy())[None]
+
+    def finish(block: pa.Table, counts: np.ndarray) -> pa.Table:
+        return pa.table({"key": ask(block)[0], "count": counts})
 
     keys = spark.range(3000).selectExpr("id % 23 AS block", "if(id % 3 = 0, 5, pmod(xxhash64(id), 1024)) AS key")
     owners = replace(occurrence_counters(20, 10), fan_out=fan_out)
     expected = Counter(row.key for row in keys.collect())
-    answered = look_up(keys, question, owners, "key long, count long").collect()
+    answered = look_up(keys, ask, owners, finish, "key long, count long").collect()
     assert Counter(map(tuple, answered)) == {(key, count): count for key, count in expected.items()}
