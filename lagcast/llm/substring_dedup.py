@@ -49,7 +49,7 @@ def dedup_substrings(
         raise ValueError("a repeated string has at least one byte")
     texts = distinct_texts(documents, block_bytes)
     strings = settle(_gather(_suspects(texts, length, sorted_bytes), sorted_bytes, sampling_period(length)))
-    flags = repeated_prefixes(strings.drop("digests", "starts"), length)
+    flags = repeated_prefixes(strings.drop("digests", "starts"), length, sorted_bytes)
     covered = (
         flags.join(strings.select("block", "digests", "starts"), "block")
         .groupBy("block")
@@ -163,6 +163,7 @@ def _gather(suspects: DataFrame, sorted_bytes: int, period: int) -> DataFrame:
         return pa.record_batch(
             {
                 "block": [xxhash.xxh3_64_intdigest(digests[0], seed=starts[0]) >> 1],
+                "n_bytes": [len(data)],
                 "lengths": [pack(np.column_stack([fillers, np.diff(bounds)]).ravel())],
                 "symbols": [pack(np.insert(data, np.repeat(bounds[:-1], fillers), 0))],
                 "digests": [digests],

@@ -7,11 +7,13 @@ within two steps, so the remaining suffixes are merged in by a few symbols and t
 Only the first ``depth`` symbols of a suffix count. Each level needs a third of the depth, so the recursion ends after a
 few levels however long the strings are, and suffixes get equal ranks exactly if those prefixes are equal.
 
-Strings lie end to end in blocks: rows of ``block``, and the packed ``lengths`` of the strings and their ``symbols``.
+Strings lie end to end in blocks: rows of ``block``, its ``n_bytes``, and the packed ``lengths`` and ``symbols`` of its
+strings. Each sort cuts the order into ranges of about ``range_size`` positions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,7 +26,7 @@ from lagcast.llm.lookups import Owners, look_up, totals
 from lagcast.llm.records import dense_ranks, pack, unpack
 from lagcast.session import settle
 
-STRINGS = "block long, lengths binary, symbols binary"
+STRINGS = "block long, n_bytes long, lengths binary, symbols binary"
 
 # A rank is made of its range of the sort and, in this many bits, its place there.
 _PLACE_BITS = 32
@@ -41,17 +43,17 @@ def sampling_period(depth: int) -> int:
     return 1 if depth <= _DIRECT_DEPTH else 3 * sampling_period((depth - 2) // 3)
 
 
-def suffix_ranks(strings: DataFrame, depth: int) -> DataFrame:
+def suffix_ranks(strings: DataFrame, depth: int, range_size: int) -> DataFrame:
     """The blocks of byte strings with each symbol replaced by its suffix's rank; 0 where ``depth`` does not fit."""
-    return _Sorter(strings.count()).rank(strings, 0, depth)
+    return _Sorter(strings, range_size).rank(strings, 0, depth)
 
 
-def repeated_prefixes(strings: DataFrame, depth: int) -> DataFrame:
+def repeated_prefixes(strings: DataFrame, depth: int, range_size: int) -> DataFrame:
     """The blocks of byte strings with a flag for each symbol: whether the ``depth`` bytes from there occur twice.
 
     They do if the suffix has the same prefix as its neighbour in the sorted order. No prefix runs past its string.
     """
-    return _Sorter(strings.count()).rank(strings, 0, depth, _ties_with_neighbour)
+    return _Sorter(strings, range_size).rank(strings, 0, depth, _ties_with_neighbour)
 
 
 def _rank_in_corpus(places: np.ndarray, weights: np.ndarray, owner: int) -> np.ndarray:
@@ -62,11 +64,12 @@ def _ties_with_neighbour(places: np.ndarray, weights: np.ndarray, owner: int) ->
     return totals(places, weights) > 1
 
 
-@dataclass(frozen=True)
 class _Sorter:
-    """The recursion, over a fixed number of blocks."""
+    """The recursion, over the blocks of some strings."""
 
-    n_blocks: int
+    def __init__(self, strings: DataFrame, range_size: int):
+        self._n_blocks, n_bytes = strings.agg(F.count("*"), F.sum("n_bytes")).first()
+        self._top_ranges = (n_bytes or 0) / range_size
 
     def rank(self, strings: DataFrame, level: int, depth: int, verdict: Callable = _rank_in_corpus) -> DataFrame:
         """The strings with each symbol replaced by the ``verdict`` on its suffix, by default its rank."""
@@ -102,11 +105,11 @@ class _Sorter:
         return settle(look_up(blocks, ask, Owners(splitters.shape[1] + 1, route, answer), finish, STRINGS))
 
     def _splitters(self, blocks: DataFrame, order: _Windows) -> np.ndarray:
-        """Sorted records that cut the order into about one range per block."""
-        n_ranges = min(self.n_blocks, _MAX_RANGES)
+        """Sorted records that cut the order of a level into its ranges."""
+        n_ranges = min(math.ceil(self._top_ranges * (2 / 3) ** order.level), _MAX_RANGES)
         if n_ranges < 2:
             return np.empty((order.n_fields, 0), np.int64)
-        per_block = min(_SAMPLE_PER_RANGE * n_ranges, _MAX_SAMPLE) / self.n_blocks
+        per_block = min(_SAMPLE_PER_RANGE * n_ranges, _MAX_SAMPLE) / self._n_blocks
 
         def draw(key: tuple, block: pa.Table) -> pa.Table:
             random = np.random.default_rng(key[0].as_py())
@@ -268,4 +271,4 @@ def _unpacked(block: pa.Table, column: str) -> np.ndarray:
 
 
 def _with_symbols(block: pa.Table, symbols: np.ndarray) -> pa.Table:
-    return pa.table({"block": block["block"], "lengths": block["lengths"], "symbols": [pack(symbols)]})
+    return block.select(["block", "n_bytes", "lengths"]).append_column("symbols", [[pack(symbols)]])

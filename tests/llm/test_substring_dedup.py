@@ -27,9 +27,10 @@ def test_the_given_corpus(spark, data_dir):
 def test_ranks_order_the_prefixes_of_all_blocks(spark):
     chance, depth = random.Random(0), 17
     blocks = [[bytes(chance.choices(b"\0\0\0\0\xff", k=chance.randrange(120))) for _ in range(5)] for _ in range(6)]
-    rows = [(key, pack([*map(len, strings)]), pack([*b"".join(strings)])) for key, strings in enumerate(blocks)]
+    lengths = [[*map(len, strings)] for strings in blocks]
+    rows = [(key, sum(own), pack(own), pack([*b"".join(blocks[key])])) for key, own in enumerate(lengths)]
     ranked = set()
-    for row in suffix_ranks(spark.createDataFrame(rows, STRINGS), depth).collect():
+    for row in suffix_ranks(spark.createDataFrame(rows, STRINGS), depth, range_size=200).collect():
         strings = blocks[row.block]
         for string, ranks in zip(strings, np.split(unpack(bytes(row.symbols))[0], np.cumsum([*map(len, strings)]))):
             ranked |= {(ranks[at], string[at : at + depth]) for at in range(len(string) - depth + 1)}
