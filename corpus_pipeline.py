@@ -48,7 +48,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in sequences of 1,024 tokens. A null text is an end token alone."""
+    """The place of every piece of every row in sequences of 1,024 tokens. A null text is an end token alone.
+
+    The whole mix is packed at once, for the fewest sequences, so their numbers do not follow the training order.
+    """
     return packing_manifest(docs)
 
 
