@@ -40,7 +40,7 @@ class RunningTotals:
 
 
 def numbered(rows: DataFrame, *order: Column) -> DataFrame:
-    """Add ``number``, each row's place from 0 in ``order``, from a range sort and the sizes of its partitions."""
+    """Add ``number``, each row's place from 0 in ``order``, from a range sort and one broadcast row per partition."""
     place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)
     placed = materialize(rows.orderBy(*order)).withColumns({"partition": F.spark_partition_id(), "place": place})
     start = F.sum("count").over(_up_to_here([], "partition")) - F.col("count")
