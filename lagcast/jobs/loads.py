@@ -10,6 +10,7 @@ from lagcast.config import FeatureSettings
 from lagcast.functions.numeric import money_sum
 from lagcast.operators.joins import stack
 from lagcast.operators.payments import mark_cancellations
+from lagcast.session import materialize
 from lagcast.sources.catalog import EVENT_DATE, publish_by_date
 from lagcast.sources.extracts import Extracts
 from lagcast.sources.store import export_table
@@ -40,12 +41,14 @@ def load_into_catalog(
     publish_by_date(spark, loads, TIME, output)
     names = {"payments": payments_table, "card_status": status_table}
     published = stack(*(spark.table(name).withColumn("dataset", F.lit(dataset)) for dataset, name in names.items()))
-    return published.groupBy("dataset", EVENT_DATE, EXTRACT).agg(
+    report = published.groupBy("dataset", EVENT_DATE, EXTRACT).agg(
         F.count("*").alias("row_count"),
         F.min(TIME).alias("first_at"),
         F.max(TIME).alias("last_at"),
         money_sum(AMOUNT).alias("total_amount"),
     )
+    # Computed now, because a later run may point the same names at other rows.
+    return materialize(report)
 
 
 def _marked_status(spark: SparkSession, extracts: Extracts, settings: FeatureSettings) -> DataFrame:
