@@ -104,7 +104,9 @@ def _sort_lines(keys: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarra
     if key_count.bit_length() + place_bits > 63:
         order = np.argsort(keys, axis=1, kind="stable")
         return np.take_along_axis(keys, order, axis=1), order
-    packed = np.sort((keys << place_bits) + np.arange(keys.shape[1]), axis=1)
+    packed = keys << place_bits
+    packed += np.arange(keys.shape[1])
+    packed.sort(axis=1)
     return packed >> place_bits, packed & ((1 << place_bits) - 1)
 
 

@@ -8,18 +8,17 @@ merchant then weighs one row per date, however many payments it has.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagcast.columns import AMOUNT, CARD, DAY, EXTRACT, LOSS, MCC, MERCHANT, TIME
+from lagcast.columns import AMOUNT, CARD, DAY, EXTRACT, LOSS, MCC, MERCHANT, TARGET_DAY, TIME
 from lagcast.config import MERCHANT_DAY_CATEGORIES, FeatureSettings
 from lagcast.functions.calendar import calendar_measures, utc_date, weekend_flag
 from lagcast.functions.labels import risk_weighted_amount
 from lagcast.functions.names import pair_key
 from lagcast.functions.numeric import amount_where, money_sum, named, rounded_ratio
-from lagcast.operators.history import arrival_offset
+from lagcast.operators.history import arrival_offset, history_from_arrivals
 from lagcast.operators.joins import assemble_features, null_safe_join
 from lagcast.operators.merchants import profile_merchant_days, size_class, size_ranks
 from lagcast.operators.payments import cancellations, decline_flags, watch_flags
@@ -211,62 +210,70 @@ def merchant_days(payments: DataFrame) -> DataFrame:
     return core_measures(payments, MERCHANT, category_amounts())
 
 
-@dataclass(frozen=True)
-class DailySums:
-    """Three small tables, each from one pass over the payments, from which every daily measure follows.
+def daily_features(
+    payments: DataFrame,
+    card_status: DataFrame,
+    settings: FeatureSettings = FeatureSettings(),
+    with_history: bool = False,
+) -> DataFrame:
+    """One row per date with payments: its weekend flag and every daily measure, with nulls left in place.
 
-    ``categories`` has the volume and ``fraud_tx`` by extract, category and date. ``merchants`` and ``cards`` have the
-    measures of merchants and the distinct counts of cards, by date.
+    Three passes over the payments run at once, by category, by merchant and by card, and each ends in one row per
+    date. Category risk is learned from the training extract alone. The default settings give 46 measures, which
+    ``with_history`` follows with the known rolling statistics and lags, at no further pass.
     """
 
-    categories: DataFrame
-    merchants: DataFrame
-    cards: DataFrame
-
-
-def sum_up_days(payments: DataFrame, settings: FeatureSettings, lookback: int | None = None) -> DailySums:
-    """Make the three passes at once. A ``lookback`` also splits ``categories`` by when payments became known."""
-    keys = [EXTRACT, MCC, DAY]
-    if lookback:
-        keys.append(arrival_offset(lookback))
-    if settings.count_declines == "matches":
-        keys.append("authorisation_response_cde")
-
-    def by_category() -> DataFrame:
-        measures = {**volume_measures(), "fraud_tx": F.count_if("is_fraud")}
-        return materialize(payments.groupBy(keys).agg(*named(measures)))
+    def by_category() -> list[DataFrame]:
+        sums = materialize(_category_sums(payments, settings, with_history))
+        steps = [lambda: materialize(_category_measures(sums, settings))]
+        if with_history:
+            steps.append(lambda: materialize(_history_measures(sums, settings)))
+        return concurrently(payments.sparkSession, *steps)
 
     def by_merchant() -> DataFrame:
+        segments = segmented_volume(payments, settings)
         measures = {"unique_merchants": F.sum("merchants"), **segment_measures(), **name_watchlist(settings)}
-        return per_day(segmented_volume(payments, settings), measures)
+        return materialize(per_day(segments, measures))
 
     def by_card() -> DataFrame:
-        return materialize(distinct_counts(payments, "unique_cards", PAIRS))
-
-    return DailySums(*concurrently(payments.sparkSession, by_category, by_merchant, by_card))
-
+        events = daily_event_count(cancellations(card_status, settings), DAY).select(DAY, "events")
+        return materialize(assemble_features(distinct_counts(payments, "unique_cards", PAIRS), events, on=DAY))
 
-def daily_features(sums: DailySums, card_status: DataFrame, settings: FeatureSettings) -> DataFrame:
-    """One row per date with payments: its weekend flag and every daily measure, with nulls left in place.
-
-    Category risk is learned from the training extract alone. The default settings give 46 measures.
-    """
-    by_category, totals = category_watchlist(settings), {name: F.sum(name) for name in volume_measures()}
+    (categories, *history), merchants, cards = concurrently(payments.sparkSession, by_category, by_merchant, by_card)
     declines = [name for name, _ in settings.decline_codes]
-    refusals = decline_measures(settings) if settings.count_declines == "matches" else {}
-    risk = risk_from_totals(sums.categories.where(F.col(EXTRACT) == "train"), MCC, settings.high_risk_quantile)
-    category_days = risk_rated_volume(sums.categories.groupBy(MCC, DAY).agg(*named(totals | refusals)), risk)
-    measures = {**totals, "mcc_distinct_counts": F.count(MCC), **risk_measures(), **by_category}
-    days = per_day(category_days, measures | {name: F.sum(name) for name in refusals})
-    events = daily_event_count(cancellations(card_status, settings), DAY).select(DAY, "events")
     derived = {
         **calendar_measures(DAY),
         **ratio_measures(RATIOS | RISK_RATIOS),
-        **{name: F.col("total_tx") for name in declines if name not in refusals},
+        **{name: F.col("total_tx") for name in declines if settings.count_declines == "rows"},
         "total_cancellations": cancellation_measure(F.col("events"), F.col("total_tx"), settings.cancellations_per),
     }
-    table = assemble_features(days, sums.merchants, sums.cards, events, on=DAY).withColumns(derived)
-    return table.select(_column_order(declines, list(by_category), list(name_watchlist(settings))))
+    table = assemble_features(categories, merchants, cards, *history, on=DAY).withColumns(derived)
+    measures = _column_order(declines, list(category_watchlist(settings)), list(name_watchlist(settings)))
+    return table.select(*measures, *(name for part in history for name in part.columns if name != DAY))
+
+
+def _category_sums(payments: DataFrame, settings: FeatureSettings, with_history: bool) -> DataFrame:
+    """The volume and ``fraud_tx`` by extract, category and date, and by whatever else later steps tell apart."""
+    keys = [EXTRACT, MCC, DAY]
+    if with_history:
+        keys.append(arrival_offset(max([*settings.rolling_windows, *settings.lags, 1])))
+    if settings.count_declines == "matches":
+        keys.append("authorisation_response_cde")
+    return payments.groupBy(keys).agg(*named({**volume_measures(), "fraud_tx": F.count_if("is_fraud")}))
+
+
+def _category_measures(sums: DataFrame, settings: FeatureSettings) -> DataFrame:
+    totals = {name: F.sum(name) for name in volume_measures()}
+    refusals = decline_measures(settings) if settings.count_declines == "matches" else {}
+    risk = risk_from_totals(sums.where(F.col(EXTRACT) == "train"), MCC, settings.high_risk_quantile)
+    category_days = risk_rated_volume(sums.groupBy(MCC, DAY).agg(*named(totals | refusals)), risk)
+    measures = {**totals, "mcc_distinct_counts": F.count(MCC), **risk_measures(), **category_watchlist(settings)}
+    return per_day(category_days, measures | {name: F.sum(name) for name in refusals})
+
+
+def _history_measures(sums: DataFrame, settings: FeatureSettings) -> DataFrame:
+    arrivals = sums.groupBy(DAY, "first_offset").agg(F.sum("total_tx").alias("rows"), F.sum(LOSS).alias("total"))
+    return history_from_arrivals(arrivals, settings.rolling_windows, settings.lags).withColumnRenamed(TARGET_DAY, DAY)
 
 
 def _column_order(declines: list[str], categories: list[str], names: list[str]) -> list[str]:

@@ -8,14 +8,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagcast.columns import CORRECTED_LOSS, DAY, EXTRACT, LOSS, SPLIT, TARGET_DAY
+from lagcast.columns import CORRECTED_LOSS, DAY, EXTRACT, LOSS, SPLIT
 from lagcast.config import ForecastSettings, Periods
 from lagcast.functions.calendar import data_split
-from lagcast.operators.daily import daily_features, sum_up_days, volume
+from lagcast.operators.daily import daily_features, volume
 from lagcast.operators.delay import FACTOR, correct_for_delay, learn_curve
-from lagcast.operators.history import history_from_arrivals
-from lagcast.operators.joins import assemble_features
 from lagcast.operators.series import backfill, fill_constant
+from lagcast.session import concurrently, materialize
 
 # The date, the target and what is derived from the target. All other columns of the table are features.
 NOT_FEATURES = (DAY, LOSS, "days_since_transaction", FACTOR, CORRECTED_LOSS)
@@ -33,19 +32,17 @@ def build_model_table(
 
     Category risk and the labelling curve are learned from the training extract alone.
     """
-    windows, lags = settings.features.rolling_windows, settings.features.lags
-    sums = sum_up_days(payments, settings.features, lookback=max([*windows, *lags, 1]))
-    arrivals = sums.categories.groupBy(DAY, "first_offset").agg(
-        F.sum("total_tx").alias("rows"), F.sum(LOSS).alias("total")
+    days, curve = concurrently(
+        payments.sparkSession,
+        lambda: daily_features(payments, card_status, settings.features, with_history=True),
+        lambda: materialize(learn_curve(training_extract(payments))),
     )
-    days, history = daily_features(sums, card_status, settings.features), history_from_arrivals(arrivals, windows, lags)
-    days = assemble_features(days, history.withColumnRenamed(TARGET_DAY, DAY), on=DAY)
-    return _fill_and_correct(days, payments, settings)
+    return _fill_and_correct(days, curve, settings)
 
 
 def build_target(payments: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """The loss and correction columns of :func:`build_model_table`, without the cost of its features."""
-    return _fill_and_correct(volume(payments).select(DAY, LOSS), payments, settings)
+    return _fill_and_correct(volume(payments).select(DAY, LOSS), learn_curve(training_extract(payments)), settings)
 
 
 def feature_columns(model_table: DataFrame) -> list[str]:
@@ -84,8 +81,7 @@ def build_model_matrix(model_table: DataFrame, settings: ForecastSettings = Fore
     return fill_constant(days, settings.model_features).withColumn(CORRECTED_LOSS, target).drop("series")
 
 
-def _fill_and_correct(days: DataFrame, payments: DataFrame, settings: ForecastSettings) -> DataFrame:
+def _fill_and_correct(days: DataFrame, curve: DataFrame, settings: ForecastSettings) -> DataFrame:
     measures = [field.name for field in days.schema if field.nullable and field.name != DAY]
     filled = backfill(days, measures, DAY) if settings.features.fill == "backfill" else fill_constant(days, measures)
-    curve = learn_curve(training_extract(payments))
     return correct_for_delay(filled, curve, settings.periods.extracted_on, settings.features.curve_match)

@@ -25,7 +25,7 @@ def daily_feature_table(spark: SparkSession, data_dir: str, settings: FeatureSet
     """One row per day with all 46 volume, merchant, risk, card, calendar and watchlist measures."""
     extracts = Extracts.in_folder(data_dir)
     payments = label_payments(extracts.payments(spark), settings)
-    return daily.daily_features(daily.sum_up_days(payments, settings), extracts.card_status(spark), settings)
+    return daily.daily_features(payments, extracts.card_status(spark), settings)
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
