@@ -18,10 +18,15 @@ _SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
-    # Streams checkpoint small lookup tables in every batch; Spark removes them once they are unused.
+    # Jobs checkpoint their intermediate tables; Spark removes them once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of each column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each stream's session, or the default of 100 entries, the same code is compiled anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loading ICU's case tables stalls each new executor for seconds, and the JVM's own serve the watchlists as well.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Filters on time cannot skip files that were written with Spark's default timestamp encoding.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +35,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every stage of a wide plan is described at length for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
