@@ -43,8 +43,10 @@ class SecretModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """How much better the model of random strings explains ``token`` than that of identifiers, in nats."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, pair: total + table[pair])
+        return once(
+            F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>"),
+            lambda table: F.aggregate(_transitions(token), F.lit(0.0), lambda total, pair: total + table[pair]),
+        )
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
