@@ -1,9 +1,9 @@
 """A block of regression trees for a random forest (Breiman, 2001), grown together one level at a time.
 
 A tree's bootstrap sample depends only on the seed and the tree's number, and a node's candidate features only
-on its path from the root and on which features vary among its rows.
-So a tree is the same in whichever task it grows, and cutting it back to a smaller depth or a larger split size
-gives exactly the tree that those limits would have grown.
+on its path from the root and on which features vary among its rows. So a tree is the same in whichever task it
+grows, and cutting it back to a smaller depth or a larger split size gives exactly the tree that those limits would
+have grown.
 """
 
 from __future__ import annotations

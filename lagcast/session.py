@@ -30,7 +30,7 @@ RECOMMENDED_SETTINGS = {
     # Filters on time cannot skip files that were written with Spark's default timestamp encoding.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
-    # The keys that streams remember grow with the data, so they belong on disk rather than on the heap.
+    # Streaming aggregates keep their state off the heap, and store only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
