@@ -1,8 +1,11 @@
 """Near-duplicate embeddings by random-hyperplane hashing, exact cosines and connected components.
 
 Exact copies are merged first. Each distinct vector then gets one signature per table from the sides of that table's
-hyperplanes, and only vectors that share a bucket travel to be compared. A large bucket is cut into blocks, and each
-pair of blocks is a tile of bounded size. A tile gives back link counts and a spanning forest, never its pairs.
+hyperplanes, and a sketch from 64 further ones. Buckets are formed from ids and sketches, and a vector travels to be
+compared only where its bucket holds a similar sketch. A large bucket is cut into blocks, and each pair of blocks is a
+tile of bounded size. A tile gives back link counts and a spanning forest, never its pairs.
+
+More vectors need more tables. They are searched a few at a time, so that the disk needed per vector stays the same.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,38 +23,55 @@ from pyspark.sql import functions as F
 from lagcast.llm.arrays import portions, whole_groups
 from lagcast.llm.components import connected_components, spanning_stars
 from lagcast.llm.vectors import is_finite, matrix_of
-from lagcast.session import materialize
+from lagcast.operators.joins import enrich
+from lagcast.session import materialize, settle
 
+_BUCKET = ["signature", "table", "space"]
+_TILE = [*_BUCKET, "low_block", "high_block"]
+_SEATS = "signature long, table long, space string, node long"
+_SKETCH_BITS = 64
+# A bucket is crowded from this many members in a sample that holds twice as many of each full block.
+_CROWD_WITNESSES = 4
 # Small tiles are compared together in one matrix product of about this many rows.
 _ROWS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class Hyperplanes:
-    """``tables`` independent hash tables of ``bits`` random hyperplanes each."""
+    """``tables`` independent hash tables of ``bits`` random hyperplanes each.
+
+    Two sketches are similar if they differ in at most ``radius`` bits.
+    """
 
     tables: int
     bits: int
+    radius: int = _SKETCH_BITS
     seed: int = 0
 
     @classmethod
     def for_recall(cls, threshold: float, miss_rate: float, group_size: int) -> Hyperplanes:
-        """Bits that leave unrelated vectors mostly alone, and tables that find a pair at the threshold often enough."""
-        bits = max(8, group_size.bit_length() + 2)
-        collision = (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(miss_rate) / math.log1p(-collision)), bits)
+        """Bits that leave unrelated vectors mostly alone, and tables that find a pair at the threshold often enough.
+
+        The tables may use up nine tenths of the miss rate, and the sketches the rest.
+        """
+        bits, apart = max(8, group_size.bit_length() + 2), math.acos(threshold) / math.pi
+        tables = math.ceil(math.log(0.9 * miss_rate) / math.log1p(-((1 - apart) ** bits)))
+        chance_of_distance = reduce(np.convolve, [[1 - apart, apart]] * _SKETCH_BITS)
+        too_far = np.count_nonzero(chance_of_distance[::-1].cumsum() <= 0.1 * miss_rate)
+        return cls(tables, bits, _SKETCH_BITS - int(too_far))
 
     def normals(self, dimensions: int) -> np.ndarray:
-        """One column of whole numbers per hyperplane. A shorter vector meets the first rows of a longer one's."""
-        return np.rint(1024 * np.random.default_rng(self.seed).standard_normal((dimensions, self.tables * self.bits)))
+        """One column per hyperplane, table by table."""
+        return _random_normals(self.seed, dimensions, self.tables * self.bits)
 
     def signatures(self, vectors: np.ndarray, normals: np.ndarray) -> np.ndarray:
-        """One number per vector and table.
+        """One number per vector and table, for all tables whose ``normals`` are given."""
+        return _sides(vectors, normals).reshape(len(vectors), -1, self.bits) @ (1 << np.arange(self.bits))
 
-        The projections are sums of whole numbers, so every machine gets the same signs in any order of addition.
-        """
-        sides = np.rint(_scaled(vectors) * 2**20) @ normals > 0
-        return sides.reshape(len(vectors), self.tables, self.bits) @ (1 << np.arange(self.bits))
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """One number per vector, with a bit for each of some hyperplanes that no table uses."""
+        sides = _sides(vectors, _random_normals(self.seed + 1, vectors.shape[1], _SKETCH_BITS))
+        return np.packbits(sides, axis=1).view(np.int64).ravel()
 
 
 def dedup_embeddings(
@@ -59,11 +80,13 @@ def dedup_embeddings(
     within: str | None = None,
     miss_rate: float = 0.001,
     block_rows: int = 512,
+    tables_at_once: int = 16,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``threshold``, and keep one of each component.
 
-    No pair below the threshold is linked. A pair exactly at it is missed with chance ``miss_rate`` at any size, and
+    No pair below the threshold is linked. A pair exactly at it is missed with chance ``miss_rate`` at most, and
     closer pairs far less often. With ``within``, only vectors whose values in that column are equal are compared.
+    ``block_rows`` bounds the memory of a task, and ``tables_at_once`` the disk that shuffles take.
 
     Returns one row per ``vec_id`` with ``n_links`` (vectors linked directly), ``component_id`` (the smallest id
     reachable) and ``kept``. A vector links with nothing if it is null, empty or zero, has a null or non-finite
@@ -72,16 +95,18 @@ def dedup_embeddings(
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold and the miss rate must lie between 0 and 1")
+    if block_rows < 1 or tables_at_once < 1:
+        raise ValueError("block_rows and tables_at_once must be at least 1")
     group, vector = F.col("item.group"), F.col("item.embedding")
     usable = group.isNotNull() & is_finite(vector) & F.exists(vector, lambda component: component != 0)
-    items = materialize(
+    items = settle(
         embeddings.where(F.col("vec_id").isNotNull())
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(F.struct((F.col(within) if within else F.lit(0)).alias("group"), "embedding")).alias("item"))
         .withColumn("digest", F.when(usable, F.unhex(F.md5(F.to_json("item")))))
     )
     linkable = items.where(F.col("digest").isNotNull())
-    distinct = materialize(
+    distinct = settle(
         linkable.groupBy("digest")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("item").alias("item"))
         .select("digest", "node", "copies", F.concat_ws(":", F.size(vector), group).alias("space"), vector)
@@ -89,13 +114,9 @@ def dedup_embeddings(
     largest = distinct.groupBy("space").count().agg(F.max("count")).first()[0]
     planes = Hyperplanes.for_recall(threshold, miss_rate, largest or 0)
 
-    tile = ["space", "table", "signature", "low_block", "high_block"]
-    found = materialize(
-        _tiles(distinct, planes, block_rows)
-        .repartition(*tile)
-        .sortWithinPartitions(*tile, "node")
-        .mapInArrow(_Verifier(planes, threshold, tile).run, "node long, parent long, links long")
-    )
+    tables = range(planes.tables)
+    passes = [tables[first : first + tables_at_once] for first in tables[::tables_at_once]]
+    found = reduce(DataFrame.union, [_search(distinct, planes, some, threshold, block_rows) for some in passes])
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("node", "parent").where("node != parent").distinct())
     verdicts = materialize(
@@ -115,22 +136,76 @@ def dedup_embeddings(
     )
 
 
-def _tiles(distinct: DataFrame, planes: Hyperplanes, block_rows: int) -> DataFrame:
-    """Each vector once per tile that it lies in. Buckets are formed from ids, and lone vectors go no further."""
+def _search(distinct: DataFrame, planes: Hyperplanes, tables: range, threshold: float, block_rows: int) -> DataFrame:
+    """The number of ``links`` that some tables find first for a ``node``, and a ``parent`` that it reaches by them."""
+    tiles = _tiles(distinct, settle(_seats(distinct, planes, tables, block_rows)), block_rows)
+    return settle(
+        tiles.repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "node")
+        .mapInArrow(_Verifier(planes, threshold).run, "node long, parent long, links long")
+    )
+
+
+def _entries(vectors: DataFrame, planes: Hyperplanes, tables: range, block_rows: int) -> DataFrame:
+    """Each vector's bucket in each of the ``tables``, with its sketch."""
+
+    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = matrix_of(batch["embedding"])
+            normals = planes.normals(matrix.shape[1])[:, tables.start * planes.bits : tables.stop * planes.bits]
+            for first in range(0, len(matrix), block_rows):
+                part = matrix[first : first + block_rows]
+                row = np.repeat(np.arange(len(part)), len(tables))
+                yield pa.record_batch(
+                    {
+                        "signature": planes.signatures(part, normals).ravel(),
+                        "table": np.tile(tables, len(part)),
+                        "space": batch["space"].take(first + row),
+                        "node": batch["node"].take(first + row),
+                        "sketch": planes.sketches(part)[row],
+                    }
+                )
+
+    return vectors.select("node", "space", "embedding").mapInArrow(hash_vectors, f"{_SEATS}, sketch long")
+
+
+def _seats(distinct: DataFrame, planes: Hyperplanes, tables: range, block_rows: int) -> DataFrame:
+    """The buckets in which a vector may have a partner: those with a similar sketch, and the crowded ones.
+
+    A sample tells the crowded buckets, whose members all stay and never meet in one task. It only steers the layout.
+    """
+    one_in = max(1, block_rows // (2 * _CROWD_WITNESSES))
+    sample = _entries(distinct.where(F.xxhash64("node") % one_in == 0), planes, tables, block_rows)
+    crowds = sample.groupBy(_BUCKET).count().where(F.col("count") >= _CROWD_WITNESSES)
+    crowded = F.col("count").isNotNull()
+    # Lane 0 holds a whole ordinary bucket. In a crowd, each member has another lane to itself.
+    lane = F.when(crowded, F.xxhash64("node").bitwiseOR(1)).otherwise(0)
+    return (
+        enrich(_entries(distinct, planes, tables, block_rows), crowds, _BUCKET)
+        .select(*_BUCKET, "node", "sketch", lane.alias("lane"))
+        .repartition(*_BUCKET, "lane")
+        .sortWithinPartitions(*_BUCKET, "lane")
+        .mapInArrow(partial(_screen, radius=planes.radius), _SEATS)
+    )
+
+
+def _screen(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """Compare each sketch with those 1, 2, ... places further on in its bucket, for all buckets at once."""
+    for rows, bounds in whole_groups(batches, [*_BUCKET, "lane"]):
+        sketches, stays = rows["sketch"].to_numpy().view(np.uint64), rows["lane"].to_numpy() != 0
+        ends, places, step = np.repeat(bounds[1:], np.diff(bounds)), np.arange(rows.num_rows), 1
+        while len(places := places[places + step < ends[places]]):
+            similar = places[np.bitwise_count(sketches[places] ^ sketches[places + step]) <= radius]
+            stays[similar] = stays[similar + step] = True
+            step += 1
+        yield from rows.select([*_BUCKET, "node"]).filter(stays).to_batches()
 
-    @F.arrow_udf("array<long>")
-    def signatures(vectors: pa.Array) -> pa.Array:
-        matrix = matrix_of(vectors)
-        normals = planes.normals(matrix.shape[1])
-        parts = [planes.signatures(part, normals) for part in np.array_split(matrix, -(-len(matrix) // block_rows))]
-        return pa.ListArray.from_arrays(planes.tables * np.arange(len(matrix) + 1), np.concatenate(parts).ravel())
 
-    bucket = ["space", "table", "signature"]
-    hashed = materialize(distinct.select("node", "space", signatures("embedding").alias("signatures")))
-    entries = hashed.select("node", "space", F.posexplode("signatures").alias("table", "signature"))
-    shared = materialize(entries.groupBy(bucket).count().where(F.col("count") > 1))
+def _tiles(distinct: DataFrame, entries: DataFrame, block_rows: int) -> DataFrame:
+    """The vector of each entry, once per tile that it lies in."""
+    shared = materialize(entries.groupBy(_BUCKET).count())
     blocks = F.ceil(F.col("count") / block_rows)
-    seats = entries.join(shared, bucket).select(
+    seats = entries.join(shared, _BUCKET).select(
         "node", "table", "signature", F.pmod(F.xxhash64("node"), blocks).alias("block"), blocks.alias("blocks")
     )
     return (
@@ -147,10 +222,9 @@ class _Verifier:
 
     planes: Hyperplanes
     threshold: float
-    tile_key: list[str]
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in whole_groups(batches, self.tile_key):
+        for rows, bounds in whole_groups(batches, _TILE):
             nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
             parents, links = nodes.copy(), np.zeros_like(copies)
             for one, other in self._links(rows, bounds):
@@ -182,6 +256,16 @@ class _Verifier:
                 yield one + here.start, other + here.start
 
 
+def _random_normals(seed: int, dimensions: int, count: int) -> np.ndarray:
+    """Columns of whole numbers. A shorter vector meets the first rows of a longer one's."""
+    return np.rint(1024 * np.random.default_rng(seed).standard_normal((dimensions, count)))
+
+
+def _sides(vectors: np.ndarray, normals: np.ndarray) -> np.ndarray:
+    """The projections are sums of whole numbers, so every machine gets the same signs in any order of addition."""
+    return np.rint(_scaled(vectors) * 2**20) @ normals > 0
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Doubles whose largest component lies in [0.5, 1). Scaling by a power of two changes no cosine."""
     vectors = vectors.astype(np.float64)

@@ -25,6 +25,10 @@ def verdicts(result) -> list[tuple]:
     return [tuple(row.values()) for row in rows_of(result, "vec_id")]
 
 
+def similar_sketches(planes: Hyperplanes, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((planes.sketches(one) ^ planes.sketches(other)).view(np.uint64)) <= planes.radius
+
+
 def test_the_given_vectors(spark, data_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{data_dir}/embeddings.parquet").to_pylist()]
     assert verdicts(embedding_near_duplicates(spark, data_dir)) == all_pairs(rows)
@@ -37,7 +41,7 @@ def test_a_crowd_cut_into_tiles_a_chain_and_copies(spark):
     vectors = np.vstack([crowd, crowd[:5].repeat(8, axis=0), 1e-20 * crowd[:3], chain, chance.normal(size=(80, 24))])
     rows = [(int(key), vector.tolist(), 1) for key, vector in zip(chance.permutation(len(vectors)) - 9, vectors)]
     rows += [(1000 + place, vector.tolist(), 2) for place, vector in enumerate(crowd[:10])]
-    result = dedup_embeddings(embeddings(spark, rows), within="label", miss_rate=1e-7, block_rows=16)
+    result = dedup_embeddings(embeddings(spark, rows), within="label", miss_rate=1e-7, block_rows=16, tables_at_once=30)
     assert verdicts(result) == all_pairs(rows)
 
 
@@ -48,7 +52,12 @@ def test_pairs_at_the_threshold_collide_as_often_as_promised():
     for group_size in (100, 10**6):
         planes = Hyperplanes.for_recall(0.93, 0.01, group_size)
         signatures = [planes.signatures(vectors, planes.normals(64)) for vectors in (one, other)]
-        assert np.equal(*signatures).any(axis=1).mean() >= 0.98
+        assert (np.equal(*signatures).any(axis=1) & similar_sketches(planes, one, other)).mean() >= 0.98
+
+
+def test_sketches_tell_unrelated_vectors_apart():
+    one, other = np.random.default_rng(2).normal(size=(2, 3000, 64))
+    assert similar_sketches(Hyperplanes.for_recall(0.93, 0.001, 10**6), one, other).mean() < 0.02
 
 
 def test_odd_rows_and_empty_tables(spark):
