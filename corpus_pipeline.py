@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go, repeated lines go, one document of each group of near duplicates stays, the sources are mixed
-along a curriculum, and the mix is packed. Each stage is stored as Parquet and read back by the next.
+along a curriculum, and the mix is packed in that order. Each stage is stored as Parquet and read back by the next.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lagcast.llm.jaccard_join import drop_near_duplicates
 from lagcast.llm.line_dedup import dedup_lines
 from lagcast.llm.mixing import cycled_schedules, plan_mix, training_order
+from lagcast.llm.numbering import stored_order
+from lagcast.llm.packing import follow_order
 from lagcast.llm.queries import TOXIC_FROM, packing_manifest, read_table, toxicity_model
 from lagcast.llm.toxicity import score_toxicity
 from lagcast.session import fresh_folder
@@ -50,9 +52,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every row in sequences of 1,024 tokens. A null text is an end token alone.
 
-    The whole mix is packed at once, for the fewest sequences, so their numbers do not follow the training order.
+    The whole mix is packed at once, for the fewest sequences, whose numbers follow the order in which it is stored.
     """
-    return packing_manifest(docs)
+    packed = packing_manifest(docs.select("doc_id", "text", stored_order().alias("turn")), keep=["turn"])
+    return follow_order(packed, ["turn", "piece"]).drop("turn")
 
 
 STAGES = [

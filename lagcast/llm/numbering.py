@@ -50,5 +50,15 @@ def numbered(rows: DataFrame, *order: Column) -> DataFrame:
     )
 
 
+def stored_order() -> Column:
+    """A key that sorts the rows of one table as Spark wrote them; a scan alone takes the largest files first.
+
+    Rows that do not come from files keep the order that they have.
+    """
+    part = F.regexp_extract(F.input_file_name(), r"/part-([0-9]+)[^/]*$", 1).try_cast("long")
+    split, place = F.input_file_block_start(), F.monotonically_increasing_id()
+    return F.struct(part.alias("part"), split.alias("split"), place.alias("place"))
+
+
 def _up_to_here(groups: list[str], order: str) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,22 +2,24 @@
 
 Pieces of equal length are interchangeable, so the packing of a whole corpus is worked out from the histogram of
 lengths, which has at most one entry per token of a sequence. Spark then numbers the pieces of each length and deals
-them out to the planned places.
+them out to the planned places. For the same reason they can be dealt anew to follow a training order, at no loss.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagcast.llm.numbering import RunningTotals
+from lagcast.llm.numbering import RunningTotals, numbered
 from lagcast.llm.rows import ROW, restore_row, whole_row
 from lagcast.session import materialize
 
 _PLACES = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
+# The fractional parts of any run of multiples of the golden ratio lie evenly between 0 and 1.
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -43,6 +45,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     )
 
 
+def follow_order(packed: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal packed pieces anew, so that rising ``sequence_id`` meets them in about the order of the given columns.
+
+    Every sequence keeps its lengths, so none is added. The sequences of each filling are spread evenly over training,
+    and the pieces of each length take its places in turn. Sequences are then numbered by their first, longest piece,
+    which thus comes exactly in order; the others come closer to their turn the more pieces there are.
+
+    Nulls come first, and ties are broken by a hash of the row. All rows and columns stay, also of an empty table.
+    """
+    length, turn, sequence, offset = map(F.col, ("length", "turn", "sequence_id", "offset"))
+    own = whole_row([f"`{name}`" for name in packed.drop("sequence_id", "offset").columns])
+    due = F.struct(*order, F.xxhash64(own)).alias("turn")
+    stored = materialize(packed.select(own, due, length, sequence, offset))
+    places = numbered(stored.select(length, sequence, offset), length, sequence * _GOLDEN_RATIO % 1, sequence, offset)
+    pieces = numbered(stored.select(ROW, length, turn), length, turn)
+    dealt = materialize(pieces.join(places.drop("length"), "number").select(ROW, turn, sequence, offset))
+    sequences = numbered(dealt.where(offset == 0).select(sequence, turn), turn, sequence).drop("turn")
+    return restore_row(dealt.join(sequences, "sequence_id"), sequence_id="number", offset="offset")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with the ``ids`` of its pieces joined in order, and their ``doc_ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")

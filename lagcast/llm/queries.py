@@ -119,9 +119,10 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     return train_toxicity_model(read_table(spark, sf_dir, "documents"), labels)
 
 
-def packing_manifest(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def packing_manifest(documents: DataFrame, tokenizer_path: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The packed pieces with a checksum in place of their ids. The tokenizer defaults to one in ``TOKENIZER_DIR``."""
-    pieces = cut_pieces(documents, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = cut_pieces(documents, tokenizer_path, keep=keep)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

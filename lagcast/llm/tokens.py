@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -14,14 +14,17 @@ from tokenizers import Tokenizer
 
 from lagcast.llm.arrays import binary_array, bounds_of, bytes_of, portions, ranges
 from lagcast.llm.rows import text_or_empty
+from lagcast.sources.schemas import extend_schema
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PIECES = "piece int, start long, length long, ids binary"
 
 # Text whose distinct words are encoded together, text expanded into ids at once, and text per tokenizer call.
 _SHARED_BYTES, _EXPANDED_BYTES, _CALL_BYTES = 32 << 20, 1 << 20, 16 << 10
 
 
-def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, keep: Sequence[str] = ()
+) -> DataFrame:
     """Encode each text without special tokens, append ``end_id``, and cut it if it has more than ``capacity`` ids.
 
     All pieces of a document but the first are full. A piece has its ``doc_id``, its number ``piece`` from 0, the
@@ -29,7 +32,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024,
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which only the calling process needs to reach.
 
     A null or empty text gives one piece with the end id alone. Null ids and repeated rows are documents like any
-    other. Other columns are ignored, and an empty table gives no pieces.
+    other. Each piece also gets the columns to ``keep``; others are ignored. An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -42,10 +45,12 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024,
             done = 0
             for ids, bounds in encoder.encode(batch["text"]):
                 ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(batch["doc_id"].slice(done, len(bounds) - 1), ended, np.diff(bounds) + 1, capacity)
+                owners = batch.drop_columns("text").slice(done, len(bounds) - 1)
+                yield _pieces(owners, ended, np.diff(bounds) + 1, capacity)
                 done += len(bounds) - 1
 
-    return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(cut, PIECES)
+    texts = documents.select(F.col("doc_id").cast("long"), *keep, text_or_empty().alias("text"))
+    return texts.mapInArrow(cut, extend_schema(texts.drop("text").schema, _PIECES))
 
 
 class WordEncoder:
@@ -125,14 +130,14 @@ def _splits_into_words(definition: dict) -> bool:
     return byte_level and not definition["normalizer"] and all(map(is_one_word, definition["added_tokens"]))
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(owners: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     document, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     end = sizes[document] - (counts[document] - 1 - piece) * capacity
     start = np.maximum(end - capacity, 0)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(document),
+            **{name: owners[name].take(document) for name in owners.column_names},
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.compare import rows_of
+from tests.compare import column_of, rows_of
 from tests.llm.corpora import DOCUMENTS, LABELS, document_table, prose
 
 
@@ -47,5 +47,14 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert Counter(row["doc_id"] for row in stages["packing"] if row["piece"] == 0) == Counter(ids["mixing"])
 
 
+def test_sequences_follow_the_curriculum(spark, tmp_path):
+    # Each text fills one sequence with its end token.
+    docs = spark.createDataFrame(document_table((key, " a" * 1023, "abc"[key % 3]) for key in range(60)))
+    mix = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    mix.write.parquet(f"{tmp_path}/mix")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/mix"), str(tmp_path))
+    assert column_of(packed, "doc_id", "sequence_id") == column_of(mix, "doc_id")
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert not any(run(spark, tmp_path, []).values())

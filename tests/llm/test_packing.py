@@ -12,10 +12,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lagcast.llm.packing import assemble_sequences, fullest_subset, minimum_slack_fillings, pack_pieces
+from lagcast.llm.numbering import stored_order
+from lagcast.llm.packing import assemble_sequences, follow_order, fullest_subset, minimum_slack_fillings, pack_pieces
 from lagcast.llm.queries import packed_pieces
 from lagcast.llm.tokens import cut_pieces
-from tests.compare import rows_of
+from tests.compare import column_of, rows_of
 from tests.llm.corpora import documents, given_texts, with_clashing_columns
 
 
@@ -89,6 +90,29 @@ def test_assembled_sequences_hold_repeated_rows_and_null_ids(spark):
     assert Counter(stored.tolist()) == Counter(sum(ids_of([text for _, text in rows], tokenizer_path()), []))
 
 
+def test_following_an_order_adds_no_sequence(spark):
+    chance = random.Random(3)
+    rows = [(due, chance.choice([16, chance.randint(1, 15)])) for due in range(6000)] + [(None, 16)] * 2
+    packed = pack_pieces(with_clashing_columns(spark.createDataFrame(rows, "turn long, length int")), 16)
+    pieces = rows_of(follow_order(packed, ["turn"]), "sequence_id", "offset")
+    assert list(pieces[0]) == packed.columns
+    assert Counter((piece["turn"], piece["length"]) for piece in pieces) == Counter(rows)
+    assert assert_gapless(pieces, 16) == assert_gapless(rows_of(packed), 16) == pieces[-1]["sequence_id"] + 1
+    leading = [piece["turn"] for piece in pieces if piece["offset"] == 0]
+    assert leading == [None, None, *sorted(leading[2:])]
+    lateness = [abs(piece["turn"] - place) for place, piece in enumerate(pieces[2:]) if piece["offset"] > 0]
+    assert np.mean(lateness) < 0.05 * len(rows)
+
+
+def test_the_stored_order_survives_a_scan(spark, tmp_path, session_setting):
+    # Later files are larger, and each is read in several splits.
+    rows = spark.range(0, 40_000, numPartitions=4).where("id % 4 <= id div 10000")
+    rows.write.option("parquet.block.size", 4096).parquet(f"{tmp_path}/rows")
+    session_setting("spark.sql.files.maxPartitionBytes", "8k")
+    scanned = spark.read.parquet(f"{tmp_path}/rows").withColumn("turn", stored_order())
+    assert column_of(scanned, "id") != column_of(scanned.orderBy("turn"), "id") == column_of(rows, "id")
+
+
 def test_tables_without_rows_or_text_and_pieces_that_cannot_fit(spark):
     assert rows_of(pack_pieces(cut_pieces(documents(spark, []), tokenizer_path()))) == []
     [piece] = rows_of(cut_pieces(documents(spark, [(1, "")]), tokenizer_path()))
