@@ -36,27 +36,41 @@ def distinct_texts(documents: DataFrame, block_bytes: int) -> DistinctTexts:
     """Deal the distinct texts out to blocks of about ``block_bytes``, in a single shuffle of the text.
 
     Copies meet in their block and are merged there. The heaviest groups of copies, which would swamp a block, are cut
-    down to their first document before the shuffle.
+    down to one row before the shuffle.
     """
     size = (F.octet_length(text_or_empty()).cast("long") + _ROW_BYTES).alias("size")
     members = materialize(documents.select("doc_id", text_digest(), size))
     n_bytes = members.agg(F.sum("size")).first()[0] or 0
     n_blocks = max(1, math.ceil(n_bytes / block_bytes))
-    crowds = materialize(
-        members.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), (F.sum("size") - F.max("size")).alias("surplus"))
-        .where(F.col("surplus") > block_bytes // 64)
-        .orderBy(F.desc("surplus"), "digest")
-        .limit(_MAX_CROWDS)
-        .drop("surplus")
-    )
     blocks = (
-        documents.select("doc_id", text_digest(), text_or_empty().alias("text"))
-        .join(F.broadcast(crowds), "digest", "left")
-        .where(F.col("first_id").isNull() | (F.col("first_id") == F.col("doc_id")))
+        thin_crowds(documents, members, block_bytes // 64)
         .select(F.pmod(F.xxhash64("digest"), F.lit(n_blocks)).alias("block"), "digest", "text")
         .repartition("block")
         .groupBy("block", "digest")
         .agg(F.first("text").alias("text"))
     )
     return DistinctTexts(members.drop("size"), blocks, n_blocks, n_bytes)
+
+
+def thin_crowds(documents: DataFrame, members: DataFrame, max_surplus: int) -> DataFrame:
+    """Each row's ``digest`` and ``text``, but one row for a text whose copies weigh more than ``max_surplus``.
+
+    ``members`` gives each row's ``doc_id``, ``digest`` and ``size``. A crowd's smallest id picks its row during the
+    scan. Where that id is repeated, or all are null, a second scan merges the copies task by task.
+    """
+    heaviest = (
+        members.groupBy("digest")
+        .agg(F.min("doc_id").alias("first_id"), (F.sum("size") - F.max("size")).alias("surplus"))
+        .where(F.col("surplus") > max_surplus)
+        .orderBy(F.desc("surplus"), "digest")
+        .limit(_MAX_CROWDS)
+    )
+    is_first, n_first = F.col("doc_id").eqNullSafe(F.col("first_id")), F.col("count")
+    firsts = members.join(F.broadcast(heaviest), "digest").where(is_first)
+    crowds = materialize(firsts.groupBy("digest", "first_id").count())
+    texts = documents.select("doc_id", text_digest(), text_or_empty().alias("text"))
+    texts = texts.join(F.broadcast(crowds), "digest", "left")
+    picked = texts.where(n_first.isNull() | (is_first & (n_first == 1))).select("digest", "text")
+    if crowds.where(n_first > 1).isEmpty():
+        return picked
+    return picked.union(texts.where(n_first > 1).select("digest", "text").distinct())
