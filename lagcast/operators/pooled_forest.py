@@ -1,4 +1,10 @@
-"""One random forest over a training set of any size, fitted across the cluster by MLlib."""
+"""One random forest over a training set of any size, fitted across the cluster by MLlib.
+
+MLlib's trees split only between bins of each feature, yet it visits every row for every tree and level. So a training
+set too large for one task is binned first, and rows that no tree could tell apart are merged into bundles, weighted by
+their rows and labelled with their mean. That leaves the gain of every split and the mean of every leaf as they are.
+Only the bootstrap differs: it draws bundles instead of single rows.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagcast.config import ForestSettings
+from lagcast.operators.binning import bin_edges, with_bins
 from lagcast.session import materialize
 from lagcast.sources.store import Store
 
@@ -19,27 +26,42 @@ from lagcast.sources.store import Store
 # lower bound, a task would spend more on sending its histograms than on filling them.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5000, 250_000
 
+# As many bins as MLlib makes by default.
+BINS = 32
+# Rows with equal bins are dealt at random into this many bundles, so that each tree still draws its own mix of them.
+BUNDLES = 16
+
+_INPUTS = "_inputs"
+
+Edges = Sequence[Sequence[float]]
+
 
 @dataclass(frozen=True)
 class PooledForest:
-    """A fitted MLlib ``forest``, the ``features`` that it reads, and the range of the targets it learned from."""
+    """A fitted MLlib ``forest``, the ``features`` that it reads, and the range of the targets it learned from.
+
+    If there are ``edges``, the forest reads the number of each feature's bin between them instead of its value.
+    """
 
     forest: RandomForestRegressionModel
     features: tuple[str, ...]
     least: float
     greatest: float
+    edges: Edges = ()
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` to rows that have the model's features, of which nulls count as 0. Nothing is shuffled."""
         # A mean of values within a range can leave it by a rounding error.
         predicted = F.least(F.greatest("prediction", F.lit(self.least)), F.lit(self.greatest))
-        scored = self.forest.transform(rows.withColumn("features", array_to_vector(_values(self.features))))
+        inputs = _with_inputs(rows, self.features, self.edges)
+        scored = self.forest.transform(inputs.withColumn("features", array_to_vector(F.col(_INPUTS))))
         return scored.select(*rows.columns, predicted.alias("predicted"))
 
     def save(self, path: str) -> None:
-        """Store the forest in MLlib's own format, together with its feature list and range."""
+        """Store the forest in MLlib's own format, together with its feature list, range and edges."""
         spark = SparkSession.active()
         facts = {"features": list(self.features), "least": self.least, "greatest": self.greatest}
+        facts["edges"] = F.lit([list(edges) for edges in self.edges]).cast("array<array<double>>")
         with Store(spark, path).commit() as commit:
             self.forest.save(commit.folder("forest"))
             one_row = spark.range(1, numPartitions=1)
@@ -49,8 +71,7 @@ class PooledForest:
     def load(cls, spark: SparkSession, path: str) -> PooledForest:
         """The model that was last stored in ``path``."""
         store = Store(spark, path)
-        features, least, greatest = store.latest("forest_facts").first()
-        return cls(RandomForestRegressionModel.load(store.folders("forest")[-1]), tuple(features), least, greatest)
+        return cls(RandomForestRegressionModel.load(store.folders("forest")[-1]), **_stored_facts(store))
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
@@ -65,6 +86,7 @@ def fit_pooled_forest(
 
     MLlib draws its samples partition by partition, so the rows are first placed and sorted by their values.
     That spreads them over all tasks and makes a rerun, or a task that is retried, draw the same samples.
+    ``training`` is read several times, so materialize it if it is costly.
     """
     if settings.min_split_rows > 2 * settings.min_leaf_rows:
         raise ValueError("MLlib cannot limit the rows needed for a split; raise min_leaf_rows instead")
@@ -72,24 +94,35 @@ def fit_pooled_forest(
     count, least, greatest = training.agg(F.count("*"), F.min(target), F.max(target)).first()
     if count == 0:
         return None
-    busy_cores = min(training.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_ROWS_PER_TASK))
-    placed = training.repartition(max(busy_cores, math.ceil(count / MAX_ROWS_PER_TASK)), *training.columns)
-    rows = materialize(placed.select(_values(features).alias("values"), target).sortWithinPartitions("values", "label"))
     regressor = RandomForestRegressor(
         numTrees=settings.tree_count,
         maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=str(settings.features_per_split(len(features))),
         seed=settings.seed,
         cacheNodeIds=True,
     )
-    forest = regressor.fit(rows.select(array_to_vector(F.col("values")).alias("features"), "label"))
-    return PooledForest(forest, tuple(features), least, greatest)
+    if count <= MAX_ROWS_PER_TASK:
+        edges, rows = (), _with_inputs(_placed(training, count), features).select(_INPUTS, target)
+        regressor.setMinInstancesPerNode(settings.min_leaf_rows)
+    else:
+        edges = bin_edges(training, _values(features), BINS)
+        bundles = materialize(_bundles(training, features, edges, target, count * max(greatest, -least)))
+        rows = _placed(bundles, bundles.count())
+        # MLlib guesses from a sample's weight whether a feature is ever 0. So no bin is 0, and one is spare for it.
+        regressor.setWeightCol("weight").setMaxBins(BINS + 1)
+        if 2 * settings.min_leaf_rows > count:
+            regressor.setMaxDepth(0)
+        else:
+            regressor.setMinWeightFractionPerNode((settings.min_leaf_rows - 0.5) / count)
+    rows = materialize(rows.sortWithinPartitions(*rows.columns))
+    forest = regressor.fit(rows.withColumn("features", array_to_vector(F.col(_INPUTS))))
+    return PooledForest(forest, tuple(features), least, greatest, edges)
 
 
 def stored_nodes(spark: SparkSession, path: str) -> DataFrame:
     """The nodes of the model in ``path``, with their fitted ``rows``. A root has ``id`` 0, a leaf ``left`` -1."""
-    return spark.read.parquet(f"{Store(spark, path).folders('forest')[-1]}/data").selectExpr(
+    store, feature = Store(spark, path), F.col("feature")
+    nodes = spark.read.parquet(f"{store.folders('forest')[-1]}/data").selectExpr(
         "treeID AS tree",
         "nodeData.id",
         "nodeData.leftChild AS left",
@@ -99,7 +132,38 @@ def stored_nodes(spark: SparkSession, path: str) -> DataFrame:
         "nodeData.impurityStats[0] AS rows",
         "nodeData.prediction AS value",
     )
+    if edges := [list(own) for own in _stored_facts(store)["edges"]]:
+        return nodes.withColumn("threshold", F.get(F.get(F.lit(edges), feature), F.col("threshold").cast("int") - 1))
+    return nodes
+
+
+def _stored_facts(store: Store) -> dict:
+    facts = store.latest("forest_facts").first().asDict()
+    return facts | {"features": tuple(facts["features"]), "edges": tuple(map(tuple, facts.get("edges", ())))}
+
+
+def _placed(rows: DataFrame, count: int) -> DataFrame:
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / MIN_ROWS_PER_TASK))
+    return rows.repartition(max(busy_cores, math.ceil(count / MAX_ROWS_PER_TASK)), *rows.columns)
+
+
+def _bundles(training: DataFrame, features: Sequence[str], edges: Edges, target: Column, max_sum: float) -> DataFrame:
+    """The bins, the mean ``label`` and the ``weight`` in rows of each bundle."""
+    # Targets are summed as integers, which gives the same mean in whatever order they arrive.
+    step = 2.0 ** (math.frexp(max_sum)[1] - 62)
+    mean = F.sum(F.rint(target / step).cast("long")) / F.count("*") * step
+    return (
+        _with_inputs(training, features, edges)
+        .groupBy(_INPUTS, F.pmod(F.xxhash64(*training.columns), F.lit(BUNDLES)))
+        .agg(mean.alias("label"), F.count("*").cast("double").alias("weight"))
+        .select(_INPUTS, "label", "weight")
+    )
+
+
+def _with_inputs(rows: DataFrame, features: Sequence[str], edges: Edges = ()) -> DataFrame:
+    values = _values(features)
+    return with_bins(rows, _INPUTS, values, edges) if edges else rows.withColumn(_INPUTS, F.array(*values))
 
 
-def _values(features: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'coalesce(double(`{name}`), 0)' for name in features)})")
+def _values(features: Sequence[str]) -> list[Column]:
+    return [F.expr(f"coalesce(double(`{name}`), 0)") for name in features]

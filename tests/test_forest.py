@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lagcast.config import ForestSettings, forest_grid
 from lagcast.kernels.trees import grow_trees, sum_votes
+from lagcast.operators import pooled_forest
+from lagcast.operators.binning import bin_edges, with_bins
 from lagcast.operators.forest import Forests, fit_forest
-from lagcast.operators.pooled_forest import PooledForest, fit_pooled_forest
+from lagcast.operators.pooled_forest import PooledForest, fit_pooled_forest, stored_nodes
 from lagcast.operators.tuning import grid_search
 from tests.compare import column_of, rows_of
 
@@ -114,3 +116,38 @@ def test_the_pooled_forest_learns_and_repeats_itself(spark):
     assert mean_error(first) < 5
     assert column_of(first, "predicted", "day") == pytest.approx(column_of(second, "predicted", "day"))
     assert fit_pooled_forest(training.where("day < 0"), FEATURES, "target", settings) is None
+
+
+def test_a_large_training_set_reaches_the_trees_whole_as_few_weighted_bundles(spark, tmp_path, monkeypatch):
+    fit, fitted = pooled_forest.RandomForestRegressor.fit, []
+
+    def recorded(regressor, rows):
+        fitted.append(rows.drop("features"))
+        return fit(regressor, rows)
+
+    monkeypatch.setattr(pooled_forest.RandomForestRegressor, "fit", recorded)
+    days = spark.range(300_000).selectExpr("id", "id % 10 * 7 AS signal", "id / 3 AS other", "double(NULL) AS noise")
+    days = days.selectExpr("*", "if(signal > 30, 100, 0) + id % 7 / 4 AS target")
+    settings = ForestSettings(tree_count=3, max_depth=2, max_features="all")
+    model, _ = (fit_pooled_forest(rows, FEATURES, "target", settings) for rows in (days, days.repartition(3)))
+    assert fitted[0].count() <= 10 * 32 * 16
+    assert fitted[0].collect() == fitted[1].collect()
+    weight, total = fitted[0].selectExpr("sum(weight)", "sum(weight * label)").first()
+    assert (weight, total) == (300_000, pytest.approx(days.agg(F.sum("target")).first()[0], rel=1e-12))
+
+    model.save(str(tmp_path))
+    loaded, asked = PooledForest.load(spark, str(tmp_path)), days.where("id % 1009 = 0")
+    assert rows_of(loaded.predict(asked), "id") == rows_of(model.predict(asked), "id")
+    assert mean_error(loaded.predict(asked)) < 0.5
+    roots = rows_of(stored_nodes(spark, str(tmp_path)).where("id = 0"))
+    assert [(root["feature"], root["threshold"]) for root in roots] == [(0, 31.5)] * 3
+    assert len({root["rows"] for root in roots}) == 3
+
+
+def test_bins_share_out_the_rows_that_a_common_value_leaves(spark):
+    odd = "array(double('nan'), double('inf'), double('-inf'), -1, 0, 1)[id % 6]"
+    rows = spark.range(1000).selectExpr("double(greatest(id - 909, 0)) AS sparse", "1e12 + id AS far", f"{odd} AS odd")
+    values = [F.col(name) for name in rows.columns]
+    bins = np.array(column_of(with_bins(rows, "bins", values, bin_edges(rows, values, 10)), "bins"), int)
+    sparse, far, odd = (np.bincount(column - 1).tolist() for column in bins.T)
+    assert (sparse, far, odd) == ([910] + [10] * 9, pytest.approx([100] * 10, abs=2), [167, 167, 166, 166, 334])
