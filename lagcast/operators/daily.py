@@ -23,7 +23,7 @@ from lagcast.operators.joins import assemble_features, null_safe_join
 from lagcast.operators.merchants import profile_merchant_days, size_class, size_ranks
 from lagcast.operators.payments import cancellations, decline_flags, watch_flags
 from lagcast.operators.risk import RANK, risk_from_totals
-from lagcast.session import concurrently, materialize
+from lagcast.session import concurrently, grouping_tasks, materialize
 
 TURNOVER = "total_operation_amount"
 WEIGHTED_TURNOVER = "penalized_total_operation_amount"
@@ -206,8 +206,13 @@ def category_amounts() -> dict[str, Column]:
 
 
 def merchant_days(payments: DataFrame) -> DataFrame:
-    """The features and the loss of every merchant and date."""
-    return core_measures(payments, MERCHANT, category_amounts())
+    """The features and the loss of every merchant and date.
+
+    Most such groups have few payments, so these are shuffled once as they are, not twice as wider partial sums.
+    """
+    is_named = F.max(F.col(MERCHANT).isNotNull().cast("long"))
+    together = payments.repartition(grouping_tasks(payments), MERCHANT, DAY)
+    return core_measures(together, MERCHANT, {"unique_merchants": is_named, **category_amounts()})
 
 
 def daily_features(
