@@ -20,7 +20,7 @@ from lagcast.columns import CARD, DAY, KNOWN_DAY, LOSS, MONEY, TARGET_DAY
 from lagcast.functions.calendar import first_known_offset, within_lookback
 from lagcast.functions.numeric import money_sum, named
 from lagcast.operators.joins import as_of_join
-from lagcast.session import materialize
+from lagcast.session import grouping_tasks, materialize
 
 
 def day_spine(payments: DataFrame) -> DataFrame:
@@ -57,21 +57,31 @@ def known_history(
     Windows and lags are in calendar days, and a missing day is never replaced by an earlier one. ``with_final``
     also gives the day's own total of ``value``, whenever labelled. The payments are scanned once and never joined.
     """
+    tasks = grouping_tasks(payments) if by else None
+    if by:
+        # Summing before the shuffle could take a group for nearly every payment that a scanning task reads.
+        payments = payments.repartition(tasks, *by, DAY)
     arrivals = _label_arrivals(payments, by, value, max([*windows, *lags, 1]))
-    return history_from_arrivals(arrivals, windows, lags, by, final=value if with_final else None)
+    return history_from_arrivals(arrivals, windows, lags, by, final=value if with_final else None, tasks=tasks)
 
 
 def history_from_arrivals(
-    arrivals: DataFrame, windows: Sequence[int], lags: Sequence[int], by: Sequence[str] = (), final: str | None = None
+    arrivals: DataFrame,
+    windows: Sequence[int],
+    lags: Sequence[int],
+    by: Sequence[str] = (),
+    final: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """:func:`known_history` from the ``rows`` and ``total`` of each day and :func:`arrival_offset`.
 
-    ``final`` names a column for the day's own total.
+    ``final`` names a column for the day's own total. The ``by`` series are spread over ``tasks`` partitions, or else
+    over as many as a count of the arrivals calls for.
     """
     arrivals = arrivals.withColumn("last_offset", F.lit(max([*windows, *lags, 1])))
     if by:
         # A series now has at most lookback + 1 rows a day, so it can stay in one partition for all that follows.
-        totals = point_in_time_totals(arrivals.repartition(*by), by)
+        totals = point_in_time_totals(arrivals.repartition(tasks or grouping_tasks(arrivals), *by), by)
     else:
         # Deviations depend on the order of their terms in the last bit, and a forest would notice.
         totals = point_in_time_totals(arrivals, by).repartition(TARGET_DAY).sortWithinPartitions("offset")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lagcast import session
-from lagcast.operators import daily
+from lagcast.operators import daily, history
 from tests.compare import column_of, executed_plan, rows_of
 from tests.tables import january, labelled, payment
 
@@ -40,3 +40,9 @@ def test_merchant_days_take_one_shuffle_that_widens_with_the_input(payments, tas
     assert shuffle_widths(days) == [tasks] and "Expand" not in executed_plan(days)
     counts = rows_of(days.select("unique_merchants", "unique_cards", "total_tx"), "unique_merchants")
     assert [tuple(row.values()) for row in counts] == [(0, 1, 3)] * 2 + [(1, 1, 3)] * 2 * (tasks - 1)
+
+
+def test_the_shuffles_of_keyed_history_widen_with_the_input(payments, tasks):
+    known = history.known_history(payments, [7], [1], by=["merchant_name"])
+    assert shuffle_widths(known) == [tasks, tasks]
+    assert column_of(known, "lag_1", "target_day") == [None] * tasks + [30] * tasks
