@@ -148,8 +148,15 @@ def per_day(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
 
 
 def distinct_counts(payments: DataFrame, *names: str) -> DataFrame:
-    """The named exact distinct counts of each date. Rows are shuffled by date and value, so no date is a hot key."""
-    return per_day(payments, distinct_measures(*names))
+    """The named exact distinct counts of each date. Rows are shuffled by date and value, so no date is a hot key.
+
+    Most values are rare within a date, so repeats are dropped only after the shuffle, in tasks of a bounded size.
+    """
+    keys = distinct_keys()
+    values = payments.select(DAY, F.posexplode(F.array(*[keys[name] for name in names])).alias("measure", "value"))
+    distinct = values.repartition(grouping_tasks(payments), *values.columns).distinct()
+    counts = {name: F.count(F.when(F.col("measure") == at, F.col("value"))) for at, name in enumerate(names)}
+    return per_day(distinct, counts)
 
 
 def risk_rated_volume(category_days: DataFrame, risk: DataFrame) -> DataFrame:

@@ -46,3 +46,10 @@ def test_the_shuffles_of_keyed_history_widen_with_the_input(payments, tasks):
     known = history.known_history(payments, [7], [1], by=["merchant_name"])
     assert shuffle_widths(known) == [tasks, tasks]
     assert column_of(known, "lag_1", "target_day") == [None] * tasks + [30] * tasks
+
+
+def test_the_shuffle_of_distinct_values_widens_with_the_input(payments, tasks):
+    counts = daily.distinct_counts(payments, *daily.distinct_keys())
+    assert shuffle_widths(counts)[0] == tasks
+    expected = [(january(day), 1, tasks - 1, 1, 2 * tasks) for day in (1, 2)]
+    assert [tuple(row.values()) for row in rows_of(counts, "transaction_date")] == expected
