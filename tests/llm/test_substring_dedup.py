@@ -58,3 +58,12 @@ def test_overlaps_boundaries_and_odd_rows_in_small_blocks(spark, length):
 def test_nothing_to_sort(spark, rows):
     kept = [row["kept"] for row in rows_of(dedup_substrings(documents(spark, rows), 20))]
     assert kept == [text.encode() for _, text in rows]
+
+
+def test_a_shared_passage_is_judged_by_its_bytes_not_its_words(spark, tmp_path):
+    # The passages are made up for the test: 80 words each, of 399 and of 400 bytes.
+    short, long = (" ".join(f"{letter}{number:03d}" for number in range(80)) for letter in "ab")
+    texts = [f"<{short}>", f"[{short}]", f"<{long}.>", f"[{long}.]"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = rows_of(substring_dedup(spark, str(tmp_path)), "doc_id")
+    assert [(row["n_bytes"], row["n_removed"]) for row in rows] == [(401, 0), (401, 0), (402, 400), (402, 400)]
