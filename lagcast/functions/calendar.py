@@ -41,9 +41,14 @@ def minute_start(instant: Column | str) -> Column:
 
 
 def cyclic_encode(value: Column, period: int) -> tuple[Column, Column]:
-    """Sine and cosine of a position in a cycle, which puts the cycle's end next to its start."""
-    angle = value * math.tau / period
-    return F.sin(angle), F.cos(angle)
+    """Sine and cosine of a position in a cycle, which puts the cycle's end next to its start.
+
+    Whole positions come from a table, because a JVM may be off in the last bit, and a forest would notice.
+    """
+    angle, angles = value * math.tau / period, [place * math.tau / period for place in range(period + 1)]
+    place = F.when(value.between(0, period) & (value % 1 == 0), value.cast("int"))
+    sines, cosines = F.lit([*map(math.sin, angles)]), F.lit([*map(math.cos, angles)])
+    return F.coalesce(F.get(sines, place), F.sin(angle)), F.coalesce(F.get(cosines, place), F.cos(angle))
 
 
 def weekend_flag(day: Column | str) -> Column:
