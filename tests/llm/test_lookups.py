@@ -12,6 +12,7 @@ from hypothesis.extra.numpy import arrays
 
 from lagcast.llm.lookups import look_up, occurrence_counters
 from lagcast.llm.records import dense_ranks, pack, unpack
+from tests.compare import shuffled_rows
 
 SHAPES = st.tuples(st.integers(1, 4), st.integers(0, 40))
 RECORDS = arrays(np.int64, SHAPES, elements=st.sampled_from([0, 1, 2, 256, 1 << 40, (1 << 63) - 1]))
@@ -43,3 +44,19 @@ def test_counts_are_the_same_directly_and_through_relays(spark, fan_out):
     expected = Counter(row.key for row in keys.collect())
     answered = look_up(keys, ask, owners, finish, "key long, count long").collect()
     assert Counter(map(tuple, answered)) == {(key, count): count for key, count in expected.items()}
+
+
+@pytest.mark.parametrize("fan_out", [1024, 3])
+def test_answers_reach_the_receivers_while_the_blocks_stay_in_place(spark, fan_out):
+    def ask(block: pa.Table) -> np.ndarray:
+        return np.array([block["keys"][0].as_py()], np.int64)
+
+    def finish(receiver: pa.Table, counts: np.ndarray) -> pa.Table:
+        return pa.table({"name": receiver["name"], "counts": pa.array([counts], pa.list_(pa.int64()))})
+
+    rows = [(0, "one", [5, 900, 5]), (1, None, [300, 5]), (2, "empty", [])]
+    blocks = spark.createDataFrame(rows, "block long, name string, keys array<long>").coalesce(1)
+    owners = replace(occurrence_counters(20, 10), fan_out=fan_out)
+    answered = look_up(blocks, ask, owners, finish, "name string, counts array<long>", blocks.drop("keys"))
+    assert dict(answered.collect()) == {"one": [3, 1, 3], None: [1, 3], "empty": []}
+    assert shuffled_rows(answered, "keys:") == 0

@@ -10,7 +10,7 @@ from lagcast.llm.queries import substring_dedup
 from lagcast.llm.records import pack, unpack
 from lagcast.llm.substring_dedup import dedup_substrings
 from lagcast.llm.suffix_sort import STRINGS, suffix_ranks
-from tests.compare import rows_of
+from tests.compare import executed_plan, rows_of, shuffled_rows
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import documents, edited, given_texts, prose
 
@@ -38,6 +38,26 @@ def test_ranks_order_the_prefixes_of_all_blocks(spark):
     assert list(prefixes) == sorted(set(prefixes)) and len(set(ranks)) == len(ranks)
 
 
+def test_symbols_are_shuffled_once_for_each_merge_and_ranks_never(spark, session_setting, monkeypatch):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    chance, n_blocks, n_merges = random.Random(0), 4, 2
+    rows = [(key, 200, pack([200]), pack(chance.choices(range(3), k=200))) for key in range(n_blocks)]
+    strings, steps = spark.createDataFrame(rows, STRINGS), {"checkpoint": [], "collect": []}
+
+    def recorded(name):
+        action = getattr(type(strings), name)
+        return lambda step: steps[name].append(step.select("*")) or action(step)
+
+    with monkeypatch.context() as patch:
+        for name in steps:
+            patch.setattr(type(strings), name, recorded(name))
+        suffix_ranks(strings, depth=17, range_size=100)
+    samples = [step for step in steps["collect"] if step.columns == ["records"]]
+    assert samples and not any("Exchange" in executed_plan(step) for step in samples)
+    assert sum(shuffled_rows(step, "symbols:") for step in steps["checkpoint"]) == n_merges * n_blocks
+    assert sum(shuffled_rows(step, "ranks:") for step in steps["checkpoint"]) == 0
+
+
 @pytest.mark.parametrize("length", [3, 11, 50])
 def test_overlaps_boundaries_and_odd_rows_in_small_blocks(spark, length):
     chance = random.Random(length)
