daily_distinct_counts: stop shuffling values that need no row of their own

Symptom: Counting each day's distinct values in 0.11 GB of payments wrote and read 388 MB of shuffle.
Evidence: The scan stage sent 14.5 million rows for 3.6 million payments: each card went alone and again inside its pair, and each payment sent one of only 302 categories.
Fix: A pair is shuffled by the text before its last underscore, from which its card is counted too, and categories are reduced before their shuffle; this takes three narrow scans instead of one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 564 s, shuffle 3.80 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 2.14 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 2143 -> 1941 s, shuffle 23.04 -> 14.82 GB, spill 18.79 -> 0.00 GB, read 5.27 -> 12.85 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 529 -> 487 s, shuffle 3.60 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 2.04 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -16,3 +16,14 @@ def name_match(name: Column, watch: NameWatch) -> Column:
 def pair_key(*parts: Column | str, separator: str = "_") -> Column:
     """The parts that are not null, joined into one key. It is empty text, never null, if all are null."""
     return F.concat_ws(separator, *parts)
+
+
+def split_key(key: Column, separator: str = "_") -> tuple[Column, Column]:
+    """A key's text before its last separator, and from there on. A key without one has an empty second part.
+
+    It is cut by bytes, so the two parts spell the key even if it is not valid UTF-8.
+    """
+    data = key.cast("binary")
+    ending = F.octet_length(F.substring_index(key, separator, -1)) + len(separator.encode())
+    cut = F.octet_length(key) - F.when(key.contains(separator), ending).otherwise(0)
+    return F.substr(data, F.lit(1), cut).cast("string"), F.substr(data, cut + 1).cast("string")

@@ -16,10 +16,10 @@ from lagcast.columns import AMOUNT, CARD, DAY, EXTRACT, LOSS, MCC, MERCHANT, TAR
 from lagcast.config import MERCHANT_DAY_CATEGORIES, FeatureSettings
 from lagcast.functions.calendar import calendar_measures, utc_date, weekend_flag
 from lagcast.functions.labels import risk_weighted_amount
-from lagcast.functions.names import pair_key
+from lagcast.functions.names import pair_key, split_key
 from lagcast.functions.numeric import amount_where, money_sum, named, rounded_ratio
 from lagcast.operators.history import arrival_offset, history_from_arrivals
-from lagcast.operators.joins import assemble_features, null_safe_join
+from lagcast.operators.joins import assemble_features, null_safe_join, stack
 from lagcast.operators.merchants import profile_merchant_days, size_class, size_ranks
 from lagcast.operators.payments import cancellations, decline_flags, watch_flags
 from lagcast.operators.risk import RANK, risk_from_totals
@@ -151,12 +151,16 @@ def distinct_counts(payments: DataFrame, *names: str) -> DataFrame:
     """The named exact distinct counts of each date. Rows are shuffled by date and value, so no date is a hot key.
 
     Most values are rare within a date, so repeats are dropped only after the shuffle, in tasks of a bounded size.
+    Categories are few, so theirs are dropped before it. A card is not shuffled again if its pair already holds it.
     """
-    keys = distinct_keys()
-    values = payments.select(DAY, F.posexplode(F.array(*[keys[name] for name in names])).alias("measure", "value"))
-    distinct = values.repartition(grouping_tasks(payments), *values.columns).distinct()
-    counts = {name: F.count(F.when(F.col("measure") == at, F.col("value"))) for at, name in enumerate(names)}
-    return per_day(distinct, counts)
+    keys, tasks, parts = distinct_keys(), grouping_tasks(payments), []
+    if "mcc_distinct_counts" in names:
+        parts.append(payments.select(DAY, keys["mcc_distinct_counts"].alias("mcc_distinct_counts")).distinct())
+    if "unique_cards" in names and PAIRS in names:
+        parts.append(_distinct_cards_and_pairs(payments, keys["unique_cards"], keys[PAIRS], tasks))
+    if others := {name: keys[name] for name in names if not any(name in part.columns for part in parts)}:
+        parts.append(_distinct_values(payments, others, tasks))
+    return per_day(stack(*parts), {name: F.count(name) for name in names})
 
 
 def risk_rated_volume(category_days: DataFrame, risk: DataFrame) -> DataFrame:
@@ -264,6 +268,39 @@ def daily_features(
     return table.select(*measures, *(name for part in history for name in part.columns if name != DAY))
 
 
+def _distinct_values(payments: DataFrame, keys: dict[str, Column], tasks: int) -> DataFrame:
+    """One row for each date and distinct value of each of ``keys``, with the value in the column of that name."""
+    values = payments.select(DAY, F.posexplode(F.array(*keys.values())).alias("measure", "value"))
+    columns = {name: F.when(F.col("measure") == at, F.col("value")) for at, name in enumerate(keys)}
+    return values.repartition(tasks, *values.columns).distinct().select(DAY, *named(columns))
+
+
+def _distinct_cards_and_pairs(payments: DataFrame, card: Column, pair: Column, tasks: int) -> DataFrame:
+    """The :func:`_distinct_values` of cards and pair keys, from a shuffle of about one row per payment.
+
+    A key is shuffled by its stem, the text before its last underscore, so pairs that spell the same key always meet.
+    The stem is nearly always the card, which is then read from it. Any other card travels as a stem without an ending.
+    """
+    stem, ending = split_key(F.col("pair"))
+    no_ending, holds_card = F.lit(None).cast("string").alias("ending"), F.col("holds_card")
+    pairs = (
+        payments.select(DAY, card.alias("card"), pair.alias("pair"))
+        .withColumns({"stem": stem, "ending": ending})
+        .withColumn("holds_card", F.col("stem").eqNullSafe(F.col("card")))
+    )
+    lone_card = F.struct(F.when(~holds_card, F.col("card")).alias("stem"), no_ending, holds_card)
+    sent = pairs.select(DAY, F.inline(F.array(F.struct("stem", "ending", holds_card), lone_card)))
+    endings = F.when(holds_card, F.array("ending", no_ending)).otherwise(F.array("ending"))
+    distinct = (
+        sent.where(F.col("stem").isNotNull())
+        .repartition(tasks, DAY, "stem")
+        .select(DAY, "stem", F.explode(endings).alias("ending"))
+        .distinct()
+    )
+    columns = {"unique_cards": F.when(F.col("ending").isNull(), F.col("stem")), PAIRS: F.concat("stem", "ending")}
+    return distinct.select(DAY, *named(columns))
+
+
 def _category_sums(payments: DataFrame, settings: FeatureSettings, with_history: bool) -> DataFrame:
     """The volume and ``fraud_tx`` by extract, category and date, and by whatever else later steps tell apart."""
     keys = [EXTRACT, MCC, DAY]

@@ -1,8 +1,12 @@
 """Merchant sizes, risk ranks, daily measures and gap filling, on cases worked out by hand."""
 
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 
 from lagcast.config import FeatureSettings, NameWatch
+from lagcast.operators.daily import PAIRS, core_measures, distinct_counts, distinct_measures, per_day
 from lagcast.operators.merchants import profile_merchants, with_merchant_features
 from lagcast.operators.risk import high_risk_flag, risk_rank
 from lagcast.operators.series import backfill
@@ -82,6 +86,24 @@ def test_codes_watchlists_and_counting_rules_are_settings(spark, tmp_path):
     assert not {"invalid_pin", "mcc_6051_count", "resale_amount"} & set(days[0])
 
 
+@pytest.mark.parametrize(
+    "names", [["unique_cards", "unique_merchants", "mcc_distinct_counts", PAIRS], [PAIRS, "unique_cards"], [PAIRS]]
+)
+def test_distinct_counts_on_nulls_repeats_and_pairs_that_spell_the_same_key(spark, names):
+    # The names are made up for the test; the last is deliberately not valid UTF-8.
+    texts = [None, b"", b"_", b"a", b"A", b"a ", b"b", b"c", b"a_b", b"b_c", b"a_", b"_b", "é".encode(), b"a\xf0"]
+    pairs = list(product(texts, texts))
+    rows = [(day, card, merchant, card) for day in (None, -1, -1) for card, merchant in pairs]
+    rows += [(day, card, merchant, None) for day, (card, merchant) in enumerate(pairs)]
+    raw = spark.createDataFrame(rows, "day int, pan_encrypted binary, merchant_name binary, mcc binary")
+    day = F.date_from_unix_date("day").alias("transaction_date")
+    payments = raw.select(day, *(F.col(name).cast("string") for name in raw.columns[1:]))
+    counts, plain = distinct_counts(payments, *names), per_day(payments, distinct_measures(*names))
+    assert counts.schema == plain.schema
+    assert rows_of(counts, "transaction_date") == rows_of(plain, "transaction_date")
+    assert rows_of(distinct_counts(payments.limit(0), *names)) == []
+
+
 def test_backfill_stays_within_its_series(spark):
     values = [None, 1, None, 2, None]
     rows = [("a", day, value) for day, value in enumerate(values)] + [("b", 9, 7)]

@@ -6,7 +6,7 @@ import pytest
 
 from lagcast import session
 from lagcast.operators import daily, history
-from tests.compare import column_of, executed_plan, rows_of
+from tests.compare import column_of, executed_plan, rows_of, shuffled_rows
 from tests.tables import january, labelled, payment
 
 
@@ -53,3 +53,18 @@ def test_the_shuffle_of_distinct_values_widens_with_the_input(payments, tasks):
     assert shuffle_widths(counts)[0] == tasks
     expected = [(january(day), 1, tasks - 1, 1, 2 * tasks) for day in (1, 2)]
     assert [tuple(row.values()) for row in rows_of(counts, "transaction_date")] == expected
+
+
+@pytest.mark.parametrize("prefix", ["card", "token_"])
+def test_a_payment_is_shuffled_once_as_a_pair_and_once_as_a_merchant(spark, tasks, prefix):
+    rows = [payment(january(1), pan_encrypted=f"{prefix}{n}", merchant_name=f"shop {n}") for n in range(6 * tasks)]
+    payments = labelled(spark, *rows)
+    counts = daily.distinct_counts(payments, *daily.distinct_keys())
+    one_category_per_task = payments.rdd.getNumPartitions()
+    assert shuffled_rows(counts, "string") <= 2 * len(rows) + one_category_per_task
+    widths = re.findall(r"Exchange hashpartitioning\(.*(?:stem|value)#\d+, (\d+)\)", executed_plan(counts))
+    assert widths == [str(tasks)] * 2
+
+
+def test_cards_and_pairs_are_grouped_only_after_their_shuffle(payments, tasks):
+    assert shuffle_widths(daily.distinct_counts(payments, "unique_cards", daily.PAIRS))[:-1] == [tasks]
