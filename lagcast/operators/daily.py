daily_distinct_counts: spread a very busy card's pairs over all tasks

Symptom: When one card, such as a placeholder number, paid very many merchants on a date, a single task held all those pairs and its memory grew with them.
Evidence: Pairs were partitioned by date and card alone, so every pair of that card went to the same partition however many partitions there were.
Fix: The category scan also finds such cards, and their pairs are partitioned by the whole key; the daily feature tables have no such scan and go back to shuffling cards and pairs separately.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 564 s, shuffle 3.80 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 2.14 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 2143 -> 1941 s, shuffle 23.04 -> 14.82 GB, spill 18.79 -> 0.00 GB, read 5.27 -> 12.85 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 529 -> 487 s, shuffle 3.60 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 2.04 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -23,7 +23,7 @@ from lagcast.operators.joins import assemble_features, null_safe_join, stack
 from lagcast.operators.merchants import profile_merchant_days, size_class, size_ranks
 from lagcast.operators.payments import cancellations, decline_flags, watch_flags
 from lagcast.operators.risk import RANK, risk_from_totals
-from lagcast.session import concurrently, grouping_tasks, materialize
+from lagcast.session import GROUPED_ROWS_PER_TASK, concurrently, grouping_tasks, materialize
 
 TURNOVER = "total_operation_amount"
 WEIGHTED_TURNOVER = "penalized_total_operation_amount"
@@ -47,6 +47,11 @@ RISK_RATIOS = {
 # A sketch of 2 ** 13 hashes is exact up to that many values and has a standard error of 1.1% beyond.
 SKETCH_LOG_SIZE = 13
 
+# Beyond this many payments of a date whose pair keys begin alike, those keys are spread over all tasks.
+CROWDED_STEM_ROWS = GROUPED_ROWS_PER_TASK // 10
+# Such crowds are found from one pair in this many. That only steers the layout: every pair is counted.
+PAIRS_PER_PROBE = 100
+
 
 def volume_measures() -> dict[str, Column]:
     """Counts, turnover and loss of a group of payments. All of them add up across groups."""
@@ -151,13 +156,15 @@ def distinct_counts(payments: DataFrame, *names: str) -> DataFrame:
     """The named exact distinct counts of each date. Rows are shuffled by date and value, so no date is a hot key.
 
     Most values are rare within a date, so repeats are dropped only after the shuffle, in tasks of a bounded size.
-    Categories are few, so theirs are dropped before it. A card is not shuffled again if its pair already holds it.
+    Categories are few, so theirs are dropped before it, in a pass of their own. Where there is such a pass, it also
+    finds the cards with too many pairs for one task, and all other cards are shuffled only inside their pairs.
     """
-    keys, tasks, parts = distinct_keys(), grouping_tasks(payments), []
+    keys, tasks, categories, parts = distinct_keys(), grouping_tasks(payments), payments, []
+    if {"mcc_distinct_counts", "unique_cards", PAIRS} <= set(names):
+        categories, crowded = _categories_and_crowded_stems(payments, keys[PAIRS])
+        parts.append(_distinct_cards_and_pairs(payments, keys["unique_cards"], keys[PAIRS], crowded, tasks))
     if "mcc_distinct_counts" in names:
-        parts.append(payments.select(DAY, keys["mcc_distinct_counts"].alias("mcc_distinct_counts")).distinct())
-    if "unique_cards" in names and PAIRS in names:
-        parts.append(_distinct_cards_and_pairs(payments, keys["unique_cards"], keys[PAIRS], tasks))
+        parts.append(categories.select(DAY, keys["mcc_distinct_counts"].alias("mcc_distinct_counts")).distinct())
     if others := {name: keys[name] for name in names if not any(name in part.columns for part in parts)}:
         parts.append(_distinct_values(payments, others, tasks))
     return per_day(stack(*parts), {name: F.count(name) for name in names})
@@ -275,17 +282,32 @@ def _distinct_values(payments: DataFrame, keys: dict[str, Column], tasks: int) -
     return values.repartition(tasks, *values.columns).distinct().select(DAY, *named(columns))
 
 
-def _distinct_cards_and_pairs(payments: DataFrame, card: Column, pair: Column, tasks: int) -> DataFrame:
+def _categories_and_crowded_stems(payments: DataFrame, pair: Column) -> tuple[DataFrame, DataFrame]:
+    """From one pass, the categories of each date, with some repeats, and a hash of each ``crowded`` date and stem."""
+    stem, _ = split_key(pair)
+    probed = F.when(F.xxhash64(CARD, MERCHANT) % PAIRS_PER_PROBE == 0, F.xxhash64(DAY, stem))
+    seen = materialize(payments.groupBy(DAY, MCC, probed.alias("probed")).count())
+    stems = seen.dropna(subset="probed").groupBy("probed").agg((F.sum("count") * PAIRS_PER_PROBE).alias("rows"))
+    return seen.select(DAY, MCC), stems.where(F.col("rows") > CROWDED_STEM_ROWS).select("probed").toDF("crowded")
+
+
+def _distinct_cards_and_pairs(
+    payments: DataFrame, card: Column, pair: Column, crowded: DataFrame, tasks: int
+) -> DataFrame:
     """The :func:`_distinct_values` of cards and pair keys, from a shuffle of about one row per payment.
 
     A key is shuffled by its stem, the text before its last underscore, so pairs that spell the same key always meet.
     The stem is nearly always the card, which is then read from it. Any other card travels as a stem without an ending.
+    The keys of a ``crowded`` stem stay whole, each a stem of its own, so that no task has to hold them all.
     """
     stem, ending = split_key(F.col("pair"))
+    whole, is_crowded = {"stem": F.col("pair"), "ending": F.lit("")}, F.col("crowded").isNotNull()
     no_ending, holds_card = F.lit(None).cast("string").alias("ending"), F.col("holds_card")
     pairs = (
         payments.select(DAY, card.alias("card"), pair.alias("pair"))
         .withColumns({"stem": stem, "ending": ending})
+        .join(F.broadcast(crowded), F.xxhash64(DAY, "stem") == F.col("crowded"), "left")
+        .withColumns({part: F.when(is_crowded, text).otherwise(F.col(part)) for part, text in whole.items()})
         .withColumn("holds_card", F.col("stem").eqNullSafe(F.col("card")))
     )
     lone_card = F.struct(F.when(~holds_card, F.col("card")).alias("stem"), no_ending, holds_card)

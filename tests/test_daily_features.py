@@ -104,6 +104,20 @@ def test_distinct_counts_on_nulls_repeats_and_pairs_that_spell_the_same_key(spar
     assert rows_of(distinct_counts(payments.limit(0), *names)) == []
 
 
+@pytest.mark.parametrize("crowd", [0, 12])
+def test_distinct_counts_do_not_depend_on_which_cards_are_crowded(spark, monkeypatch, crowd):
+    monkeypatch.setattr("lagcast.operators.daily.PAIRS_PER_PROBE", 1)
+    monkeypatch.setattr("lagcast.operators.daily.CROWDED_STEM_ROWS", crowd)
+    # The names are made up for the test.
+    texts = [None, "", "_", "a", "b", "c", "a_b", "b_c", "a_b_c"]
+    rows = [(day, *pair, pair[0]) for day in (None, january(1), january(1)) for pair in product(texts, texts)]
+    schema = "transaction_date date, pan_encrypted string, merchant_name string, mcc string"
+    payments = spark.createDataFrame(rows, schema)
+    names = ["unique_cards", "unique_merchants", "mcc_distinct_counts", PAIRS]
+    counts, plain = distinct_counts(payments, *names), per_day(payments, distinct_measures(*names))
+    assert rows_of(counts, "transaction_date") == rows_of(plain, "transaction_date")
+
+
 def test_backfill_stays_within_its_series(spark):
     values = [None, 1, None, 2, None]
     rows = [("a", day, value) for day, value in enumerate(values)] + [("b", 9, 7)]

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lagcast import session
 from lagcast.operators import daily, history
@@ -66,5 +67,28 @@ def test_a_payment_is_shuffled_once_as_a_pair_and_once_as_a_merchant(spark, task
     assert widths == [str(tasks)] * 2
 
 
+@pytest.mark.parametrize("card, shop", [("placeholder", "shop "), (None, "market_")])
+def test_pairs_that_begin_alike_are_spread_over_the_tasks(spark, monkeypatch, card, shop):
+    n_pairs, n_tasks = 60_000, 8
+    payments = spark.range(n_pairs).select(
+        F.lit(january(1)).alias("transaction_date"),
+        F.lit(card).cast("string").alias("pan_encrypted"),
+        F.concat(F.lit(shop), "id").alias("merchant_name"),
+        F.lit("5411").alias("mcc"),
+    )
+    repartition, shuffles = type(payments).repartition, []
+
+    def recorded(rows, *by):
+        shuffles.append(repartition(rows, *by))
+        return shuffles[-1]
+
+    monkeypatch.setattr(type(payments), "repartition", recorded)
+    monkeypatch.setattr(daily, "grouping_tasks", lambda rows: n_tasks)
+    counts = daily.distinct_counts(payments, *daily.distinct_keys())
+    assert [tuple(row) for row in counts.collect()] == [(january(1), int(card is not None), n_pairs, 1, n_pairs)]
+    held = [rows.withColumn("task", F.spark_partition_id()).distinct().groupBy("task").count() for rows in shuffles]
+    assert max(task["count"] for shuffle in held for task in shuffle.collect()) < 2 * n_pairs / n_tasks
+
+
 def test_cards_and_pairs_are_grouped_only_after_their_shuffle(payments, tasks):
     assert shuffle_widths(daily.distinct_counts(payments, "unique_cards", daily.PAIRS))[:-1] == [tasks]
